@@ -13,6 +13,7 @@ _STRICT = {
     "maxNumLen": _NO_LIMIT,
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_NEEDS_ESCAPE = r'["\\\x00-\x1f]'
 _MAX_EXACT_INTEGER = 2**53
 
 
@@ -67,8 +68,8 @@ def json_members(text: Column) -> Column:
 
 def json_string(text: Column) -> Column:
     """The text as a JSON string, or `null`."""
-    in_array = F.to_json(F.array(text))
-    return F.btrim(in_array, F.lit("[]"))
+    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return F.when(~text.rlike(_NEEDS_ESCAPE), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(escaped)
 
 
 def json_number(number: Column) -> Column:

@@ -23,8 +23,10 @@ def is_finite(number: Column) -> Column:
 def to_number(text: Column) -> Column:
     """ECMAScript string-to-number conversion: null or blank text is 0, and unreadable text is NaN."""
     trimmed = trim_space(F.coalesce(text, F.lit("")))
-    number = F.when(trimmed == "", 0.0).when(
-        trimmed.rlike(rf"\A(?:{DECIMAL}|[+-]?Infinity)\z"), trimmed.try_cast("double")
+    number = (
+        F.when(text.rlike(rf"\A{DECIMAL}\z"), text.try_cast("double"))
+        .when(trimmed == "", 0.0)
+        .when(trimmed.rlike(rf"\A(?:{DECIMAL}|[+-]?Infinity)\z"), trimmed.try_cast("double"))
     )
     for digit_bits, pattern in _PREFIXED_INTEGERS.items():
         number = number.when(trimmed.rlike(rf"\A{pattern}\z"), _prefixed_integer(trimmed, digit_bits))

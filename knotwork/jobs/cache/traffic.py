@@ -19,7 +19,19 @@ def cache_get_replay(
 ) -> DataFrame:
     """Reconstruct what every cache read returned, and whether a miss came from expiry or absence."""
     exports = Exports(spark, data_dir)
-    return cache_replay.replay_gets(exports["cache_entries"], exports["cache_calls"], default_ttls)
+    return cache_replay.replay_gets(exports["cache_entries"], exports["cache_calls"], default_ttls).drop("called_at")
+
+
+def cache_hit_rates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    default_ttls: Mapping[str, int] = CACHE_TTL_SECONDS,
+) -> DataFrame:
+    """Report each cache's hit rate per hour; with other `default_ttls`, what it would have been under those."""
+    exports = Exports(spark, data_dir)
+    gets = cache_replay.replay_gets(exports["cache_entries"], exports["cache_calls"], default_ttls)
+    return cache_replay.hit_rates(gets)
 
 
 def cache_value_history(

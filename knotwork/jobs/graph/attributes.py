@@ -6,11 +6,11 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.jobs.output import output_folder
+from knotwork.jobs.output import open_output
 from knotwork.operators import attributes, content
 from knotwork.operators.citations import cited_ids
+from knotwork.operators.documents import documents, edges_with_attributes
 from knotwork.sources.exports import Exports
-from knotwork.sources.snapshots import Snapshot
 
 DECLARED_COLUMNS = MappingProxyType(
     {"era": "string", "status": "string", "year": "number", "rating": "number", "verified": "boolean"}
@@ -27,12 +27,17 @@ def node_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
     Valid documents go to the table `documents`. Nodes with broken JSON go to `broken`, and are returned without one.
     """
-    target = Snapshot.latest(spark, output_folder(spark, output_dir))
-    valid, broken = target.stage_split(attributes.documents(Exports(spark, data_dir).graph()), F.col("is_valid"))
+    target = open_output(spark, output_dir)
+    valid, broken = target.stage_split(documents(Exports(spark, data_dir).graph()), F.col("is_valid"))
     written = target.publish({"documents": valid, "broken": broken})
     return written["documents"].unionByName(written["broken"].drop("attributes"), allowMissingColumns=True)
 
 
+def edge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every edge in the form that goes with node documents: its id, its ends and a JSON object of attributes."""
+    return edges_with_attributes(Exports(spark, data_dir)["graph_edges"])
+
+
 def nodes_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the attributes of every node that chat answers drew on, one value per row."""
     exports = Exports(spark, data_dir)

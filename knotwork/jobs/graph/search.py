@@ -1,11 +1,13 @@
 """Finding nodes by name and by facets, a page at a time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from knotwork.jobs.output import publish
-from knotwork.operators import attributes, paging, selection
-from knotwork.plans.scratch import materialize
+from knotwork.jobs.output import open_output
+from knotwork.operators import paging, selection
+from knotwork.operators.documents import documents
+from knotwork.plans.frames import use_all_cores
 from knotwork.sources.exports import Exports
 from knotwork.sources.schemas import Graph
 
@@ -33,7 +35,7 @@ def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each filter's matches by node type and by tag, to guide narrowing it down."""
     exports = Exports(spark, data_dir)
     graph = exports.graph()
-    matches = selection.match_nodes(graph.nodes, graph.properties, exports.requests("filter"))
+    matches = selection.match_nodes(use_all_cores(graph.nodes, "id"), graph.properties, exports.requests("filter"))
     return selection.facet_counts(matches, graph.properties)
 
 
@@ -45,8 +47,8 @@ def page_all_nodes(spark: SparkSession, data_dir: str, *, page_size: int = pagin
 
 def _serve_pages(graph: Graph, requests: DataFrame, shown: list[str], output_dir: str | None) -> DataFrame:
     """Attributes are assembled only after paging, for the nodes that are returned."""
-    matches = selection.match_nodes(graph.nodes, graph.properties, requests).select("request_id", "id", *shown)
-    paged = paging.requested_pages(matches, requests, graph.nodes)
-    pages = materialize(paged.select("request_id", "item_no", F.col("id").alias("node_id"), *shown, "total", "has_more"))
-    nodes = attributes.documents(graph, pages.select("node_id"))
-    return publish(requests.sparkSession, output_dir, pages=pages, nodes=nodes)["pages"]
+    match = partial(selection.match_nodes, properties=graph.properties, requests=requests)
+    paged = paging.requested_pages(graph.nodes, match, requests).withColumnRenamed("id", "node_id")
+    output = open_output(requests.sparkSession, output_dir)
+    pages = output.stage(paged.select("request_id", "item_no", "node_id", *shown, "total", "has_more"))
+    return output.publish({"pages": pages, "nodes": documents(graph, output.read(pages).select("node_id"))})["pages"]

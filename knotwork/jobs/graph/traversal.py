@@ -5,30 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.jobs.output import publish
-from knotwork.operators import attributes, edges, paths
+from knotwork.jobs.output import open_output, publish
+from knotwork.operators import edges, paths, views
 from knotwork.operators.citations import cited_ids
 from knotwork.operators.neighborhoods import around, nearest
 from knotwork.plans.frames import union_all
 from knotwork.plans.scratch import materialize
 from knotwork.plans.skew import join_skewed, where_in
 from knotwork.sources.exports import Exports
-from knotwork.sources.schemas import ENDS
 
-EDGE_COLUMNS = ("id", *ENDS, "type", "weight")
 
-
-def initial_view(spark: SparkSession, data_dir: str, *, limit: int = 100, output_dir: str | None = None) -> DataFrame:
+def initial_view(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limit: int = views.DEFAULT_VIEW_SIZE,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Build the opening view of the graph: the `limit` oldest nodes and the edges among them.
 
     Writes the attribute documents of the `nodes`, and the `edges`.
     """
     graph = Exports(spark, data_dir).graph()
-    oldest = graph.nodes.orderBy(F.asc_nulls_last("created_at"), "id").limit(limit)
-    nodes = materialize(oldest.select("id", "name", "type"))
-    ids = nodes.select("id")
-    among = edges.induced(graph.edges.select(*EDGE_COLUMNS), ids)
-    written = publish(spark, output_dir, nodes=attributes.documents(graph, ids), edges=among)
+    nodes = views.oldest_nodes(graph, limit)
+    written = publish(spark, output_dir, **views.view_among(graph, nodes.select("id"))._asdict())
     return union_all(
         rows.select(F.lit(kind).alias("element_kind"), "*") for kind, rows in (("node", nodes), ("edge", written["edges"]))
     )
@@ -43,7 +43,7 @@ def induced_subgraph(
     """Keep the edges whose two ends are both nodes of the given types."""
     graph = Exports(spark, data_dir).graph()
     ids = graph.nodes.where(F.col("type").isin(*node_types)).select("id")
-    return edges.induced(graph.edges.select(*EDGE_COLUMNS), ids).withColumnRenamed("id", "edge_id")
+    return edges.induced(graph.edges.select(*views.EDGE_COLUMNS), ids).withColumnRenamed("id", "edge_id")
 
 
 def incident_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +60,10 @@ def neighborhoods(spark: SparkSession, data_dir: str, *, output_dir: str | None
     """
     exports = Exports(spark, data_dir)
     graph = exports.graph()
-    elements = around(graph, exports.requests("neighbors"))
-    node_ids, edge_ids = (elements.where(F.col("element_kind") == kind).select("id").distinct() for kind in ("node", "edge"))
-    nodes, walked = attributes.documents(graph, node_ids), where_in(graph.edges.select(*EDGE_COLUMNS), edge_ids, "id")
-    return publish(spark, output_dir, elements=elements, nodes=nodes, edges=walked)["elements"]
+    output = open_output(spark, output_dir)
+    elements = output.stage(around(graph, exports.requests("neighbors")))
+    view = views.view_of_elements(graph, output.read(elements))
+    return output.publish({"elements": elements, **view._asdict()})["elements"]
 
 
 def shortest_paths(
@@ -82,9 +82,8 @@ def shortest_paths(
     found = materialize(paths.shortest_paths(graph.edges, exports.requests("path"), max_hops))
     names = where_in(graph.nodes.select(F.col("id").alias("node_id"), "name"), found.select("node_id"), "node_id")
     steps = join_skewed(found, names, "node_id", "left").select("request_id", "step_no", "hops", "node_id", "name", "edge_id")
-    nodes = attributes.documents(graph, found.select("node_id"))
-    walked = where_in(graph.edges.select(*EDGE_COLUMNS), found.select("edge_id"), "id")
-    return publish(spark, output_dir, steps=steps, nodes=nodes, edges=walked)["steps"]
+    view = views.view_of(graph, found.select("node_id"), found.select("edge_id"))
+    return publish(spark, output_dir, steps=steps, **view._asdict())["steps"]
 
 
 def cheapest_paths(spark: SparkSession, data_dir: str, *, max_hops: int = paths.MAX_HOPS) -> DataFrame:

@@ -36,6 +36,11 @@ def parse_text_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("seq", null_if_empty(F.col("sources")).alias("source_list"), F.size("sources").alias("source_count"))
 
 
+def inferred_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all stored inferred edges with their evidence and reasoning, without reading their embeddings."""
+    return _stored(Exports(spark, data_dir)).select(*ENDS, "type", "score", "sources", "reasoning")
+
+
 def inferred_pair_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the stored inferred edge, if any, for every ordered pair that has an explicit edge."""
     exports = Exports(spark, data_dir)

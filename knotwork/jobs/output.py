@@ -11,6 +11,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
+def open_output(spark: SparkSession, output_dir: str | None) -> Snapshot:
+    """The snapshot on top of which a job stages and publishes its tables."""
+    return Snapshot.latest(spark, output_folder(spark, output_dir))
+
+
 def publish(spark: SparkSession, output_dir: str | None, **tables: DataFrame) -> Snapshot:
     """Write a job's tables, replacing those of an earlier run all at once."""
-    return Snapshot.latest(spark, output_folder(spark, output_dir)).publish(tables)
+    return open_output(spark, output_dir).publish(tables)

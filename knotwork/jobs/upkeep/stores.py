@@ -1,6 +1,6 @@
 """Creating, filling and emptying stores."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,20 @@ from knotwork.jobs.settings import VECTOR_SIZE
 from knotwork.operators import expiry, inferred
 from knotwork.operators.expiry import CACHE_STORE_PREFIX
 from knotwork.plans.frames import empty_frame, run_together, union_all
+from knotwork.sources.database import Database
 from knotwork.sources.exports import Exports
-from knotwork.sources.schemas import LONG, TEXT, TEXTS, columns
+from knotwork.sources.schemas import EMBEDDING_KEY, LONG, TEXT, TEXTS, columns
 from knotwork.stores import provision
+from knotwork.stores.base import Store
 from knotwork.stores.provisioning import DEFAULT_PREFIX
 
 _EXPORT_OF_STORE = {"embeddings": "node_embeddings", "conversations": "chat_turns", "cache": "cache_entries"}
+_DATABASE_KEYS = {
+    "embeddings": EMBEDDING_KEY,
+    "inferred_edges": ("id",),
+    "conversations": ("conversation_id", "turn_idx"),
+    "cache": ("key",),
+}
 _STORE_REPORT = columns(table_name=TEXT, column_names=TEXTS, row_count=LONG)
 
 
@@ -43,12 +51,31 @@ def provision_stores(
         lambda kind: stores[prefix + kind].load(exports[_EXPORT_OF_STORE[kind]]),
         [kind for kind in _EXPORT_OF_STORE if switches[kind]],
     )
+    return _report(spark, provision(spark, root, prefix=prefix, vector_size=vector_size, **switches))
 
-    reports = [empty_frame(spark, _STORE_REPORT)]
-    for name, store in provision(spark, root, prefix=prefix, vector_size=vector_size, **switches).items():
-        rows = store.read()
-        reports.append(rows.agg(F.lit(name), F.lit(sorted(rows.columns)), F.count("*")).toDF(*_STORE_REPORT.names))
-    return union_all(reports)
+
+def stores_import_database(
+    spark: SparkSession,
+    url: str,
+    *,
+    kinds: Sequence[str] = tuple(_DATABASE_KEYS),
+    prefix: str = DEFAULT_PREFIX,
+    vector_size: int = VECTOR_SIZE,
+    cache_name: str = "default",
+    options: Mapping[str, str] | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Copy the tables `<prefix><kind>` out of the relational database at a JDBC URL into stores of the same names.
+
+    Vectors and lists that arrive as text are parsed. Entries of a cache table without names go to `cache_name`.
+    """
+    database, root = Database(spark, url, options or {}), output_folder(spark, output_dir)
+    stores = provision(spark, root, prefix=prefix, vector_size=vector_size, **dict.fromkeys(kinds, True))
+    for kind in kinds:
+        store = stores[prefix + kind]
+        rows = database.read(prefix + kind, store.schema, _DATABASE_KEYS[kind])
+        store.load(rows.fillna({"cache_name": cache_name}) if kind == "cache" else rows)
+    return _report(spark, stores)
 
 
 def stores_clear(
@@ -95,3 +122,11 @@ def expiry_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast, hour by hour, how many rows and bytes a purge could reclaim from each store."""
     exports = Exports(spark, data_dir)
     return expiry.forecast(exports["chat_turns"], exports["cache_entries"])
+
+
+def _report(spark: SparkSession, stores: Mapping[str, Store]) -> DataFrame:
+    lines = [empty_frame(spark, _STORE_REPORT)]
+    for name, store in stores.items():
+        rows = store.read()
+        lines.append(rows.agg(F.lit(name), F.lit(sorted(rows.columns)), F.count("*")).toDF(*_STORE_REPORT.names))
+    return union_all(lines)

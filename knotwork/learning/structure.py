@@ -26,7 +26,7 @@ def structural_vectors(graph: SimpleGraph, vector_size: int, steps: int = SMOOTH
     received = [F.expr(f"sum({axis} / shares) AS {axis}") for axis in axes]
     with Adjacency(graph.arcs.union(graph.degrees.select("node", "node"))) as adjacency:
         for _ in range(steps):
-            arrivals = adjacency.expand(vectors).groupBy(F.col("other").alias("node"))
+            arrivals = adjacency.join(vectors).groupBy(F.col("other").alias("node"))
             vectors = checkpoint(arrivals.agg(F.count("*").alias("shares"), *received))
 
     smoothed = vectors.select("node", F.array(*axes).alias("sums")).where(F.exists("sums", lambda number: number != 0))

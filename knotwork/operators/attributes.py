@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.json_text import is_json, json_number, json_string, json_type, trim_json
+from knotwork.functions.json_text import json_type
 from knotwork.functions.numbers import is_finite, to_number
 from knotwork.plans.scratch import materialize
 from knotwork.plans.skew import join_skewed, where_in
-from knotwork.plans.slices import SLICE, Slices, number_per_key
+from knotwork.plans.slices import number_per_key
 from knotwork.sources.schemas import DEFAULT_VALUE_TYPE, TAGS_KEY, Graph
 
 OWN_KEYS = ("name", "type")
@@ -84,78 +84,6 @@ def numbered_values(graph: Graph, ids: DataFrame) -> DataFrame:
     )
 
 
-def documents(graph: Graph, ids: DataFrame | None = None) -> DataFrame:
-    """One JSON object of decoded attributes per node, for all nodes or for those in the one-column frame `ids`.
-
-    A key with several values gives a list: the node's own name or type first, then by value type and text. If the
-    first value is a list already, the others extend it. Broken JSON reads as null and makes `is_valid` false.
-
-    Values are decoded, sorted and joined into text slice by slice, so for a node with very many properties the
-    last step only puts a few finished fragments together.
-    """
-    values = attribute_values(graph) if ids is None else materialize(attribute_values(graph, ids))
-    value_order = ["is_property", "value_type", "value"]
-    slices = Slices(values, ["node_id"], ["key", *value_order])
-
-    distinct_values = values.groupBy("node_id", "key", *value_order).count().withColumn("json", _as_json())
-    first = F.coalesce("json", F.lit("null"))
-    copies = F.repeat(F.concat(F.lit(","), first), (F.col("count") - 1).cast("int"))
-    runs = slices.tag(distinct_values).select(
-        "*", first.alias("first"), copies.alias("rest"), F.col("json").isNotNull().alias("is_valid")
-    )
-    # Partitioning by node lets the per-key and the per-node step share one shuffle.
-    fragments = _join_runs(runs, ["node_id", "key", SLICE], value_order).repartition("node_id")
-    members = _join_runs(fragments, ["node_id", "key"], [SLICE])
-
-    member = F.struct("key", F.concat(json_string(F.col("key")), F.lit(":"), _member_value()).alias("text"))
-    return (
-        members.groupBy("node_id")
-        .agg(F.sort_array(F.collect_list(member)).alias("members"), *_run_totals())
-        .where(~F.col("is_property"))
-        .select(
-            "node_id",
-            F.col("members.key").alias("attribute_keys"),
-            F.col("count").alias("value_count"),
-            "is_valid",
-            F.concat(F.lit("{"), F.array_join("members.text", ","), F.lit("}")).alias("attributes"),
-        )
-    )
-
-
-def _as_json() -> Column:
-    """A property's decoded value as JSON text; null if the value claims to be JSON but is not."""
-    value, value_type = F.col("value"), F.col("value_type")
-    return (
-        F.when(value_type == "number", json_number(to_number(value)))
-        .when(value_type == "boolean", to_boolean(value).cast("string"))
-        .when((value_type == "json") & value.isNotNull(), F.when(is_json(value), trim_json(value)))
-        .otherwise(json_string(value))
-    )
-
-
-def _run_totals() -> list[Column]:
-    """`is_property` stays true only where no value is a node's own, that is, for ids that no node has."""
-    return [F.sum("count").alias("count"), *[F.bool_and(flag).alias(flag) for flag in ("is_valid", "is_property")]]
-
-
-def _join_runs(runs: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    """Join runs of JSON values in order. A run is its `first` value and the `rest`, each preceded by a comma."""
-    later = F.transform("runs", lambda run, i: F.concat_ws("", F.when(i > 0, F.concat(F.lit(","), run.first)), run.rest))
-    return (
-        runs.groupBy(*group)
-        .agg(F.sort_array(F.collect_list(F.struct(*order, "first", "rest"))).alias("runs"), *_run_totals())
-        .withColumns({"first": F.col("runs")[0]["first"], "rest": F.array_join(later, "")})
-        .drop("runs")
-    )
-
-
-def _member_value() -> Column:
-    first, rest = F.col("first"), F.col("rest")
-    elements = F.when(first.startswith("["), trim_json(first.substr(F.lit(2), F.length(first) - 2))).otherwise(first)
-    extended = F.concat(F.lit("["), F.ltrim(F.concat(elements, rest), F.lit(",")), F.lit("]"))
-    return F.when(rest == "", first).otherwise(extended)
-
-
 def wide(graph: Graph, declared: Mapping[str, str]) -> DataFrame:
     """One row per node, with a typed column per declared key and the sorted list of its tags.
 

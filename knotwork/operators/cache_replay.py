@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.arrays import count_not_above
-from knotwork.functions.times import MICROS_PER_SECOND, is_live
+from knotwork.functions.times import MICROS_PER_SECOND, hour_start, is_live
 from knotwork.operators.cache import as_changes, is_get, is_set, key_changes
 from knotwork.plans.frames import union_all
 from knotwork.plans.skew import join_skewed
@@ -18,20 +18,32 @@ from knotwork.plans.slices import Slices
 from knotwork.sources.schemas import CACHE_KEY
 
 MAX_LISTED_CLEARS = 256
+OUTCOMES = ("hit", "expired", "absent")
+_GET = ("call_id", "called_at", *CACHE_KEY)
 
 
 def replay_gets(entries: DataFrame, calls: DataFrame, default_ttls: Mapping[str, int]) -> DataFrame:
-    """The `outcome` of every get: hit, with its `value`; expired; or absent."""
+    """Every get with its `outcome`: hit, with the `value`; expired; or absent."""
     changes = union_all([key_changes(calls, default_ttls), as_changes(entries)])
     gets = _with_previous_change(changes, calls, ["value"]).where(F.col("op") == "get")
     outcome = F.when(~_previous_is_present(), "absent").when(_previous_is_live(), "hit").otherwise("expired")
     value = F.when(outcome == "hit", F.coalesce("previous.value", F.lit("")))
-    answered = gets.select("call_id", *CACHE_KEY, outcome.alias("outcome"), value.alias("value"))
+    answered = gets.select(*_GET, outcome.alias("outcome"), value.alias("value"))
 
-    keyless = calls.where((F.col("op") == "get") & F.col("key").isNull()).select("call_id", *CACHE_KEY).distinct()
+    keyless = calls.where((F.col("op") == "get") & F.col("key").isNull()).select(*_GET).distinct()
     return union_all([answered, keyless.withColumn("outcome", F.lit("absent"))])
 
 
+def hit_rates(gets: DataFrame) -> DataFrame:
+    """Replayed gets counted by outcome, per cache and UTC hour."""
+    counts = [F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_gets") for outcome in OUTCOMES]
+    return (
+        gets.groupBy("cache_name", hour_start(F.col("called_at")).alias("hour_start"))
+        .agg(F.count("*").alias("gets"), *counts)
+        .withColumn("hit_rate", F.col("hit_gets") / F.col("gets"))
+    )
+
+
 def value_history(calls: DataFrame, default_ttls: Mapping[str, int]) -> DataFrame:
     """For every valid set: the call that displaced its value, and the gets that found it live or expired."""
     timeline = _with_previous_change(key_changes(calls, default_ttls).drop("value"), calls, [])
@@ -94,7 +106,7 @@ def refills(traffic: DataFrame, within_seconds: int) -> DataFrame:
 
 def _with_previous_change(changes: DataFrame, calls: DataFrame, payload: list[str]) -> DataFrame:
     """The distinct changes and gets, each with the `previous` change of its key."""
-    gets = calls.where(is_get()).select(*CACHE_KEY, "call_id", "op", "called_at")
+    gets = calls.where(is_get()).select(*_GET, "op")
     slices = Slices(union_all([changes, gets]), CACHE_KEY, ["call_id"])
     timeline = union_all([_with_next_clear(changes.distinct(), calls), gets.distinct()])
     change = F.when(F.col("op") != "get", F.struct("call_id", "op", "expires_at", "next_clear", *payload))

@@ -84,7 +84,7 @@ def _propagate_labels(graph: SimpleGraph, iterations: int) -> DataFrame:
             if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
                 labels = checkpoint(labels)
             labels = (
-                adjacency.expand(labels)
+                adjacency.join(labels)
                 .select(F.col("other").alias("node"), ballots)
                 .where(F.col("label").isNotNull())
                 .groupBy("node", "label")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.vectors import content_hash, cosine, is_usable, is_well_formed, parse_vector, salvage_vector
 from knotwork.operators.attributes import node_types
-from knotwork.plans.frames import union_all
+from knotwork.plans.frames import conform, union_all
 from knotwork.plans.skew import first_per_key, join_skewed, where_in
 from knotwork.plans.slices import Slices, number_all
-from knotwork.sources.schemas import DEFAULT_VECTOR_SIZE, EMBEDDING_KEY, EMBEDDINGS, ENDS, TEXT, VECTOR, Graph
+from knotwork.sources import schemas
+from knotwork.sources.schemas import DEFAULT_VECTOR_SIZE, EMBEDDING_KEY, ENDS, Graph
 
 MODEL_KEY = ("embedding_model", "embedding_version")
 
@@ -67,8 +68,8 @@ def has_full_key() -> Column:
 
 def check_writes(writes: DataFrame, vector_size: int) -> DataFrame:
     """Add each write's `embedding`, text or array, as `vector`, and the `reason` for refusing it, if there is one."""
-    is_text = writes.schema["embedding"].dataType == TEXT
-    vector = parse_vector(F.col("embedding")) if is_text else F.col("embedding").cast(VECTOR)
+    is_text = writes.schema["embedding"].dataType == schemas.TEXT
+    vector = parse_vector(F.col("embedding")) if is_text else F.col("embedding").cast(schemas.VECTOR)
     reason = (
         F.when(~has_full_key(), "null_key")
         .when(F.col("embedding").isNull(), "null_vector")
@@ -81,12 +82,12 @@ def check_writes(writes: DataFrame, vector_size: int) -> DataFrame:
 def valid_writes(checked: DataFrame) -> DataFrame:
     """The valid ones of checked writes, as embedding rows with their `write_id`. Repeats are still there."""
     valid = checked.where(F.col("reason").isNull()).withColumn("embedding", F.col("vector"))
-    return valid.select(*EMBEDDINGS.names, "write_id")
+    return valid.select(*schemas.EMBEDDINGS.names, "write_id")
 
 
 def refused_writes(checked: DataFrame) -> DataFrame:
-    """The invalid ones of checked writes, each once, as they came and with their `reason`."""
-    return checked.where(F.col("reason").isNotNull()).drop("vector").distinct()
+    """The invalid ones of checked writes, each once, with their vector as text and their `reason`."""
+    return conform(checked.where(F.col("reason").isNotNull()), schemas.REFUSED_WRITES).distinct()
 
 
 def last_writes(writes: DataFrame) -> DataFrame:

@@ -1,17 +1,21 @@
 """Stable pages of nodes, ordered by id."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from knotwork.plans.frames import use_all_cores
 from knotwork.plans.scratch import materialize
 from knotwork.plans.slices import SLICE, Slices, number_all
 
 DEFAULT_PAGE_SIZE = 100
 
 
-def requested_pages(matches: DataFrame, requests: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Cut each request's page out of its `matches` (`request_id`, `id`, ...), with `item_no`, `total` and `has_more`.
+def requested_pages(nodes: DataFrame, match: Callable[[DataFrame], DataFrame], requests: DataFrame) -> DataFrame:
+    """Each request's page of nodes, with `request_id`, `item_no`, `total` and `has_more`.
 
+    `match` turns nodes into one row per `request_id` and matching node, keeping the nodes' columns.
     A page skips `page_offset` matches and takes `page_limit`; without a limit it holds all matches. An empty page
     is one row with `item_no` 0, so that its total is still reported.
 
@@ -23,7 +27,7 @@ def requested_pages(matches: DataFrame, requests: DataFrame, nodes: DataFrame) -
     bounds = requests.select("request_id", skip.alias("skip"), end.alias("end"))
     has_more = F.coalesce(F.col("end") < F.col("total"), F.lit(False)).alias("has_more")
 
-    sliced = Slices(nodes, [], ["id"]).tag(matches)
+    sliced = match(Slices(nodes, [], ["id"]).tag(use_all_cores(nodes, "id")))
     by_request = Window.partitionBy("request_id")
     ranges = materialize(
         bounds.join(sliced.groupBy("request_id", SLICE).count(), "request_id", "left")
@@ -42,7 +46,7 @@ def requested_pages(matches: DataFrame, requests: DataFrame, nodes: DataFrame) -
         sliced.join(ranges.where(holds_items), ["request_id", SLICE])
         .withColumn("item_no", item_no)
         .where((F.col("item_no") > F.col("skip")) & (F.col("item_no") <= F.least("end", "total")))
-        .select(*matches.columns, "item_no", "total", has_more)
+        .select("request_id", *nodes.columns, "item_no", "total", has_more)
     )
     empty_pages = ranges.where((F.col("before") == 0) & (F.col("skip") >= F.least("end", "total"))).select(
         "request_id", F.lit(0).cast("long").alias("item_no"), "total", has_more

@@ -7,20 +7,23 @@ runs through both frontiers, so a request is settled as soon as their cheapest n
 best meeting.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.functions.numbers import is_finite
 from knotwork.operators.edges import undirected_arcs
 from knotwork.plans.adjacency import Adjacency
 from knotwork.plans.frames import union_all
-from knotwork.plans.scratch import checkpoint, materialize_measured
-from knotwork.plans.skew import broadcast_if_few, join_skewed
+from knotwork.plans.scratch import checkpoint_measured, materialize_measured
+from knotwork.plans.skew import broadcast_if_small, join_skewed, row_bytes
 from knotwork.sources.schemas import DEFAULT_WEIGHT
 
 MAX_HOPS = 20
-# A step reads all arcs anyway, so it may follow that many, or at least this many, without sparing a side.
-MIN_ARCS_PER_STEP = 5_000_000
+NEGLIGIBLE_ARCS = 500
+MAX_LOCAL_BYTES = 4 * 2**20
+_STATUS_BYTES = 64
 _OPPOSITE = {"from": "to", "to": "from"}
 
 
@@ -30,18 +33,16 @@ def shortest_paths(edges: DataFrame, requests: DataFrame, max_hops: int = MAX_HO
     Returns a row per step: `request_id`, `step_no`, `hops`, `node_id` and the `edge_id` that leads there. Requests
     with a null end, equal ends or no path of at most `max_hops` edges give no rows.
     """
-    arcs = undirected_arcs(edges, F.col("id").alias("edge_id"), F.lit(1).alias("length"))
+    with Adjacency(undirected_arcs(edges, F.col("id").alias("edge_id"), F.lit(1.0).alias("length"))) as adjacency:
+        meetings = _Search(adjacency, max_hops, keep_trail=True).run(requests)
+    trail = F.concat("from_trail", F.reverse(F.slice("to_trail", 1, F.size("to_trail") - 1)))
     step = F.col("step_no")
     return (
-        _search(arcs, requests, max_hops, keep_trail=True)
-        .withColumn("step_no", F.explode(F.sequence(F.lit(0), "best")))
-        .select(
-            "request_id",
-            "step_no",
-            F.col("best").alias("hops"),
-            F.get("trail", 2 * step).alias("node_id"),
-            F.get("trail", 2 * step - 1).alias("edge_id"),
-        )
+        meetings.groupBy("request_id")
+        .agg(F.min(trail).alias("trail"), F.min(_total_cost()).cast("int").alias("hops"))
+        .withColumn("step_no", F.explode(F.sequence(F.lit(0), "hops")))
+        .select("request_id", step, "hops", F.get("trail", 2 * step), F.get("trail", 2 * step - 1))
+        .toDF("request_id", "step_no", "hops", "node_id", "edge_id")
     )
 
 
@@ -51,98 +52,124 @@ def cheapest_paths(edges: DataFrame, requests: DataFrame, max_hops: int = MAX_HO
     An edge costs its weight. Edges of negative or non-finite weight cannot be used.
     """
     length = F.coalesce("weight", F.lit(DEFAULT_WEIGHT))
-    arcs = undirected_arcs(edges.where(is_finite(length) & (length >= 0)), length.alias("length"))
-    return _search(arcs, requests, max_hops, keep_trail=False).select("request_id", F.col("best").alias("total_cost"))
+    with Adjacency(undirected_arcs(edges.where(is_finite(length) & (length >= 0)), length.alias("length"))) as adjacency:
+        meetings = _Search(adjacency, max_hops, keep_trail=False).run(requests)
+    return meetings.groupBy("request_id").agg(F.min(_total_cost()).alias("total_cost"))
 
 
-def _search(arcs: DataFrame, requests: DataFrame, max_hops: int, keep_trail: bool) -> DataFrame:
-    """Per request with a path: its `best` cost and, if kept, the `trail` of alternating node and edge ids."""
-    labels = checkpoint(_start_labels(requests, arcs, keep_trail))
-    history = []
-    with Adjacency(arcs) as adjacency:
-        while True:
-            status, open_count = materialize_measured(_status(labels, adjacency, max_hops), F.count_if("is_open"))
-            history.append(status)
-            if not open_count:
-                return union_all(history).where(~F.col("is_open") & F.col("best").isNotNull())
-            moves = _choose_moves(status, max(adjacency.arc_count, MIN_ARCS_PER_STEP) / open_count, max_hops)
-            labels = checkpoint(_advance(labels, broadcast_if_few(moves, open_count), adjacency))
-
-
-def _start_labels(requests: DataFrame, arcs: DataFrame, keep_trail: bool) -> DataFrame:
-    cost_type = arcs.schema["length"].dataType
-    columns = {"hops": F.lit(0)}
-    for side, end in (("from", "node_id"), ("to", "to_id")):
-        is_start = F.col("node") == F.col(end)
-        columns[f"{side}_cost"] = F.when(is_start, 0).cast(cost_type)
-        columns[f"{side}_passed"] = F.lit(None).cast(cost_type)
-        if keep_trail:
-            columns[f"{side}_trail"] = F.when(is_start, F.array("node"))
-    ends = requests.where(F.col("node_id") != F.col("to_id")).withColumn("node", F.explode(F.array("node_id", "to_id")))
-    return ends.withColumns(columns).select("request_id", "node", *columns)
+class _Search:
+    """The expressions of the search, built once and applied at every step.
 
+    `keep_trail` also tracks the alternating node and edge ids of each path, and requires arcs of length 1.
+    """
 
-def _on_frontier(side: str) -> Column:
-    return ~F.col(f"{side}_cost").eqNullSafe(F.col(f"{side}_passed"))
+    def __init__(self, adjacency: Adjacency, max_hops: int, keep_trail: bool):
+        self.adjacency, self.max_hops, self.keep_trail = adjacency, max_hops, keep_trail
 
+    def run(self, requests: DataFrame) -> DataFrame:
+        """The labels at which the two sides of a request meet at the lowest cost."""
+        labels = self._start(requests)
+        size = row_bytes(labels) + _STATUS_BYTES
+        sizes = F.struct(F.sum(size), F.sum(F.when(_on_frontier("from") | _on_frontier("to"), size)))
+        while True:
+            labels, (label_bytes, frontier_bytes) = checkpoint_measured(labels, sizes)
+            if not frontier_bytes:
+                return labels
+            current = self._with_status(labels, label_bytes).withColumns(self._moves)
+            crossings = self.adjacency.join(current.where("from_leaves OR to_leaves"), frontier_bytes)
+            arrivals = crossings.select(*self._arrival).dropna("all", subset=["from_cost", "to_cost"])
+            kept = current.where("is_open OR from_cost + to_cost = best").select(*self._kept)
+            labels = union_all([kept, arrivals]).groupBy("request_id", "node").agg(*self._merged)
+
+    def _with_status(self, labels: DataFrame, label_bytes: int) -> DataFrame:
+        """Add their request's summary to the labels. While these are very few, that takes no shuffle."""
+        if label_bytes <= MAX_LOCAL_BYTES:
+            return labels.coalesce(1).withColumns(self._summary_by_window)
+        status = labels.groupBy("request_id").agg(*[value.alias(name) for name, value in self._summary.items()])
+        status, request_count = materialize_measured(status)
+        return join_skewed(labels, broadcast_if_small(status, request_count * _STATUS_BYTES), "request_id")
+
+    def _start(self, requests: DataFrame) -> DataFrame:
+        columns = {"hops": F.lit(0)}
+        for side, end in (("from", "node_id"), ("to", "to_id")):
+            is_start = F.col("node") == F.col(end)
+            columns[f"{side}_cost"] = F.when(is_start, 0.0)
+            columns[f"{side}_passed"] = F.lit(None).cast("double")
+            if self.keep_trail:
+                columns[f"{side}_trail"] = F.when(is_start, F.array("node"))
+        pairs = requests.where(F.col("node_id") != F.col("to_id"))
+        ends = pairs.withColumn("node", F.explode(F.array("node_id", "to_id")))
+        return ends.withColumns(columns).select("request_id", "node", *columns)
+
+    @cached_property
+    def _summary(self) -> dict[str, Column]:
+        """A request's best meeting, and each frontier's lowest cost and number of arcs."""
+        summary = {"best": F.min(_total_cost())}
+        for side in _OPPOSITE:
+            summary[f"{side}_lowest"] = F.min(F.when(_on_frontier(side), F.col(f"{side}_cost")))
+            summary[f"{side}_load"] = F.sum(F.when(_on_frontier(side), self.adjacency.rough_degree))
+        return summary
+
+    @cached_property
+    def _summary_by_window(self) -> dict[str, Column]:
+        return {name: value.over(Window.partitionBy("request_id")) for name, value in self._summary.items()}
+
+    @cached_property
+    def _moves(self) -> dict[str, Column]:
+        """Which sides move: of an open request the lighter one, and the other too unless it is much heavier."""
+        bound, hops = F.col("from_lowest") + F.col("to_lowest"), F.col("hops")
+        is_open = bound.isNotNull() & _beats_best(bound) & (hops < self.max_hops)
+        alike = F.greatest("from_load", "to_load") <= 2 * F.least("from_load", "to_load") + NEGLIGIBLE_ARCS
+        both, from_is_lighter = alike & (hops + 2 <= self.max_hops), F.col("from_load") <= F.col("to_load")
+        columns = {"is_open": is_open, "hops": hops + F.when(both, 2).otherwise(1)}
+        for side, is_lighter in (("from", from_is_lighter), ("to", ~from_is_lighter)):
+            columns[f"{side}_leaves"] = is_open & _on_frontier(side) & (both | is_lighter)
+        return columns
+
+    @cached_property
+    def _arrival(self) -> list[Column | str]:
+        """What a crossed arc offers to the node at its other end, if that can still lead to a better path."""
+        columns = ["request_id", F.col("other").alias("node"), "hops"]
+        for side, opposite in _OPPOSITE.items():
+            cost, leaves = F.col(f"{side}_cost") + F.col("length"), F.col(f"{side}_leaves")
+            columns.append(F.when(leaves & _beats_best(cost + F.col(f"{opposite}_lowest")), cost).alias(f"{side}_cost"))
+            if self.keep_trail:
+                trail = F.concat(f"{side}_trail", F.array("edge_id", "other"))
+                columns.append(F.when(leaves, trail).alias(f"{side}_trail"))
+        return columns
+
+    @cached_property
+    def _kept(self) -> list[Column | str]:
+        """What a node keeps from before the step. A settled request has no frontier left."""
+        columns = ["request_id", "node", "hops"]
+        for side in _OPPOSITE:
+            cost, passed = f"{side}_cost", f"{side}_passed"
+            is_done = F.col(f"{side}_leaves") | ~F.col("is_open")
+            columns += [cost, F.when(is_done, F.col(cost)).otherwise(F.col(passed)).alias(passed)]
+            if self.keep_trail:
+                # With arcs of length 1 the sides first meet on a frontier, so older trails are not needed.
+                is_needed = _on_frontier(side) | _total_cost().isNotNull()
+                columns.append(F.when(is_needed, F.col(f"{side}_trail")).alias(f"{side}_trail"))
+        return columns
+
+    @cached_property
+    def _merged(self) -> list[Column]:
+        merged = [F.max("hops").alias("hops")]
+        for side in _OPPOSITE:
+            cost, passed, trail = f"{side}_cost", f"{side}_passed", f"{side}_trail"
+            merged += [F.min(cost).alias(cost), F.min(passed).alias(passed)]
+            if self.keep_trail:
+                merged.append(F.min(F.when(F.col(cost).isNotNull(), F.struct(cost, trail)))[trail].alias(trail))
+        return merged
 
-def _status(labels: DataFrame, adjacency: Adjacency, max_hops: int) -> DataFrame:
-    """Per request: the best meeting, each frontier's lowest cost and number of arcs, and whether to search on."""
-    total = F.col("from_cost") + F.col("to_cost")
-    summary = [F.min(total).alias("best"), F.max("hops").alias("hops")]
-    for side in _OPPOSITE:
-        summary.append(F.min(F.when(_on_frontier(side), F.col(f"{side}_cost"))).alias(f"{side}_lowest"))
-        summary.append(F.sum(F.when(_on_frontier(side), adjacency.rough_degree)).alias(f"{side}_load"))
-    if "from_trail" in labels.columns:
-        way_back = F.reverse(F.slice("to_trail", 1, F.size("to_trail") - 1))
-        meeting = F.when(total.isNotNull(), F.struct(total, F.concat("from_trail", way_back).alias("trail")))
-        summary.append(F.min(meeting)["trail"].alias("trail"))
 
-    bound = F.col("from_lowest") + F.col("to_lowest")
-    is_open = bound.isNotNull() & _beats_best(bound) & (F.col("hops") < max_hops)
-    return labels.groupBy("request_id").agg(*summary).withColumn("is_open", is_open)
+def _on_frontier(side: str) -> Column:
+    return ~F.col(f"{side}_cost").eqNullSafe(F.col(f"{side}_passed"))
 
 
 def _beats_best(cost: Column) -> Column:
     return F.col("best").isNull() | (cost < F.col("best"))
 
 
-def _choose_moves(status: DataFrame, arc_allowance: float, max_hops: int) -> DataFrame:
-    lighter, heavier = F.least("from_load", "to_load"), F.greatest("from_load", "to_load")
-    both = (F.col("hops") + 2 <= max_hops) & (heavier <= F.greatest(2 * lighter, F.lit(arc_allowance)))
-    return status.where("is_open").select(
-        "request_id",
-        "best",
-        "from_lowest",
-        "to_lowest",
-        (both | (F.col("from_load") == lighter)).alias("from_moves"),
-        (both | (F.col("from_load") != lighter)).alias("to_moves"),
-        (F.col("hops") + 1 + both.cast("int")).alias("hops"),
-    )
-
-
-def _advance(labels: DataFrame, moves: DataFrame, adjacency: Adjacency) -> DataFrame:
-    """The labels of the open requests after one step."""
-    keep_trail = "from_trail" in labels.columns
-    current = join_skewed(labels.drop("hops"), moves, "request_id")
-    leaves, offers, passed, merged = {}, {}, {}, [F.max("hops").alias("hops")]
-    for side, opposite in _OPPOSITE.items():
-        cost, trail, was_passed = f"{side}_cost", f"{side}_trail", f"{side}_passed"
-        rest = F.col(f"{opposite}_lowest")
-        leaves[side] = F.col(f"{side}_moves") & _on_frontier(side) & _beats_best(F.col(cost) + rest)
-        offer = F.col(cost) + F.col("length")
-        offers[cost] = F.when(leaves[side] & _beats_best(offer + rest), offer)
-        passed[was_passed] = F.when(F.col(f"{side}_moves"), F.col(cost)).otherwise(F.col(was_passed))
-        merged += [F.min(cost).alias(cost), F.min(was_passed).alias(was_passed)]
-        if keep_trail:
-            offers[trail] = F.when(leaves[side], F.concat(trail, F.array("edge_id", "other")))
-            merged.append(F.min(F.when(F.col(cost).isNotNull(), F.struct(cost, trail)))[trail].alias(trail))
-
-    arrivals = (
-        adjacency.expand(current.where(leaves["from"] | leaves["to"]))
-        .withColumns({"node": F.col("other"), **offers})
-        .select("request_id", "node", "hops", *offers)
-        .where(F.coalesce("from_cost", "to_cost").isNotNull())
-    )
-    kept = current.withColumns(passed).select(*labels.columns)
-    return union_all([kept, arrivals]).groupBy("request_id", "node").agg(*merged)
+def _total_cost() -> Column:
+    return F.col("from_cost") + F.col("to_cost")

@@ -12,16 +12,17 @@ from knotwork.operators.simple_graph import NodeNumbers, SimpleGraph, with_degre
 from knotwork.plans.adjacency import Adjacency, JoinTable
 from knotwork.plans.frames import union_all
 from knotwork.plans.scratch import checkpoint, checkpoint_measured, materialize
-from knotwork.plans.skew import join_skewed
+from knotwork.plans.skew import join_skewed, row_bytes
 from knotwork.plans.slices import number_per_key
 from knotwork.sources.schemas import DEFAULT_WEIGHT, ENDS, Graph
 
 DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
-WALKERS_PER_SEED = 50_000
+WALKERS_PER_SEED = 40_000
 BRIDGE_SOURCES = 32
 # Walks are followed until this share of them is still moving; the rest of their way is extrapolated.
 _UNFOLLOWED_SHARE = 0.021
+_VISIT = ("seed", "step", "node", "degree", "mass")
 
 
 def pagerank(graph: Graph, iterations: int = PAGERANK_ITERATIONS, damping: float = DAMPING) -> DataFrame:
@@ -41,7 +42,7 @@ def pagerank(graph: Graph, iterations: int = PAGERANK_ITERATIONS, damping: float
     with Adjacency(arcs) as adjacency:
         for _ in range(iterations):
             inflow = F.sum(F.col("pagerank") * F.col("share")) * damping
-            received = adjacency.expand(ranks).groupBy("other").agg(inflow).toDF("node", "inflow")
+            received = adjacency.join(ranks).groupBy("other").agg(inflow).toDF("node", "inflow")
             received, passed_on = checkpoint_measured(received, F.sum("inflow"))
             # Whatever did not travel along an edge, by damping or from a dead end, is spread evenly.
             ranks = received.select("node", (F.col("inflow") + (1 - (passed_on or 0.0)) / node_count).alias("pagerank"))
@@ -63,40 +64,45 @@ def walk_shares(
     hubs, and the standard error stays below about 0.25 / sqrt(walkers).
     """
     starts = graph.numbers.encode(seeds.toDF("node").distinct(), "node").join(graph.degrees, "node", "left")
-    visits = [checkpoint(starts.select(F.col("node").alias("seed"), "node", "degree", F.lit(float(walkers)).alias("mass")))]
+    visit = starts.select("node", F.lit(0), "node", "degree", F.lit(float(walkers))).toDF(*_VISIT)
     slots = number_per_key(graph.arcs, ["node"], ["other"], "slot")
-    with JoinTable(with_degrees(slots, graph.degrees, "other"), ["node", "slot"], 2 * graph.link_count) as arcs:
-        for step in range(max(2, math.ceil(math.log(_UNFOLLOWED_SHARE, damping)))):
-            arrivals = arcs.join(_departures(visits[-1], damping, step)).groupBy("seed", "other", "other_degree")
-            visits.append(checkpoint(arrivals.sum("mass").toDF("seed", "node", "degree", "mass")))
+    moves = _WalkMoves(damping)
+    visits = []
+    with JoinTable(materialize(with_degrees(slots, graph.degrees, "other")), ["node", "slot"]) as arcs:
+        for _ in range(max(2, math.ceil(math.log(_UNFOLLOWED_SHARE, damping)))):
+            visit, departing_bytes = checkpoint_measured(visit, F.sum(moves.parts * row_bytes(visit)))
+            visits.append(visit)
+            arrivals = arcs.join(moves.departures(visit), departing_bytes or 0)
+            visit = arrivals.groupBy("seed", "step", "other", "other_degree").sum("mass").toDF(*_VISIT)
+        visits.append(checkpoint(visit))
 
     # Walks that are still moving are taken to alternate between where they were in the last two steps.
-    stopping = [1 - damping] * (len(visits) - 2) + [1 / (1 + damping)] * 2
-    stops = union_all(
-        at.withColumn("mass", F.col("mass") * F.when(F.col("degree").isNull(), 1.0).otherwise(chance))
-        for at, chance in zip(visits, stopping)
+    stopping = (
+        F.when(F.col("degree").isNull(), 1.0)
+        .when(F.col("step") < len(visits) - 2, 1 - damping)
+        .otherwise(1 / (1 + damping))
     )
-    shares = stops.groupBy("seed", "node").agg((F.sum("mass") / walkers).alias("walk_share"))
+    shares = union_all(visits).groupBy("seed", "node").agg((F.sum(F.col("mass") * stopping) / walkers).alias("walk_share"))
     reported = materialize(shares.where(F.col("walk_share") >= min_share))
     return graph.numbers.decode(reported, "seed", "node").toDF("seed_id", "node_id", "walk_share")
 
 
-def _departures(visits: DataFrame, damping: float, step: int) -> DataFrame:
-    """The arc `slot`s along which the mass at each node moves on, and the `mass` on each."""
-    survival, offset = (uniform("seed", "node", F.lit(step), F.lit(purpose)) for purpose in ("survival", "offset"))
-    moving = F.col("mass") * damping
-    return (
-        visits.where(F.col("degree").isNotNull() & (survival < moving))
-        .withColumn("mass", F.greatest(moving, F.lit(1.0)))
-        .withColumn("parts", F.least("degree", F.floor("mass")))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(
-            "seed",
-            "node",
-            (F.floor((F.col("part") + offset) * (F.col("degree") / F.col("parts"))) + 1).alias("slot"),
-            (F.col("mass") / F.col("parts")).alias("mass"),
-        )
-    )
+class _WalkMoves:
+    """How the `mass` at a node moves on: in `parts` of at least one walker each, along evenly spaced arc slots."""
+
+    def __init__(self, damping: float):
+        survival, offset = (uniform("seed", "node", "step", F.lit(purpose)) for purpose in ("survival", "offset"))
+        moving, degree = F.col("mass") * damping, F.col("degree")
+        # Less than one walker either stops or goes on as a whole one, which keeps the expected mass.
+        mass = F.greatest(moving, F.lit(1.0))
+        self.parts = F.when(degree.isNotNull() & (survival < moving), F.least(degree, F.floor(mass)))
+        self._part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        self._drawn = {"parts": self.parts, "offset": offset, "mass": mass / self.parts, "step": F.col("step") + 1}
+        self._slot = (F.floor((F.col("part") + F.col("offset")) * (degree / F.col("parts"))) + 1).alias("slot")
+
+    def departures(self, visit: DataFrame) -> DataFrame:
+        """The `mass` that leaves each `node` along each arc `slot`."""
+        return visit.withColumns(self._drawn).select("*", self._part).select("seed", "step", "node", self._slot, "mass")
 
 
 def betweenness(graph: SimpleGraph, sources: int = BRIDGE_SOURCES, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -113,16 +119,16 @@ def betweenness(graph: SimpleGraph, sources: int = BRIDGE_SOURCES, max_hops: int
     with Adjacency(graph.arcs) as adjacency:
         *inner, deepest = adjacency.levels(starts, ["source"], max_hops, merge={"paths": F.sum})
         # `beyond` is the credit that one path from the source to a node earns from all targets behind that node.
-        credited = [deepest.withColumn("beyond", F.lit(0.0))]
-        for level in reversed(inner[1:]):
-            credit = F.col("beyond") + 1 / (F.col("distance") * F.col("paths"))
-            returned = adjacency.expand(credited[-1]).select("source", "other", credit).toDF("source", "node", "beyond")
-            merged = (
-                union_all([level.withColumn("beyond", F.lit(0.0)), returned])
-                .groupBy("source", "node")
-                .agg(*[F.sum(column).alias(column) for column in ("paths", "distance", "beyond")])
-            )
-            credited.append(checkpoint(merged.where(F.col("paths").isNotNull())))
+        credit = (F.coalesce("beyond", F.lit(0.0)) + 1 / (F.col("distance") * F.col("paths"))).alias("beyond")
+        totals = [F.sum(column).alias(column) for column in ("paths", "distance", "beyond")]
+        size = F.sum(row_bytes(deepest))
+        level, level_bytes = checkpoint_measured(deepest.withColumn("beyond", F.lit(0.0)), size)
+        credited = [level]
+        for nearer in reversed(inner[1:]):
+            returned = adjacency.join(level, level_bytes or 0).select("source", F.col("other").alias("node"), credit)
+            merged = union_all([nearer, returned]).groupBy("source", "node").agg(*totals)
+            level, level_bytes = checkpoint_measured(merged.where("paths IS NOT NULL"), size)
+            credited.append(level)
 
     through = F.sum(F.col("distance") * F.col("paths") * F.col("beyond")) * max(linked_count / sources, 1.0)
     estimates = union_all(credited).groupBy("node").agg(through.alias("betweenness"))

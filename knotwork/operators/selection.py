@@ -15,6 +15,7 @@ from knotwork.functions.arrays import null_if_empty
 from knotwork.functions.text import has_wildcards, longest_literal, substrings, wildcard_regex
 from knotwork.operators.attributes import OWN_KEYS, node_tags
 from knotwork.plans.frames import conform
+from knotwork.plans.scratch import materialize
 from knotwork.plans.skew import join_skewed, where_in
 from knotwork.sources.schemas import READ_REQUESTS, TAGS_KEY
 
@@ -48,10 +49,7 @@ def match_nodes(
     else:
         described = nodes.withColumn("terms", own_terms)
 
-    lookups = F.concat("terms", _name_piece_terms(filters), F.array(F.lit(_EVERY_NODE)))
-    candidates = join_skewed(
-        described.withColumn("term", F.explode(lookups)), filters.withColumn("term", F.explode("filed_under")), "term"
-    )
+    candidates = join_skewed(_lookups(described, filters), filters.withColumn("term", F.explode("filed_under")), "term")
     return candidates.where(_meets_request()).select("request_id", *keep, *nodes.columns)
 
 
@@ -75,25 +73,27 @@ def _as_terms(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
         return null_if_empty(F.array_distinct(F.transform(values, lambda value: _term(F.lit(key), value))))
 
     fields = [requests.schema[name] for name in ("request_id", *keep)] + [READ_REQUESTS[name] for name in CONDITIONS]
-    search = F.nullif(F.btrim("search_text", F.lit("%")), F.lit(""))
+    search = F.btrim("search_text", F.lit("%"))
+    literal = F.nullif(longest_literal(search), F.lit(""))
     terms = conform(requests, StructType(fields)).select(
         "request_id",
         *keep,
-        any_of("type", "node_types").alias("any_type"),
+        null_if_empty(F.col("node_types")).alias("any_type"),
         any_of(TAGS_KEY, "tags").alias("any_tag"),
         null_if_empty(F.transform("attribute_values", lambda pair: _term(pair.key, pair.value))).alias("required"),
-        F.nullif(longest_literal(search), F.lit("")).alias("literal"),
-        F.when(has_wildcards(search), wildcard_regex(search)).alias("regex"),
+        F.length(F.replace(search, F.lit("%"))).alias("min_length"),
+        literal.alias("literal"),
+        F.when(has_wildcards(search) & search.rlike("[^%_]"), wildcard_regex(search)).alias("regex"),
     )
     piece = F.substring("literal", 1, _PIECE_LENGTH)
     filed_under = F.coalesce(
         F.slice("required", 1, 1),
         "any_tag",
         F.when(piece.isNotNull(), F.array(F.concat(F.lit(_PIECE_MARK), piece))),
-        "any_type",
+        any_of("type", "any_type"),
         F.array(F.lit(_EVERY_NODE)),
     )
-    return terms.withColumn("filed_under", filed_under)
+    return materialize(terms.withColumn("filed_under", filed_under))
 
 
 def _wanted_property_terms(properties: DataFrame, filters: DataFrame) -> DataFrame:
@@ -106,16 +106,16 @@ def _wanted_property_terms(properties: DataFrame, filters: DataFrame) -> DataFra
     return wanted.groupBy("id").agg(F.collect_set("term").alias("terms"))
 
 
-def _name_piece_terms(filters: DataFrame) -> Column:
-    """The pieces of a node's name: a few requested pieces are probed for, and otherwise all pieces are listed."""
-    first_term = F.col("filed_under")[0]
-    requested = filters.where(first_term.startswith(_PIECE_MARK)).select(F.substr(first_term, F.lit(2))).distinct()
+def _lookups(described: DataFrame, filters: DataFrame) -> DataFrame:
+    """A row per node and `term` to look up. A few requested name pieces are probed for; otherwise all are listed."""
+    first_term, term = F.col("filed_under")[0], F.col("term")
+    requested = filters.where(first_term.startswith(_PIECE_MARK)).select(first_term).distinct()
     few = [piece for (piece,) in requested.take(MAX_PROBED_PIECES + 1)]
     if len(few) <= MAX_PROBED_PIECES:
-        pieces = F.filter(F.lit(few).cast("array<string>"), lambda piece: F.col("name").contains(piece))
-    else:
-        pieces = substrings(F.col("name"), _PIECE_LENGTH)
-    return F.transform(pieces, lambda piece: F.concat(F.lit(_PIECE_MARK), piece))
+        probes = described.withColumn("term", F.explode(F.concat("terms", F.lit([_EVERY_NODE, *few]))))
+        return probes.where(~term.startswith(_PIECE_MARK) | F.col("name").contains(F.substr(term, F.lit(2))))
+    pieces = F.transform(substrings(F.col("name"), _PIECE_LENGTH), lambda piece: F.concat(F.lit(_PIECE_MARK), piece))
+    return described.withColumn("term", F.explode(F.concat("terms", F.lit([_EVERY_NODE]), pieces)))
 
 
 def _meets_request() -> Column:
@@ -127,10 +127,11 @@ def _meets_request() -> Column:
         F.col("term") == F.array_min(F.array_intersect("filed_under", "terms"))
     )
     return (
-        unless_skipped("any_type", F.arrays_overlap("any_type", "terms"))
-        & unless_skipped("any_tag", F.arrays_overlap("any_tag", "terms"))
+        unless_skipped("any_type", F.array_contains("any_type", F.col("type")))
+        & unless_skipped("min_length", F.length("name") >= F.col("min_length"))
         & unless_skipped("literal", F.col("name").contains(F.col("literal")))
-        & unless_skipped("required", F.size(F.array_except("required", "terms")) == 0)
+        & unless_skipped("any_tag", F.arrays_overlap("any_tag", "terms"))
+        & unless_skipped("required", (F.size("required") == 1) | (F.size(F.array_except("required", "terms")) == 0))
         & unless_skipped("regex", F.regexp_like("name", "regex"))
         & is_first_meeting
     )

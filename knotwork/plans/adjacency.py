@@ -1,68 +1,96 @@
-"""Arcs laid out once for the many joins of an iterative graph job."""
+"""Arcs that an iterative graph job follows again and again, without shuffling them each time."""
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.plans.frames import union_all
+from knotwork.plans.frames import partition_count, union_all
 from knotwork.plans.scratch import checkpoint_measured
+from knotwork.plans.skew import is_small, row_bytes
 
-_ROWS_PER_PARTITION = 4_000_000
 _LANES_PER_PARTITION = 16
 _MAX_HUBS = 10_000
-_MIN_LANE_SIZE = 64
+MIN_LANE_SIZE = 64
 
 
 class JoinTable:
-    """Rows that are partitioned, sorted and cached by their keys, so a join shuffles and sorts only the other side.
+    """Rows that are joined many times on the same keys.
 
-    Use it in a `with` block, and store results before leaving it. The cache keeps its lineage, so blocks that are
-    lost with an executor are recomputed.
+    While the other side is measured to be small it is broadcast. The first time that it is not, the rows are
+    partitioned, sorted and cached by their keys, and from then on only the other side is shuffled. Use the table in a
+    `with` block, and store results before leaving it. The cache keeps its lineage, so lost blocks are recomputed.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], row_count: int):
-        self._keys = list(keys)
-        self._rows = rows.repartition(_partition_count(rows, row_count), *keys).sortWithinPartitions(*keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = rows, list(keys)
+        self._cached: DataFrame | None = None
 
     def __enter__(self) -> Self:
-        self._rows.persist()
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._rows.unpersist()
+        if self._cached is not None:
+            self._cached.unpersist()
 
-    def join(self, other: DataFrame) -> DataFrame:
-        """The inner join with `other` on the keys."""
-        return self._rows.join(other.hint("merge"), self._keys)
+    @cached_property
+    def row_count(self) -> int:
+        """How many rows the table has."""
+        return self._rows.count()
+
+    def join(self, other: DataFrame, other_bytes: int | None = None) -> DataFrame:
+        """The inner join on the keys with `other`, whose size may have been measured."""
+        if is_small(other_bytes):
+            return (self._rows if self._cached is None else self._cached).join(F.broadcast(other), self._keys)
+        return self._join_in_place(self._rows, other, self._keys)
+
+    def _join_in_place(self, rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+        if self._cached is None:
+            partitions = partition_count(rows.sparkSession, self.row_count)
+            self._cached = rows.repartition(max(partitions, 2), *keys).sortWithinPartitions(*keys).persist()
+        return self._cached.join(other.hint("merge"), keys)
 
 
 class Adjacency(JoinTable):
-    """Arcs `(node, other, ...)`, ready to be followed from any set of nodes.
+    """Arcs `(node, other, ...)`; joining a frontier to them gives a row per frontier row and arc that leaves its `node`.
 
-    The arcs of a hub are dealt out over several lanes, and a frontier row at a hub is copied to each of them, so no
-    task holds a hub whole.
+    When partitioned, the arcs of a hub are dealt out over several lanes, and a frontier row at a hub is copied to each
+    of them, so no task holds a hub whole.
     """
 
     def __init__(self, arcs: DataFrame):
-        self.arc_count = arcs.count()
-        # A hub is a node with more arcs than fit one lane, so there are fewer hubs than `lanes`.
-        lanes = min(_LANES_PER_PARTITION * _partition_count(arcs, self.arc_count), _MAX_HUBS)
-        lane_size = max(_MIN_LANE_SIZE, math.ceil(self.arc_count / lanes))
-        hub = F.when(F.col("count") > lane_size, F.struct("node", "count"))
-        hubs, mean_degree = arcs.groupBy("node").count().agg(F.collect_list(hub), F.avg("count")).first()
-
-        hub_degree = _look_up(dict(hubs), F.col("node"))
-        self.rough_degree = F.coalesce(hub_degree, F.lit(math.ceil(mean_degree or 0)))
-        self._lanes = F.coalesce(F.ceil(hub_degree / lane_size), F.lit(1)).cast("int")
-        in_lanes = arcs.withColumn("_lane", F.pmod(F.hash(*arcs.columns), self._lanes))
-        super().__init__(in_lanes, ["node", "_lane"], self.arc_count)
-
-    def expand(self, frontier: DataFrame) -> DataFrame:
-        """One row per frontier row and arc that leaves its `node`, with the columns of both."""
-        return self.join(frontier.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes - 1)))).drop("_lane")
+        super().__init__(arcs, ["node"])
+
+    @cached_property
+    def rough_degree(self) -> Column:
+        """The number of arcs that leave `node` if it is a hub, and otherwise about the average number."""
+        hub = F.when(F.col("count") > self._lane_size, F.struct("node", "count"))
+        hubs, mean = self._rows.groupBy("node").count().agg(F.collect_list(hub), F.avg("count")).first()
+        usual = F.lit(min(math.ceil(mean or 1), self._lane_size))
+        if not hubs:
+            return usual
+        ids, degrees = map(list, zip(*hubs))
+        return F.when(F.col("node").isin(ids), F.map_from_arrays(F.lit(ids), F.lit(degrees))[F.col("node")]).otherwise(usual)
+
+    @property
+    def _lane_size(self) -> int:
+        """A hub is a node with more arcs than fit one lane, so there are fewer than `_MAX_HUBS` of them."""
+        lanes = min(_LANES_PER_PARTITION * partition_count(self._rows.sparkSession, self.row_count), _MAX_HUBS)
+        return max(MIN_LANE_SIZE, math.ceil(self.row_count / lanes))
+
+    @cached_property
+    def _lanes(self) -> tuple[Column, Column]:
+        """An arc's own lane, and a generator of all lanes of a frontier row's node."""
+        lane_count = F.ceil(self.rough_degree / self._lane_size).cast("int")
+        return F.pmod(F.hash(*self._rows.columns), lane_count), F.explode(F.sequence(F.lit(0), lane_count - 1))
+
+    def _join_in_place(self, rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+        own_lane, every_lane = self._lanes
+        in_lanes = rows.withColumn("_lane", own_lane) if self._cached is None else self._cached
+        return super()._join_in_place(in_lanes, other.withColumn("_lane", every_lane), [*keys, "_lane"])
 
     def levels(
         self,
@@ -79,27 +107,22 @@ class Adjacency(JoinTable):
         and follows only arcs where `may_cross` holds; both may refer to `searches`. The columns named in `merge`
         travel along the arcs and are combined by the given aggregate where several arrive at a node.
         """
-        merged = [combine(name).alias(name) for name, combine in {**(merge or {}), "distance": F.min}.items()]
-        goes_on = F.col("distance") < F.lit(depth)
-        level, open_rows = checkpoint_measured(start.withColumn("distance", F.lit(0)), F.count_if(goes_on))
-        levels = [level]
-        while open_rows:
-            crossings = self.expand(level.where(goes_on))
-            if may_cross is not None:
-                crossings = crossings.where(may_cross)
-            arrivals = crossings.withColumns({"node": F.col("other"), "distance": F.col("distance") + 1})
-            # Arcs are symmetric, so an arrival is either new or lies in one of the last two levels.
-            reached = union_all([arrivals.select(*level.columns), *levels[-2:]]).groupBy(*searches, "node").agg(*merged)
-            level, open_rows = checkpoint_measured(reached.where(F.col("distance") == len(levels)), F.count_if(goes_on))
+        merge = merge or {}
+        merged = [combine(name).alias(name) for name, combine in {**merge, "distance": F.min, "step": F.max}.items()]
+        distance, step = F.col("distance"), F.col("step")
+        goes_on, is_new = distance < F.lit(depth), distance == step
+        arrival = [*searches, F.col("other").alias("node"), *merge, *[(distance + 1).alias(n) for n in ("distance", "step")]]
+
+        level = start.withColumn("distance", F.lit(0))
+        open_size = F.sum(F.when(goes_on, row_bytes(level)))
+        levels = []
+        while True:
+            level, open_bytes = checkpoint_measured(level, open_size)
             levels.append(level)
-        return levels
-
-
-def _partition_count(rows: DataFrame, row_count: int) -> int:
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / _ROWS_PER_PARTITION))
-
-
-def _look_up(values: Mapping, key: Column) -> Column:
-    if not values:
-        return F.lit(None).cast("long")
-    return F.when(key.isin(list(values)), F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[key])
+            if not open_bytes:
+                return levels
+            crossings = self.join(level.where(goes_on), open_bytes)
+            arrivals = (crossings if may_cross is None else crossings.where(may_cross)).select(*arrival)
+            # Arcs are symmetric, so an arrival is either new or lies in one of the last two levels.
+            reached = union_all([arrivals, *levels[-2:]]).groupBy(*searches, "node").agg(*merged)
+            level = reached.where(is_new).drop("step")

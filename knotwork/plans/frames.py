@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 _CONCURRENT_ACTIONS = 4
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 5_000, 2_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -38,3 +39,15 @@ def run_together(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [run.result() for run in started]
+
+
+def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a table scan that is too small to occupy the cores, ahead of work that is heavy per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+
+
+def partition_count(spark: SparkSession, row_count: int) -> int:
+    """Enough partitions for that many narrow rows: one per core as soon as each gets some work, and more if needed."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, row_count // _MIN_PARTITION_ROWS), row_count // _MAX_PARTITION_ROWS) or 1

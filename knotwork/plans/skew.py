@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 16 * 2**20
+_FIELD_BYTES = 16
 _RANKING_SALTS = 64
 
 
@@ -38,9 +39,20 @@ def where_not_in(rows: DataFrame, values: DataFrame, *columns: str) -> DataFrame
     return rows.select(*order)
 
 
-def broadcast_if_few(narrow_rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark counted fixed-width rows for broadcast if they are few; otherwise the join shuffles them."""
-    return F.broadcast(narrow_rows) if row_count <= MAX_BROADCAST_ROWS else narrow_rows
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row of scalars and text lists takes. Its sum is the size that `is_small` checks."""
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "array<string>")]
+    return F.octet_length(F.concat_ws(" " * _FIELD_BYTES, *texts)) + _FIELD_BYTES * len(rows.columns)
+
+
+def is_small(measured_bytes: int | None) -> bool:
+    """Whether rows have been measured, and found small enough to broadcast."""
+    return measured_bytes is not None and measured_bytes <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame:
+    """Mark measured rows for broadcast if they are small; otherwise a join shuffles them."""
+    return F.broadcast(rows) if is_small(measured_bytes) else rows
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, rank: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Row numbers, running sums and "latest earlier value" per key, without giving one task a whole key.
 
-A window partitioned by key sends a hot key to a single task. Here the rows, ordered by key and then by the order
-columns, are cut into slices of about equal size. Windows run per slice, and the few keys that cross a cut get a
-carry-over from their earlier slices.
+A window partitioned by key sends a hot key to a single task. Here the rows of hot keys are cut, along their order,
+into slices of about equal size. Windows run per slice, and each slice gets a carry-over from the earlier ones.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -28,11 +28,11 @@ class Slices:
     They decide only where a row is processed, never what the result is.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None):
         self.keys, self.order = list(keys), list(order)
         position = F.struct(*self.keys, *self.order)
         positions = like.select(position.alias("position"))
-        row_count = positions.count()
+        row_count = positions.count() if row_count is None else row_count
         cores = like.sparkSession.sparkContext.defaultParallelism
         wanted = min(max(_SLICES_PER_CORE * cores, row_count // _ROWS_PER_SLICE), MAX_SLICES)
 
@@ -41,9 +41,12 @@ class Slices:
         key_hashes = F.transform("cuts", lambda cut: self._key_hash([cut[key] for key in self.keys]))
         cuts_json, cut_keys = probes.agg(evenly_spaced.alias("cuts")).select(F.to_json("cuts"), key_hashes).first()
 
+        # A key is hot if it spans more than one whole slice, that is, if several cuts fall into it.
+        hot_keys = [key for key, cut_count in Counter(cut_keys).items() if cut_count > 1]
+        self.has_hot_keys = bool(hot_keys) or not self.keys
+        self.is_hot = self._key_hash(self.keys).isin(hot_keys) if self.keys else F.lit(True)
         cuts = F.from_json(F.lit(cuts_json), ArrayType(positions.schema["position"].dataType))
-        self._slice = count_not_above(cuts, position, len(cut_keys))
-        self._crosses_a_cut = self._key_hash(self.keys).isin(sorted(set(cut_keys)))
+        self._slice = F.when(self.is_hot, count_not_above(cuts, position, len(cut_keys))).otherwise(0)
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add the column `SLICE`, which never falls along the order."""
@@ -70,7 +73,9 @@ class Slices:
             *[F.sum(value).over(up_to_row).alias(name) for name, value in sums.items()],
             *[F.last(value, ignorenulls=True).over(before_row).alias(name) for name, value in latest.items()],
         )
-        # Only a slice's first and last key can cross a cut, so the carry-over has at most two rows per slice.
+        if not self.has_hot_keys:
+            return local.drop(SLICE)
+        # There are at most MAX_SLICES cuts, and the carry-over has fewer than two rows for each.
         carried = local.join(F.broadcast(self._carry_over(sliced, sums, latest)), [*self.keys, SLICE], "left")
         return carried.select(
             *rows.columns,
@@ -81,7 +86,7 @@ class Slices:
     def _carry_over(self, sliced: DataFrame, sums: Mapping[str, Column], latest: Mapping[str, Column]) -> DataFrame:
         place = F.struct(*self.order)
         summaries = (
-            sliced.where(self._crosses_a_cut)
+            sliced.where(self.is_hot)
             .groupBy(*self.keys, SLICE)
             .agg(
                 *[F.sum(value).alias(name) for name, value in sums.items()],

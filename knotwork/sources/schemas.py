@@ -26,6 +26,7 @@ EMBEDDINGS = columns(node_id=TEXT, embedding=VECTOR, **_PROVENANCE, generated_at
 EMBEDDING_WRITES = columns(
     write_id=LONG, called_at=INSTANT, node_id=TEXT, embedding=TEXT, **_PROVENANCE, generated_at=INSTANT
 )
+REFUSED_WRITES = T.StructType([*EMBEDDING_WRITES, *columns(reason=TEXT)])
 
 ENDS = ("source_id", "target_id")
 _INFERENCE = {"source_id": TEXT, "target_id": TEXT, "type": TEXT, "score": FLOAT}

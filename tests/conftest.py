@@ -29,6 +29,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def small_dir() -> str:
+    """Exports of a graph with 200 nodes."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_exports(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))

@@ -42,7 +42,7 @@ def records(rows: DataFrame) -> list[dict]:
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    table = _as_table(rows)
     return sorted(zip(*[table[name].to_pylist() for name in columns or table.column_names]), key=_sort_key)
 
 
@@ -54,19 +54,24 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, name: str) -> None:
     assert_same_rows(result, run_sql(folder, sql_for(name)))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns and equal rows in any order; floating-point numbers may differ by rounding error."""
-    assert actual.columns == (expected.columns if isinstance(expected, DataFrame) else expected.column_names)
+    actual, expected = _as_table(actual), _as_table(expected)
+    assert actual.column_names == expected.column_names
     actual_rows, expected_rows = tuples(actual), tuples(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert _is_close(got, wanted), f"{got} != {wanted}"
     assert len(actual_rows) == len(expected_rows)
 
 
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _is_close(left, right) -> bool:
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
         return len(left) == len(right) and all(map(_is_close, left, right))
