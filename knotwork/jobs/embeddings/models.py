@@ -42,7 +42,7 @@ def embedding_reduction(
     """Place every embedded node in three dimensions for a map of meaning; writes the `mean` and the `components`."""
     nodes = materialize(_embedded_nodes(spark, data_dir, model).select("node_id", "embedding"))
     mean, components = linear.principal_components(nodes, model.vector_size, len(AXES))
-    publish(spark, output_dir, mean=matrix_to_frame(spark, mean[None, :]), components=matrix_to_frame(spark, components))
+    publish(spark, output_dir, mean=matrix_to_frame(spark, mean[None]), components=matrix_to_frame(spark, components))
     placed = nodes.withColumn("point", linear.project("embedding", mean, components))
     return placed.select("node_id", *[F.col("point")[number].alias(axis) for number, axis in enumerate(AXES)])
 

@@ -7,7 +7,6 @@ from knotwork.jobs.output import output_folder
 from knotwork.jobs.settings import CURRENT_MODEL, VECTOR_SIZE
 from knotwork.operators import embeddings, retrieval
 from knotwork.operators.embeddings import EmbeddingModel
-from knotwork.plans.scratch import materialize
 from knotwork.sources.exports import Exports
 from knotwork.stores import VectorIndex
 from knotwork.stores.vector_index import DEFAULT_RECALL
@@ -63,7 +62,7 @@ def vector_index_refresh(
     index = VectorIndex(spark, output_folder(spark, output_dir))
     if not index.exists():
         index.build(exports["node_embeddings"], vector_size)
-    checked = materialize(embeddings.check_writes(exports["embedding_writes"], vector_size))
+    checked = embeddings.check_writes(exports["embedding_writes"], vector_size)
     index.refresh(embeddings.last_writes(embeddings.valid_writes(checked)))
     requests = exports.requests("vector").select("request_id", "query_vector", F.lit(top).alias("top_k"))
     return index.search(requests, digits=None)

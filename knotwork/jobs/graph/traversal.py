@@ -29,9 +29,8 @@ def initial_view(
     graph = Exports(spark, data_dir).graph()
     nodes = views.oldest_nodes(graph, limit)
     written = publish(spark, output_dir, **views.view_among(graph, nodes.select("id"))._asdict())
-    return union_all(
-        rows.select(F.lit(kind).alias("element_kind"), "*") for kind, rows in (("node", nodes), ("edge", written["edges"]))
-    )
+    elements = {"node": nodes, "edge": written["edges"]}
+    return union_all(rows.select(F.lit(kind).alias("element_kind"), "*") for kind, rows in elements.items())
 
 
 def induced_subgraph(
@@ -81,7 +80,8 @@ def shortest_paths(
     graph = exports.graph()
     found = materialize(paths.shortest_paths(graph.edges, exports.requests("path"), max_hops))
     names = where_in(graph.nodes.select(F.col("id").alias("node_id"), "name"), found.select("node_id"), "node_id")
-    steps = join_skewed(found, names, "node_id", "left").select("request_id", "step_no", "hops", "node_id", "name", "edge_id")
+    named = join_skewed(found, names, "node_id", "left")
+    steps = named.select("request_id", "step_no", "hops", "node_id", "name", "edge_id")
     view = views.view_of(graph, found.select("node_id"), found.select("edge_id"))
     return publish(spark, output_dir, steps=steps, **view._asdict())["steps"]
 

@@ -32,8 +32,9 @@ def inferred_replace(
 
 def parse_text_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the evidence lists that arrive as brace-wrapped text, treating empty ones as absent."""
-    parsed = Exports(spark, data_dir)["inferred_edge_runs"].withColumn("sources", parse_text_array(F.col("sources")))
-    return parsed.select("seq", null_if_empty(F.col("sources")).alias("source_list"), F.size("sources").alias("source_count"))
+    sources = F.col("sources")
+    parsed = Exports(spark, data_dir)["inferred_edge_runs"].withColumn("sources", parse_text_array(sources))
+    return parsed.select("seq", null_if_empty(sources).alias("source_list"), F.size(sources).alias("source_count"))
 
 
 def inferred_all(spark: SparkSession, data_dir: str) -> DataFrame:

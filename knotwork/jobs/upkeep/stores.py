@@ -44,7 +44,7 @@ def provision_stores(
     Returns each store's columns and number of rows as read back by name afterwards.
     """
     exports, root = Exports(spark, data_dir), output_folder(spark, output_dir)
-    switches = {"embeddings": embeddings, "inferred_edges": inferred_edges, "conversations": conversations, "cache": cache}
+    switches = dict(embeddings=embeddings, inferred_edges=inferred_edges, conversations=conversations, cache=cache)
     stores = provision(spark, root, prefix=prefix, vector_size=vector_size, **switches)
     run_together(
         spark,

@@ -101,8 +101,8 @@ def _spread_seeds(points: np.ndarray, count: int) -> np.ndarray:
 
     chance, chosen, gaps = np.random.default_rng(0), [0], gaps_to(0)
     while len(chosen) < count and gaps.max() > _SAME_POINT:
-        trials = {i: np.minimum(gaps, gaps_to(i)) for i in chance.choice(len(points), _SEED_TRIALS, p=gaps / gaps.sum())}
-        best, gaps = min(trials.items(), key=lambda trial: trial[1].sum())
+        trials = chance.choice(len(points), _SEED_TRIALS, p=gaps / gaps.sum())
+        best, gaps = min(((i, np.minimum(gaps, gaps_to(i))) for i in trials), key=lambda trial: trial[1].sum())
         chosen.append(best)
     return points[chosen]
 

@@ -1,5 +1,6 @@
 """Predicting which links will appear, from how the neighbourhoods of two nodes overlap."""
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -43,15 +44,16 @@ def fit(graph: SimpleGraph) -> DataFrame:
     )
     model = _train(materialize(examples))
     learned = [model.intercept, *model.coefficients] if model else [0.0, 1.0, 0.0, 0.0, 0.0]
-    rows = [F.struct(F.lit(name), F.lit(float(value))) for name, value in zip(["intercept", *features()], learned)]
-    return graph.links.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows))).toDF("feature", "coefficient")
+    table = pa.table({"feature": ["intercept", *features()], "coefficient": learned})
+    return examples.sparkSession.createDataFrame(table).coalesce(1)
 
 
 def suggest(graph: SimpleGraph, model: DataFrame, per_node: int) -> DataFrame:
     """Each node's likeliest new neighbours: `node_id`, `suggestion_no`, `suggested_id` and a `score` from 0 to 1."""
     coefficients = dict(model.collect())
     log_odds = sum((value * coefficients[name] for name, value in features().items()), F.lit(coefficients["intercept"]))
-    scored = witnessed_pairs(graph.links, graph.degrees).select("low", "high", (1 / (1 + F.exp(-log_odds))).alias("score"))
+    score = (1 / (1 + F.exp(-log_odds))).alias("score")
+    scored = witnessed_pairs(graph.links, graph.degrees).select("low", "high", score)
     best = top_per_key(both_ways(scored), ["node"], [F.desc("score"), F.asc("other")], per_node, "suggestion_no")
     decoded = graph.numbers.decode(best.select("node", "suggestion_no", "other", "score"), "node", "other")
     return decoded.toDF("node_id", "suggestion_no", "suggested_id", "score")

@@ -50,7 +50,8 @@ def map_vectors(vector: Column | str, change: Callable[[pa.Array], np.ndarray])
 
 def matrix_to_frame(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     """A matrix as a table of `row_no` and `numbers`, ready to be written as one file."""
-    return spark.createDataFrame(pa.table({"row_no": np.arange(len(matrix)), "numbers": from_matrix(matrix)})).coalesce(1)
+    rows = pa.table({"row_no": np.arange(len(matrix)), "numbers": from_matrix(matrix)})
+    return spark.createDataFrame(rows).coalesce(1)
 
 
 def frame_to_matrix(rows: DataFrame) -> np.ndarray:

@@ -8,6 +8,7 @@ from knotwork.learning.matrices import map_vectors
 from knotwork.operators.simple_graph import SimpleGraph
 from knotwork.plans.adjacency import Adjacency
 from knotwork.plans.scratch import checkpoint
+from knotwork.sources.schemas import VECTOR
 
 SMOOTHING_STEPS = 3
 _BITS_PER_HASH = 64
@@ -30,9 +31,9 @@ def structural_vectors(graph: SimpleGraph, vector_size: int, steps: int = SMOOTH
             vectors = checkpoint(arrivals.agg(F.count("*").alias("shares"), *received))
 
     smoothed = vectors.select("node", F.array(*axes).alias("sums")).where(F.exists("sums", lambda number: number != 0))
-    embedded = smoothed.select("node", map_vectors("sums", unit_matrix).cast("array<float>"))
+    embedded = smoothed.select("node", map_vectors("sums", unit_matrix).cast(VECTOR)).toDF("node_id", "embedding")
     fingerprint = F.lower(F.lpad(F.hex(F.xxhash64("embedding")), HASH_DIGITS, "0"))
-    return graph.numbers.decode(embedded.toDF("node_id", "embedding"), "node_id").withColumn("embedding_hash", fingerprint)
+    return graph.numbers.decode(embedded, "node_id").withColumn("embedding_hash", fingerprint)
 
 
 def _random_sign(number: int, name: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.json_text import json_type
 from knotwork.functions.numbers import is_finite, to_number
+from knotwork.plans.frames import with_costly_column
 from knotwork.plans.scratch import materialize
 from knotwork.plans.skew import join_skewed, where_in
 from knotwork.plans.slices import number_per_key
@@ -148,11 +149,8 @@ def profile(graph: Graph) -> DataFrame:
 
 def quantiles(graph: Graph) -> DataFrame:
     """Exact count and range, and sketched quantiles, of each numeric attribute per node type."""
-    numbers = (
-        graph.properties.where(F.col("value_type") == "number")
-        .select("node_id", "key", to_number(F.col("value")).alias("number"))
-        .where(is_finite(F.col("number")))
-    )
+    numeric = graph.properties.where(F.col("value_type") == "number")
+    numbers = with_costly_column(numeric, "number", to_number(F.col("value"))).where(is_finite(F.col("number")))
     estimates = F.percentile_approx("number", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         join_skewed(numbers, node_types(graph.nodes), "node_id")

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.functions.times import hour_start, is_live, plus_seconds
-from knotwork.plans.skew import first_per_key, join_skewed, where_not_in
+from knotwork.plans.scratch import materialize
+from knotwork.plans.skew import first_per_key, join_skewed, look_up, where_not_in
 from knotwork.sources.schemas import CACHE_ENTRIES, CACHE_KEY
 
 OPS = ("get", "set", "delete", "clear")
@@ -43,8 +44,8 @@ def key_changes(calls: DataFrame, default_ttls: Mapping[str, int]) -> DataFrame:
     lifetime; and without that never.
     """
     defaults = [F.when(F.col("cache_name") == cache, seconds) for cache, seconds in default_ttls.items()]
-    expires_at = plus_seconds(F.col("called_at"), F.coalesce("ttl_seconds", *defaults))
-    return calls.where(is_set() | is_delete()).select(*CACHE_KEY, "value", expires_at.alias("expires_at"), "call_id", "op")
+    expires_at = plus_seconds(F.col("called_at"), F.coalesce("ttl_seconds", *defaults)).alias("expires_at")
+    return calls.where(is_set() | is_delete()).select(*CACHE_KEY, "value", expires_at, "call_id", "op")
 
 
 def as_changes(entries: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def since_last_clear(changes: DataFrame, clears: DataFrame) -> DataFrame:
 
 def apply_calls(entries: DataFrame, calls: DataFrame, default_ttls: Mapping[str, int]) -> DataFrame:
     """The entries, expired or not, that remain after all set, delete and clear calls."""
-    changes, clears = key_changes(calls, default_ttls), last_clears(calls)
+    changes, clears = key_changes(calls, default_ttls), materialize(last_clears(calls))
     written = since_last_clear(last_changes(changes), clears).where(F.col("op") == "set")
     uncleared = where_not_in(entries, clears.select("cache_name"), "cache_name")
     untouched = uncleared.join(changes.select(*CACHE_KEY).distinct(), list(CACHE_KEY), "left_anti")
@@ -85,7 +86,7 @@ def live_entries(entries: DataFrame, as_of: datetime) -> DataFrame:
 
 def lookup(entries: DataFrame, keys: DataFrame, as_of: datetime) -> DataFrame:
     """One row per distinct `(cache_name, key)` of `keys`, with `is_found` and the live `value`."""
-    joined = keys.select(*CACHE_KEY).distinct().join(live_entries(entries, as_of), list(CACHE_KEY), "left")
+    joined = look_up(keys.select(*CACHE_KEY), live_entries(entries, as_of))
     return joined.select(*CACHE_KEY, F.col("value").isNotNull().alias("is_found"), "value")
 
 

@@ -13,7 +13,6 @@ from knotwork.functions.arrays import count_not_above
 from knotwork.functions.times import MICROS_PER_SECOND, hour_start, is_live
 from knotwork.operators.cache import as_changes, is_get, is_set, key_changes
 from knotwork.plans.frames import union_all
-from knotwork.plans.skew import join_skewed
 from knotwork.plans.slices import Slices
 from knotwork.sources.schemas import CACHE_KEY
 
@@ -123,7 +122,8 @@ def _with_next_clear(changes: DataFrame, calls: DataFrame) -> DataFrame:
     if clear_count <= MAX_LISTED_CLEARS:
         lists = clears.groupBy("cache_name").agg(F.sort_array(F.collect_set("call_id")).alias("clears"))
         next_clear = F.get("clears", count_not_above(F.col("clears"), F.col("call_id"), clear_count))
-        return join_skewed(changes, lists, "cache_name", "left").withColumn("next_clear", next_clear).drop("clears")
+        listed = changes.join(F.broadcast(lists), "cache_name", "left")
+        return listed.withColumn("next_clear", next_clear).drop("clears")
 
     order = {"_is_stored": F.col("call_id").isNull(), "_call": F.bitwise_not("call_id")}
     backwards = union_all([changes, clears.distinct()]).withColumns(order)

@@ -30,8 +30,8 @@ def connected_components(graph: Graph) -> DataFrame:
     for leaders in earlier:
         resolved = _follow(leaders, resolved)
     members = materialize(resolved)
-    components = members.groupBy("leader").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
-    return join_skewed(members, components, "leader").drop("leader").withColumnRenamed("node", "node_id")
+    named = members.groupBy("leader").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
+    return join_skewed(members, named, "leader").drop("leader").withColumnRenamed("node", "node_id")
 
 
 def _proper_links(pairs: DataFrame) -> DataFrame:

@@ -95,7 +95,8 @@ def _assemble(runs: DataFrame) -> DataFrame:
 
     def member(start: Column, number: Column) -> Column:
         first, length = ordered[start], F.coalesce(F.get(starts, number + 1), F.size(ordered)) - start
-        elements = F.concat(F.coalesce(first["opened"], first["text"]), _later_texts(F.slice(ordered, start + 1, length)))
+        later = _later_texts(F.slice(ordered, start + 1, length))
+        elements = F.concat(F.coalesce(first["opened"], first["text"]), later)
         as_list = F.concat(F.lit("["), F.ltrim(elements, F.lit(",")), F.lit("]"))
         is_single = (length == 1) & (first["count"] == 1)
         return F.concat(json_string(keys[start]), F.lit(":"), F.when(is_single, first["text"]).otherwise(as_list))

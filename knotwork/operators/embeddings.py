@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.vectors import content_hash, cosine, is_usable, is_well_formed, parse_vector, salvage_vector
 from knotwork.operators.attributes import node_types
-from knotwork.plans.frames import conform, union_all
-from knotwork.plans.skew import first_per_key, join_skewed, where_in
+from knotwork.plans.frames import conform, union_all, with_costly_column
+from knotwork.plans.scratch import materialize
+from knotwork.plans.skew import first_per_key, join_skewed, look_up, where_in
 from knotwork.plans.slices import Slices, number_all
 from knotwork.sources import schemas
 from knotwork.sources.schemas import DEFAULT_VECTOR_SIZE, EMBEDDING_KEY, ENDS, Graph
@@ -50,7 +51,7 @@ def embedded_nodes(nodes: DataFrame, embeddings: DataFrame, model: EmbeddingMode
 def lookup(embeddings: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per distinct complete key, with `is_found`. A stored null vector reads as an empty list."""
     stored = embeddings.select(*EMBEDDING_KEY, F.coalesce("embedding", F.array()).alias("embedding"), "generated_at")
-    joined = keys.select(*EMBEDDING_KEY).dropna().distinct().join(stored, list(EMBEDDING_KEY), "left")
+    joined = look_up(keys.select(*EMBEDDING_KEY).dropna(), stored)
     return joined.select(*EMBEDDING_KEY, F.col("embedding").isNotNull().alias("is_found"), "embedding", "generated_at")
 
 
@@ -76,7 +77,7 @@ def check_writes(writes: DataFrame, vector_size: int) -> DataFrame:
         .when(F.col("vector").isNull(), "malformed_vector")
         .otherwise(vector_problem(F.col("vector"), vector_size))
     )
-    return writes.withColumn("vector", vector).withColumn("reason", reason)
+    return with_costly_column(writes, "vector", vector).withColumn("reason", reason)
 
 
 def valid_writes(checked: DataFrame) -> DataFrame:
@@ -97,10 +98,10 @@ def last_writes(writes: DataFrame) -> DataFrame:
 
 def upsert(embeddings: DataFrame, records: DataFrame) -> DataFrame:
     """The stored rows merged with `records` of distinct keys; `outcome` is kept, updated or inserted."""
-    key = list(EMBEDDING_KEY)
-    kept = embeddings.join(records.select(*key), key, "left_anti").withColumn("outcome", F.lit("kept"))
-    replaced = embeddings.select(*key).join(records.select(*key), key, "left_semi")
-    written = records.join(replaced.withColumn("outcome", F.lit("updated")), key, "left").fillna({"outcome": "inserted"})
+    key, records = list(EMBEDDING_KEY), materialize(records)
+    kept = embeddings.join(records, key, "left_anti").withColumn("outcome", F.lit("kept"))
+    replaced = embeddings.select(*key, F.lit("updated").alias("outcome")).join(records, key, "left_semi")
+    written = records.join(replaced, key, "left").fillna({"outcome": "inserted"})
     return union_all(rows.select(*key, "embedding", "generated_at", "outcome") for rows in (kept, written))
 
 

@@ -52,7 +52,8 @@ def cheapest_paths(edges: DataFrame, requests: DataFrame, max_hops: int = MAX_HO
     An edge costs its weight. Edges of negative or non-finite weight cannot be used.
     """
     length = F.coalesce("weight", F.lit(DEFAULT_WEIGHT))
-    with Adjacency(undirected_arcs(edges.where(is_finite(length) & (length >= 0)), length.alias("length"))) as adjacency:
+    usable = edges.where(is_finite(length) & (length >= 0))
+    with Adjacency(undirected_arcs(usable, length.alias("length"))) as adjacency:
         meetings = _Search(adjacency, max_hops, keep_trail=False).run(requests)
     return meetings.groupBy("request_id").agg(F.min(_total_cost()).alias("total_cost"))
 

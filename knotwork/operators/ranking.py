@@ -82,7 +82,8 @@ def walk_shares(
         .when(F.col("step") < len(visits) - 2, 1 - damping)
         .otherwise(1 / (1 + damping))
     )
-    shares = union_all(visits).groupBy("seed", "node").agg((F.sum(F.col("mass") * stopping) / walkers).alias("walk_share"))
+    share = (F.sum(F.col("mass") * stopping) / walkers).alias("walk_share")
+    shares = union_all(visits).groupBy("seed", "node").agg(share)
     reported = materialize(shares.where(F.col("walk_share") >= min_share))
     return graph.numbers.decode(reported, "seed", "node").toDF("seed_id", "node_id", "walk_share")
 

@@ -149,7 +149,8 @@ class _Scorer:
         for start, end in zip(starts, [*starts[1:], len(stored)]):
             found += [(query, row + start, score) for query, row, score in self._score_group(stored[start:end])]
         queries, rows, scores = map(np.concatenate, zip(*found))
-        asked, hit = self.queries.select(["request_id", "top_k"]).take(queries), stored.select(self.search.keys).take(rows)
+        asked = self.queries.select(["request_id", "top_k"]).take(queries)
+        hit = stored.select(self.search.keys).take(rows)
         return pa.table([*asked.columns, *hit.columns, scores], [*asked.column_names, *hit.column_names, "score"])
 
     def _score_group(self, stored: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -11,7 +11,7 @@ from knotwork.functions.chance import draw, uniform
 from knotwork.functions.vectors import unit_matrix
 from knotwork.learning.clusters import move_centers, place
 from knotwork.operators.embeddings import MODEL_KEY
-from knotwork.plans.scratch import materialize_measured
+from knotwork.plans.scratch import materialize, materialize_measured
 from knotwork.plans.skew import join_skewed
 from knotwork.sources.schemas import EMBEDDING_KEY
 
@@ -35,7 +35,8 @@ def train_centers(vectors: DataFrame, vector_size: int) -> np.ndarray:
             uniform("row_id", F.lit("training")) < cell_count * _TRAINING_ROWS_PER_CELL / row_count
         )
     )
-    centers = np.unique(unit_matrix(draw(training, "row_id", cell_count, training_count).toArrow()["embedding"]), axis=0)
+    seeds = draw(training, "row_id", cell_count, training_count).toArrow()["embedding"]
+    centers = np.unique(unit_matrix(seeds), axis=0)
     for _ in range(_TRAINING_PASSES):
         centers, _, _ = move_centers(training, centers)
     return centers
@@ -62,8 +63,10 @@ def choose_cells(queries: DataFrame, statistics: DataFrame, centers: np.ndarray,
     """
     scope = F.to_json(F.array(*MODEL_KEY)).alias("scope")
     cells_in_scope = (
-        statistics.groupingSets([["cell", *named] for named in ([], MODEL_KEY[:1], MODEL_KEY[1:], MODEL_KEY)], "cell", *MODEL_KEY)
+        # The cube's nulls stand for any model or version, just as a query's do.
+        statistics.cube("cell", *MODEL_KEY)
         .agg(F.sum("size").alias("size"), F.sum("scatter").alias("scatter"))
+        .where(F.col("cell").isNotNull())
         .groupBy(scope)
         .agg(F.sort_array(F.collect_list(F.struct("cell", "size", "scatter"))).alias("filled"))
     )
@@ -77,12 +80,12 @@ def choose_cells(queries: DataFrame, statistics: DataFrame, centers: np.ndarray,
             chosen.append(cells[_best_cells(centers[cells] @ vector, spreads, sizes, limit, recall)])
         return pa.array(chosen, pa.list_(pa.int32()))
 
-    scoped = join_skewed(queries.select("*", scope), cells_in_scope, "scope")
+    scoped = join_skewed(materialize(queries.select("*", scope)), cells_in_scope, "scope")
     return scoped.select(*queries.columns, promising_cells("query_vector", "top_k", "filled").alias("cells"))
 
 
 def _best_cells(means: np.ndarray, spreads: np.ndarray, sizes: np.ndarray, limit: int, recall: float) -> np.ndarray:
-    """Take each cell's scores as normally distributed, find the score of the last hit, and see who is likely above it."""
+    """With each cell's scores taken as normally distributed, find the last hit's score and the cells that beat it."""
     low, high = -2.0, 2.0
     for _ in range(20):
         last_score = (low + high) / 2

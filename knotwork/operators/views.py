@@ -24,7 +24,8 @@ class View(NamedTuple):
 
 def oldest_nodes(graph: Graph, limit: int) -> DataFrame:
     """The `id`, `name` and `type` of the first `limit` nodes by creation time, undated ones last, and then by id."""
-    return materialize(graph.nodes.orderBy(F.asc_nulls_last("created_at"), "id").limit(limit).select("id", "name", "type"))
+    oldest = graph.nodes.orderBy(F.asc_nulls_last("created_at"), "id").limit(limit)
+    return materialize(oldest.select("id", "name", "type"))
 
 
 def view_among(graph: Graph, node_ids: DataFrame) -> View:
@@ -39,5 +40,5 @@ def view_of(graph: Graph, node_ids: DataFrame, edge_ids: DataFrame) -> View:
 
 def view_of_elements(graph: Graph, elements: DataFrame) -> View:
     """The nodes and edges that `(element_kind, id)` rows name."""
-    node_ids, edge_ids = (elements.where(F.col("element_kind") == kind).select("id").distinct() for kind in ("node", "edge"))
-    return view_of(graph, node_ids, edge_ids)
+    ids = (elements.where(F.col("element_kind") == kind).select("id").distinct() for kind in ("node", "edge"))
+    return view_of(graph, *ids)

@@ -55,7 +55,7 @@ class JoinTable:
 
 
 class Adjacency(JoinTable):
-    """Arcs `(node, other, ...)`; joining a frontier to them gives a row per frontier row and arc that leaves its `node`.
+    """Arcs `(node, other, ...)`. Joining a frontier gives a row per frontier row and arc that leaves its `node`.
 
     When partitioned, the arcs of a hub are dealt out over several lanes, and a frontier row at a hub is copied to each
     of them, so no task holds a hub whole.
@@ -73,7 +73,8 @@ class Adjacency(JoinTable):
         if not hubs:
             return usual
         ids, degrees = map(list, zip(*hubs))
-        return F.when(F.col("node").isin(ids), F.map_from_arrays(F.lit(ids), F.lit(degrees))[F.col("node")]).otherwise(usual)
+        hub_degree = F.map_from_arrays(F.lit(ids), F.lit(degrees))[F.col("node")]
+        return F.when(F.col("node").isin(ids), hub_degree).otherwise(usual)
 
     @property
     def _lane_size(self) -> int:
@@ -111,7 +112,8 @@ class Adjacency(JoinTable):
         merged = [combine(name).alias(name) for name, combine in {**merge, "distance": F.min, "step": F.max}.items()]
         distance, step = F.col("distance"), F.col("step")
         goes_on, is_new = distance < F.lit(depth), distance == step
-        arrival = [*searches, F.col("other").alias("node"), *merge, *[(distance + 1).alias(n) for n in ("distance", "step")]]
+        one_further = [(distance + 1).alias(name) for name in ("distance", "step")]
+        arrival = [*searches, F.col("other").alias("node"), *merge, *one_further]
 
         level = start.withColumn("distance", F.lit(0))
         open_size = F.sum(F.when(goes_on, row_bytes(level)))

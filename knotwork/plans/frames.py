@@ -6,7 +6,7 @@ from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row. A plain one would be computed again in each filter that uses it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     return conform(spark.range(0).select(), schema).limit(0)

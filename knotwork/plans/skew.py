@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from knotwork.plans.scratch import materialize
+
 MAX_BROADCAST_BYTES = 16 * 2**20
 _FIELD_BYTES = 16
 _RANKING_SALTS = 64
@@ -39,6 +41,16 @@ def where_not_in(rows: DataFrame, values: DataFrame, *columns: str) -> DataFrame
     return rows.select(*order)
 
 
+def look_up(keys: DataFrame, table: DataFrame) -> DataFrame:
+    """Each distinct row of `keys` with the columns of its one row in `table`, or nulls if it has none.
+
+    A left join cannot broadcast its left side, so on its own it would shuffle the whole table for a handful of keys.
+    Here the table is first cut down to the hits, by a join in which Spark knows the keys' true size.
+    """
+    keys = materialize(keys.distinct())
+    return keys.join(table.join(keys, keys.columns, "left_semi"), keys.columns, "left")
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory a row of scalars and text lists takes. Its sum is the size that `is_small` checks."""
     texts = [name for name, kind in rows.dtypes if kind in ("string", "array<string>")]

@@ -4,6 +4,7 @@ A window partitioned by key sends a hot key to a single task. Here the rows of h
 into slices of about equal size. Windows run per slice, and each slice gets a carry-over from the earlier ones.
 """
 
+import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -42,14 +43,15 @@ class Slices:
         cuts_json, cut_keys = probes.agg(evenly_spaced.alias("cuts")).select(F.to_json("cuts"), key_hashes).first()
 
         # A key is hot if it spans more than one whole slice, that is, if several cuts fall into it.
-        hot_keys = [key for key, cut_count in Counter(cut_keys).items() if cut_count > 1]
+        hot_keys = {key for key, cut_count in Counter(cut_keys).items() if cut_count > 1}
+        hot_cuts = [cut for cut, key in zip(json.loads(cuts_json), cut_keys) if key in hot_keys]
         self.has_hot_keys = bool(hot_keys) or not self.keys
-        self.is_hot = self._key_hash(self.keys).isin(hot_keys) if self.keys else F.lit(True)
-        cuts = F.from_json(F.lit(cuts_json), ArrayType(positions.schema["position"].dataType))
-        self._slice = F.when(self.is_hot, count_not_above(cuts, position, len(cut_keys))).otherwise(0)
+        self.is_hot = self._key_hash(self.keys).isin(sorted(hot_keys)) if self.keys else F.lit(True)
+        cuts = F.from_json(F.lit(json.dumps(hot_cuts)), ArrayType(positions.schema["position"].dataType))
+        self._slice = F.when(self.is_hot, count_not_above(cuts, position, len(hot_cuts))).otherwise(0)
 
     def tag(self, rows: DataFrame) -> DataFrame:
-        """Add the column `SLICE`, which never falls along the order."""
+        """Add the column `SLICE`, which within a key never falls along the order."""
         return rows.withColumn(SLICE, self._slice)
 
     def scan(

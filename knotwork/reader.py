@@ -5,6 +5,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from knotwork.operators import content, neighborhoods, paging, paths, selection, views
 from knotwork.operators.documents import documents
@@ -39,7 +40,8 @@ class GraphReader:
 
     def content(self, *ids: str) -> DataFrame:
         """The content of those of the ids that have some."""
-        return content.fetch(self.graph.content, self._ids(ids)).where("is_found").drop("is_found")
+        texts = self.graph.content.where(F.col("node_id").isin(*ids))
+        return content.fetch(texts, self._ids(ids)).where("is_found").drop("is_found")
 
     def neighbors(self, node_id: str, depth: float = 1) -> View:
         """The node, what lies within `depth` hops of it, and the edges that lead there."""

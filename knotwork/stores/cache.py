@@ -25,7 +25,13 @@ class CacheStore(ExpiringStore):
         """The live value, if any, for each distinct `(cache_name, key)`."""
         return cache.lookup(self.read(), keys, as_of)
 
-    def apply_calls(self, calls: DataFrame, *, start_from: DataFrame | None = None, batch_no: int | None = None) -> None:
+    def apply_calls(
+        self,
+        calls: DataFrame,
+        *,
+        start_from: DataFrame | None = None,
+        batch_no: int | None = None,
+    ) -> None:
         """Apply set, delete and clear calls in `call_id` order, and quarantine invalid ones."""
         calls = conform(calls, CACHE_CALLS)
         refused = cache.refused_calls(calls)

@@ -30,7 +30,13 @@ class ConversationStore(ExpiringStore):
         """The last `limit` live turns, oldest first, of all conversations or of those in a one-column frame."""
         return chat.last_turns(self.read(), as_of, limit, conversations)
 
-    def apply_calls(self, calls: DataFrame, *, start_from: DataFrame | None = None, batch_no: int | None = None) -> None:
+    def apply_calls(
+        self,
+        calls: DataFrame,
+        *,
+        start_from: DataFrame | None = None,
+        batch_no: int | None = None,
+    ) -> None:
         """Apply append and clear calls in `call_id` order, and quarantine invalid ones."""
         calls = conform(calls, CHAT_CALLS)
         refused = chat.refused_calls(calls)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from knotwork.operators import embeddings, retrieval
 from knotwork.operators.embeddings import EmbeddingModel
 from knotwork.plans.frames import conform, union_all
-from knotwork.plans.scratch import materialize
 from knotwork.sources.schemas import EMBEDDINGS, Graph
 from knotwork.stores.base import ROWS, VectorStore
 
@@ -43,7 +42,7 @@ class EmbeddingStore(VectorStore):
 
         A write's `embedding` may be an array or vector text. Returns the merged rows with their `outcome`.
         """
-        checked = materialize(embeddings.check_writes(writes, self.vector_size))
+        checked = embeddings.check_writes(writes, self.vector_size)
         records = embeddings.last_writes(embeddings.valid_writes(checked))
         refused = embeddings.refused_writes(checked)
         return self._apply_log(lambda stored: embeddings.upsert(stored, records), refused, start_from, batch_no)
@@ -53,7 +52,7 @@ class EmbeddingStore(VectorStore):
         if model.vector_size != self.vector_size:
             raise ValueError(f"The store holds vectors of size {self.vector_size}, not {model.vector_size}")
         before = self._open()
-        labelled = vectors.withColumns({"embedding_model": F.lit(model.name), "embedding_version": F.lit(model.version)})
+        labelled = vectors.withColumns(dict(zip(embeddings.MODEL_KEY, (F.lit(model.name), F.lit(model.version)))))
         before.publish({ROWS: before[ROWS].where(~model.made_row()).union(conform(labelled, self.schema))})
 
     def prune(self, graph: Graph, *, start_from: DataFrame | None = None) -> DataFrame:

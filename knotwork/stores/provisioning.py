@@ -33,6 +33,5 @@ def provision(
         "conversations": (conversations, lambda path: ConversationStore(spark, path)),
         "cache": (cache, lambda path: CacheStore(spark, path)),
     }
-    return {
-        prefix + kind: store_at(f"{root}/{prefix}{kind}").create() for kind, (wanted, store_at) in kinds.items() if wanted
-    }
+    wanted = {prefix + kind: store_at for kind, (is_on, store_at) in kinds.items() if is_on}
+    return {name: store_at(f"{root}/{name}").create() for name, store_at in wanted.items()}

@@ -56,7 +56,13 @@ class VectorIndex:
             tables = self._as_base(before, _current_entries(before, tables))
         self._publish(before, tables)
 
-    def search(self, requests: DataFrame, *, recall: float = DEFAULT_RECALL, digits: int | None = SCORE_DIGITS) -> DataFrame:
+    def search(
+        self,
+        requests: DataFrame,
+        *,
+        recall: float = DEFAULT_RECALL,
+        digits: int | None = SCORE_DIGITS,
+    ) -> DataFrame:
         """About the share `recall` of each request's true `top_k`, within its model and version if it names them."""
         index = Snapshot.latest(self.spark, self.path)
         centers = frame_to_matrix(index["centers"])

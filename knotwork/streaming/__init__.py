@@ -4,4 +4,12 @@ from knotwork.streaming.cache import CacheRefills, CacheState
 from knotwork.streaming.chat import ChatSessions, ChatTurns, CitationCounts
 from knotwork.streaming.embeddings import EmbeddingState, SearchAlerts
 
-__all__ = ["CacheRefills", "CacheState", "ChatSessions", "ChatTurns", "CitationCounts", "EmbeddingState", "SearchAlerts"]
+__all__ = [
+    "CacheRefills",
+    "CacheState",
+    "ChatSessions",
+    "ChatTurns",
+    "CitationCounts",
+    "EmbeddingState",
+    "SearchAlerts",
+]

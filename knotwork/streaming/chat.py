@@ -10,7 +10,7 @@ from knotwork.operators import chat
 from knotwork.operators.attributes import node_types
 from knotwork.operators.citations import cited_id
 from knotwork.plans.frames import union_all
-from knotwork.plans.skew import first_per_key, join_skewed
+from knotwork.plans.skew import first_per_key, join_skewed, where_in
 from knotwork.sources.snapshots import Snapshot
 from knotwork.streaming.target import REFUSED_CALLS, Fold, StreamTarget, log_fold, logged_near, not_logged
 
@@ -36,7 +36,8 @@ class ChatTurns(StreamTarget):
         return {"turns": turns_and_clears, REFUSED_CALLS: chat.refused_calls(batch)}
 
     def _surviving(self, rows: DataFrame) -> DataFrame:
-        clears = rows.dropna(subset="cleared_at").groupBy("conversation_id").agg(F.max("cleared_at").alias("cleared_at"))
+        all_clears = rows.where(F.col("cleared_at").isNotNull())
+        clears = all_clears.groupBy("conversation_id").agg(F.max("cleared_at").alias("cleared_at"))
         turns = chat.after_clears(self._turns_of(rows).distinct(), clears)
         return union_all([turns if self.keep_last is None else chat.most_recent(turns, self.keep_last), clears])
 
@@ -65,7 +66,8 @@ class ChatSessions(StreamTarget):
     def _changes(self, batch: DataFrame, before: Snapshot) -> Mapping[str, DataFrame]:
         appends = batch.where(chat.is_append()).select("call_id", "conversation_id", "called_at", "role").distinct()
         fresh = not_logged(before, "counted_calls", appends, "call_id")
-        fragments = fresh.groupBy("conversation_id", period_start(F.col("called_at"), self.gap_seconds).alias("period")).agg(
+        period = period_start(F.col("called_at"), self.gap_seconds).alias("period")
+        fragments = fresh.groupBy("conversation_id", period).agg(
             F.min("called_at").alias("first_at"),
             F.max("called_at").alias("last_at"),
             F.count("*").alias("turn_count"),
@@ -119,4 +121,5 @@ class CitationCounts(StreamTarget):
             .groupBy("hour_start", "node_id")
             .agg(F.sum("turns").alias("turn_count"), F.count("*").alias("conversation_count"))
         )
-        return {"counts": join_skewed(counts, node_types(self.nodes), "node_id", "left"), "citations": citations}
+        types = where_in(node_types(self.nodes), citations.select("node_id").distinct(), "node_id")
+        return {"counts": join_skewed(counts, types, "node_id", "left"), "citations": citations}

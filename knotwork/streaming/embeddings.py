@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from knotwork.operators import embeddings
 from knotwork.operators.retrieval import as_queries
 from knotwork.operators.similarity import NO_LIMIT, CosineSearch
-from knotwork.plans.scratch import materialize
 from knotwork.sources.schemas import DEFAULT_VECTOR_SIZE, EMBEDDINGS
 from knotwork.sources.snapshots import Snapshot
 from knotwork.streaming.target import REFUSED_CALLS, Fold, StreamTarget, log_fold, not_logged
@@ -32,7 +31,7 @@ class EmbeddingState(StreamTarget):
         return {"embeddings": embeddings.last_writes, REFUSED_CALLS: log_fold("write_id")}
 
     def _changes(self, batch: DataFrame, before: Snapshot) -> Mapping[str, DataFrame]:
-        checked = materialize(embeddings.check_writes(batch, self.vector_size))
+        checked = embeddings.check_writes(batch, self.vector_size)
         return {"embeddings": embeddings.valid_writes(checked), REFUSED_CALLS: embeddings.refused_writes(checked)}
 
 
@@ -59,6 +58,6 @@ class SearchAlerts(StreamTarget):
 
     def _changes(self, batch: DataFrame, before: Snapshot) -> Mapping[str, DataFrame]:
         size = self.search.vector_size
-        valid = embeddings.valid_writes(materialize(embeddings.check_writes(batch, size)))
+        valid = embeddings.valid_writes(embeddings.check_writes(batch, size))
         fresh = not_logged(before, "alerts", embeddings.usable(valid, size).distinct(), "write_id")
         return {"alerts": self.search.above_min_score(self.queries, fresh)}

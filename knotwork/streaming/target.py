@@ -55,7 +55,7 @@ class StreamTarget(ABC):
     def apply(self, batch: DataFrame) -> None:
         """Take in one batch of calls; all tables change together or not at all."""
         before = self._snapshot()
-        self._add(before, self._changes(batch, before))
+        self._add(before, {name: self._folds()[name](rows) for name, rows in self._changes(batch, before).items()})
 
     def table(self, name: str) -> DataFrame:
         """The folded rows of one of the tables."""
@@ -70,12 +70,10 @@ class StreamTarget(ABC):
         """Give a table its first rows, unless an earlier run has started it."""
         before = self._snapshot()
         if name not in before.tables:
-            self._add_folded(before, {name: folded_rows})
+            self._add(before, {name: folded_rows})
 
     def _add(self, before: Snapshot, changes: Mapping[str, DataFrame]) -> None:
-        self._add_folded(before, {name: self._folds()[name](rows) for name, rows in changes.items()})
-
-    def _add_folded(self, before: Snapshot, changes: Mapping[str, DataFrame]) -> None:
+        """Publish folded rows as one more part of each table, merging small parts on the way."""
         part_sizes = dict(before.settings.get("part_sizes", {}))
         tables = {}
         for name, (part, size) in _stage_counted(before, changes).items():
@@ -83,7 +81,8 @@ class StreamTarget(ABC):
             if len(small := _parts_to_merge(sizes)) > 1:
                 merged_rows = self._folds()[name](before.read(Table(part.schema, small)))
                 merged, size = _stage_counted(before, {name: merged_rows})[name]
-                sizes = {folder: rows for folder, rows in sizes.items() if folder not in small} | {merged.folders[0]: size}
+                sizes = {folder: rows for folder, rows in sizes.items() if folder not in small}
+                sizes[merged.folders[0]] = size
             part_sizes[name], tables[name] = sizes, Table(part.schema, tuple(sizes))
         before.publish(tables, part_sizes=part_sizes)
 
@@ -109,8 +108,8 @@ def not_logged(before: Snapshot, name: str, rows: DataFrame, id_column: str) ->
 
 def _stage_counted(before: Snapshot, frames: Mapping[str, DataFrame]) -> dict[str, tuple[Table, int]]:
     counts = {name: Observation() for name in frames}
-    staged = before.stage_all({name: rows.observe(counts[name], F.count("*").alias("rows")) for name, rows in frames.items()})
-    return {name: (part, counts[name].get["rows"]) for name, part in staged.items()}
+    observed = {name: rows.observe(counts[name], F.count("*").alias("rows")) for name, rows in frames.items()}
+    return {name: (part, counts[name].get["rows"]) for name, part in before.stage_all(observed).items()}
 
 
 def _parts_to_merge(sizes: Mapping[str, int]) -> tuple[str, ...]:

@@ -20,12 +20,15 @@ MIXED = [HUB, *[f"n{number}" for number in range(130)], *ODD_IDS]
 UNKNOWN = ["ghost", "Hub", "gone,too"]
 TYPES = ["person", "place", "group", "topic", "Person", "", "t" * 101]
 NAMES = ["Old Harbor", "harbor", "", " a_b ", "50% off", "a\\b", "a\nb", f"a{EMOJI}b", "(.*)", "aab", "$^[", "n" * 501]
-SEARCHES = [None, "", "%", "_", "%%", "arbor", "a_b", "a%b", "\\", "a\\b", "0% ", EMOJI, f"_{EMOJI}%", ".*", "$^[", "____", "r%r%r"]
+SEARCHES = [
+    *[None, "", "%", "_", "%%", "arbor", "a_b", "a%b", "\\", "a\\b", "0% "],
+    *[EMOJI, f"_{EMOJI}%", ".*", "$^[", "____", "r%r%r"],
+]
 TAGS = ["river", "trade", "River", "", '["river"]', None]
 NUMBERS = [
-    *[None, "", " ", "7", "+7", "-0", "3.", ".5", ".", "4.12e2", "1e", "1e400", "1e21", "1e-7", "Infinity", "-Infinity"],
-    *["inf", "NaN", "12d", "1f", "1,204", "1_0", "0x1F", "0X1f", "-0x1F", "0x", "0o17", "0b101", "0b2", "0x" + "f" * 24],
-    *[f"\t{NO_BREAK}8\n", "9\n", "1 2", "\N{ARABIC-INDIC DIGIT THREE}"],
+    *[None, "", " ", "7", "+7", "-0", "3.", ".5", ".", "4.12e2", "1e", "1e400", "1e21", "1e-7", "Infinity"],
+    *["-Infinity", "inf", "NaN", "12d", "1f", "1,204", "1_0", "0x1F", "0X1f", "-0x1F", "0x", "0o17", "0b101", "0b2"],
+    *["0x" + "f" * 24, f"\t{NO_BREAK}8\n", "9\n", "1 2", "\N{ARABIC-INDIC DIGIT THREE}"],
 ]
 VALID_JSON = [
     *["{}", "[]", "[ ]", ' ["a", [1]] ', "12", "-0.5e3", '"12"', "true", "null", '{"a": 1, "a": "two", "A": null}'],
@@ -36,7 +39,10 @@ BROKEN_JSON = [
     *["", " ", "[", "['a']", "{a: 1}", "[1,]", '{"a": 1,}', "{} x", "1 2", "1,2", "1]", '1,"end":true}', "NaN", "01"],
     *["+1", "1.", "tru", "True", '"a\nb"', '"\\x"', "[1] // c", f"{NO_BREAK}1", "[Infinity]", '{"a": 1}}'],
 ]
-SOURCES = ["{embedding,llm}", "{}", "", " ", "{ }", "graph", "{graph,}", '{"a,b", c }', "{{a}}", " {a} ", "{a}\n", "{,}", "{"]
+SOURCES = [
+    *["{embedding,llm}", "{}", "", " ", "{ }", "graph", "{graph,}"],
+    *['{"a,b", c }', "{{a}}", " {a} ", "{a}\n", "{,}", "{"],
+]
 MODELS = [("velt-base", "2")] * 4 + [("velt-base", "1")] * 2 + [("orsk-mini", "1"), ("velt-base", "")]
 
 
@@ -124,7 +130,8 @@ class _Builder:
             ]
         )
         if self.chance.random() < 0.08:
-            return {"node_id": self.pick(MIXED[1:40]), "key": "grid", "value": self.pick(BROKEN_JSON), "value_type": "json"}
+            node, broken = self.pick(MIXED[1:40]), self.pick(BROKEN_JSON)
+            return {"node_id": node, "key": "grid", "value": broken, "value_type": "json"}
         return {"node_id": self.node_id(), "key": key, "value": self.pick(values), "value_type": value_type}
 
     def content(self, node: str, text: str) -> dict:
@@ -160,9 +167,10 @@ class _Builder:
         odd = self.pick(["", "NaN", "Infinity", "1e39", "1f", "0x1", " +.5e1 ", "3.", "\t1", "1,2", "1e-60"])
         good, spoilt = (f"[{','.join([piece, *rest])}]" for piece in (first, odd))
         zeros = f"[{','.join('0' * VECTOR_SIZE)}]"
-        text = self.pick([good, good, spoilt, self.pick([None, "", "[]", "[ ]", good[1:], good[:-9], good + "\n", zeros])])
-        much_written = {"node_id": HUB, "embedding_model": "velt-base", "embedding_version": "2", "embedding_hash": ""}
-        key = self.hot(much_written, [stored, stored, self.embedding(), {**stored, self.pick(list(much_written)): None}])
+        cut_or_empty = self.pick([None, "", "[]", "[ ]", good[1:], good[:-9], good + "\n", zeros])
+        text = self.pick([good, good, spoilt, cut_or_empty])
+        hot_key = {"node_id": HUB, "embedding_model": "velt-base", "embedding_version": "2", "embedding_hash": ""}
+        key = self.hot(hot_key, [stored, stored, self.embedding(), {**stored, self.pick(list(hot_key)): None}])
         return {**key, "embedding": text, "generated_at": self.any_time(), "called_at": self.moment(60, 999)}
 
     def inferred_edge(self, seq: int) -> dict:
@@ -198,7 +206,8 @@ class _Builder:
         call = {**self.message(), **self.pick([{}] * 14 + [{"conversation_id": None}, {"role": None}])}
         clears = [] if call["conversation_id"] == "shared" and self.chance.random() < 0.8 else ["clear"]
         op = self.pick(["append"] * 20 + ["read"] * 12 + ["APPEND", "ping"] + clears)
-        return {**call, "op": op, "called_at": self.moment(1800, 110), "turn_limit": self.pick([None, 0, -1, 1, 2, 6, 20, 999])}
+        limits = [None, 0, -1, 1, 2, 6, 20, 999]
+        return {**call, "op": op, "called_at": self.moment(1800, 110), "turn_limit": self.pick(limits)}
 
     def cache_entry(self) -> dict:
         return {
@@ -217,7 +226,8 @@ class _Builder:
 
     def request(self, kind: str, **fixed) -> dict:
         """A request in which the columns of other kinds are filled too."""
-        pairs = [("type", "person"), ("name", "harbor"), ("tags", "river"), ("status", "active"), ("era", None), (None, "")]
+        pairs = [("type", "person"), ("name", "harbor"), ("tags", "river"), ("status", "active")]
+        pairs += [("era", None), (None, "")]
         attributes = [dict(zip(("key", "value"), pair)) for pair in pairs * 2] + [None]
         model, version = self.pick([*MODELS, (None, None), (None, None), ("", "1"), ("VELT-BASE", None)])
         return {
@@ -239,7 +249,8 @@ class _Builder:
         }
 
     def requests(self) -> list[dict]:
-        ends = [(CHAIN[0], CHAIN[20]), (CHAIN[21], CHAIN[0]), (CHAIN[12], "n7"), ("isle-a", "isle-b"), (HUB, "alone"), (HUB, HUB)]
+        ends = [(CHAIN[0], CHAIN[20]), (CHAIN[21], CHAIN[0]), (CHAIN[12], "n7")]
+        ends += [("isle-a", "isle-b"), (HUB, "alone"), (HUB, HUB)]
         depths = [(CHAIN[9], 4.5), ("isle-a", math.inf), ("alone", 2.0), ("nowhere", 1.0), (HUB, 1.0), (HUB, 1.0)]
         counts = {"neighbors": 12, "path": 14, "search": 8, "filter": 70, "vector": 30, "hybrid": 40, "other": 1}
         return [

@@ -34,7 +34,8 @@ def test_a_graph_is_copied_without_loss(spark, awkward_dir, url, tmp_path):
         put(rows, url, name, *keys)
 
     report = graph_import_database(spark, url, output_dir=str(tmp_path / "graph"))
-    assert dict(tuples(report, "source_table", "row_count")) == {n: rows.count() for n, rows in zip(DATABASE_GRAPH_NAMES, graph)}
+    row_counts = {name: rows.count() for name, rows in zip(DATABASE_GRAPH_NAMES, graph)}
+    assert dict(tuples(report, "source_table", "row_count")) == row_counts
     for copied, original in zip(GraphStore(spark, str(tmp_path / "graph")).read(), graph):
         assert_same_rows(copied, original)
 

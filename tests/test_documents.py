@@ -70,7 +70,8 @@ def test_documents_equal_those_built_one_by_one(spark, data_dir, tmp_path):
 
 @pytest.mark.usefixtures("either_plan")
 def test_a_first_list_is_extended_and_later_ones_are_nested(spark, tmp_path):
-    values = [("empty", "[ ]", "json")] * 2 + [("list", "[1]", "json")] * 2 + [("list", "x", "string"), ("name", "[2]", "json")]
+    values = [("empty", "[ ]", "json")] * 2 + [("list", "[1]", "json")] * 2
+    values += [("list", "x", "string"), ("name", "[2]", "json")]
     values += [("many", str(number), "number") for number in range(100, 200)]
     properties = [dict(zip(("key", "value", "value_type"), value), node_id="n") for value in values]
     folder = write_exports(tmp_path, graph_nodes=[{"id": "n", "name": "[own]", "type": ""}], node_properties=properties)

@@ -34,7 +34,8 @@ def parses_as_json(text: str) -> bool:
 
 def test_numbers_are_read_as_javascript_reads_them(spark):
     readable = {None: 0, "": 0, f" {NO_BREAK}\n": 0, " 412.0 ": 412, "3.": 3, "-.5": -0.5, "4.12e2": 412, "0x1F": 31}
-    readable |= {"0o17": 15, "0B101": 5, "0x0": 0, "-Infinity": -math.inf, "1e400": math.inf, "0x" + "f" * 300: math.inf}
+    readable |= {"0o17": 15, "0B101": 5, "0x0": 0, "-Infinity": -math.inf, "1e400": math.inf}
+    readable["0x" + "f" * 300] = math.inf
     unreadable = ["1,204", "12d", "1f", "inf", "NaN", "-", ".", "1e", "-0x1F", "0x", "0b2", "1_000", "0x1p3", "\x1c1"]
     assert evaluate(spark, to_number, readable) == list(readable.values())
     assert all(map(math.isnan, evaluate(spark, to_number, unreadable)))

@@ -87,13 +87,15 @@ def test_communities_are_at_least_as_modular_as_plain_label_propagation(spark, d
     assert [node for node, _, _ in rows] == sorted(neighbors)
     assert all((community, size) == (min(members[community]), len(members[community])) for _, community, size in rows)
     assert all(size == 1 for node, _, size in rows if not neighbors[node])
-    assert modularity(neighbors, {node: community for node, community, _ in rows}) >= modularity(neighbors, plain) - 1e-9
+    found = {node: community for node, community, _ in rows}
+    assert modularity(neighbors, found) >= modularity(neighbors, plain) - 1e-9
 
 
 def test_suggested_links_come_true_about_as_often_as_those_by_shared_neighbors(spark, data_dir, tmp_path):
     edges, nodes = read_export(data_dir, "graph_edges"), node_ids(data_dir)
     is_future = [bool(edge["created_at"]) and edge["created_at"] >= importance.LINKS_KNOWN_BEFORE for edge in edges]
-    past, future = (neighbor_sets([e for e, f in zip(edges, is_future) if f == wanted], nodes) for wanted in (False, True))
+    past = neighbor_sets([edge for edge, later in zip(edges, is_future) if not later], nodes)
+    future = neighbor_sets([edge for edge, later in zip(edges, is_future) if later], nodes)
     baseline = 0
     for node, others in past.items():
         shared = Counter(far for near in others if len(past[near]) <= 100 for far in past[near] - others - {node})
@@ -127,5 +129,5 @@ def test_structural_vectors_place_the_ends_of_held_out_edges_close_together(spar
 
     held_out = [(a, b) for a, others in neighbor_sets(edges, vectors).items() for b in others - neighbors[a]]
     random_pairs = np.random.default_rng(0).choice(list(vectors), (2000, 2))
-    linked, unrelated = (np.array([np.dot(vectors[a], vectors[b]) for a, b in pairs]) for pairs in (held_out, random_pairs))
-    assert np.mean(linked[:, None] > unrelated[None, :]) > 0.85
+    linked, unrelated = ([np.dot(vectors[a], vectors[b]) for a, b in pairs] for pairs in (held_out, random_pairs))
+    assert np.greater.outer(linked, unrelated).mean() > 0.85

@@ -12,7 +12,8 @@ from tests.support.tables import frame, tuples
 @pytest.fixture(scope="module")
 def reader(spark) -> GraphReader:
     nodes = [("a", "Mara", "person"), ("b", "Marsh", "place"), ("c", "Tor", "person"), ("d", "Weir", "place")]
-    edges = [("ab", "a", "b", "lives_in", 0.8), ("ca", "c", "a", "knows"), ("bc", "b", "c", "near"), ("cd", "c", "d", "near")]
+    edges = [("ab", "a", "b", "lives_in", 0.8), ("ca", "c", "a", "knows")]
+    edges += [("bc", "b", "c", "near"), ("cd", "c", "d", "near")]
     properties = [("a", "age", "41", "number"), ("a", "notable", "true", "boolean"), ("c", "tags", "river")]
     tables = nodes, edges, properties, [("a", "# Mara", None, '{"source": "archive"}')]
     return GraphReader(Graph(*[frame(spark, schema, *rows) for schema, rows in zip(schemas.GRAPH_SCHEMAS, tables)]))

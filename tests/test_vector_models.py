@@ -67,7 +67,8 @@ def test_version_mapping_equals_least_squares(spark, data_dir, tmp_path):
     inputs = np.vstack([[old[node] for node in both], 0.1 * np.eye(64)])
     mapping = np.linalg.lstsq(inputs, np.vstack([[new[node] for node in both], np.zeros((64, 64))]))[0]
 
-    nodes, mapped, learned_from = columns_of(models.embedding_version_mapping(spark, data_dir, output_dir=str(tmp_path)))
+    result = models.embedding_version_mapping(spark, data_dir, output_dir=str(tmp_path))
+    nodes, mapped, learned_from = columns_of(result)
     assert (list(nodes), set(learned_from)) == (only_old, {len(both)})
     assert mapped == pytest.approx(np.array([old[node] for node in only_old]) @ mapping, abs=1e-7)
     assert frame_to_matrix(Snapshot.latest(spark, str(tmp_path))["mapping"]) == pytest.approx(mapping, abs=1e-7)
