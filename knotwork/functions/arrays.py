@@ -1,5 +1,7 @@
 """Small helpers for array columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def distinct_present(values: Column) -> Column:
     return F.array_except(values, F.array(F.lit(None)))
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once however often the body mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def count_not_above(ascending: Column, value: Column, max_size: int) -> Column:
     """How many elements of a sorted array of at most `max_size` elements are <= `value`, by binary search."""
     strides = [1 << bit for bit in reversed(range(max(max_size, 1).bit_length()))]

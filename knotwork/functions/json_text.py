@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from knotwork.functions.arrays import using
 from knotwork.functions.numbers import is_finite
 
 _NO_LIMIT = str(2**31 - 1)
@@ -62,8 +63,7 @@ def json_members(text: Column) -> Column:
             F.regexp_replace(value, r'\A"', "").alias("text"),
         )
 
-    # The one-element array binds the parsed entries to a variable, so that the text is parsed only once.
-    return F.transform(F.transform(F.array(entries), without_repeats)[0], describe)
+    return F.transform(using(entries, without_repeats), describe)
 
 
 def json_string(text: Column) -> Column:

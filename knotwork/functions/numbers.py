@@ -5,13 +5,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from knotwork.functions.arrays import using
 from knotwork.functions.text import trim_space
 
 # An optionally signed decimal with an optional exponent: 7, -3., .5, 4.12e2.
 DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-# Unsigned binary, octal and hexadecimal integers, by bits per digit.
-_PREFIXED_INTEGERS = {1: "0[bB][01]+", 3: "0[oO][0-7]+", 4: "0[xX][0-9a-fA-F]+"}
+# Unsigned binary, octal and hexadecimal integers.
+_PREFIXED_INTEGER = "0[bB][01]+|0[oO][0-7]+|0[xX][0-9a-fA-F]+"
 _EXACT_BITS = 60
 
 
@@ -22,21 +23,24 @@ def is_finite(number: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """ECMAScript string-to-number conversion: null or blank text is 0, and unreadable text is NaN."""
-    trimmed = trim_space(F.coalesce(text, F.lit("")))
-    number = (
-        F.when(text.rlike(rf"\A{DECIMAL}\z"), text.try_cast("double"))
-        .when(trimmed == "", 0.0)
-        .when(trimmed.rlike(rf"\A(?:{DECIMAL}|[+-]?Infinity)\z"), trimmed.try_cast("double"))
+    is_plain = text.rlike(rf"\A{DECIMAL}\z")
+    return F.when(is_plain, text.try_cast("double")).otherwise(using(trim_space(text), _trimmed_to_number))
+
+
+def _trimmed_to_number(text: Column) -> Column:
+    return (
+        F.when(text.isNull() | (text == ""), 0.0)
+        .when(text.rlike(rf"\A(?:{DECIMAL}|[+-]?Infinity)\z"), text.try_cast("double"))
+        .when(text.rlike(rf"\A(?:{_PREFIXED_INTEGER})\z"), _prefixed_integer(text))
+        .otherwise(math.nan)
     )
-    for digit_bits, pattern in _PREFIXED_INTEGERS.items():
-        number = number.when(trimmed.rlike(rf"\A{pattern}\z"), _prefixed_integer(trimmed, digit_bits))
-    return number.otherwise(math.nan)
 
 
-def _prefixed_integer(text: Column, digit_bits: int) -> Column:
+def _prefixed_integer(text: Column) -> Column:
     """The nearest double to an integer of any length: digits beyond a long only scale it and break ties."""
-    base, width = 2**digit_bits, _EXACT_BITS // digit_bits
-    digits = F.regexp_replace(text, r"\A0.0*", "")
-    high = F.conv(F.concat(F.lit("0"), F.substring(digits, 1, width)), base, 10).cast("long")
-    low = F.substr(digits, F.lit(width + 1))
-    return high.bitwiseOR(low.rlike("[^0]").cast("long")).cast("double") * F.pow(F.lit(base), F.length(low))
+    digit_bits = F.when(text.ilike("0b%"), 1).when(text.ilike("0o%"), 3).otherwise(4)
+    base, width = F.pow(2, digit_bits), (_EXACT_BITS / digit_bits).cast("int")
+    digits = F.regexp_replace(text, r"\A0.0*(?=.)", "")
+    high = F.call_function("conv", F.left(digits, width), base.cast("int"), F.lit(10)).cast("long")
+    low = F.substr(digits, width + 1)
+    return high.bitwiseOR(low.rlike("[^0]").cast("long")).cast("double") * F.pow(base, F.length(low))

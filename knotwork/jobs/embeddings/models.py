@@ -88,8 +88,8 @@ def node_type_classifier(
             "node_id", "type", node_types.is_held_out(F.col("node_id")).alias("is_held_out"), "embedding"
         )
     )
-    saved = publish(spark, output_dir, model=node_types.fit(nodes.where(~F.col("is_held_out"))))["model"]
-    return node_types.predict(saved, nodes).drop("embedding")
+    learned = node_types.fit(nodes.where(~F.col("is_held_out")), model.vector_size)
+    return node_types.predict(publish(spark, output_dir, model=learned)["model"], nodes).drop("embedding")
 
 
 def structural_embeddings(

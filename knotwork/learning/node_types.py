@@ -1,4 +1,4 @@
-"""Telling a node's type from its embedding: each type is a ball around the mean direction of its nodes."""
+"""Telling a node's type from the direction of its embedding, by linear discriminant analysis."""
 
 from itertools import islice
 
@@ -8,12 +8,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from knotwork.functions.vectors import unit_matrix
-from knotwork.learning.matrices import map_vectors
+from knotwork.functions.vectors import to_matrix, unit_matrix
+from knotwork.learning.matrices import map_vectors, second_moments
 from knotwork.plans.scratch import materialize
 
 TYPES_PER_PASS = 1024
-_MIN_VARIANCE = 1e-6
+_MIN_VARIANCE = 1e-9
 _VERDICT = "struct<type:string, best:double, total:double>"
 
 
@@ -22,43 +22,63 @@ def is_held_out(node_id: Column) -> Column:
     return F.sha2(node_id, 256) < "4"
 
 
-def fit(training: DataFrame) -> DataFrame:
-    """The model for `(type, embedding)` rows: per `type` its number of `members` and their `mean` unit vector."""
-    return (
+def fit(training: DataFrame, vector_size: int) -> DataFrame:
+    """The model for `(type, embedding)` rows: per `type` the `weights` and `bias` of its log-likelihood."""
+    types = materialize(
         training.select("type", F.posexplode(map_vectors("embedding", unit_matrix)).alias("place", "number"))
         .groupBy("type", "place")
         .agg(F.count("*").alias("members"), F.avg("number").alias("number"))
         .groupBy("type", "members")
         .agg(F.sort_array(F.collect_list(F.struct("place", "number")))["number"].alias("mean"))
     )
+    precision = np.linalg.inv(_scatter_within_types(training, types, vector_size))
+    products = F.zip_with("mean", "weights", lambda mean, weight: mean * weight)
+    bias = F.log("members") - F.aggregate(products, F.lit(0.0), lambda total, product: total + product) / 2
+    weighted = types.withColumn("weights", map_vectors("mean", lambda means: to_matrix(means) @ precision))
+    return weighted.select("type", "weights", bias.alias("bias"))
 
 
 def predict(model: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add the `predicted_type`, whose mean is nearest, and its posterior probability as `confidence`.
+    """Add the likeliest type as `predicted_type`, and its probability as `confidence`.
 
-    A pass holds the means of at most `TYPES_PER_PASS` types; more types take more passes.
+    A pass holds the weights of at most `TYPES_PER_PASS` types; more types take more passes.
     """
-    squared_length = F.aggregate("mean", F.lit(0.0), lambda total, number: total + number * number)
-    pooled = F.sum(F.col("members") * (1 - squared_length) / F.size("mean")) / F.sum("members")
-    variance = max(model.agg(pooled).first()[0] or 0.0, _MIN_VARIANCE)
-
     judged = nodes.withColumn("verdict", F.lit(None).cast(_VERDICT))
     types = model.toLocalIterator()
     for passes, block in enumerate(iter(lambda: list(islice(types, TYPES_PER_PASS)), [])):
-        judged = (materialize(judged) if passes else judged).withColumn("verdict", _weigh_types(block, variance))
+        judged = (materialize(judged) if passes else judged).withColumn("verdict", _weigh_types(block))
     confidence = F.exp(F.col("verdict.best") - F.col("verdict.total"))
     return judged.select(*nodes.columns, F.col("verdict.type").alias("predicted_type"), confidence.alias("confidence"))
 
 
-def _weigh_types(types: list[Row], variance: float) -> Column:
+def _scatter_within_types(training: DataFrame, types: DataFrame, size: int) -> np.ndarray:
+    """The covariance of unit vectors around their type's mean, drawn towards a ball as far as few rows call for.
+
+    The amount is the oracle approximating shrinkage of Chen, Wiesel, Eldar and Hero (2010).
+    """
+
+    def weighted_means(batch: pa.RecordBatch) -> np.ndarray:
+        return to_matrix(batch["mean"]) * np.sqrt(np.asarray(batch["members"]))[:, None]
+
+    total = second_moments(training.select("embedding"), lambda batch: unit_matrix(batch["embedding"]), size)
+    row_count = max(total[0, 0], 1)
+    covariance = (total - second_moments(types, weighted_means, size))[1:, 1:] / row_count
+    variance, mean_square = np.trace(covariance) / size, np.mean(covariance**2)
+    unevenness = (row_count + 1) * (mean_square - variance**2 / size)
+    shrinkage = min((mean_square + variance**2) / unevenness, 1.0) if unevenness > 0 else 1.0
+    return (1 - shrinkage) * covariance + (shrinkage * variance + _MIN_VARIANCE) * np.eye(size)
+
+
+def _weigh_types(types: list[Row]) -> Column:
     """Update the `verdict`: the likeliest type so far, its log-likelihood, and that of all types so far together."""
-    names, means = pa.array([row.type for row in types]), np.array([row.mean for row in types])
+    names = pa.array([row.type for row in types])
+    weights, biases = np.array([row.weights for row in types]), np.array([row.bias for row in types])
 
     @F.arrow_udf(_VERDICT)
     def likeliest_type(vectors: pa.Array, verdicts: pa.Array) -> pa.Array:
         earlier_type, *earlier_fits = verdicts.flatten()
         best, total = (np.asarray(fit.fill_null(-np.inf)) for fit in earlier_fits)
-        fits = (unit_matrix(vectors) @ means.T - np.vecdot(means, means) / 2) / variance
+        fits = unit_matrix(vectors) @ weights.T + biases
         top = fits.max(axis=1)
         updated = [
             pc.if_else(top > best, names.take(fits.argmax(axis=1)), earlier_type),

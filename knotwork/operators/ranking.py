@@ -18,8 +18,8 @@ from knotwork.sources.schemas import DEFAULT_WEIGHT, ENDS, Graph
 
 DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
-WALKERS_PER_SEED = 40_000
-BRIDGE_SOURCES = 32
+WALKERS_PER_SEED = 20_000
+BRIDGE_SOURCES = 16
 # Walks are followed until this share of them is still moving; the rest of their way is extrapolated.
 _UNFOLLOWED_SHARE = 0.021
 _VISIT = ("seed", "step", "node", "degree", "mass")
@@ -110,28 +110,30 @@ def betweenness(graph: SimpleGraph, sources: int = BRIDGE_SOURCES, max_hops: int
     """Estimate for every node how many node pairs have it on their shortest paths of at most `max_hops` edges.
 
     A pair with several shortest paths counts by the fraction through the node; `path_share` relates `betweenness`
-    to all pairs of other nodes. Paths are counted from a random draw of `sources` nodes (Brandes and Pich, 2007),
-    weighted by position so that a source's surroundings are not overrated (Geisberger, Sanders and Schultes, 2008).
-    With as many sources as nodes the result is exact.
+    to all pairs of other nodes. Paths are counted from a random draw of `sources` nodes (Brandes and Pich, 2007). So
+    that the neighbours of a source are not overrated, a node next to one end of a path gets its credit only when the
+    other end is drawn (after Geisberger, Sanders and Schultes, 2008). With all nodes as sources the result is exact.
     """
     linked_count = graph.degrees.count()
     drawn = draw(graph.degrees, "node", sources, linked_count)
     starts = drawn.select(F.col("node").alias("source"), "node", F.lit(1.0).alias("paths"))
     with Adjacency(graph.arcs) as adjacency:
         *inner, deepest = adjacency.levels(starts, ["source"], max_hops, merge={"paths": F.sum})
-        # `beyond` is the credit that one path from the source to a node earns from all targets behind that node.
-        credit = (F.coalesce("beyond", F.lit(0.0)) + 1 / (F.col("distance") * F.col("paths"))).alias("beyond")
-        totals = [F.sum(column).alias(column) for column in ("paths", "distance", "beyond")]
+        # What one path from the source to a node earns from targets one hop behind it, and from those farther behind.
+        credit = [(1 / F.col("paths")).alias("next"), (F.col("next") + F.col("farther")).alias("farther")]
+        no_credit = {"next": F.lit(0.0), "farther": F.lit(0.0)}
+        totals = [F.sum(column).alias(column) for column in ("paths", "distance", *no_credit)]
         size = F.sum(row_bytes(deepest))
-        level, level_bytes = checkpoint_measured(deepest.withColumn("beyond", F.lit(0.0)), size)
+        level, level_bytes = checkpoint_measured(deepest.withColumns(no_credit), size)
         credited = [level]
         for nearer in reversed(inner[1:]):
-            returned = adjacency.join(level, level_bytes or 0).select("source", F.col("other").alias("node"), credit)
-            merged = union_all([nearer, returned]).groupBy("source", "node").agg(*totals)
+            returned = adjacency.join(level, level_bytes or 0).select("source", F.col("other").alias("node"), *credit)
+            merged = union_all([nearer.withColumns(no_credit), returned]).groupBy("source", "node").agg(*totals)
             level, level_bytes = checkpoint_measured(merged.where("paths IS NOT NULL"), size)
             credited.append(level)
 
-    through = F.sum(F.col("distance") * F.col("paths") * F.col("beyond")) * max(linked_count / sources, 1.0)
+    earned = F.when(F.col("distance") == 1, F.col("next") / 2).otherwise(F.col("next") + F.col("farther") / 2)
+    through = F.sum(F.col("paths") * earned) * max(linked_count / sources, 1.0)
     estimates = union_all(credited).groupBy("node").agg(through.alias("betweenness"))
     other_pairs = max(math.comb(max(graph.numbers.count - 1, 0), 2), 1)
     return (

@@ -43,8 +43,8 @@ class JoinTable:
 
     def join(self, other: DataFrame, other_bytes: int | None = None) -> DataFrame:
         """The inner join on the keys with `other`, whose size may have been measured."""
-        if is_small(other_bytes):
-            return (self._rows if self._cached is None else self._cached).join(F.broadcast(other), self._keys)
+        if self._cached is None and is_small(other_bytes):
+            return self._rows.join(F.broadcast(other), self._keys)
         return self._join_in_place(self._rows, other, self._keys)
 
     def _join_in_place(self, rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from knotwork.learning import clusters, node_types
 from knotwork.learning.matrices import frame_to_matrix
 from knotwork.sources.snapshots import Snapshot
 from tests.support.brute_force import node_vectors
-from tests.support.tables import frame, run_sql, tuples
+from tests.support.tables import assert_same_rows, frame, read_export, run_sql, tuples, write_exports
 
 
 def columns_of(rows) -> list[np.ndarray]:
@@ -74,23 +74,35 @@ def test_version_mapping_equals_least_squares(spark, data_dir, tmp_path):
     assert frame_to_matrix(Snapshot.latest(spark, str(tmp_path))["mapping"]) == pytest.approx(mapping, abs=1e-7)
 
 
-@pytest.mark.parametrize("types_per_pass", [3, 1024])
-def test_the_predicted_type_has_the_nearest_training_mean(spark, data_dir, monkeypatch, types_per_pass):
-    monkeypatch.setattr(node_types, "TYPES_PER_PASS", types_per_pass)
-    ids, points = node_vectors(data_dir)
-    nodes, types, held_out, predicted, confidence = columns_of(models.node_type_classifier(spark, data_dir))
+@pytest.mark.parametrize("tables", ["small_dir", "sample_dir"])
+def test_types_of_held_out_nodes_are_told_better_than_by_the_nearest_mean(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    ids, points = node_vectors(folder)
+    nodes, types, held_out, predicted, confidence = columns_of(models.node_type_classifier(spark, folder))
     assert list(nodes) == ids
     assert list(held_out) == [hashlib.sha256(node.encode()).hexdigest()[0] in "0123" for node in ids]
 
     names = np.unique(types[~held_out])
     means = np.array([points[~held_out & (types == name)].mean(axis=0) for name in names])
-    assert list(predicted) == list(names[gaps(points, means).argmin(axis=1)])
-    variance = np.mean(np.square(points[~held_out] - means[np.searchsorted(names, types[~held_out])]))
-    likelihood = np.exp(-np.square(gaps(points, means)) / (2 * variance))
-    assert confidence == pytest.approx(likelihood.max(axis=1) / likelihood.sum(axis=1))
+    nearest = names[gaps(points, means).argmin(axis=1)]
+    assert np.mean((predicted == types)[held_out]) > np.mean((nearest == types)[held_out])
+    assert 0 < confidence[predicted != types].mean() < confidence[predicted == types].mean() <= confidence.max() <= 1
+
+
+def test_predictions_depend_neither_on_held_out_types_nor_on_passes(spark, awkward_dir, tmp_path, monkeypatch):
+    first = models.node_type_classifier(spark, awkward_dir).drop("type")
+    is_held_out = dict(tuples(first, "node_id", "is_held_out"))
+    nodes = read_export(awkward_dir, "graph_nodes")
+    relabelled = write_exports(
+        tmp_path,
+        graph_nodes=[{**node, "type": "hidden"} if is_held_out.get(node["id"]) else node for node in nodes],
+        node_embeddings=read_export(awkward_dir, "node_embeddings"),
+    )
+    monkeypatch.setattr(node_types, "TYPES_PER_PASS", 3)
+    assert_same_rows(models.node_type_classifier(spark, relabelled).drop("type"), first)
 
 
 def test_nothing_is_predicted_without_training_nodes(spark):
     nodes = frame(spark, "type string, embedding array<float>", ("place", [1.0, 0.0]))
-    predictions = node_types.predict(node_types.fit(nodes.limit(0)), nodes)
+    predictions = node_types.predict(node_types.fit(nodes.limit(0), 2), nodes)
     assert tuples(predictions, "predicted_type", "confidence") == [(None, None)]
