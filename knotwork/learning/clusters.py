@@ -17,7 +17,7 @@ MAX_PASSES = 100
 SETTLED_SHARE = 0.01
 _SEED_CANDIDATES_PER_CLUSTER = 64
 _SEED_TRIALS = 16
-_SAME_POINT = 1e-12
+_SAME_POINT = 1e-6
 _DISTANCES_AT_ONCE = 2**21
 
 
@@ -100,7 +100,7 @@ def _spread_seeds(points: np.ndarray, count: int) -> np.ndarray:
         return np.square(points - points[index]).sum(axis=1)
 
     chance, chosen, gaps = np.random.default_rng(0), [0], gaps_to(0)
-    while len(chosen) < count and gaps.max() > _SAME_POINT:
+    while len(chosen) < count and gaps.max() > _SAME_POINT**2:
         trials = chance.choice(len(points), _SEED_TRIALS, p=gaps / gaps.sum())
         best, gaps = min(((i, np.minimum(gaps, gaps_to(i))) for i in trials), key=lambda trial: trial[1].sum())
         chosen.append(best)

@@ -9,23 +9,33 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.vectors import from_matrix, to_matrix
 
+_MAX_TASKS = 8192
+_STRETCH = 1024
+_STRETCHES = "start long, numbers binary"
+
 
 def sum_over_batches(
     rows: DataFrame,
     summarise: Callable[[pa.RecordBatch], np.ndarray],
     shape: tuple[int, int],
 ) -> np.ndarray:
-    """The sum of `summarise` over all batches of rows. Tasks add up their own batches, and a shuffle adds the tasks."""
+    """The sum of `summarise` over all batches of rows.
+
+    Each task adds up its own batches. Their totals are cut into stretches, and a shuffle adds those in parallel.
+    """
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((summarise(batch) for batch in batches if batch.num_rows), np.zeros(shape)).ravel()
-        places = np.flatnonzero(total)
-        yield pa.record_batch({"place": places, "number": total[places]})
+        starts = range(0, len(total), _STRETCH)
+        yield pa.record_batch({"start": starts, "numbers": [total[i : i + _STRETCH].tobytes() for i in starts]})
+
+    def add_stretches(stretches: pa.Table) -> pa.Table:
+        total = sum(map(np.frombuffer, stretches["numbers"].to_pylist()))
+        return pa.table({"start": stretches["start"][:1], "numbers": [total.tobytes()]})
 
-    sums = rows.mapInArrow(add_up, "place long, number double").groupBy("place").sum("number").toArrow()
-    matrix = np.zeros(shape)
-    matrix.flat[np.asarray(sums[0])] = np.asarray(sums[1])
-    return matrix
+    totals = rows.coalesce(_MAX_TASKS).mapInArrow(add_batches, _STRETCHES)
+    summed = totals.groupBy("start").applyInArrow(add_stretches, _STRETCHES).toArrow().sort_by("start")
+    return np.frombuffer(b"".join(summed["numbers"].to_pylist())).reshape(shape) if len(summed) else np.zeros(shape)
 
 
 def second_moments(rows: DataFrame, features: Callable[[pa.RecordBatch], np.ndarray], width: int) -> np.ndarray:

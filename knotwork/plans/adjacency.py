@@ -12,9 +12,10 @@ from knotwork.plans.frames import partition_count, union_all
 from knotwork.plans.scratch import checkpoint_measured
 from knotwork.plans.skew import is_small, row_bytes
 
+MIN_LANE_SIZE = 64
 _LANES_PER_PARTITION = 16
 _MAX_HUBS = 10_000
-MIN_LANE_SIZE = 64
+_TYPICAL_DEGREE, _NOTABLE_DEGREE = 8, 256
 
 
 class JoinTable:
@@ -66,15 +67,16 @@ class Adjacency(JoinTable):
 
     @cached_property
     def rough_degree(self) -> Column:
-        """The number of arcs that leave `node` if it is a hub, and otherwise about the average number."""
-        hub = F.when(F.col("count") > self._lane_size, F.struct("node", "count"))
-        hubs, mean = self._rows.groupBy("node").count().agg(F.collect_list(hub), F.avg("count")).first()
-        usual = F.lit(min(math.ceil(mean or 1), self._lane_size))
-        if not hubs:
-            return usual
-        ids, degrees = map(list, zip(*hubs))
-        hub_degree = F.map_from_arrays(F.lit(ids), F.lit(degrees))[F.col("node")]
-        return F.when(F.col("node").isin(ids), hub_degree).otherwise(usual)
+        """The number of arcs that leave `node` if it is among the most linked nodes, and otherwise a typical number."""
+        degrees = self._rows.groupBy(F.xxhash64("node")).count()
+        notable = degrees.where(F.col("count") > min(self._lane_size, _NOTABLE_DEGREE))
+        listed = notable.orderBy(F.desc("count")).take(_MAX_HUBS)
+        typical = min(_TYPICAL_DEGREE, self._lane_size)
+        if not listed:
+            return F.lit(typical)
+        hashes, counts = (", ".join(map(str, column)) for column in zip(*listed))
+        degree = f"map_from_arrays(array({hashes}), array({counts}))[xxhash64(node)]"
+        return F.expr(f"if(xxhash64(node) IN ({hashes}), {degree}, {typical})")
 
     @property
     def _lane_size(self) -> int:
@@ -86,7 +88,9 @@ class Adjacency(JoinTable):
     def _lanes(self) -> tuple[Column, Column]:
         """An arc's own lane, and a generator of all lanes of a frontier row's node."""
         lane_count = F.ceil(self.rough_degree / self._lane_size).cast("int")
-        return F.pmod(F.hash(*self._rows.columns), lane_count), F.explode(F.sequence(F.lit(0), lane_count - 1))
+        # The input partition tells parallel arcs apart, so that even copies of one arc are dealt out.
+        own_lane = F.pmod(F.hash(*self._rows.columns, F.spark_partition_id()), lane_count)
+        return own_lane, F.explode(F.sequence(F.lit(0), lane_count - 1))
 
     def _join_in_place(self, rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
         own_lane, every_lane = self._lanes

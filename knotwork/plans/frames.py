@@ -14,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 _CONCURRENT_ACTIONS = 4
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 5_000, 2_000_000
+_MAX_PARTITIONS = 50_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -55,4 +56,5 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
 def partition_count(spark: SparkSession, row_count: int) -> int:
     """Enough partitions for that many narrow rows: one per core as soon as each gets some work, and more if needed."""
     cores = spark.sparkContext.defaultParallelism
-    return max(min(cores, row_count // _MIN_PARTITION_ROWS), row_count // _MAX_PARTITION_ROWS) or 1
+    wanted = max(1, min(cores, row_count // _MIN_PARTITION_ROWS), row_count // _MAX_PARTITION_ROWS)
+    return min(wanted, _MAX_PARTITIONS)

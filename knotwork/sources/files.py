@@ -18,6 +18,11 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._child(name))
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders inside."""
+        entries = self._files.listStatus(self._location)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

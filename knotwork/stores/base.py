@@ -54,7 +54,7 @@ class Store:
 
     def restore(self, rows: DataFrame) -> None:
         """Replace all rows by an export, exactly as it is."""
-        self._open().publish({ROWS: conform(rows, self.schema)})
+        self._open().publish({ROWS: self._arrange(conform(rows, self.schema))})
 
     def clear(self) -> None:
         """Remove all rows, keeping the store and its columns. No data is read or written."""
@@ -63,6 +63,16 @@ class Store:
     def _initial_settings(self) -> dict[str, Any]:
         return {}
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are to be laid out in folders."""
+        return rows
+
+    def _keep(self, select: Callable[[DataFrame], DataFrame], start_from: DataFrame | None = None) -> None:
+        """Store just the rows that `select` returns."""
+        before = self._open()
+        kept = select(before[ROWS] if start_from is None else start_from)
+        before.publish({ROWS: self._arrange(conform(kept, self.schema))})
+
     def _open(self) -> Snapshot:
         return self.create().snapshot()
 
@@ -79,7 +89,7 @@ class Store:
         if batch_no is not None and last_batch_no is not None and batch_no <= last_batch_no:
             return before[ROWS]
         changed = change(before[ROWS] if start_from is None else start_from)
-        rows, quarantine = before.stage_all({ROWS: changed, REFUSED_CALLS: refused}).values()
+        rows, quarantine = before.stage_all({ROWS: self._arrange(changed), REFUSED_CALLS: refused}).values()
         if start_from is None and REFUSED_CALLS in before.tables:
             quarantine = replace(quarantine, folders=before.tables[REFUSED_CALLS].folders + quarantine.folders)
         tables = {ROWS: replace(rows, schema=self.schema), REFUSED_CALLS: quarantine}
@@ -92,8 +102,7 @@ class ExpiringStore(Store):
 
     def purge(self, as_of: datetime, *, start_from: DataFrame | None = None) -> None:
         """Remove the rows that expired strictly before `as_of`."""
-        before = self._open()
-        before.publish({ROWS: (before[ROWS] if start_from is None else start_from).where(survives_purge(as_of))})
+        self._keep(lambda rows: rows.where(survives_purge(as_of)), start_from)
 
 
 class VectorStore(Store):

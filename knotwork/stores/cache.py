@@ -1,5 +1,6 @@
 """Named key-value caches with lifetimes."""
 
+import hashlib
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from knotwork.operators import cache
 from knotwork.plans.frames import conform
 from knotwork.sources.schemas import CACHE_CALLS, CACHE_ENTRIES, CACHE_KEY
+from knotwork.sources.snapshots import SECTION
 from knotwork.stores.base import ROWS, ExpiringStore
 
 
@@ -43,11 +45,14 @@ class CacheStore(ExpiringStore):
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the entries with the given `(cache_name, key)`."""
-        before = self._open()
-        remaining = before[ROWS].join(keys.select(*CACHE_KEY).distinct(), list(CACHE_KEY), "left_anti")
-        before.publish({ROWS: conform(remaining, self.schema)})
+        self._keep(lambda entries: entries.join(keys.select(*CACHE_KEY).distinct(), list(CACHE_KEY), "left_anti"))
 
     def clear_caches(self, *cache_names: str) -> None:
-        """Remove all entries of the named caches, leaving the others as they are."""
+        """Remove all entries of the named caches. Each cache has its own folder, so no data is read or written."""
         before = self._open()
-        before.publish({ROWS: before[ROWS].where(~F.col("cache_name").isin(*cache_names))})
+        sections = [hashlib.sha256(name.encode()).hexdigest() for name in cache_names]
+        before.publish({ROWS: before.tables[ROWS].without_sections(*sections)})
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        # Unlike the name itself, its hash is always fit to name a folder.
+        return rows.withColumn(SECTION, F.sha2("cache_name", 256))

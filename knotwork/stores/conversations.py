@@ -9,7 +9,7 @@ from knotwork.operators import chat
 from knotwork.plans.frames import conform
 from knotwork.plans.skew import where_not_in
 from knotwork.sources.schemas import CHAT_CALLS, CHAT_TURNS
-from knotwork.stores.base import ROWS, ExpiringStore
+from knotwork.stores.base import ExpiringStore
 
 
 class ConversationStore(ExpiringStore):
@@ -48,5 +48,4 @@ class ConversationStore(ExpiringStore):
 
     def clear_conversations(self, conversations: DataFrame) -> None:
         """Remove all turns of the conversations in a one-column frame."""
-        before = self._open()
-        before.publish({ROWS: where_not_in(before[ROWS], conversations, "conversation_id")})
+        self._keep(lambda turns: where_not_in(turns, conversations, "conversation_id"))

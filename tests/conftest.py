@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         # A zone that is no whole number of hours from UTC exposes anything that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "6g",
+        # The tests run many short plans, for which the JVM's quick compiler is the faster choice.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
     }

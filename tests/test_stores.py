@@ -181,5 +181,7 @@ def test_cache_store(spark, tmp_path):
     assert tuples(store.snapshot()[REFUSED_CALLS], "call_id", "reason") == [(5, "incomplete_set")]
 
     store.delete(keys.where("key = 'own'"))
+    files = set(store.read().inputFiles())
     store.clear_caches("layout", "unknown")
+    assert set(store.read().inputFiles()) < files
     assert tuples(store.read(), "key") == [("default",), ("zero",)]
