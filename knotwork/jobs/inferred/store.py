@@ -21,12 +21,8 @@ def inferred_replace(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Replace the whole store with each run's list in turn, and return what it holds at the end."""
-    runs = Exports(spark, data_dir)["inferred_edge_runs"]
     store = InferredEdgeStore(spark, output_folder(spark, output_dir), vector_size)
-    if runs.isEmpty():
-        store.clear()
-    for (run_no,) in runs.select("run_no").distinct().orderBy("run_no").toLocalIterator():
-        store.replace(runs.where(F.col("run_no") == run_no))
+    store.apply_runs(Exports(spark, data_dir)["inferred_edge_runs"])
     return store.read()
 
 

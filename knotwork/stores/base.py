@@ -35,9 +35,8 @@ class Store:
 
     def create(self) -> Self:
         """Create the store, empty, unless it exists."""
-        snapshot = self.snapshot()
-        if ROWS not in snapshot.tables:
-            snapshot.publish({ROWS: Table(self.schema)}, **self._initial_settings())
+        if ROWS not in self.snapshot().tables:
+            self._open().publish({})
         return self
 
     def snapshot(self) -> Snapshot:
@@ -74,7 +73,10 @@ class Store:
         before.publish({ROWS: self._arrange(conform(kept, self.schema))})
 
     def _open(self) -> Snapshot:
-        return self.create().snapshot()
+        """The snapshot to write on top of. A missing store reads as empty, and appears only with that write."""
+        snapshot = self.snapshot()
+        tables, settings = {ROWS: Table(self.schema), **snapshot.tables}, self._initial_settings() | snapshot.settings
+        return replace(snapshot, tables=tables, settings=settings)
 
     def _apply_log(
         self,

@@ -8,6 +8,7 @@ batches that are replayed after a stop therefore all lead to the same result.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ Fold = Callable[[DataFrame], DataFrame]
 REFUSED_CALLS = "refused_calls"
 # Parts are merged until each is this many times larger than all later ones, so there are only logarithmically many.
 _PART_SIZE_RATIO = 2
+# PySpark sets up its callbacks on first use, which is not safe if several threads start streams at once.
+_CALLBACK_SETUP = Lock()
 
 
 class StreamTarget(ABC):
@@ -40,9 +43,10 @@ class StreamTarget(ABC):
     def _changes(self, batch: DataFrame, before: Snapshot) -> Mapping[str, DataFrame]:
         """The rows that a batch adds to each table."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Follow the stream, resuming where an earlier run stopped. `trigger` is passed to the stream writer."""
-        writer = stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        with _CALLBACK_SETUP:
+            writer = stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.path}/progress")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
+import inspect
 import os
 from pathlib import Path
 
 import pytest
 
+from knotwork.jobs import catalog
 from knotwork.session import build_session
+from knotwork.sources.snapshots import Snapshot
 from tests.support.awkward import awkward_tables
+from tests.support.runs import JobRun, run_all
 from tests.support.tables import write_exports
 
 
@@ -17,8 +21,6 @@ def spark(tmp_path_factory):
         # A zone that is no whole number of hours from UTC exposes anything that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "6g",
-        # The tests run many short plans, for which the JVM's quick compiler is the faster choice.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -50,3 +52,31 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+def pytest_generate_tests(metafunc):
+    if marker := metafunc.definition.get_closest_marker("jobs"):
+        metafunc.parametrize("job_name", marker.args)
+        metafunc.parametrize("job_input", marker.kwargs.get("on", ["sample_dir", "awkward_dir"]))
+
+
+@pytest.fixture(scope="session")
+def job_runs(request, spark, tmp_path_factory):
+    """The runs that all selected tests marked with `jobs` need."""
+    marked = [test.callspec.params for test in request.session.items if test.get_closest_marker("jobs")]
+    cases = [(test["job_name"], test["job_input"]) for test in marked]
+    folders = {fixture: request.getfixturevalue(fixture) for _, fixture in cases}
+    jobs, outputs = catalog(), tmp_path_factory.mktemp("outputs")
+
+    def run_job(case: tuple[str, str]) -> JobRun:
+        job, folder, output_dir = jobs[case[0]], folders[case[1]], str(outputs.joinpath(*case))
+        settings = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
+        return JobRun(folder, job(spark, folder, **settings).toArrow(), Snapshot.latest(spark, output_dir))
+
+    return run_all(run_job, cases)
+
+
+@pytest.fixture
+def run(job_runs, job_name, job_input) -> JobRun:
+    """One run, with default settings, of a job that the test's `jobs` marker names."""
+    return job_runs[job_name, job_input].result()

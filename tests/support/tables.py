@@ -36,8 +36,8 @@ def frame(spark: SparkSession, schema: StructType | str, *rows: Mapping | tuple)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def records(rows: DataFrame) -> list[dict]:
-    return rows.toArrow().to_pylist()
+def records(rows: DataFrame | pa.Table) -> list[dict]:
+    return _as_table(rows).to_pylist()
 
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:

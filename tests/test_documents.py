@@ -4,7 +4,6 @@ from collections import defaultdict
 
 import pytest
 
-from knotwork.jobs import catalog
 from knotwork.jobs.definitions import sql_for
 from knotwork.jobs.graph.attributes import edge_documents, node_documents
 from knotwork.operators import documents
@@ -93,16 +92,16 @@ def test_edge_documents(spark, awkward_dir):
     assert parsed(edge_documents(spark, awkward_dir)) == expected
 
 
-@pytest.mark.parametrize("name", ["initial_view", "neighborhoods", "search_pages", "filter_pages"])
-def test_read_jobs_write_their_nodes_and_edges(spark, awkward_dir, tmp_path, name):
-    rows = records(catalog()[name](spark, awkward_dir, output_dir=str(tmp_path)))
+@pytest.mark.jobs("initial_view", "neighborhoods", "search_pages", "filter_pages", on=["awkward_dir"])
+def test_read_jobs_write_their_nodes_and_edges(run):
+    rows = records(run.result)
     node_ids = {row.get("node_id", row.get("id")) for row in rows if row.get("element_kind") != "edge"} - {None}
     edge_ids = {row["id"] for row in rows if row.get("element_kind") == "edge"}
 
-    written, expected = Snapshot.latest(spark, str(tmp_path)), expected_documents(awkward_dir)
-    nodes = parsed(written["nodes"])
+    expected = expected_documents(run.folder)
+    nodes = parsed(run.written["nodes"])
     assert set(nodes) == node_ids
     assert all(document == expected[node] for node, document in nodes.items() if expected[node][2])
     if edge_ids:
-        assert written["edges"].columns == ["id", "source_id", "target_id", "type", "weight"]
-        assert tuples(written["edges"], "id") == sorted((edge,) for edge in edge_ids)
+        assert run.written["edges"].columns == ["id", "source_id", "target_id", "type", "weight"]
+        assert tuples(run.written["edges"], "id") == sorted((edge,) for edge in edge_ids)

@@ -5,18 +5,18 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from knotwork.jobs.analytics import importance, shape
+from knotwork.jobs.analytics import importance
 from knotwork.jobs.embeddings.models import structural_embeddings
 from knotwork.sources.exports import Exports
-from knotwork.sources.snapshots import Snapshot
 from knotwork.stores import EmbeddingStore
 from tests.support.brute_force import distances, modularity, neighbor_sets, node_ids, node_neighbors
 from tests.support.tables import read_export, tuples, write_exports
 
 
-def test_neighborhood_sizes_are_close(spark, data_dir):
-    estimates = {(node, hops): size for node, hops, size in tuples(shape.neighborhood_size_estimates(spark, data_dir))}
-    nodes, neighbors = set(node_ids(data_dir)), neighbor_sets(read_export(data_dir, "graph_edges"))
+@pytest.mark.jobs("neighborhood_size_estimates")
+def test_neighborhood_sizes_are_close(run):
+    estimates = {(node, hops): size for node, hops, size in tuples(run.result)}
+    nodes, neighbors = set(node_ids(run.folder)), neighbor_sets(read_export(run.folder, "graph_edges"))
     assert len(estimates) == 3 * len(nodes)
     close = Counter()
     for node in nodes:
@@ -29,16 +29,17 @@ def test_neighborhood_sizes_are_close(spark, data_dir):
     assert min(close.values()) >= 0.95 * len(nodes)
 
 
-def test_walk_shares_are_within_half_a_percent(spark, data_dir):
-    shares = {(seed, node): share for seed, node, share in tuples(importance.related_nodes_by_walk(spark, data_dir))}
-    neighbors = node_neighbors(data_dir)
+@pytest.mark.jobs("related_nodes_by_walk")
+def test_walk_shares_are_within_half_a_percent(run):
+    shares = {(seed, node): share for seed, node, share in tuples(run.result)}
+    neighbors = node_neighbors(run.folder)
     place = {node: number for number, node in enumerate(neighbors)}
     moves = np.zeros((len(place), len(place)))
     for node, others in neighbors.items():
         moves[place[node], [place[other] for other in others or [node]]] = 1 / max(len(others), 1)
     exact = 0.15 * np.linalg.inv(np.eye(len(place)) - 0.85 * moves)
 
-    requests = read_export(data_dir, "read_requests")
+    requests = read_export(run.folder, "read_requests")
     seeds = {request["node_id"] for request in requests if request["kind"] == "neighbors"} & set(place)
     assert {seed for seed, _ in shares} == seeds
     assert {(seed, node) for seed in seeds for node in place if exact[place[seed], place[node]] >= 0.015} <= set(shares)
@@ -67,15 +68,17 @@ def test_betweenness_from_all_sources_is_exact(spark, awkward_dir):
     assert dict(tuples(estimates, "node_id", "betweenness")) == pytest.approx(exact)
 
 
-def test_betweenness_from_few_sources_finds_the_main_bridges(spark, small_dir):
-    estimates = Counter(dict(tuples(importance.bridge_node_estimates(spark, small_dir), "node_id", "betweenness")))
-    exact = Counter(exact_betweenness(node_neighbors(small_dir), 20))
+@pytest.mark.jobs("bridge_node_estimates", on=["small_dir"])
+def test_betweenness_from_few_sources_finds_the_main_bridges(run):
+    estimates = Counter(dict(tuples(run.result, "node_id", "betweenness")))
+    exact = Counter(exact_betweenness(node_neighbors(run.folder), 20))
     assert sum(exact[node] for node, _ in estimates.most_common(10)) >= 0.9 * sum(dict(exact.most_common(10)).values())
     assert np.corrcoef([[estimates[node] for node in exact], list(exact.values())])[0, 1] > 0.9
 
 
-def test_communities_are_at_least_as_modular_as_plain_label_propagation(spark, data_dir):
-    rows, neighbors = tuples(shape.graph_communities(spark, data_dir)), node_neighbors(data_dir)
+@pytest.mark.jobs("graph_communities")
+def test_communities_are_at_least_as_modular_as_plain_label_propagation(run):
+    rows, neighbors = tuples(run.result), node_neighbors(run.folder)
     plain = {node: node for node in neighbors}
     for _ in range(10):
         votes = {node: Counter(plain[other] for other in others or [node]) for node, others in neighbors.items()}
@@ -91,8 +94,9 @@ def test_communities_are_at_least_as_modular_as_plain_label_propagation(spark, d
     assert modularity(neighbors, found) >= modularity(neighbors, plain) - 1e-9
 
 
-def test_suggested_links_come_true_about_as_often_as_those_by_shared_neighbors(spark, data_dir, tmp_path):
-    edges, nodes = read_export(data_dir, "graph_edges"), node_ids(data_dir)
+@pytest.mark.jobs("link_prediction")
+def test_suggested_links_come_true_about_as_often_as_those_by_shared_neighbors(run):
+    edges, nodes = read_export(run.folder, "graph_edges"), node_ids(run.folder)
     is_future = [bool(edge["created_at"]) and edge["created_at"] >= importance.LINKS_KNOWN_BEFORE for edge in edges]
     past = neighbor_sets([edge for edge, later in zip(edges, is_future) if not later], nodes)
     future = neighbor_sets([edge for edge, later in zip(edges, is_future) if later], nodes)
@@ -102,7 +106,7 @@ def test_suggested_links_come_true_about_as_often_as_those_by_shared_neighbors(s
         baseline += sum(far in future[node] for _, far in sorted((-count, far) for far, count in shared.items())[:10])
 
     suggestions = defaultdict(list)
-    for node, *suggestion in tuples(importance.link_prediction(spark, data_dir, output_dir=str(tmp_path))):
+    for node, *suggestion in tuples(run.result):
         suggestions[node].append(suggestion)
     for node, listed in suggestions.items():
         numbers, others, scores = map(list, zip(*listed))
@@ -110,7 +114,7 @@ def test_suggested_links_come_true_about_as_often_as_those_by_shared_neighbors(s
         assert not set(others) & (past[node] | {node}) and all(past[other] for other in others)
         assert scores == sorted(scores, reverse=True) and 0 <= scores[-1] <= scores[0] <= 1
     assert sum(other in future[node] for node in suggestions for _, other, _ in suggestions[node]) >= 0.8 * baseline > 0
-    assert Snapshot.latest(spark, str(tmp_path))["model"].count() == 5
+    assert run.written["model"].count() == 5
 
 
 def test_structural_vectors_place_the_ends_of_held_out_edges_close_together(spark, sample_dir, tmp_path):

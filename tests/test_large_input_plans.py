@@ -5,6 +5,7 @@ import pytest
 from knotwork.jobs import catalog
 from knotwork.operators import cache_replay, chat_replay, citations, paths, selection, similarity
 from knotwork.plans import adjacency, skew
+from tests.support.runs import run_all
 from tests.support.session import settings
 from tests.support.tables import assert_matches_sql
 
@@ -20,30 +21,34 @@ LOWERED_LIMITS = [
     (citations, "PAIRING_CHUNK", 7),
 ]
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.optimizer.windowGroupLimitThreshold": "2"}
+JOBS = [
+    "cheapest_paths",
+    "search_pages",
+    "facet_counts",
+    "neighborhoods_with_inferred",
+    "similar_top_k",
+    "retrieval_context",
+    "stream_standing_searches",
+    "cache_get_replay",
+    "cache_value_history",
+    "chat_last_turns",
+    "chat_read_replay",
+    "node_co_citations",
+]
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "search_pages",
-        "facet_counts",
-        "neighborhoods_with_inferred",
-        "cheapest_paths",
-        "similar_top_k",
-        "retrieval_context",
-        "stream_standing_searches",
-        "cache_get_replay",
-        "cache_value_history",
-        "chat_last_turns",
-        "chat_read_replay",
-        "node_co_citations",
-    ],
-)
-def test_large_input_plan_gives_the_same_result(spark, awkward_dir, monkeypatch, name):
-    for limit in LOWERED_LIMITS:
-        monkeypatch.setattr(*limit)
-    with settings(spark, NO_SHORTCUTS):
-        assert_matches_sql(catalog()[name](spark, awkward_dir), awkward_dir, name)
+@pytest.fixture(scope="module")
+def results(spark, awkward_dir):
+    jobs = catalog()
+    with pytest.MonkeyPatch.context() as patch, settings(spark, NO_SHORTCUTS):
+        for limit in LOWERED_LIMITS:
+            patch.setattr(*limit)
+        return run_all(lambda name: jobs[name](spark, awkward_dir).toArrow(), JOBS)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_large_input_plan_gives_the_same_result(results, awkward_dir, name):
+    assert_matches_sql(results[name].result(), awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", ["similar_top_k", "search_vector", "retrieval_context"])

@@ -1,9 +1,10 @@
 from itertools import groupby, pairwise
 
+import pytest
+
 from knotwork.jobs.graph.traversal import shortest_paths
 from knotwork.operators import paths
 from knotwork.sources.requests import request_frame
-from knotwork.sources.snapshots import Snapshot
 from tests.support.brute_force import distances, neighbor_sets
 from tests.support.tables import frame, read_export, tuples
 
@@ -26,12 +27,12 @@ def assert_paths_are_shortest(steps: list[tuple], folder: str) -> None:
     assert found == {}
 
 
-def test_paths_are_as_short_as_breadth_first_search_finds(spark, sample_dir, tmp_path):
-    steps = tuples(shortest_paths(spark, sample_dir, output_dir=str(tmp_path)))
-    assert_paths_are_shortest(steps, sample_dir)
-    written = Snapshot.latest(spark, str(tmp_path))
-    assert tuples(written["nodes"], "node_id") == sorted({(step[3],) for step in steps if step[4] is not None})
-    assert tuples(written["edges"], "id") == sorted({(step[5],) for step in steps if step[5] is not None})
+@pytest.mark.jobs("shortest_paths")
+def test_paths_are_as_short_as_breadth_first_search_finds(run):
+    steps = tuples(run.result)
+    assert_paths_are_shortest(steps, run.folder)
+    assert tuples(run.written["nodes"], "node_id") == sorted({(step[3],) for step in steps if step[4] is not None})
+    assert tuples(run.written["edges"], "id") == sorted({(step[5],) for step in steps if step[5] is not None})
 
 
 def test_paths_stay_shortest_when_the_heavier_side_always_waits(spark, awkward_dir, monkeypatch):

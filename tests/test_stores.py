@@ -3,6 +3,7 @@
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from knotwork.jobs.graph.loading import graph_cascade_delete
 from knotwork.jobs.upkeep.stores import stores_clear
@@ -11,8 +12,9 @@ from knotwork.sources import schemas
 from knotwork.sources.exports import Exports
 from knotwork.sources.requests import request_frame
 from knotwork.sources.schemas import Graph, GraphNames
+from knotwork.sources.snapshots import Snapshot
 from knotwork.stores import CacheStore, ConversationStore, EmbeddingStore, GraphStore, InferredEdgeStore, provision
-from knotwork.stores.base import REFUSED_CALLS, REFUSED_ROWS
+from knotwork.stores.base import REFUSED_CALLS, REFUSED_ROWS, ROWS
 from tests.support.tables import assert_same_rows, frame, tuples
 
 NOW = datetime(2026, 5, 6, tzinfo=UTC)
@@ -132,6 +134,23 @@ def test_inferred_edge_store(spark, tmp_path):
     assert store.read().isEmpty()
 
 
+def test_runs_are_applied_in_turn_and_a_restart_does_not_go_back(spark, tmp_path):
+    store = InferredEdgeStore(spark, str(tmp_path))
+    runs = frame(spark, schemas.INFERRED_EDGE_RUNS, *[(no, no, "a", f"run {no}", "t", 1.0, "{}") for no in (3, 1, 2)])
+    store.apply_runs(runs.where("run_no < 3"))
+    for _ in range(2):
+        store.apply_runs(runs)
+    versions = [Snapshot.at(spark, store.path, version + 1) for version in range(store.snapshot().version)]
+    assert [tuples(version[ROWS], "target_id") for version in versions] == [[(f"run {no}",)] for no in (1, 2, 3, 3)]
+
+
+def test_a_first_write_that_fails_leaves_no_empty_store_behind(spark, tmp_path):
+    store = CacheStore(spark, str(tmp_path))
+    with pytest.raises(AnalysisException):
+        store.purge(NOW, start_from=spark.range(1))
+    assert store.snapshot().version == 0
+
+
 def test_conversation_store(spark, tmp_path):
     store = ConversationStore(spark, str(tmp_path), ttl_seconds=60)
     turns = [

@@ -12,6 +12,7 @@ from knotwork.sources.exports import Exports
 from knotwork.sources.snapshots import Snapshot
 from knotwork.streaming import CacheState, ChatTurns, EmbeddingState
 from knotwork.streaming.target import REFUSED_CALLS, StreamTarget
+from tests.support.runs import run_all
 from tests.support.tables import assert_matches_sql, assert_same_rows
 
 LOGS = {
@@ -33,29 +34,43 @@ def copy_without_log(source: str, target: Path, log: str) -> Path:
     return target / f"{log}.parquet"
 
 
-@pytest.mark.parametrize("name", LOGS)
-def test_shuffled_batches_with_a_stop_in_between(spark, awkward_dir, tmp_path, monkeypatch, name):
-    calls = pq.read_table(f"{awkward_dir}/{LOGS[name]}.parquet")
-    inbox, size = copy_without_log(awkward_dir, tmp_path / "in", LOGS[name]), len(calls) // 7
+@pytest.fixture(scope="module")
+def interrupted_runs(spark, awkward_dir, tmp_path_factory):
+    """Each job is stopped in its first batch, resumed once two more log files have come, and then run once more."""
+    jobs, root = catalog(), tmp_path_factory.mktemp("streams")
+    inboxes = {log: copy_without_log(awkward_dir, root / log, log) for log in set(LOGS.values())}
+
+    def deliver(first_seventh: int, last_seventh: int) -> None:
+        for log, inbox in inboxes.items():
+            calls = pq.read_table(f"{awkward_dir}/{log}.parquet")
+            part = calls[len(calls) * (first_seventh - 1) // 7 : len(calls) * last_seventh // 7]
+            pq.write_table(part, inbox / f"{first_seventh}.parquet")
 
-    def run():
-        return catalog()[name](spark, str(inbox.parent), files_per_batch=1, output_dir=str(tmp_path / "out"))
+    def run_job(name: str):
+        result = jobs[name](spark, str(root / LOGS[name]), files_per_batch=1, output_dir=str(root / name))
+        return result.toArrow(), Snapshot.latest(spark, str(root / name)).version
 
     def apply_then_stop(target, batch, apply=StreamTarget.apply):
         apply(target, batch)
         raise RuntimeError("stopped after publishing, before the stream has noted its progress")
 
-    pq.write_table(calls[2 * size :], inbox / "first.parquet")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after publishing"):
+    deliver(3, 7)
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StreamTarget, "apply", apply_then_stop)
-        run()
-    pq.write_table(calls[size : 2 * size], inbox / "second.parquet")
-    pq.write_table(calls[:size], inbox / "third.parquet")
-    assert_matches_sql(run(), awkward_dir, name)
-
-    version = Snapshot.latest(spark, str(tmp_path / "out")).version
-    run()
-    assert Snapshot.latest(spark, str(tmp_path / "out")).version == version
+        stopped = run_all(run_job, LOGS)
+    deliver(2, 2)
+    deliver(1, 1)
+    return stopped, run_all(run_job, LOGS), run_all(run_job, LOGS)
+
+
+@pytest.mark.parametrize("name", LOGS)
+def test_shuffled_batches_with_a_stop_in_between(interrupted_runs, awkward_dir, name):
+    stopped, resumed, repeated = (runs[name] for runs in interrupted_runs)
+    with pytest.raises(StreamingQueryException, match="stopped after publishing"):
+        stopped.result()
+    result, version = resumed.result()
+    assert_matches_sql(result, awkward_dir, name)
+    assert repeated.result()[1] == version
 
 
 def test_a_log_without_files_leaves_the_exported_entries(spark, awkward_dir, tmp_path):

@@ -9,7 +9,6 @@ from knotwork.jobs.definitions import sql_for
 from knotwork.jobs.embeddings import models
 from knotwork.learning import clusters, node_types
 from knotwork.learning.matrices import frame_to_matrix
-from knotwork.sources.snapshots import Snapshot
 from tests.support.brute_force import node_vectors
 from tests.support.tables import assert_same_rows, frame, read_export, run_sql, tuples, write_exports
 
@@ -29,12 +28,13 @@ def converged_cost(points: np.ndarray, seed: int) -> float:
     return np.square(gaps(points, centers).min(axis=1)).sum()
 
 
-def test_clusters_are_settled_and_about_as_tight_as_the_best_of_ten_runs(spark, data_dir, tmp_path):
-    ids, points = node_vectors(data_dir)
-    nodes, own, distance = columns_of(models.embedding_clusters(spark, data_dir, output_dir=str(tmp_path)))
+@pytest.mark.jobs("embedding_clusters")
+def test_clusters_are_settled_and_about_as_tight_as_the_best_of_ten_runs(run):
+    ids, points = node_vectors(run.folder)
+    nodes, own, distance = columns_of(run.result)
     assert (list(nodes), set(own)) == (ids, set(range(16)))
     means = np.array([points[own == number].mean(axis=0) for number in range(16)])
-    assert frame_to_matrix(Snapshot.latest(spark, str(tmp_path))["means"]) == pytest.approx(means)
+    assert frame_to_matrix(run.written["means"]) == pytest.approx(means)
     assert distance == pytest.approx(np.linalg.norm(points - means[own], axis=1))
     assert np.mean(distance <= gaps(points, means).min(axis=1) + 1e-9) >= 0.98
     assert np.square(distance).sum() <= 1.2 * min(converged_cost(points, seed) for seed in range(10))
@@ -48,37 +48,36 @@ def test_rare_directions_among_many_copies_get_their_own_clusters(spark, directi
     assert members.select("cluster_no").distinct().count() == min(directions, 4)
 
 
-def test_reduction_equals_a_singular_value_decomposition(spark, data_dir, tmp_path):
-    ids, points = node_vectors(data_dir)
+@pytest.mark.jobs("embedding_reduction")
+def test_reduction_equals_a_singular_value_decomposition(run):
+    ids, points = node_vectors(run.folder)
     centered = points - points.mean(axis=0)
     components = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in np.linalg.svd(centered).Vh[:3]])
-    nodes, *coordinates = columns_of(models.embedding_reduction(spark, data_dir, output_dir=str(tmp_path)))
+    nodes, *coordinates = columns_of(run.result)
     assert list(nodes) == ids
     assert np.array(coordinates) == pytest.approx(components @ centered.T, abs=1e-9)
-    written = Snapshot.latest(spark, str(tmp_path))
-    assert frame_to_matrix(written["components"]) == pytest.approx(components, abs=1e-9)
-    assert frame_to_matrix(written["mean"])[0] == pytest.approx(points.mean(axis=0))
+    assert frame_to_matrix(run.written["components"]) == pytest.approx(components, abs=1e-9)
+    assert frame_to_matrix(run.written["mean"])[0] == pytest.approx(points.mean(axis=0))
 
 
-def test_version_mapping_equals_least_squares(spark, data_dir, tmp_path):
+@pytest.mark.jobs("embedding_version_mapping")
+def test_version_mapping_equals_least_squares(run):
     current = sql_for("current_vectors")
-    old, new = (dict(tuples(run_sql(data_dir, sql))) for sql in (current.replace("'2'", "'1'"), current))
+    old, new = (dict(tuples(run_sql(run.folder, sql))) for sql in (current.replace("'2'", "'1'"), current))
     both, only_old = sorted(old.keys() & new.keys()), sorted(old.keys() - new.keys())
     inputs = np.vstack([[old[node] for node in both], 0.1 * np.eye(64)])
     mapping = np.linalg.lstsq(inputs, np.vstack([[new[node] for node in both], np.zeros((64, 64))]))[0]
 
-    result = models.embedding_version_mapping(spark, data_dir, output_dir=str(tmp_path))
-    nodes, mapped, learned_from = columns_of(result)
+    nodes, mapped, learned_from = columns_of(run.result)
     assert (list(nodes), set(learned_from)) == (only_old, {len(both)})
     assert mapped == pytest.approx(np.array([old[node] for node in only_old]) @ mapping, abs=1e-7)
-    assert frame_to_matrix(Snapshot.latest(spark, str(tmp_path))["mapping"]) == pytest.approx(mapping, abs=1e-7)
+    assert frame_to_matrix(run.written["mapping"]) == pytest.approx(mapping, abs=1e-7)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "sample_dir"])
-def test_types_of_held_out_nodes_are_told_better_than_by_the_nearest_mean(request, spark, tables):
-    folder = request.getfixturevalue(tables)
-    ids, points = node_vectors(folder)
-    nodes, types, held_out, predicted, confidence = columns_of(models.node_type_classifier(spark, folder))
+@pytest.mark.jobs("node_type_classifier", on=["small_dir", "sample_dir"])
+def test_types_of_held_out_nodes_are_told_better_than_by_the_nearest_mean(run):
+    ids, points = node_vectors(run.folder)
+    nodes, types, held_out, predicted, confidence = columns_of(run.result)
     assert list(nodes) == ids
     assert list(held_out) == [hashlib.sha256(node.encode()).hexdigest()[0] in "0123" for node in ids]
 
