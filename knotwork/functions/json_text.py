@@ -14,6 +14,7 @@ _STRICT = {
     "maxNumLen": _NO_LIMIT,
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_MARK = "s"
 _NEEDS_ESCAPE = r'["\\\x00-\x1f]'
 _MAX_EXACT_INTEGER = 2**53
 
@@ -39,8 +40,7 @@ def is_json(text: Column) -> Column:
 
 def json_type(text: Column) -> Column:
     """The type of the top-level value: object, array, string, number, boolean, null, or malformed."""
-    first = F.substring(trim_json(text), 1, 1)
-    return F.when(text.isNull(), "null").when(is_json(text), _type_by_first_character(first)).otherwise("malformed")
+    return F.when(text.isNull(), "null").when(is_json(text), _type_of_valid(trim_json(text))).otherwise("malformed")
 
 
 def json_members(text: Column) -> Column:
@@ -48,8 +48,8 @@ def json_members(text: Column) -> Column:
 
     `text` is the unescaped content of a string, and the JSON text of any other value.
     """
-    # Parsing into a map of strings would make "12" and 12 alike, so each string first gets a quote mark put in front.
-    marked = F.regexp_replace(text, _STRING_LITERAL, r'"\\"$1"')
+    # Parsing into a map of strings would make "12" and 12 alike, so each string first gets a mark put in front.
+    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
     entries = F.reverse(F.map_entries(F.from_json(marked, "map<string,string>", _STRICT)))
 
     def without_repeats(members: Column) -> Column:
@@ -57,10 +57,13 @@ def json_members(text: Column) -> Column:
 
     def describe(member: Column) -> Column:
         value = F.coalesce(member["value"], F.lit("null"))
+        is_string = value.startswith(_STRING_MARK)
+        # The parser puts quote marks around a number that overflows to infinity.
+        other = F.btrim(value, F.lit('"'))
         return F.struct(
             F.substr(member["key"], F.lit(2)).alias("name"),
-            _type_by_first_character(F.substring(value, 1, 1)).alias("json_type"),
-            F.regexp_replace(value, r'\A"', "").alias("text"),
+            F.when(is_string, "string").otherwise(_type_of_valid(other)).alias("json_type"),
+            F.when(is_string, F.substr(value, F.lit(2))).otherwise(other).alias("text"),
         )
 
     return F.transform(using(entries, without_repeats), describe)
@@ -82,7 +85,8 @@ def json_number(number: Column) -> Column:
     )
 
 
-def _type_by_first_character(first: Column) -> Column:
+def _type_of_valid(trimmed: Column) -> Column:
+    first = F.substring(trimmed, 1, 1)
     return (
         F.when(first == "{", "object")
         .when(first == "[", "array")

@@ -73,6 +73,12 @@ def test_json_members_keep_types_apart_and_the_last_repeat(spark):
     ]
 
 
+def test_json_members_that_overflow_a_double_are_still_numbers(spark):
+    (members,) = evaluate(spark, json_members, ['{"a": -1e999, "b": "Infinity", "c": 1E-2}'])
+    found = {member["name"]: (member["json_type"], float(member["text"])) for member in members}
+    assert found == {"a": ("number", -math.inf), "b": ("string", math.inf), "c": ("number", 0.01)}
+
+
 def test_written_json_reads_back(spark):
     texts = [None, "", "[plain]", '["q"]\\', "\x00\n\x7f", EMOJI]
     assert [json.loads(text) for text in evaluate(spark, json_string, texts)] == texts

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from knotwork.jobs import catalog
 from knotwork.plans.adjacency import Adjacency
 from knotwork.plans.scratch import materialize_measured, shared_folder
-from knotwork.plans.skew import join_skewed
+from knotwork.plans.skew import join_skewed, look_up
 from knotwork.plans.slices import SLICE, Slices, number_all
 from tests.support.session import plan_of, settings
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, tuples
 
 ROWS = 60_000
 
@@ -84,6 +84,21 @@ def test_a_hub_is_dealt_out_over_tasks_and_arcs_are_not_shuffled_again(spark, sk
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
 
+def test_copies_of_one_arc_are_dealt_out_too(skewed):
+    copies = skewed.select(F.col("key").alias("node"), F.col("key").alias("other"))
+    with Adjacency(copies) as adjacency:
+        crossed = adjacency.join(copies.select("node").distinct()).withColumn("task", F.spark_partition_id())
+        assert crossed.count() == ROWS
+        assert crossed.where("node = 'hot'").select("task").distinct().count() > 1
+
+
+def test_looking_up_a_few_keys_does_not_shuffle_the_table(spark):
+    table = spark.range(5_000_000).withColumn("twice", F.col("id") * 2)
+    found = look_up(spark.range(-1, 2), table)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(found)
+    assert tuples(found) == [(-1, None), (0, 0), (1, 2)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     rows, count = materialize_measured(spark.range(5))
     assert count == 5

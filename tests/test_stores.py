@@ -120,7 +120,7 @@ def test_inferred_edge_store(spark, tmp_path):
     listed = [
         (1, 1, "n1", "n2", "related_to", 0.75, "{embedding}", None, [1, 0]),
         (2, 1, "n1", "n2", "related_to", 0.5, "{embedding,llm}", None, [0, 1]),
-        (3, 1, "n2", "n3", "related_to", 0.25, "{}", "they share a setting"),
+        (3, 1, "n2", "n3", "related_to", 0.25, "{}", "both lie on the coast"),
     ]
     store.replace(frame(spark, schemas.INFERRED_EDGE_RUNS, *listed))
     pairs = frame(spark, "source_id string, target_id string", ("n1", "n2"), ("n3", "n2"))

@@ -73,6 +73,24 @@ def test_shuffled_batches_with_a_stop_in_between(interrupted_runs, awkward_dir,
     assert repeated.result()[1] == version
 
 
+def test_a_running_stream_shows_each_batch_and_keeps_few_parts(spark, awkward_dir, tmp_path):
+    calls = pq.read_table(f"{awkward_dir}/chat_calls.parquet")
+    inbox, size = copy_without_log(awkward_dir, tmp_path / "in", "chat_calls"), len(calls) // 8 + 1
+    turns = ChatTurns(spark, str(tmp_path / "out"), ttl_seconds=86_400)
+    query = turns.start(Exports(spark, str(inbox.parent)).stream("chat_calls"))
+    try:
+        for number in range(8):
+            # Hidden files are not picked up, so the stream never sees a half-written one.
+            pq.write_table(calls.slice(number * size, size), inbox / "_draft")
+            (inbox / "_draft").rename(inbox / f"{number}.parquet")
+            while (snapshot := Snapshot.latest(spark, turns.path)).version <= number:
+                query.processAllAvailable()
+            assert len(snapshot.tables["turns"].folders) <= 3
+    finally:
+        query.stop()
+    assert_matches_sql(turns.read(), awkward_dir, "stream_chat_store")
+
+
 def test_a_log_without_files_leaves_the_exported_entries(spark, awkward_dir, tmp_path):
     exports = Exports(spark, str(copy_without_log(awkward_dir, tmp_path / "in", "cache_calls").parent))
     state = CacheState(spark, str(tmp_path / "out"))
