@@ -29,8 +29,13 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
 def count_not_above(ascending: Column, value: Column, max_size: int) -> Column:
     """How many elements of a sorted array of at most `max_size` elements are <= `value`, by binary search."""
     strides = [1 << bit for bit in reversed(range(max(max_size, 1).bit_length()))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda count, stride: F.when(F.get(ascending, count + stride - 1) <= value, count + stride).otherwise(count),
-    )
+
+    def search(given: Column) -> Column:
+        def advance(count: Column, stride: Column) -> Column:
+            return F.when(F.get(given.ascending, count + stride - 1) <= given.value, count + stride).otherwise(count)
+
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+    # The inputs are handed in, not captured. Spark 4.1 can overlook a column that occurs only inside a lambda, and
+    # then infers a filter on it for the wrong side of a join.
+    return using(F.struct(ascending.alias("ascending"), value.alias("value")), search)

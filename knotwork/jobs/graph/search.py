@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from knotwork.jobs.output import open_output
 from knotwork.operators import paging, selection
 from knotwork.operators.documents import documents
-from knotwork.plans.frames import use_all_cores
 from knotwork.sources.exports import Exports
 from knotwork.sources.schemas import Graph
 
@@ -34,9 +33,7 @@ def filter_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each filter's matches by node type and by tag, to guide narrowing it down."""
     exports = Exports(spark, data_dir)
-    graph = exports.graph()
-    matches = selection.match_nodes(use_all_cores(graph.nodes, "id"), graph.properties, exports.requests("filter"))
-    return selection.facet_counts(matches, graph.properties)
+    return selection.facet_counts(exports.graph(), exports.requests("filter"))
 
 
 def page_all_nodes(spark: SparkSession, data_dir: str, *, page_size: int = paging.DEFAULT_PAGE_SIZE) -> DataFrame:

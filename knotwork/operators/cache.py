@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.functions.times import hour_start, is_live, plus_seconds
-from knotwork.plans.scratch import materialize
-from knotwork.plans.skew import first_per_key, join_skewed, look_up, where_not_in
+from knotwork.plans.skew import first_per_key, join_skewed, likely_small, look_up, where_not_in
 from knotwork.sources.schemas import CACHE_ENTRIES, CACHE_KEY
 
 OPS = ("get", "set", "delete", "clear")
@@ -72,7 +71,7 @@ def since_last_clear(changes: DataFrame, clears: DataFrame) -> DataFrame:
 
 def apply_calls(entries: DataFrame, calls: DataFrame, default_ttls: Mapping[str, int]) -> DataFrame:
     """The entries, expired or not, that remain after all set, delete and clear calls."""
-    changes, clears = key_changes(calls, default_ttls), materialize(last_clears(calls))
+    changes, clears = key_changes(calls, default_ttls), likely_small(last_clears(calls))
     written = since_last_clear(last_changes(changes), clears).where(F.col("op") == "set")
     uncleared = where_not_in(entries, clears.select("cache_name"), "cache_name")
     untouched = uncleared.join(changes.select(*CACHE_KEY).distinct(), list(CACHE_KEY), "left_anti")

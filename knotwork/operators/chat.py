@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.arrays import null_if_empty
 from knotwork.functions.times import is_live, plus_seconds
-from knotwork.plans.scratch import materialize
-from knotwork.plans.skew import join_skewed, top_per_key, where_in, where_not_in
+from knotwork.plans.skew import join_skewed, likely_small, top_per_key, where_in, where_not_in
 from knotwork.plans.slices import Slices
 
 OPS = ("append", "read", "clear")
@@ -77,7 +76,7 @@ def apply_calls(turns: DataFrame, calls: DataFrame, ttl_seconds: int | None = No
 
     Stored turns are only filtered, never sorted or renumbered.
     """
-    clears = materialize(last_clears(calls))
+    clears = likely_small(last_clears(calls))
     kept = where_not_in(turns, clears.select("conversation_id"), "conversation_id")
     appends = calls.where(is_append()).withColumnRenamed("call_id", "turn_idx")
     added = Slices(appends, ["conversation_id"], ["turn_idx"]).scan(

@@ -69,13 +69,10 @@ def _propagate_labels(graph: SimpleGraph, iterations: int) -> DataFrame:
     arcs = materialize(with_degrees(voters, graph.degrees, "node").select("node", "other", weight.alias("weight")))
 
     # One row carries both of a voter's votes when its two labels agree.
-    plain_vote, agree = (F.col("node") != F.col("other")).cast("long"), F.col("plain") == F.col("damped")
-    ballots = F.stack(
-        F.lit(2),
-        *["plain", plain_vote, F.when(agree, F.col("weight"))],
-        *[F.when(~agree, F.col("damped")), F.lit(None).cast("long"), "weight"],
-    ).alias("label", "plain", "damped")
-    methods = ("plain", "damped")
+    methods, agree = ("plain", "damped"), F.col("plain") == F.col("damped")
+    for_plain_label = "plain", (F.col("node") != F.col("other")).cast("long"), F.when(agree, F.col("weight"))
+    for_damped_label = F.when(~agree, F.col("damped")), F.lit(None).cast("long"), "weight"
+    ballots = F.stack(F.lit(2), *for_plain_label, *for_damped_label).alias("label", *methods)
     winners = [F.max_by("label", F.struct(method, -F.col("label"))).alias(method) for method in methods]
 
     labels = graph.degrees.select("node", *[F.col("node").alias(method) for method in methods])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.plans.frames import use_all_cores
-from knotwork.plans.scratch import materialize
+from knotwork.plans.skew import broadcast_if_small, materialize_sized
 from knotwork.plans.slices import SLICE, Slices, number_all
 
 DEFAULT_PAGE_SIZE = 100
@@ -29,7 +29,7 @@ def requested_pages(nodes: DataFrame, match: Callable[[DataFrame], DataFrame], r
 
     sliced = match(Slices(nodes, [], ["id"]).tag(use_all_cores(nodes, "id")))
     by_request = Window.partitionBy("request_id")
-    ranges = materialize(
+    ranges, range_bytes = materialize_sized(
         bounds.join(sliced.groupBy("request_id", SLICE).count(), "request_id", "left")
         .fillna({"count": 0})
         .withColumns(
@@ -43,7 +43,7 @@ def requested_pages(nodes: DataFrame, match: Callable[[DataFrame], DataFrame], r
     holds_items = F.greatest("before", "skip") < F.least(F.col("before") + F.col("count"), "end")
     item_no = F.col("before") + F.row_number().over(Window.partitionBy("request_id", SLICE).orderBy("id"))
     items = (
-        sliced.join(ranges.where(holds_items), ["request_id", SLICE])
+        sliced.join(broadcast_if_small(ranges.where(holds_items), range_bytes), ["request_id", SLICE])
         .withColumn("item_no", item_no)
         .where((F.col("item_no") > F.col("skip")) & (F.col("item_no") <= F.least("end", "total")))
         .select("request_id", *nodes.columns, "item_no", "total", has_more)

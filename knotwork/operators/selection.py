@@ -14,10 +14,9 @@ from pyspark.sql.types import StructType
 from knotwork.functions.arrays import null_if_empty
 from knotwork.functions.text import has_wildcards, longest_literal, substrings, wildcard_regex
 from knotwork.operators.attributes import OWN_KEYS, node_tags
-from knotwork.plans.frames import conform
-from knotwork.plans.scratch import materialize
-from knotwork.plans.skew import join_skewed, where_in
-from knotwork.sources.schemas import READ_REQUESTS, TAGS_KEY
+from knotwork.plans.frames import conform, union_all, use_all_cores
+from knotwork.plans.skew import broadcast_if_small, join_skewed, materialize_sized, where_in
+from knotwork.sources.schemas import READ_REQUESTS, TAGS_KEY, Graph
 
 CONDITIONS = ("search_text", "node_types", "tags", "attribute_values")
 MAX_PROBED_PIECES = 128
@@ -40,25 +39,30 @@ def match_nodes(
     * it has one of the `tags`;
     * it has all `attribute_values`, compared as raw text. The keys `name` and `type` test the node's own columns.
     """
-    filters = _as_terms(requests, keep)
+    filters, filter_bytes = materialize_sized(_as_terms(requests, keep))
+    to_join = broadcast_if_small(filters, filter_bytes)
     own_terms = F.array(*[_term(F.lit(key), F.col(key)) for key in OWN_KEYS])
     if {"tags", "attribute_values"} & set(requests.columns):
-        described = nodes.join(_wanted_property_terms(properties, filters), "id", "left").withColumn(
-            "terms", F.concat(own_terms, F.coalesce("terms", F.array()))
-        )
+        joined = join_skewed(nodes, _wanted_property_terms(properties, to_join), "id", "left")
+        described = joined.withColumn("terms", F.concat(own_terms, F.coalesce("terms", F.array())))
     else:
         described = nodes.withColumn("terms", own_terms)
 
-    candidates = join_skewed(_lookups(described, filters), filters.withColumn("term", F.explode("filed_under")), "term")
+    candidates = join_skewed(_lookups(described, filters), to_join, "term")
     return candidates.where(_meets_request()).select("request_id", *keep, *nodes.columns)
 
 
-def facet_counts(matches: DataFrame, properties: DataFrame) -> DataFrame:
-    """How many of each request's matching nodes have each type and each tag."""
-    tagged = join_skewed(node_tags(properties), matches.select(F.col("id").alias("node_id"), "request_id"), "node_id")
-    by_type = matches.select("request_id", F.lit("type").alias("facet"), F.col("type").alias("facet_value"))
-    by_tag = tagged.select("request_id", F.lit("tag").alias("facet"), F.col("tag").alias("facet_value"))
-    return by_type.union(by_tag).groupBy(*by_type.columns).agg(F.count("*").alias("node_count"))
+def facet_counts(graph: Graph, requests: DataFrame) -> DataFrame:
+    """How many of each request's matching nodes have each type and each tag.
+
+    Nodes get a row per facet before they are matched, so matches are counted where they arise and never shuffled.
+    """
+    nodes = use_all_cores(graph.nodes.select("id", *OWN_KEYS), "id")
+    tagged = join_skewed(node_tags(graph.properties).toDF("id", "facet_value"), nodes, "id")
+    facets = {"type": nodes.withColumn("facet_value", F.col("type")), "tag": tagged}
+    rows = union_all(values.withColumn("facet", F.lit(facet)) for facet, values in facets.items())
+    matches = match_nodes(rows, graph.properties, requests)
+    return matches.groupBy("request_id", "facet", "facet_value").agg(F.count("*").alias("node_count"))
 
 
 def _term(key: Column, value: Column) -> Column:
@@ -67,7 +71,7 @@ def _term(key: Column, value: Column) -> Column:
 
 
 def _as_terms(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each request's conditions as term lists, null where a condition is skipped."""
+    """A row per request and `term` that it is filed under, with its conditions; a skipped condition is null."""
 
     def any_of(key: str, values: str) -> Column:
         return null_if_empty(F.array_distinct(F.transform(values, lambda value: _term(F.lit(key), value))))
@@ -93,7 +97,7 @@ def _as_terms(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
         any_of("type", "any_type"),
         F.array(F.lit(_EVERY_NODE)),
     )
-    return materialize(terms.withColumn("filed_under", filed_under))
+    return terms.withColumn("filed_under", filed_under).withColumn("term", F.explode("filed_under"))
 
 
 def _wanted_property_terms(properties: DataFrame, filters: DataFrame) -> DataFrame:
@@ -108,8 +112,8 @@ def _wanted_property_terms(properties: DataFrame, filters: DataFrame) -> DataFra
 
 def _lookups(described: DataFrame, filters: DataFrame) -> DataFrame:
     """A row per node and `term` to look up. A few requested name pieces are probed for; otherwise all are listed."""
-    first_term, term = F.col("filed_under")[0], F.col("term")
-    requested = filters.where(first_term.startswith(_PIECE_MARK)).select(first_term).distinct()
+    term = F.col("term")
+    requested = filters.where(term.startswith(_PIECE_MARK)).select(term).distinct()
     few = [piece for (piece,) in requested.take(MAX_PROBED_PIECES + 1)]
     if len(few) <= MAX_PROBED_PIECES:
         probes = described.withColumn("term", F.explode(F.concat("terms", F.lit([_EVERY_NODE, *few]))))

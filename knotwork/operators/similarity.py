@@ -18,8 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from knotwork.functions.vectors import SCORE_DIGITS, unit_matrix
 from knotwork.plans.frames import union_all
-from knotwork.plans.scratch import materialize_measured
-from knotwork.plans.skew import broadcast_if_small, is_small, join_skewed, row_bytes, top_per_key
+from knotwork.plans.skew import is_small, join_skewed, likely_small, row_bytes, top_per_key
 
 MAX_TILE_NUMBERS = 2**20
 MIN_TILE_ROWS = 2048
@@ -66,18 +65,17 @@ class CosineSearch:
         queries = queries.withColumn("cell", F.explode("cells")).drop("cells")
         tile_rows = max(MIN_TILE_ROWS, MAX_TILE_NUMBERS // self.vector_size)
         sides = {"query_tile": queries, "stored_tile": stored}
-        oversized = (
+        split_cells = likely_small(
             union_all(rows.select("cell", F.lit(1).alias(side)) for side, rows in sides.items())
             .groupBy("cell")
             .agg(*[F.greatest(F.ceil(F.count(side) / tile_rows), F.lit(1)).alias(side) for side in sides])
             .where(F.greatest(*sides) > 1)
         )
-        split_cells, split_bytes = materialize_measured(oversized, F.sum(row_bytes(oversized)))
 
         def tiled(own: str, opposite: str) -> GroupedData:
             rows = sides[own]
             return (
-                join_skewed(rows, broadcast_if_small(split_cells, split_bytes or 0), "cell", "left")
+                join_skewed(rows, split_cells, "cell", "left")
                 .fillna(1, list(sides))
                 .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
                 .withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
@@ -92,8 +90,7 @@ class CosineSearch:
 
     def _candidates(self, queries: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
         queries, stored = self._narrow(queries, stored)
-        query_bytes = row_bytes(queries) + 4 * self.vector_size + 8 * F.size("cells")
-        total_bytes, largest_k = queries.agg(F.sum(query_bytes), F.max("top_k")).fillna(1).first()
+        total_bytes, largest_k = queries.agg(F.sum(row_bytes(queries)), F.max("top_k")).fillna(1).first()
         if not is_small(total_bytes):
             return self.candidates_by_tile(queries, stored), largest_k
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from knotwork.plans.scratch import materialize
+from knotwork.plans.scratch import materialize, materialize_measured
 
 MAX_BROADCAST_BYTES = 16 * 2**20
-_FIELD_BYTES = 16
+_FIELD_BYTES, _NUMBER_BYTES = 16, 8
 _RANKING_SALTS = 64
 
 
@@ -52,9 +52,11 @@ def look_up(keys: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """About how much memory a row of scalars and text lists takes. Its sum is the size that `is_small` checks."""
+    """About how much memory a row of scalars and lists takes. Its sum is the size that `is_small` checks."""
     texts = [name for name, kind in rows.dtypes if kind in ("string", "array<string>")]
-    return F.octet_length(F.concat_ws(" " * _FIELD_BYTES, *texts)) + _FIELD_BYTES * len(rows.columns)
+    lists = [name for name, kind in rows.dtypes if kind.startswith("array") and name not in texts]
+    size = F.octet_length(F.concat_ws(" " * _FIELD_BYTES, *texts)) + _FIELD_BYTES * len(rows.columns)
+    return sum((_NUMBER_BYTES * F.greatest(F.size(name), F.lit(0)) for name in lists), size)
 
 
 def is_small(measured_bytes: int | None) -> bool:
@@ -67,6 +69,20 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame
     return F.broadcast(rows) if is_small(measured_bytes) else rows
 
 
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, plus the size that `broadcast_if_small` needs."""
+    stored, size = materialize_measured(rows, F.sum(row_bytes(rows)))
+    return stored, size or 0
+
+
+def likely_small(rows: DataFrame) -> DataFrame:
+    """Store and measure the side of a join that is likely to be small, and mark it for broadcast if it is.
+
+    Left to itself, Spark learns a computed side's size only after it has begun to shuffle the large side too.
+    """
+    return broadcast_if_small(*materialize_sized(rows))
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, rank: str) -> DataFrame:
     """The first `limit` rows of each key, numbered from 1 in the column `rank`. `order` must have no ties.
 
