@@ -73,6 +73,11 @@ def test_sqlite_ranges_hold_each_row_once_whatever_the_collation():
     assert max(map(len, parts)) <= 4
 
 
+def test_a_folder_is_no_database(spark, awkward_dir):
+    with pytest.raises(ValueError, match="JDBC URL"):
+        stores_import_database(spark, awkward_dir)
+
+
 def test_text_is_quoted_for_each_dialect():
     assert DIALECTS["mysql"].literal("a\\'") == "'a\\\\'''"
     assert DIALECTS["sqlserver"].literal("a\\'") == "N'a\\'''"
