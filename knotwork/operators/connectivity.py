@@ -4,34 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.operators.simple_graph import both_ways
-from knotwork.plans.scratch import materialize, materialize_measured
-from knotwork.plans.skew import join_skewed
+from knotwork.plans.scratch import materialize, materialize_measured, release
+from knotwork.plans.skew import broadcast_if_small, join_skewed, materialize_sized
 from knotwork.sources.schemas import ENDS, Graph
 
 
 def connected_components(graph: Graph) -> DataFrame:
     """Each node's `component_id`, the smallest node id it is connected to, and the `component_size` in nodes.
 
-    Chains may pass through ids that no node has. The graph is contracted step by step: in a fresh pseudo-random
-    order every id picks the first of itself and its neighbours, then follows that one's pick, and ids that end up
-    at the same place merge (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    Chains may pass through ids that no node has.
     """
-    links, remaining = materialize_measured(_proper_links(graph.edges.select(*ENDS)))
+    leaders = component_leaders(graph.edges.select(*ENDS))
+    members = materialize(_follow(graph.nodes.select("id", "id").toDF("node", "leader"), leaders))
+    release(leaders)
+    named = members.groupBy("leader").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
+    return join_skewed(members, named, "leader").drop("leader").withColumnRenamed("node", "node_id")
+
+
+def component_leaders(pairs: DataFrame) -> DataFrame:
+    """A scratch table that gives each `node` with a link in the two columns of `pairs` the `leader` of its component.
+
+    The graph is contracted step by step: in a fresh pseudo-random order every node picks the first of itself and its
+    neighbours, then follows that one's pick, and nodes that end up at the same place merge (randomised contraction;
+    Bögeholz, Brand and Todor, 2020).
+    """
+    links, link_bytes = materialize_sized(_proper_links(pairs))
     merges = []
-    while remaining:
-        leaders = materialize(_leaders(links, seed=len(merges)))
+    while link_bytes or not merges:
+        # A link has two ends, so the links' size bounds that of any table with a row per node.
+        node_bytes = 2 * link_bytes
+        picks = _picks(links, seed=len(merges))
+        leaders = materialize(_follow(picks, broadcast_if_small(picks, node_bytes)))
+        earlier_links = links
         for end in ("low", "high"):
-            links = join_skewed(links, leaders.toDF(end, f"{end}_leader"), end)
-        links, remaining = materialize_measured(_proper_links(links.select("low_leader", "high_leader")))
-        merges.append(leaders)
+            links = join_skewed(links, broadcast_if_small(leaders.toDF(end, f"{end}_leader"), node_bytes), end)
+        links, link_bytes = materialize_sized(_proper_links(links.select("low_leader", "high_leader")))
+        release(earlier_links)
+        merges.append((leaders, node_bytes))
 
     # Later steps have fewer rows, so the merges are resolved from the last to the first.
-    resolved, *earlier = [*reversed(merges), graph.nodes.select("id", "id").toDF("node", "leader")]
-    for leaders in earlier:
-        resolved = _follow(leaders, resolved)
-    members = materialize(resolved)
-    named = members.groupBy("leader").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
-    return join_skewed(members, named, "leader").drop("leader").withColumnRenamed("node", "node_id")
+    resolved, resolved_bytes = merges[-1]
+    for leaders, node_bytes in reversed(merges[:-1]):
+        resolved, resolved_bytes = _follow(leaders, broadcast_if_small(resolved, resolved_bytes)), node_bytes
+    resolved = materialize(resolved)
+    release(links, *[leaders for leaders, _ in merges])
+    return resolved
 
 
 def _proper_links(pairs: DataFrame) -> DataFrame:
@@ -39,12 +56,11 @@ def _proper_links(pairs: DataFrame) -> DataFrame:
     return ordered.where(F.col("low") != F.col("high")).distinct()
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
+def _picks(links: DataFrame, seed: int) -> DataFrame:
     own, offered = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("turn"), F.col(end).alias("id")) for end in ("node", "other")
     )
-    picks = both_ways(links).groupBy("node").agg(F.min(F.least(own, offered))["id"].alias("leader"))
-    return _follow(picks, picks)
+    return both_ways(links).groupBy("node").agg(F.min(F.least(own, offered))["id"].alias("leader"))
 
 
 def _follow(leaders: DataFrame, onward: DataFrame) -> DataFrame:
@@ -68,6 +84,7 @@ def ancestors(parent_edges: DataFrame) -> DataFrame:
             "node_id", "ancestor_id", (F.col("hops") + covered).alias("hops")
         )
         shortest = known.union(continued).groupBy("node_id", "ancestor_id").agg(F.min("hops").alias("hops"))
-        known, longest = materialize_measured(shortest, F.max("hops"))
-        covered *= 2
+        extended, longest = materialize_measured(shortest, F.max("hops"))
+        release(known)
+        known, covered = extended, 2 * covered
     return known

@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from knotwork.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +34,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to a scratch table, removed when the application ends, and read them back.
+    """Write the rows to a scratch table and read them back. It lasts until `release` or the application's end.
 
     Use this for rows that several plans read or join: Spark then prunes their columns and knows their true size.
     """
@@ -40,7 +42,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = Folder(spark, new_folder(spark, "scratch"))
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
     folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _SCRATCH_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Frames that `materialize` did not return are left alone."""
+    for table in tables:
+        if folder := _SCRATCH_FOLDERS.pop(table, None):
+            folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

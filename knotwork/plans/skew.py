@@ -20,7 +20,8 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
     join column changes no result, but rules that sharing out.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    types = rows.schema.toNullable()
+    key_hash = F.hash(*[F.col(key).try_cast(types[key].dataType) for key in keys])
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, other))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 

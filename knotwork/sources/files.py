@@ -14,6 +14,11 @@ class Folder:
         self._location = self._as_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, so that it means the same on every machine."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._child(name))
@@ -42,6 +47,11 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def remove(self) -> None:
+        """Remove the folder with all that it holds. Only for folders that this run has made."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends. Only for scratch folders that this run has made."""
         self._files.deleteOnExit(self._location)
