@@ -32,6 +32,7 @@ class Caution:
     A pattern's confidence is the lower 95% bound of its precision over distinct identifiers, where one of another kind
     is a miss and an unknown one is `unknown_weight` of a miss. It is trusted from `min_confidence` on. An identifier is
     accepted if at least `min_trusted_share` of its patterns are trusted, which keeps out strings that occur anywhere.
+    It then counts as known to the degree of its best pattern's confidence.
     """
 
     min_confidence: float = 0.65
@@ -138,7 +139,8 @@ def _trusted_patterns(edges: DataFrame, known: DataFrame, caution: Caution) -> D
         F.struct(F.sum(F.when(kind == each, F.col("confidence"))).alias("hits"), F.lit(each).alias("kind"))
         for each in KINDS
     ]
-    trials = F.sum(F.when(kind.isNull(), caution.unknown_weight).otherwise(1.0))
+    certainty = F.coalesce("confidence", F.lit(0.0))
+    trials = F.sum(certainty + (1 - certainty) * caution.unknown_weight)
     tallies = join_skewed(edges, known, "identifier", "left").groupBy("pattern")
     tallies = tallies.agg(F.greatest(*hits).alias("best"), trials.alias("trials"))
     confidence = _lower_bound(F.col("best.hits"), F.col("trials")).alias("confidence")
