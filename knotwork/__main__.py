@@ -10,7 +10,14 @@ from typing import Any
 from knotwork.jobs import catalog
 from knotwork.operators.embeddings import EmbeddingModel
 from knotwork.session import build_session
-from knotwork.sources.schemas import GraphNames
+from knotwork.sources.schemas import DEFAULT_VECTOR_SIZE, GraphNames
+
+
+def general_defaults(job: Callable) -> dict[str, Any]:
+    """Those of the job's settings that must not come from the example deployment: time, lifetimes and vector size."""
+    now = datetime.now(UTC)
+    general = dict(as_of=now, loaded_at=now, ttl_seconds=None, default_ttls={}, vector_size=DEFAULT_VECTOR_SIZE)
+    return {name: value for name, value in general.items() if name in inspect.signature(job).parameters}
 
 
 def parse_settings(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
@@ -45,6 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("source", nargs="?", metavar="SOURCE", help="the folder of exports, or an import's JDBC URL")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
     parser.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
+    parser.add_argument("--example", action="store_true", help="use the example's time, lifetimes and vector size")
     options = parser.parse_args(arguments)
 
     if options.job is None:
@@ -59,7 +67,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
 
-    result = jobs[options.job](build_session(), options.source, **settings)
+    defaults = {} if options.example else general_defaults(jobs[options.job])
+    result = jobs[options.job](build_session(), options.source, **defaults | settings)
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -1,18 +1,19 @@
 """Updating and reading the caches."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from knotwork.functions.times import is_live
-from knotwork.jobs.output import output_folder
+from knotwork.jobs.output import log_number, output_folder
 from knotwork.jobs.settings import CACHE_TTL_SECONDS, EXPORTED_AT, LOGS_END_AT
 from knotwork.operators import cache
-from knotwork.sources.exports import Exports
+from knotwork.plans.frames import union_all
 from knotwork.sources.schemas import CACHE_KEY
-from knotwork.stores import CacheStore
-from knotwork.streaming import CacheState
+from knotwork.stores import CacheStore, Tables
+from knotwork.streaming import StoreFeed
 
 
 def cache_apply_calls(
@@ -22,10 +23,11 @@ def cache_apply_calls(
     default_ttls: Mapping[str, int] = CACHE_TTL_SECONDS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the logged set, delete and clear calls to the exported caches, and write the new store."""
-    exports = Exports(spark, data_dir)
+    """Apply the logged set, delete and clear calls, once, to the cache store, which starts from the export."""
+    tables = Tables(spark, data_dir)
     store = CacheStore(spark, output_folder(spark, output_dir), default_ttls)
-    store.apply_calls(exports["cache_calls"], start_from=exports["cache_entries"])
+    calls = tables["cache_calls"]
+    store.apply_calls(calls, start_from=tables["cache_entries"], batch_no=log_number(calls))
     return store.read().select(*CACHE_KEY, "value", "expires_at")
 
 
@@ -34,18 +36,23 @@ def cache_purge_expired(
     data_dir: str,
     *,
     as_of: datetime = EXPORTED_AT,
+    retain: int = 1,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Reclaim space by deleting the entries that expired before `as_of`; returns the store that remains."""
+    """Reclaim space by deleting the entries that expired before `as_of`; returns the store that remains.
+
+    A missing store starts from the export. Only the newest `retain` versions stay readable.
+    """
     store = CacheStore(spark, output_folder(spark, output_dir))
-    store.purge(as_of, start_from=Exports(spark, data_dir)["cache_entries"])
+    store.purge(as_of, start_from=Tables(spark, data_dir)["cache_entries"])
+    store.reclaim(retain)
     return store.read().select(*CACHE_KEY, "value", "expires_at", is_live(as_of).alias("is_live"))
 
 
 def cache_lookup(spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """Look up every key that the log reads in the exported caches, seeing only entries that are live at `as_of`."""
-    exports = Exports(spark, data_dir)
-    return cache.lookup(exports["cache_entries"], exports["cache_calls"].where(cache.is_get()), as_of)
+    tables = Tables(spark, data_dir)
+    return cache.lookup(tables["cache_entries"], tables["cache_calls"].where(cache.is_get()), as_of)
 
 
 def stream_cache_state(
@@ -58,7 +65,37 @@ def stream_cache_state(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the caches up to date from the stream of calls, and read the entries that are live at `as_of`."""
-    exports = Exports(spark, data_dir)
-    state = CacheState(spark, output_folder(spark, output_dir), default_ttls)
-    state.seed(exports["cache_entries"])
-    return cache.live_entries(state.catch_up(exports.stream("cache_calls", files_per_batch)), as_of)
+    tables = Tables(spark, data_dir)
+    store = CacheStore(spark, output_folder(spark, output_dir), default_ttls)
+    store.seed(tables["cache_entries"])
+    return cache.live_entries(StoreFeed(store).catch_up(tables.stream("cache_calls", files_per_batch)), as_of)
+
+
+def cache_store_retention(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_at: datetime = EXPORTED_AT,
+    hours_per_version: float = 6,
+    versions: int = 4,
+    retain: int = 2,
+    default_ttls: Mapping[str, int] = CACHE_TTL_SECONDS,
+    files_per_batch: int | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Stream the calls into the cache store, publish a purged version every few hours, and retain only the newest.
+
+    Returns the entries of the `retain` newest versions. The store's bytes before and after the others were removed
+    are logged, and kept in its settings as `reclaimed`.
+    """
+    tables = Tables(spark, data_dir)
+    moments = [start_at + timedelta(hours=hours_per_version * number) for number in range(1, versions + 1)]
+    store = CacheStore(spark, output_folder(spark, output_dir), default_ttls)
+    store.seed(tables["cache_entries"])
+    calls = tables.stream("cache_calls", files_per_batch)
+    StoreFeed(store).run_in_stages(calls, moments[:-1], lambda no: store.purge(moments[no - 1], version_no=no))
+    store.reclaim(retain)
+    return union_all(
+        store.read(number).select(F.lit(number).alias("version_no"), *CACHE_KEY, "value", "expires_at")
+        for number in store.version_numbers()
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from knotwork.jobs.output import output_folder
 from knotwork.jobs.settings import CACHE_TTL_SECONDS
 from knotwork.operators import cache, cache_replay
-from knotwork.sources.exports import Exports
+from knotwork.stores import Tables
 from knotwork.streaming import CacheRefills
 
 
@@ -18,8 +18,8 @@ def cache_get_replay(
     default_ttls: Mapping[str, int] = CACHE_TTL_SECONDS,
 ) -> DataFrame:
     """Reconstruct what every cache read returned, and whether a miss came from expiry or absence."""
-    exports = Exports(spark, data_dir)
-    return cache_replay.replay_gets(exports["cache_entries"], exports["cache_calls"], default_ttls).drop("called_at")
+    tables = Tables(spark, data_dir)
+    return cache_replay.replay_gets(tables["cache_entries"], tables["cache_calls"], default_ttls).drop("called_at")
 
 
 def cache_hit_rates(
@@ -29,8 +29,8 @@ def cache_hit_rates(
     default_ttls: Mapping[str, int] = CACHE_TTL_SECONDS,
 ) -> DataFrame:
     """Report each cache's hit rate per hour; with other `default_ttls`, what it would have been under those."""
-    exports = Exports(spark, data_dir)
-    gets = cache_replay.replay_gets(exports["cache_entries"], exports["cache_calls"], default_ttls)
+    tables = Tables(spark, data_dir)
+    gets = cache_replay.replay_gets(tables["cache_entries"], tables["cache_calls"], default_ttls)
     return cache_replay.hit_rates(gets)
 
 
@@ -41,17 +41,17 @@ def cache_value_history(
     default_ttls: Mapping[str, int] = CACHE_TTL_SECONDS,
 ) -> DataFrame:
     """Follow each cached value from its write until it is displaced, with the reads it served, to tune lifetimes."""
-    return cache_replay.value_history(Exports(spark, data_dir)["cache_calls"], default_ttls)
+    return cache_replay.value_history(Tables(spark, data_dir)["cache_calls"], default_ttls)
 
 
 def cache_hot_keys(spark: SparkSession, data_dir: str, *, min_share: float = 0.01) -> DataFrame:
     """Find the keys that take at least `min_share` of their cache's reads."""
-    return cache.hot_keys(Exports(spark, data_dir)["cache_calls"], min_share)
+    return cache.hot_keys(Tables(spark, data_dir)["cache_calls"], min_share)
 
 
 def cache_working_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct keys each cache sees per hour and up to each hour, for sizing it."""
-    return cache.working_set(Exports(spark, data_dir)["cache_calls"])
+    return cache.working_set(Tables(spark, data_dir)["cache_calls"])
 
 
 def stream_cache_refills(
@@ -64,4 +64,4 @@ def stream_cache_refills(
 ) -> DataFrame:
     """Pair streaming cache reads with the write that soon follows, to watch how long refills take."""
     refills = CacheRefills(spark, output_folder(spark, output_dir), within_seconds)
-    return refills.catch_up(Exports(spark, data_dir).stream("cache_calls", files_per_batch))
+    return refills.catch_up(Tables(spark, data_dir).stream("cache_calls", files_per_batch))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from knotwork.jobs.settings import EXPORTED_AT
 from knotwork.operators import citations
 from knotwork.operators.chat import DEFAULT_TURN_LIMIT
-from knotwork.sources.exports import Exports
+from knotwork.stores import Tables
 
 
 def chat_context_nodes(
@@ -18,17 +18,17 @@ def chat_context_nodes(
     as_of: datetime = EXPORTED_AT,
 ) -> DataFrame:
     """Gather, for every conversation, the nodes and content that its last `limit` live turns drew on."""
-    exports = Exports(spark, data_dir)
-    return citations.context_nodes(exports.graph(), exports["chat_turns"], as_of, limit)
+    tables = Tables(spark, data_dir)
+    return citations.context_nodes(tables.graph(), tables["chat_turns"], as_of, limit)
 
 
 def node_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often answers drew on each node, showing popular nodes that lack content and nodes never used."""
-    exports = Exports(spark, data_dir)
-    return citations.citation_counts(exports.graph(), exports["chat_turns"])
+    tables = Tables(spark, data_dir)
+    return citations.citation_counts(tables.graph(), tables["chat_turns"])
 
 
 def node_co_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nodes that answers keep retrieving together, and whether the graph links them already."""
-    exports = Exports(spark, data_dir)
-    return citations.co_citations(exports.graph(), exports["chat_turns"])
+    tables = Tables(spark, data_dir)
+    return citations.co_citations(tables.graph(), tables["chat_turns"])

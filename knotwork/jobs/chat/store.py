@@ -5,12 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.functions.times import is_live
-from knotwork.jobs.output import output_folder
+from knotwork.jobs.output import log_number, output_folder
 from knotwork.jobs.settings import EXPORTED_AT, TURN_TTL_SECONDS
 from knotwork.operators import chat, chat_replay
 from knotwork.plans.slices import number_per_key
-from knotwork.sources.exports import Exports
-from knotwork.stores import ConversationStore
+from knotwork.stores import ConversationStore, Tables
 
 
 def chat_apply_calls(
@@ -20,13 +19,14 @@ def chat_apply_calls(
     ttl_seconds: int | None = TURN_TTL_SECONDS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the logged append and clear calls to the exported conversations, and write the new store.
+    """Apply the logged append and clear calls, once, to the conversation store, which starts from the export.
 
     New turns live for `ttl_seconds`, or for ever if that is None. Returns the store with each turn's `turn_no`.
     """
-    exports = Exports(spark, data_dir)
+    tables = Tables(spark, data_dir)
     store = ConversationStore(spark, output_folder(spark, output_dir), ttl_seconds)
-    store.apply_calls(exports["chat_calls"], start_from=exports["chat_turns"])
+    calls = tables["chat_calls"]
+    store.apply_calls(calls, start_from=tables["chat_turns"], batch_no=log_number(calls))
     conversation, *rest = store.schema.names
     return number_per_key(store.read(), [conversation], ["turn_idx"], "turn_no").select(conversation, "turn_no", *rest)
 
@@ -36,11 +36,16 @@ def chat_purge_expired(
     data_dir: str,
     *,
     as_of: datetime = EXPORTED_AT,
+    retain: int = 1,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Reclaim space by deleting the turns that expired before `as_of`; returns the store that remains."""
+    """Reclaim space by deleting the turns that expired before `as_of`; returns the store that remains.
+
+    A missing store starts from the export. Only the newest `retain` versions stay readable.
+    """
     store = ConversationStore(spark, output_folder(spark, output_dir))
-    store.purge(as_of, start_from=Exports(spark, data_dir)["chat_turns"])
+    store.purge(as_of, start_from=Tables(spark, data_dir)["chat_turns"])
+    store.reclaim(retain)
     return store.read().withColumn("is_live", is_live(as_of))
 
 
@@ -52,15 +57,15 @@ def chat_last_turns(
     as_of: datetime = EXPORTED_AT,
 ) -> DataFrame:
     """Read the last `limit` live turns of every conversation, oldest first."""
-    return chat.last_turns(Exports(spark, data_dir)["chat_turns"], as_of, limit)
+    return chat.last_turns(Tables(spark, data_dir)["chat_turns"], as_of, limit)
 
 
 def chat_read_replay(spark: SparkSession, data_dir: str, *, ttl_seconds: int | None = TURN_TTL_SECONDS) -> DataFrame:
     """Reconstruct the history that every read call saw, given the appends, clears and expiries before it."""
-    exports = Exports(spark, data_dir)
-    return chat_replay.replay_reads(exports["chat_turns"], exports["chat_calls"], ttl_seconds)
+    tables = Tables(spark, data_dir)
+    return chat_replay.replay_reads(tables["chat_turns"], tables["chat_calls"], ttl_seconds)
 
 
 def conversation_summary(spark: SparkSession, data_dir: str, *, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """Summarise each stored conversation: size, roles, time span, grounding and how much is still live."""
-    return chat.summary(Exports(spark, data_dir)["chat_turns"], as_of)
+    return chat.summary(Tables(spark, data_dir)["chat_turns"], as_of)

@@ -1,13 +1,17 @@
 """Following the chat call log. Run again with the same `output_dir`, a job takes in only the new log files."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.jobs.output import output_folder
-from knotwork.jobs.settings import TURN_TTL_SECONDS
+from knotwork.jobs.settings import MIDDAY, NEXT_MORNING, TURN_TTL_SECONDS
 from knotwork.operators import chat
-from knotwork.sources.exports import Exports
-from knotwork.streaming import ChatSessions, ChatTurns, CitationCounts
+from knotwork.plans.frames import union_all
+from knotwork.plans.slices import number_per_key
+from knotwork.stores import ConversationStore, Tables
+from knotwork.streaming import ChatSessions, CitationCounts, RecentTurns, StoreFeed
 
 
 def stream_chat_store(
@@ -19,8 +23,34 @@ def stream_chat_store(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep a conversation store up to date from the stream of append and clear calls."""
-    turns = ChatTurns(spark, output_folder(spark, output_dir), ttl_seconds)
-    return turns.catch_up(Exports(spark, data_dir).stream("chat_calls", files_per_batch))
+    turns = StoreFeed(ConversationStore(spark, output_folder(spark, output_dir), ttl_seconds))
+    return turns.catch_up(Tables(spark, data_dir).stream("chat_calls", files_per_batch))
+
+
+def chat_store_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_purge_at: datetime = MIDDAY,
+    second_purge_at: datetime = NEXT_MORNING,
+    ttl_seconds: int | None = TURN_TTL_SECONDS,
+    files_per_batch: int | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Take one conversation store through a day: stream in the early calls, purge, stream in the rest, purge again.
+
+    Returns the turns that the store held after each of the two stages. All other data is freed.
+    """
+    tables, purge_times = Tables(spark, data_dir), {1: first_purge_at, 2: second_purge_at}
+    store = ConversationStore(spark, output_folder(spark, output_dir), ttl_seconds)
+    store.seed(tables["chat_turns"])
+    calls = tables.stream("chat_calls", files_per_batch)
+    StoreFeed(store).run_in_stages(calls, [first_purge_at], lambda no: store.purge(purge_times[no], version_no=no))
+    store.reclaim(retain=len(purge_times))
+
+    stages = union_all(store.read_with_call_ids(no).withColumn("stage_no", F.lit(no)) for no in purge_times)
+    numbered = number_per_key(stages, ["stage_no", "conversation_id"], ["call_id", "turn_idx"], "turn_no")
+    return numbered.select("stage_no", "conversation_id", "turn_no", *store.schema.names[2:])
 
 
 def stream_chat_last_turns(
@@ -32,9 +62,9 @@ def stream_chat_last_turns(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each conversation's `limit` most recent turns ready while calls stream in."""
-    turns = ChatTurns(spark, output_folder(spark, output_dir), keep_last=limit)
-    recent = turns.catch_up(Exports(spark, data_dir).stream("chat_calls", files_per_batch))
-    return recent.select("conversation_id", chat.oldest_first(), F.col("turn_idx").alias("call_id"), *chat.as_read())
+    turns = RecentTurns(spark, output_folder(spark, output_dir), limit)
+    recent = turns.catch_up(Tables(spark, data_dir).stream("chat_calls", files_per_batch))
+    return recent.select("conversation_id", chat.oldest_first(), "call_id", *chat.as_read())
 
 
 def stream_chat_sessions(
@@ -47,7 +77,7 @@ def stream_chat_sessions(
 ) -> DataFrame:
     """Group each conversation's streaming turns into sittings that more than `gap_seconds` of silence separate."""
     sessions = ChatSessions(spark, output_folder(spark, output_dir), gap_seconds)
-    return sessions.catch_up(Exports(spark, data_dir).stream("chat_calls", files_per_batch))
+    return sessions.catch_up(Tables(spark, data_dir).stream("chat_calls", files_per_batch))
 
 
 def stream_citation_windows(
@@ -58,6 +88,6 @@ def stream_citation_windows(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Count, hour by hour, which nodes the streaming answers draw on."""
-    exports = Exports(spark, data_dir)
-    counts = CitationCounts(spark, output_folder(spark, output_dir), exports["graph_nodes"])
-    return counts.catch_up(exports.stream("chat_calls", files_per_batch))
+    tables = Tables(spark, data_dir)
+    counts = CitationCounts(spark, output_folder(spark, output_dir), tables["graph_nodes"])
+    return counts.catch_up(tables.stream("chat_calls", files_per_batch))

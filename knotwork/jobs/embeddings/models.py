@@ -12,8 +12,7 @@ from knotwork.learning.matrices import matrix_to_frame
 from knotwork.operators.embeddings import EmbeddingModel, embedded_nodes, latest_vectors
 from knotwork.operators.simple_graph import SimpleGraph
 from knotwork.plans.scratch import materialize
-from knotwork.sources.exports import Exports
-from knotwork.stores import EmbeddingStore
+from knotwork.stores import EmbeddingStore, Tables
 
 AXES = ("x", "y", "z")
 
@@ -60,7 +59,7 @@ def embedding_version_mapping(
 
     Learns from the ids that have both versions, and writes the `mapping` matrix.
     """
-    stored = Exports(spark, data_dir)["node_embeddings"]
+    stored = Tables(spark, data_dir)["node_embeddings"]
     old = latest_vectors(stored, old_model).toDF("node_id", "old")
     both = materialize(old.join(latest_vectors(stored, new_model).toDF("node_id", "new"), "node_id", "left"))
     mapping, learned_from = linear.fit_mapping(both.dropna(), old_model.vector_size, new_model.vector_size, penalty)
@@ -104,7 +103,7 @@ def structural_embeddings(
 
     They replace the rows of `model` in the embedding store at `output_dir`; other models' rows stay.
     """
-    graph = Exports(spark, data_dir).graph()
+    graph = Tables(spark, data_dir).graph()
     vectors = structure.structural_vectors(SimpleGraph(graph.nodes, graph.edges), model.vector_size)
     store = EmbeddingStore(spark, output_folder(spark, output_dir), model.vector_size)
     store.replace_model(model, vectors.withColumn("generated_at", F.lit(generated_at)))
@@ -112,5 +111,5 @@ def structural_embeddings(
 
 
 def _embedded_nodes(spark: SparkSession, data_dir: str, model: EmbeddingModel) -> DataFrame:
-    exports = Exports(spark, data_dir)
-    return embedded_nodes(exports["graph_nodes"], exports["node_embeddings"], model)
+    tables = Tables(spark, data_dir)
+    return embedded_nodes(tables["graph_nodes"], tables["node_embeddings"], model)

@@ -7,16 +7,15 @@ from knotwork.jobs.output import output_folder
 from knotwork.jobs.settings import CURRENT_MODEL, VECTOR_SIZE
 from knotwork.operators import embeddings, retrieval
 from knotwork.operators.embeddings import EmbeddingModel
-from knotwork.sources.exports import Exports
-from knotwork.stores import VectorIndex
+from knotwork.stores import Tables, VectorIndex
 from knotwork.stores.vector_index import DEFAULT_RECALL
 from knotwork.streaming import SearchAlerts
 
 
 def similar_top_k(spark: SparkSession, data_dir: str, *, vector_size: int = VECTOR_SIZE) -> DataFrame:
     """Find each query vector's most similar stored embeddings, exactly, within an optional model and version."""
-    exports = Exports(spark, data_dir)
-    return retrieval.similar(exports["node_embeddings"], exports.requests("vector"), vector_size)
+    tables = Tables(spark, data_dir)
+    return retrieval.similar(tables["node_embeddings"], tables.requests("vector"), vector_size)
 
 
 def search_vector(
@@ -27,8 +26,8 @@ def search_vector(
     vector_size: int = VECTOR_SIZE,
 ) -> DataFrame:
     """Search the whole store, across models and versions, for each query vector's `top` best hits."""
-    exports = Exports(spark, data_dir)
-    return retrieval.search_all(exports["node_embeddings"], exports.requests("vector"), vector_size, top)
+    tables = Tables(spark, data_dir)
+    return retrieval.search_all(tables["node_embeddings"], tables.requests("vector"), vector_size, top)
 
 
 def similar_top_k_indexed(
@@ -40,10 +39,10 @@ def similar_top_k_indexed(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Build and write an approximate cosine index over the store, and answer the vector searches from it."""
-    exports = Exports(spark, data_dir)
+    tables = Tables(spark, data_dir)
     index = VectorIndex(spark, output_folder(spark, output_dir))
-    index.build(exports["node_embeddings"], vector_size)
-    return index.search(exports.requests("vector"), recall=recall)
+    index.build(tables["node_embeddings"], vector_size)
+    return index.search(tables.requests("vector"), recall=recall)
 
 
 def vector_index_refresh(
@@ -58,20 +57,20 @@ def vector_index_refresh(
 
     If `output_dir` holds no index yet, one is first built from the exported store.
     """
-    exports = Exports(spark, data_dir)
+    tables = Tables(spark, data_dir)
     index = VectorIndex(spark, output_folder(spark, output_dir))
     if not index.exists():
-        index.build(exports["node_embeddings"], vector_size)
-    checked = embeddings.check_writes(exports["embedding_writes"], vector_size)
+        index.build(tables["node_embeddings"], vector_size)
+    checked = embeddings.check_writes(tables["embedding_writes"], vector_size)
     index.refresh(embeddings.last_writes(embeddings.valid_writes(checked)))
-    requests = exports.requests("vector").select("request_id", "query_vector", F.lit(top).alias("top_k"))
+    requests = tables.requests("vector").select("request_id", "query_vector", F.lit(top).alias("top_k"))
     return index.search(requests, digits=None)
 
 
 def retrieval_context(spark: SparkSession, data_dir: str, *, vector_size: int = VECTOR_SIZE) -> DataFrame:
     """Retrieve each query's most similar distinct nodes with their names and content, ready to ground an answer."""
-    exports = Exports(spark, data_dir)
-    return retrieval.context(exports.graph(), exports["node_embeddings"], exports.requests("vector"), vector_size)
+    tables = Tables(spark, data_dir)
+    return retrieval.context(tables.graph(), tables["node_embeddings"], tables.requests("vector"), vector_size)
 
 
 def retrieval_expand(
@@ -82,21 +81,21 @@ def retrieval_expand(
     model: EmbeddingModel = CURRENT_MODEL,
 ) -> DataFrame:
     """Widen each query's `top` best vector hits by their direct neighbours in the graph."""
-    exports = Exports(spark, data_dir)
-    return retrieval.expand(exports.graph(), exports["node_embeddings"], exports.requests("hybrid"), model, top)
+    tables = Tables(spark, data_dir)
+    return retrieval.expand(tables.graph(), tables["node_embeddings"], tables.requests("hybrid"), model, top)
 
 
 def hybrid_search(spark: SparkSession, data_dir: str, *, model: EmbeddingModel = CURRENT_MODEL) -> DataFrame:
     """Find the most similar nodes among those that pass a request's type, name and tag filters."""
-    exports = Exports(spark, data_dir)
-    requests = exports.requests("hybrid").drop("attribute_values")
-    return retrieval.hybrid(exports.graph(), exports["node_embeddings"], requests, model)
+    tables = Tables(spark, data_dir)
+    requests = tables.requests("hybrid").drop("attribute_values")
+    return retrieval.hybrid(tables.graph(), tables["node_embeddings"], requests, model)
 
 
 def edge_cosine_scores(spark: SparkSession, data_dir: str, *, model: EmbeddingModel = CURRENT_MODEL) -> DataFrame:
     """Score each edge by how similar the embeddings of its two ends are."""
-    exports = Exports(spark, data_dir)
-    return embeddings.edge_scores(exports["graph_edges"], embeddings.latest_vectors(exports["node_embeddings"], model))
+    tables = Tables(spark, data_dir)
+    return embeddings.edge_scores(tables["graph_edges"], embeddings.latest_vectors(tables["node_embeddings"], model))
 
 
 def stream_standing_searches(
@@ -109,6 +108,6 @@ def stream_standing_searches(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Raise an alert whenever a newly written embedding comes close to a saved query vector."""
-    exports = Exports(spark, data_dir)
-    alerts = SearchAlerts(spark, output_folder(spark, output_dir), exports.requests("vector"), min_score, vector_size)
-    return alerts.catch_up(exports.stream("embedding_writes", files_per_batch))
+    tables = Tables(spark, data_dir)
+    alerts = SearchAlerts(spark, output_folder(spark, output_dir), tables.requests("vector"), min_score, vector_size)
+    return alerts.catch_up(tables.stream("embedding_writes", files_per_batch))

@@ -1,15 +1,17 @@
 """Writing to the embedding store and keeping it in step with the graph."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from knotwork.jobs.output import output_folder, publish
-from knotwork.jobs.settings import CURRENT_MODEL, VECTOR_SIZE
-from knotwork.operators import embeddings
+from knotwork.jobs.output import log_number, output_folder, publish
+from knotwork.jobs.settings import CURRENT_MODEL, MIDDAY, VECTOR_SIZE
+from knotwork.operators import embeddings, retrieval
 from knotwork.operators.embeddings import EmbeddingModel
-from knotwork.sources.exports import Exports
 from knotwork.sources.schemas import EMBEDDING_KEY
-from knotwork.stores import EmbeddingStore
-from knotwork.streaming import EmbeddingState
+from knotwork.stores import EmbeddingStore, Tables
+from knotwork.streaming import StoreFeed
 
 
 def embedding_upsert(
@@ -19,10 +21,11 @@ def embedding_upsert(
     vector_size: int = VECTOR_SIZE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Validate the logged embedding writes and merge them into the exported store; the last write per key wins."""
-    exports = Exports(spark, data_dir)
+    """Validate the logged embedding writes and merge them, once, into the store, which starts from the export."""
+    tables = Tables(spark, data_dir)
     store = EmbeddingStore(spark, output_folder(spark, output_dir), vector_size)
-    return store.upsert(exports["embedding_writes"], start_from=exports["node_embeddings"])
+    writes = tables["embedding_writes"]
+    return store.upsert(writes, start_from=tables["node_embeddings"], batch_no=log_number(writes))
 
 
 def stream_embedding_upsert(
@@ -34,22 +37,47 @@ def stream_embedding_upsert(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the embedding store up to date from the stream of embedding writes."""
-    exports = Exports(spark, data_dir)
-    state = EmbeddingState(spark, output_folder(spark, output_dir), vector_size)
-    state.seed(exports["node_embeddings"])
-    stored = state.catch_up(exports.stream("embedding_writes", files_per_batch))
-    return stored.select(*EMBEDDING_KEY, "embedding", "generated_at", "last_write_id")
+    tables = Tables(spark, data_dir)
+    store = EmbeddingStore(spark, output_folder(spark, output_dir), vector_size)
+    store.seed(tables["node_embeddings"])
+    StoreFeed(store).catch_up(tables.stream("embedding_writes", files_per_batch))
+    last_write_id = F.col("call_id").alias("last_write_id")
+    return store.read_with_call_ids().select(*EMBEDDING_KEY, "embedding", "generated_at", last_write_id)
+
+
+def embedding_store_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_prune_at: datetime = MIDDAY,
+    top: int = retrieval.DEFAULT_TOP,
+    retain: int = 1,
+    vector_size: int = VECTOR_SIZE,
+    files_per_batch: int | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Keep one embedding store current from streamed writes and two prunes, then search it for each query's `top` hits.
+
+    The space of pruned and replaced vectors is freed unless one of the newest `retain` versions needs them.
+    """
+    tables = Tables(spark, data_dir)
+    store = EmbeddingStore(spark, output_folder(spark, output_dir), vector_size)
+    store.seed(tables["node_embeddings"])
+    writes = tables.stream("embedding_writes", files_per_batch)
+    StoreFeed(store).run_in_stages(writes, [first_prune_at], lambda no: store.prune(tables.graph(), version_no=no))
+    store.reclaim(retain)
+    return store.similar(tables.requests("vector").select("request_id", "query_vector", F.lit(top).alias("top_k")))
 
 
 def parse_vector_text(spark: SparkSession, data_dir: str, *, vector_size: int = VECTOR_SIZE) -> DataFrame:
     """Read the vectors that arrive as text into lists of numbers, without failing on damaged ones."""
-    return embeddings.salvage_writes(Exports(spark, data_dir)["embedding_writes"], vector_size)
+    return embeddings.salvage_writes(Tables(spark, data_dir)["embedding_writes"], vector_size)
 
 
 def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the exact keys of the logged writes in the store, showing which are there already."""
-    exports = Exports(spark, data_dir)
-    return embeddings.lookup(exports["node_embeddings"], exports["embedding_writes"])
+    tables = Tables(spark, data_dir)
+    return embeddings.lookup(tables["node_embeddings"], tables["embedding_writes"])
 
 
 def embedding_backlog(
@@ -60,8 +88,8 @@ def embedding_backlog(
     output_dir: str | None = None,
 ) -> DataFrame:
     """List the content that must be embedded, or embedded again; writes it as `work_list`, texts included."""
-    exports = Exports(spark, data_dir)
-    work_list = embeddings.backlog(exports.graph(), exports["node_embeddings"], model)
+    tables = Tables(spark, data_dir)
+    work_list = embeddings.backlog(tables.graph(), tables["node_embeddings"], model)
     return publish(spark, output_dir, work_list=work_list)["work_list"].drop("content")
 
 
@@ -73,17 +101,17 @@ def embedding_prune(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Remove the embeddings of deleted nodes and of earlier wordings, so that searches stop hitting them."""
-    exports = Exports(spark, data_dir)
+    tables = Tables(spark, data_dir)
     store = EmbeddingStore(spark, output_folder(spark, output_dir), vector_size)
-    return store.prune(exports.graph(), start_from=exports["node_embeddings"]).select(*EMBEDDING_KEY, "outcome")
+    return store.prune(tables.graph(), start_from=tables["node_embeddings"]).select(*EMBEDDING_KEY, "outcome")
 
 
 def embedding_coverage(spark: SparkSession, data_dir: str, *, vector_size: int = VECTOR_SIZE) -> DataFrame:
     """Show, per model version and node type, how much of the graph is embedded and up to date."""
-    exports = Exports(spark, data_dir)
-    return embeddings.coverage(exports.graph(), exports["node_embeddings"], vector_size)
+    tables = Tables(spark, data_dir)
+    return embeddings.coverage(tables.graph(), tables["node_embeddings"], vector_size)
 
 
 def embedding_revision_drift(spark: SparkSession, data_dir: str, *, vector_size: int = VECTOR_SIZE) -> DataFrame:
     """Measure how far each content edit moved a node's embedding."""
-    return embeddings.revision_drift(Exports(spark, data_dir)["node_embeddings"], vector_size)
+    return embeddings.revision_drift(Tables(spark, data_dir)["node_embeddings"], vector_size)

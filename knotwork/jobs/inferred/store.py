@@ -8,9 +8,8 @@ from knotwork.functions.text import parse_text_array
 from knotwork.jobs.output import output_folder, publish
 from knotwork.jobs.settings import VECTOR_SIZE
 from knotwork.operators import edges, inferred, neighborhoods
-from knotwork.sources.exports import Exports
 from knotwork.sources.schemas import ENDS
-from knotwork.stores import InferredEdgeStore
+from knotwork.stores import InferredEdgeStore, Tables
 
 
 def inferred_replace(
@@ -22,43 +21,43 @@ def inferred_replace(
 ) -> DataFrame:
     """Replace the whole store with each run's list in turn, and return what it holds at the end."""
     store = InferredEdgeStore(spark, output_folder(spark, output_dir), vector_size)
-    store.apply_runs(Exports(spark, data_dir)["inferred_edge_runs"])
+    store.apply_runs(Tables(spark, data_dir)["inferred_edge_runs"])
     return store.read()
 
 
 def parse_text_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the evidence lists that arrive as brace-wrapped text, treating empty ones as absent."""
     sources = F.col("sources")
-    parsed = Exports(spark, data_dir)["inferred_edge_runs"].withColumn("sources", parse_text_array(sources))
+    parsed = Tables(spark, data_dir)["inferred_edge_runs"].withColumn("sources", parse_text_array(sources))
     return parsed.select("seq", null_if_empty(sources).alias("source_list"), F.size(sources).alias("source_count"))
 
 
 def inferred_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all stored inferred edges with their evidence and reasoning, without reading their embeddings."""
-    return _stored(Exports(spark, data_dir)).select(*ENDS, "type", "score", "sources", "reasoning")
+    return _stored(Tables(spark, data_dir)).select(*ENDS, "type", "score", "sources", "reasoning")
 
 
 def inferred_pair_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the stored inferred edge, if any, for every ordered pair that has an explicit edge."""
-    exports = Exports(spark, data_dir)
-    return inferred.lookup(_stored(exports), exports["graph_edges"]).select(*ENDS, "type", "score", "reasoning")
+    tables = Tables(spark, data_dir)
+    return inferred.lookup(_stored(tables), tables["graph_edges"]).select(*ENDS, "type", "score", "reasoning")
 
 
 def inferred_for_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored inferred edges that touch each node in either direction."""
-    exports = Exports(spark, data_dir)
-    return edges.incident(_stored(exports), exports["graph_nodes"].select("id"), "type", "score")
+    tables = Tables(spark, data_dir)
+    return edges.incident(_stored(tables), tables["graph_nodes"].select("id"), "type", "score")
 
 
 def inferred_search(spark: SparkSession, data_dir: str, *, vector_size: int = VECTOR_SIZE) -> DataFrame:
     """Find the stored inferred edges whose embeddings are most similar to each query vector."""
-    exports = Exports(spark, data_dir)
-    return inferred.search(_stored(exports), exports.requests("vector"), vector_size).drop("id")
+    tables = Tables(spark, data_dir)
+    return inferred.search(_stored(tables), tables.requests("vector"), vector_size).drop("id")
 
 
 def inferred_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what replacing the inferred edges with the newest run adds, removes and changes."""
-    new, old = inferred.newest_lists(Exports(spark, data_dir)["inferred_edge_runs"], 2)
+    new, old = inferred.newest_lists(Tables(spark, data_dir)["inferred_edge_runs"], 2)
     return inferred.diff(old, new)
 
 
@@ -70,15 +69,15 @@ def merged_edges(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Lay confident inferred edges over the explicit graph, without doubling links; writes the merged `edges`."""
-    exports = Exports(spark, data_dir)
-    return publish(spark, output_dir, edges=inferred.overlay(exports.graph(), _stored(exports), min_score))["edges"]
+    tables = Tables(spark, data_dir)
+    return publish(spark, output_dir, edges=inferred.overlay(tables.graph(), _stored(tables), min_score))["edges"]
 
 
 def neighborhoods_with_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which nodes come within reach of each requested node once inferred edges are walked too."""
-    exports = Exports(spark, data_dir)
-    return neighborhoods.reach_with_extra_edges(exports.graph(), _stored(exports), exports.requests("neighbors"))
+    tables = Tables(spark, data_dir)
+    return neighborhoods.reach_with_extra_edges(tables.graph(), _stored(tables), tables.requests("neighbors"))
 
 
-def _stored(exports: Exports) -> DataFrame:
-    return inferred.current_list(exports["inferred_edge_runs"])
+def _stored(tables: Tables) -> DataFrame:
+    return inferred.current_list(tables["inferred_edge_runs"])

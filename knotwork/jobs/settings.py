@@ -7,7 +7,9 @@ from knotwork.operators.embeddings import EmbeddingModel
 
 # The graph and the stores are exported at midnight, and the call logs cover the day that follows.
 EXPORTED_AT = datetime(2026, 3, 1, tzinfo=UTC)
+MIDDAY = EXPORTED_AT + timedelta(hours=12)
 LOGS_END_AT = EXPORTED_AT + timedelta(days=1)
+NEXT_MORNING = LOGS_END_AT + timedelta(hours=6)
 
 VECTOR_SIZE = 64
 CURRENT_MODEL = EmbeddingModel("velt-base", "2", VECTOR_SIZE)

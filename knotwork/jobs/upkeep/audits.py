@@ -7,29 +7,29 @@ from knotwork.jobs.settings import VECTOR_SIZE
 from knotwork.operators import inferred, integrity
 from knotwork.operators.citations import cited_id
 from knotwork.plans.frames import union_all
-from knotwork.sources.exports import Exports
+from knotwork.stores import Tables
 
 
 def constraint_violations(spark: SparkSession, data_dir: str, *, vector_size: int = VECTOR_SIZE) -> DataFrame:
     """List the records of the graph and the stores that break a length, key, not-null or vector-size rule."""
-    exports = Exports(spark, data_dir)
-    stores = exports["node_embeddings"], exports["chat_turns"], exports["cache_entries"]
-    return integrity.violations(exports.graph(), *stores, vector_size)
+    tables = Tables(spark, data_dir)
+    stores = tables["node_embeddings"], tables["chat_turns"], tables["cache_entries"]
+    return integrity.violations(tables.graph(), *stores, vector_size)
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the node ids that edges, properties or content name but the node table lacks."""
-    return integrity.orphans(Exports(spark, data_dir).graph())
+    return integrity.orphans(Tables(spark, data_dir).graph())
 
 
 def store_dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the node ids that the embedding, inferred-edge and chat stores still name although the graph lacks them."""
-    exports = Exports(spark, data_dir)
+    tables = Tables(spark, data_dir)
     both_ends = F.stack(F.lit(2), F.lit("inferred_source"), "source_id", F.lit("inferred_target"), "target_id")
     mentions = (
-        exports["node_embeddings"].select(F.lit("embedding"), "node_id"),
-        inferred.current_list(exports["inferred_edge_runs"]).select(both_ends),
-        exports["chat_turns"].select(F.lit("chat"), cited_id()),
+        tables["node_embeddings"].select(F.lit("embedding"), "node_id"),
+        inferred.current_list(tables["inferred_edge_runs"]).select(both_ends),
+        tables["chat_turns"].select(F.lit("chat"), cited_id()),
     )
     named = union_all(rows.toDF("reference_kind", "missing_id") for rows in mentions)
-    return integrity.count_missing(named, exports["graph_nodes"])
+    return integrity.count_missing(named, tables["graph_nodes"])

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from knotwork.jobs.output import output_folder
 from knotwork.jobs.settings import VECTOR_SIZE
 from knotwork.operators import expiry, inferred
+from knotwork.operators.embeddings import vector_problem
 from knotwork.operators.expiry import CACHE_STORE_PREFIX
-from knotwork.plans.frames import empty_frame, run_together, union_all
+from knotwork.plans.frames import conform, empty_frame, run_together, union_all
+from knotwork.plans.scratch import materialize
+from knotwork.sources.csv_dump import from_flat_columns, to_flat_columns
 from knotwork.sources.database import Database
-from knotwork.sources.exports import Exports
-from knotwork.sources.schemas import EMBEDDING_KEY, LONG, TEXT, TEXTS, columns
-from knotwork.stores import provision
+from knotwork.sources.schemas import CACHE_KEY, EMBEDDING_KEY, ENDS, FLOAT, INSTANT, LONG, TEXT, TEXTS, VECTOR, columns
+from knotwork.sources.snapshots import Snapshot
+from knotwork.stores import Tables, provision
 from knotwork.stores.base import Store
 from knotwork.stores.provisioning import DEFAULT_PREFIX
 
@@ -25,6 +28,22 @@ _DATABASE_KEYS = {
     "cache": ("key",),
 }
 _STORE_REPORT = columns(table_name=TEXT, column_names=TEXTS, row_count=LONG)
+_RECORD_KEYS = _DATABASE_KEYS | {"inferred_edges": ENDS, "cache": CACHE_KEY}
+_RECORD_TEXTS = ("reasoning", "content", "value")
+_RECORDS = columns(
+    store_name=TEXT,
+    record_key=TEXTS,
+    type=TEXT,
+    role=TEXT,
+    text_value=TEXT,
+    score=FLOAT,
+    sources=TEXTS,
+    embedding=VECTOR,
+    retrieved_node_ids=TEXTS,
+    created_at=INSTANT,
+    expires_at=INSTANT,
+    generated_at=INSTANT,
+)
 
 
 def provision_stores(
@@ -43,12 +62,12 @@ def provision_stores(
 
     Returns each store's columns and number of rows as read back by name afterwards.
     """
-    exports, root = Exports(spark, data_dir), output_folder(spark, output_dir)
+    tables, root = Tables(spark, data_dir), output_folder(spark, output_dir)
     switches = dict(embeddings=embeddings, inferred_edges=inferred_edges, conversations=conversations, cache=cache)
     stores = provision(spark, root, prefix=prefix, vector_size=vector_size, **switches)
     run_together(
         spark,
-        lambda kind: stores[prefix + kind].load(exports[_EXPORT_OF_STORE[kind]]),
+        lambda kind: stores[prefix + kind].load(tables[_EXPORT_OF_STORE[kind]]),
         [kind for kind in _EXPORT_OF_STORE if switches[kind]],
     )
     return _report(spark, provision(spark, root, prefix=prefix, vector_size=vector_size, **switches))
@@ -83,18 +102,20 @@ def stores_clear(
     data_dir: str,
     *,
     clear: Sequence[str] = ("embeddings", "inferred_edges", "cache:llm"),
+    retain: int = 1,
     vector_size: int = VECTOR_SIZE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Restore the stores from their exports, then empty those named in `clear` and leave the others alone.
 
-    Stores are named `embeddings`, `inferred_edges` and `cache:<name>`. Returns their rows before and after.
+    Stores are named `embeddings`, `inferred_edges` and `cache:<name>`. Returns their rows before and after. Only the
+    newest `retain` versions of each stay readable, and the space of the others is freed.
     """
-    exports = Exports(spark, data_dir)
+    tables = Tables(spark, data_dir)
     contents = {
-        "embeddings": exports["node_embeddings"],
-        "inferred_edges": inferred.current_list(exports["inferred_edge_runs"]),
-        "cache": exports["cache_entries"],
+        "embeddings": tables["node_embeddings"],
+        "inferred_edges": inferred.current_list(tables["inferred_edge_runs"]),
+        "cache": tables["cache_entries"],
     }
     *whole, _ = contents
     caches = [name.removeprefix(CACHE_STORE_PREFIX) for name in clear if name.startswith(CACHE_STORE_PREFIX)]
@@ -110,18 +131,63 @@ def stores_clear(
         others = [stores[name].read().agg(F.lit(name), F.count("*")) for name in whole]
         return union_all(rows.toDF("store_name", column) for rows in (*others, per_cache))
 
-    before = sizes("rows_before")
+    before = materialize(sizes("rows_before"))
     for name in set(clear) & set(whole):
         stores[name].clear()
     if caches:
         stores["cache"].clear_caches(*caches)
+    for store in stores.values():
+        store.reclaim(retain)
     return before.join(sizes("rows_after"), "store_name", "left").fillna({"rows_after": 0})
 
 
+def stores_dump_restore(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prefix: str = DEFAULT_PREFIX,
+    vector_size: int = VECTOR_SIZE,
+    embeddings: bool = True,
+    inferred_edges: bool = True,
+    conversations: bool = True,
+    cache: bool = True,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Dump the stores that are switched on as CSV for a relational database, and restore them from that dump.
+
+    The dump is published under `dump`, with a table `<prefix><kind>` for each store; records with a damaged vector
+    are set aside there as `refused_<prefix><kind>`. Returns every record of the restored stores.
+    """
+    tables, root = Tables(spark, data_dir), output_folder(spark, output_dir)
+    switches = dict(embeddings=embeddings, inferred_edges=inferred_edges, conversations=conversations, cache=cache)
+    stores = provision(spark, root, prefix=prefix, vector_size=vector_size, **switches)
+    kinds, dumped, refused = [kind for kind, is_on in switches.items() if is_on], {}, {}
+    for kind in kinds:
+        is_exported = kind in _EXPORT_OF_STORE
+        rows = tables[_EXPORT_OF_STORE[kind]] if is_exported else inferred.current_list(tables["inferred_edge_runs"])
+        if "embedding" in rows.columns:
+            reason = vector_problem(F.col("embedding"), vector_size)
+            refused[f"refused_{prefix}{kind}"] = rows.withColumn("reason", reason).where(reason.isNotNull())
+            rows = rows.where(reason.isNull())
+        dumped[prefix + kind] = to_flat_columns(rows)
+    target = Snapshot.latest(spark, f"{root}/dump")
+    target.publish({**target.stage_all(dumped, "csv"), **refused})
+
+    dump = Snapshot.latest(spark, target.root)
+    run_together(spark, lambda name: stores[name].restore(from_flat_columns(dump[name], stores[name].schema)), stores)
+    return union_all([empty_frame(spark, _RECORDS), *[_records(kind, stores[prefix + kind].read()) for kind in kinds]])
+
+
 def expiry_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast, hour by hour, how many rows and bytes a purge could reclaim from each store."""
-    exports = Exports(spark, data_dir)
-    return expiry.forecast(exports["chat_turns"], exports["cache_entries"])
+    tables = Tables(spark, data_dir)
+    return expiry.forecast(tables["chat_turns"], tables["cache_entries"])
+
+
+def _records(kind: str, rows: DataFrame) -> DataFrame:
+    key = F.array(*[F.col(column).cast(TEXT) for column in _RECORD_KEYS[kind]])
+    named = rows.withColumns({"store_name": F.lit(kind), "record_key": key})
+    return conform(named.withColumnsRenamed(dict.fromkeys(_RECORD_TEXTS, "text_value")), _RECORDS)
 
 
 def _report(spark: SparkSession, stores: Mapping[str, Store]) -> DataFrame:

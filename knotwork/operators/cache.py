@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.functions.times import hour_start, is_live, plus_seconds
-from knotwork.plans.skew import first_per_key, join_skewed, likely_small, look_up, where_not_in
-from knotwork.sources.schemas import CACHE_ENTRIES, CACHE_KEY
+from knotwork.operators.changes import ChangeRules
+from knotwork.plans.frames import union_all
+from knotwork.plans.skew import join_skewed, look_up
+from knotwork.sources.schemas import CACHE_KEY
 
 OPS = ("get", "set", "delete", "clear")
+RULES = ChangeRules(key=CACHE_KEY, scope="cache_name")
 # 2^14 registers give a standard error below 1%.
 _SKETCH_PRECISION = 14
 
@@ -53,29 +56,10 @@ def as_changes(entries: DataFrame) -> DataFrame:
     return entries.select(*CACHE_KEY, "value", "expires_at", call_id.alias("call_id"), F.lit("set").alias("op"))
 
 
-def last_changes(changes: DataFrame) -> DataFrame:
-    """The change that took effect last for each key."""
-    return first_per_key(changes, CACHE_KEY, F.desc_nulls_last("call_id"))
-
-
-def last_clears(calls: DataFrame) -> DataFrame:
-    """For each cache that is cleared, the id of the last such call as `cleared_at`."""
-    return calls.where(F.col("op") == "clear").groupBy("cache_name").agg(F.max("call_id").alias("cleared_at"))
-
-
-def since_last_clear(changes: DataFrame, clears: DataFrame) -> DataFrame:
-    """The changes that did not come before their cache's last clear."""
-    is_later = F.col("cleared_at").isNull() | (F.col("call_id") >= F.col("cleared_at"))
-    return join_skewed(changes, clears, "cache_name", "left").where(is_later).drop("cleared_at")
-
-
-def apply_calls(entries: DataFrame, calls: DataFrame, default_ttls: Mapping[str, int]) -> DataFrame:
-    """The entries, expired or not, that remain after all set, delete and clear calls."""
-    changes, clears = key_changes(calls, default_ttls), likely_small(last_clears(calls))
-    written = since_last_clear(last_changes(changes), clears).where(F.col("op") == "set")
-    uncleared = where_not_in(entries, clears.select("cache_name"), "cache_name")
-    untouched = uncleared.join(changes.select(*CACHE_KEY).distinct(), list(CACHE_KEY), "left_anti")
-    return written.select(*CACHE_ENTRIES.names).unionByName(untouched)
+def entry_changes(calls: DataFrame, default_ttls: Mapping[str, int]) -> DataFrame:
+    """The `key_changes`, and the clears as changes without a key."""
+    clears = calls.where(F.col("op") == "clear").select("cache_name", "call_id", "op")
+    return union_all([key_changes(calls, default_ttls), clears])
 
 
 def live_entries(entries: DataFrame, as_of: datetime) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.arrays import null_if_empty
 from knotwork.functions.times import is_live, plus_seconds
-from knotwork.plans.skew import join_skewed, likely_small, top_per_key, where_in, where_not_in
-from knotwork.plans.slices import Slices
+from knotwork.operators.changes import ChangeRules
+from knotwork.plans.skew import join_skewed, top_per_key, where_in
+from knotwork.plans.slices import number_per_key
 
 OPS = ("append", "read", "clear")
 DEFAULT_TURN_LIMIT = 20
+RULES = ChangeRules(key=("conversation_id", "call_id"), scope="conversation_id")
 
 
 def is_append() -> Column:
@@ -47,46 +49,27 @@ def refused_calls(calls: DataFrame) -> DataFrame:
     return calls.withColumn("reason", reason).where(F.col("reason").isNotNull()).distinct()
 
 
-def appended_turns(calls: DataFrame, ttl_seconds: int | None) -> DataFrame:
-    """The turn that each valid append adds, once, with the call's id as `turn_idx`."""
-    turns = calls.where(is_append()).select(
+def turn_changes(calls: DataFrame, ttl_seconds: int | None) -> DataFrame:
+    """Valid appends and clears as changes, with the call's id as `turn_idx`. Repeated calls are still there."""
+    return calls.where(is_append() | is_clear()).select(
         "conversation_id",
         F.col("call_id").alias("turn_idx"),
         "role",
         "content",
         null_if_empty(F.col("retrieved_node_ids")).alias("retrieved_node_ids"),
         F.col("called_at").alias("created_at"),
+        plus_seconds(F.col("called_at"), ttl_seconds).alias("expires_at"),
+        "call_id",
+        F.when(is_clear(), "clear").otherwise("set").alias("op"),
     )
-    return turns.distinct().withColumn("expires_at", plus_seconds(F.col("created_at"), ttl_seconds))
 
 
-def last_clears(calls: DataFrame) -> DataFrame:
-    """For each conversation that is cleared, the id of the last such call as `cleared_at`."""
-    return calls.where(is_clear()).groupBy("conversation_id").agg(F.max("call_id").alias("cleared_at"))
-
-
-def after_clears(turns: DataFrame, clears: DataFrame) -> DataFrame:
-    """The appended turns that came after their conversation's last clear."""
-    joined = join_skewed(turns, clears, "conversation_id", "left")
-    return joined.where(F.col("cleared_at").isNull() | (F.col("turn_idx") > F.col("cleared_at"))).drop("cleared_at")
-
-
-def apply_calls(turns: DataFrame, calls: DataFrame, ttl_seconds: int | None = None) -> DataFrame:
-    """The turns after all append and clear calls. New turns count on from their conversation's highest `turn_idx`.
-
-    Stored turns are only filtered, never sorted or renumbered.
-    """
-    clears = likely_small(last_clears(calls))
-    kept = where_not_in(turns, clears.select("conversation_id"), "conversation_id")
-    appends = calls.where(is_append()).withColumnRenamed("call_id", "turn_idx")
-    added = Slices(appends, ["conversation_id"], ["turn_idx"]).scan(
-        after_clears(appended_turns(calls, ttl_seconds), clears), sums={"place": F.lit(1)}
-    )
+def placed_after(added: DataFrame, turns: DataFrame) -> DataFrame:
+    """The added turns, numbered on from their conversation's highest `turn_idx` among `turns`."""
+    numbered = number_per_key(added, ["conversation_id"], ["turn_idx"], "place")
     highest = turns.groupBy("conversation_id").agg(F.max("turn_idx").alias("highest"))
-    placed = join_skewed(added, highest, "conversation_id", "left").withColumn(
-        "turn_idx", F.coalesce("highest", F.lit(0)) + F.col("place")
-    )
-    return kept.unionByName(placed.drop("highest", "place"))
+    placed = join_skewed(numbered, highest, "conversation_id", "left")
+    return placed.withColumn("turn_idx", F.coalesce("highest", F.lit(0)) + F.col("place")).drop("highest", "place")
 
 
 def most_recent(turns: DataFrame, limit: int) -> DataFrame:

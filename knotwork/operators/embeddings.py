@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.vectors import content_hash, cosine, is_usable, is_well_formed, parse_vector, salvage_vector
 from knotwork.operators.attributes import node_types
-from knotwork.plans.frames import conform, union_all, with_costly_column
+from knotwork.plans.frames import conform, with_costly_column
 from knotwork.plans.scratch import materialize
-from knotwork.plans.skew import first_per_key, join_skewed, look_up, where_in
+from knotwork.plans.skew import first_per_key, join_skewed, likely_small, look_up, where_in
 from knotwork.plans.slices import Slices, number_all
 from knotwork.sources import schemas
 from knotwork.sources.schemas import DEFAULT_VECTOR_SIZE, EMBEDDING_KEY, ENDS, Graph
@@ -96,13 +96,12 @@ def last_writes(writes: DataFrame) -> DataFrame:
     return first_per_key(writes, EMBEDDING_KEY, F.desc_nulls_last("write_id"))
 
 
-def upsert(embeddings: DataFrame, records: DataFrame) -> DataFrame:
-    """The stored rows merged with `records` of distinct keys; `outcome` is kept, updated or inserted."""
-    key, records = list(EMBEDDING_KEY), materialize(records)
-    kept = embeddings.join(records, key, "left_anti").withColumn("outcome", F.lit("kept"))
-    replaced = embeddings.select(*key, F.lit("updated").alias("outcome")).join(records, key, "left_semi")
-    written = records.join(replaced, key, "left").fillna({"outcome": "inserted"})
-    return union_all(rows.select(*key, "embedding", "generated_at", "outcome") for rows in (kept, written))
+def upsert_outcomes(merged: DataFrame, earlier: DataFrame, written: DataFrame) -> DataFrame:
+    """The merged rows with their `outcome`: kept, or for the distinct keys that were `written`, updated or inserted."""
+    key = list(EMBEDDING_KEY)
+    replaced = earlier.select(*key, F.lit("updated").alias("outcome")).join(written, key, "left_semi")
+    outcomes = written.select(*key).join(replaced, key, "left").fillna({"outcome": "inserted"})
+    return merged.join(likely_small(outcomes), key, "left").fillna({"outcome": "kept"})
 
 
 def salvage_writes(writes: DataFrame, vector_size: int) -> DataFrame:

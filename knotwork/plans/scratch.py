@@ -4,7 +4,6 @@ import re
 import tempfile
 import uuid
 from typing import Any
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from knotwork.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_OWN_FOLDER = "_scratch_folder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,14 +42,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
     folder.remove_at_exit()
     table = spark.read.schema(rows.schema).parquet(folder.path)
-    _SCRATCH_FOLDERS[table] = folder
+    setattr(table, _OWN_FOLDER, folder)
     return table
 
 
-def release(*tables: DataFrame) -> None:
-    """Remove scratch tables that nothing will read again. Frames that `materialize` did not return are left alone."""
+def release(*tables: DataFrame | None) -> None:
+    """Remove scratch tables that nothing will read again. Anything that `materialize` did not return is ignored."""
     for table in tables:
-        if folder := _SCRATCH_FOLDERS.pop(table, None):
+        if table is not None and (folder := vars(table).pop(_OWN_FOLDER, None)):
             folder.remove()
 
 

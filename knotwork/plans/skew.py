@@ -1,13 +1,15 @@
 """Joins and per-key rankings that tolerate hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.plans.scratch import materialize, materialize_measured
 
 MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_PUSHED_VALUES = 256
 _FIELD_BYTES, _NUMBER_BYTES = 16, 8
 _RANKING_SALTS = 64
 
@@ -84,6 +86,30 @@ def likely_small(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(*materialize_sized(rows))
 
 
+def apply_in_tiles(
+    rows: DataFrame,
+    shared: DataFrame,
+    keys: Sequence[str],
+    tile_rows: int,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Run `work` on tiles of about `tile_rows` of each key's distinct `rows`, each with the key's few `shared` rows."""
+    counts = likely_small(rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tile")))
+    tiled = join_skewed(rows, counts, keys).withColumn("_tile", F.pmod(F.xxhash64(*rows.columns), F.col("_tile")))
+    copied = join_skewed(shared, counts, keys).withColumn("_tile", F.explode(F.sequence(F.lit(0), F.col("_tile") - 1)))
+    # Both sides derive from `counts`; new aliases keep Spark from taking their columns for each other's.
+    tiled, copied = (side.select(*[F.col(name).alias(name) for name in side.columns]) for side in (tiled, copied))
+    tiles = tiled.groupBy(*keys, "_tile").cogroup(copied.groupBy(*keys, "_tile"))
+    return tiles.applyInArrow(lambda tile, common: work(tile.drop_columns("_tile"), common), schema)
+
+
+def few_values(values: DataFrame) -> list | None:
+    """The distinct values of a one-column frame if they are few enough to be pushed into a scan, and otherwise None."""
+    found = [value for (value,) in values.distinct().take(MAX_PUSHED_VALUES + 1)]
+    return found if len(found) <= MAX_PUSHED_VALUES else None
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, rank: str) -> DataFrame:
     """The first `limit` rows of each key, numbered from 1 in the column `rank`. `order` must have no ties.
 

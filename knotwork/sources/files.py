@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._as_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,10 +24,14 @@ class Folder:
         return self._files.exists(self._child(name))
 
     def subfolders(self) -> list[str]:
-        """The names of the folders inside."""
-        entries = self._files.listStatus(self._location)
+        """The names of the folders inside; none if the folder is missing."""
+        entries = self._files.listStatus(self._location) if self._files.exists(self._location) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def size(self) -> int:
+        """The bytes of all files inside; 0 if the folder is missing."""
+        return self._files.getContentSummary(self._location).getLength() if self._files.exists(self._location) else 0
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

@@ -6,6 +6,7 @@ from knotwork.stores.embeddings import EmbeddingStore
 from knotwork.stores.graph import GraphStore
 from knotwork.stores.inferred_edges import InferredEdgeStore
 from knotwork.stores.provisioning import provision
+from knotwork.stores.tables import Tables
 from knotwork.stores.vector_index import VectorIndex
 
 __all__ = [
@@ -14,6 +15,7 @@ __all__ = [
     "EmbeddingStore",
     "GraphStore",
     "InferredEdgeStore",
+    "Tables",
     "VectorIndex",
     "provision",
 ]

@@ -1,19 +1,17 @@
 """What all single-table stores share."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import replace
-from datetime import datetime
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from knotwork.functions.times import survives_purge
 from knotwork.operators.embeddings import vector_problem
 from knotwork.plans.frames import conform
 from knotwork.sources.schemas import DEFAULT_VECTOR_SIZE
-from knotwork.sources.snapshots import Snapshot, Table
+from knotwork.sources.snapshots import Reclaimed, RemovedVersionError, Snapshot, Table
 
 ROWS = "rows"
 REFUSED_CALLS = "refused_calls"
@@ -23,9 +21,7 @@ REFUSED_ROWS = "refused_rows"
 class Store:
     """A table in the folder `path`. Each change publishes a new snapshot, so readers never see a part of it.
 
-    Methods that apply a call log take two optional arguments that make them safe to run again. `start_from` gives
-    the rows to start from in place of the stored ones. `batch_no` numbers the logs in rising order, and a log whose
-    number has been reached already is skipped.
+    The snapshots that batch changes publish are the store's editions. They stay readable until `reclaim` drops them.
     """
 
     schema: ClassVar[StructType]
@@ -33,19 +29,32 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
+    def exists(self) -> bool:
+        """Whether the store has been created."""
+        return ROWS in self.snapshot().tables
+
     def create(self) -> Self:
         """Create the store, empty, unless it exists."""
-        if ROWS not in self.snapshot().tables:
+        if not self.exists():
             self._open().publish({})
         return self
 
+    def seed(self, rows: DataFrame) -> None:
+        """Create the store from an export, unless it exists."""
+        if not self.exists():
+            self.restore(rows)
+
     def snapshot(self) -> Snapshot:
-        """The newest version, with the table `ROWS` and the quarantine tables `REFUSED_CALLS` and `REFUSED_ROWS`."""
+        """The newest version, with the quarantine tables `REFUSED_CALLS` and `REFUSED_ROWS`."""
         return Snapshot.latest(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """All rows as of now; later changes to the store do not affect the returned frame."""
-        return self.snapshot()[ROWS]
+    def read(self, version_no: int | None = None) -> DataFrame:
+        """All rows as of now, or of the edition published under `version_no`. Later changes do not affect the frame."""
+        return self._rows_of(self._edition(version_no)).select(*self.schema.names)
+
+    def version_numbers(self) -> list[int]:
+        """The `version_no` of each retained edition that was given one, oldest first."""
+        return [number for number, _ in self.snapshot().settings.get("editions", []) if number is not None]
 
     def load(self, rows: DataFrame) -> None:
         """Replace all rows by those of `rows` that the store accepts."""
@@ -53,58 +62,63 @@ class Store:
 
     def restore(self, rows: DataFrame) -> None:
         """Replace all rows by an export, exactly as it is."""
-        self._open().publish({ROWS: self._arrange(conform(rows, self.schema))})
+        before = self._open()
+        self._publish(before, self._stage(before, rows))
 
     def clear(self) -> None:
-        """Remove all rows, keeping the store and its columns. No data is read or written."""
-        self._open().publish({ROWS: Table(self.schema)})
+        """Remove all rows, keeping the store and its columns. No stored row is read or written."""
+        self._publish(self._open(), Table(self._stored_schema()))
+
+    def reclaim(self, retain: int = 1) -> Reclaimed:
+        """Keep the present state and the newest `retain` editions, and free the rest as `Snapshot.retain` does."""
+        if retain < 1:
+            raise ValueError("At least one version must be retained")
+        before = self.snapshot()
+        editions = before.settings.get("editions", [])[-retain:]
+        return before.retain([version for _, version in editions], editions=editions)
 
     def _initial_settings(self) -> dict[str, Any]:
         return {}
 
+    def _stored_schema(self) -> StructType:
+        return self.schema
+
+    def _rows_of(self, snapshot: Snapshot) -> DataFrame:
+        return snapshot[ROWS]
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """The rows as they are to be laid out in folders."""
         return rows
 
-    def _keep(self, select: Callable[[DataFrame], DataFrame], start_from: DataFrame | None = None) -> None:
-        """Store just the rows that `select` returns."""
-        before = self._open()
-        kept = select(before[ROWS] if start_from is None else start_from)
-        before.publish({ROWS: self._arrange(conform(kept, self.schema))})
+    def _edition(self, version_no: int | None) -> Snapshot:
+        latest = self.snapshot()
+        if version_no is None:
+            return latest
+        if version_no not in (versions := dict(latest.settings.get("editions", []))):
+            raise RemovedVersionError(f"{self.path} does not retain a version {version_no}")
+        return Snapshot.at(self.spark, self.path, versions[version_no])
 
     def _open(self) -> Snapshot:
         """The snapshot to write on top of. A missing store reads as empty, and appears only with that write."""
         snapshot = self.snapshot()
-        tables, settings = {ROWS: Table(self.schema), **snapshot.tables}, self._initial_settings() | snapshot.settings
-        return replace(snapshot, tables=tables, settings=settings)
-
-    def _apply_log(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        refused: DataFrame,
-        start_from: DataFrame | None,
-        batch_no: int | None,
-    ) -> DataFrame:
-        """Store `change(rows)`, quarantine `refused`, and return the written rows, extra columns included."""
-        before = self._open()
-        last_batch_no = before.settings.get("last_batch_no")
-        if batch_no is not None and last_batch_no is not None and batch_no <= last_batch_no:
-            return before[ROWS]
-        changed = change(before[ROWS] if start_from is None else start_from)
-        rows, quarantine = before.stage_all({ROWS: self._arrange(changed), REFUSED_CALLS: refused}).values()
-        if start_from is None and REFUSED_CALLS in before.tables:
-            quarantine = replace(quarantine, folders=before.tables[REFUSED_CALLS].folders + quarantine.folders)
-        tables = {ROWS: replace(rows, schema=self.schema), REFUSED_CALLS: quarantine}
-        before.publish(tables, last_batch_no=last_batch_no if batch_no is None else batch_no)
-        return before.read(rows)
-
+        tables = {ROWS: Table(self._stored_schema()), **snapshot.tables}
+        return replace(snapshot, tables=tables, settings=self._initial_settings() | snapshot.settings)
 
-class ExpiringStore(Store):
-    """A store whose rows have an `expires_at`. Reads skip expired rows; only a purge removes them."""
+    def _stage(self, before: Snapshot, rows: DataFrame) -> Table:
+        return before.stage(self._arrange(conform(rows, self._stored_schema())))
 
-    def purge(self, as_of: datetime, *, start_from: DataFrame | None = None) -> None:
-        """Remove the rows that expired strictly before `as_of`."""
-        self._keep(lambda rows: rows.where(survives_purge(as_of)), start_from)
+    def _publish(
+        self,
+        before: Snapshot,
+        rows: Table,
+        tables: Mapping[str, DataFrame | Table] | None = None,
+        version_no: int | None = None,
+        **settings: Any,
+    ) -> Snapshot:
+        """Publish an edition in which `rows` are all the store's rows."""
+        editions = [*before.settings.get("editions", []), (version_no, before.version + 1)]
+        rows = replace(rows, schema=self._stored_schema())
+        return before.publish({ROWS: rows, **(tables or {})}, editions=editions, **settings)
 
 
 class VectorStore(Store):
@@ -123,8 +137,8 @@ class VectorStore(Store):
         """Replace all rows. Those whose vector is neither null nor well formed are quarantined with a `reason`."""
         before = self._open()
         checked = conform(rows, self.schema).withColumn("reason", vector_problem(F.col("embedding"), self.vector_size))
-        accepted, refused = before.stage_split(checked, F.col("reason").isNull())
-        before.publish({ROWS: replace(accepted, schema=self.schema), REFUSED_ROWS: refused})
+        accepted = self._stage(before, checked.where(F.col("reason").isNull()))
+        self._publish(before, accepted, {REFUSED_ROWS: checked.where(F.col("reason").isNotNull())})
 
     def _initial_settings(self) -> dict[str, Any]:
         return {"vector_size": self._size_if_new}

@@ -2,30 +2,37 @@
 
 import hashlib
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.operators import cache
 from knotwork.plans.frames import conform
+from knotwork.plans.scratch import release
 from knotwork.sources.schemas import CACHE_CALLS, CACHE_ENTRIES, CACHE_KEY
 from knotwork.sources.snapshots import SECTION
-from knotwork.stores.base import ROWS, ExpiringStore
+from knotwork.stores.base import ROWS
+from knotwork.stores.live import ExpiringStore
 
 
 class CacheStore(ExpiringStore):
     """`default_ttls` gives, per cache name, the seconds that an entry lives if its set names no lifetime."""
 
     schema = CACHE_ENTRIES
+    rules = cache.RULES
 
     def __init__(self, spark: SparkSession, path: str, default_ttls: Mapping[str, int] | None = None):
         super().__init__(spark, path)
         self.default_ttls = default_ttls or {}
 
-    def lookup(self, keys: DataFrame, as_of: datetime) -> DataFrame:
-        """The live value, if any, for each distinct `(cache_name, key)`."""
-        return cache.lookup(self.read(), keys, as_of)
+    def lookup(self, keys: DataFrame, as_of: datetime | None = None) -> DataFrame:
+        """The value, if any, that each distinct `(cache_name, key)` has at `as_of`, by default now."""
+        return cache.lookup(self.read(), keys, as_of or datetime.now(UTC))
+
+    def changes_of(self, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+        calls = conform(calls, CACHE_CALLS)
+        return cache.entry_changes(calls, self.default_ttls), cache.refused_calls(calls)
 
     def apply_calls(
         self,
@@ -35,9 +42,7 @@ class CacheStore(ExpiringStore):
         batch_no: int | None = None,
     ) -> None:
         """Apply set, delete and clear calls in `call_id` order, and quarantine invalid ones."""
-        calls = conform(calls, CACHE_CALLS)
-        refused = cache.refused_calls(calls)
-        self._apply_log(lambda rows: cache.apply_calls(rows, calls, self.default_ttls), refused, start_from, batch_no)
+        release(self._apply_log(calls, start_from, batch_no))
 
     def set(self, entries: DataFrame) -> None:
         """Insert or wholly replace entries in `call_id` order; lifetimes count from their `called_at`."""
@@ -48,10 +53,11 @@ class CacheStore(ExpiringStore):
         self._keep(lambda entries: entries.join(keys.select(*CACHE_KEY).distinct(), list(CACHE_KEY), "left_anti"))
 
     def clear_caches(self, *cache_names: str) -> None:
-        """Remove all entries of the named caches. Each cache has its own folder, so no data is read or written."""
+        """Remove all entries of the named caches. Each cache has folders of its own, which are just dropped."""
         before = self._open()
         sections = [hashlib.sha256(name.encode()).hexdigest() for name in cache_names]
-        before.publish({ROWS: before.tables[ROWS].without_sections(*sections)})
+        settled = before.tables[ROWS] if self._pending(before) is None else self._rewrite(before, lambda rows: rows, [])
+        self._publish(before, settled.without_sections(*sections))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Unlike the name itself, its hash is always fit to name a folder.

@@ -1,21 +1,30 @@
 """Chat memory: the turns of each conversation, in order, with an optional lifetime."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.operators import chat
 from knotwork.plans.frames import conform
+from knotwork.plans.scratch import release
 from knotwork.plans.skew import where_not_in
 from knotwork.sources.schemas import CHAT_CALLS, CHAT_TURNS
-from knotwork.stores.base import ExpiringStore
+from knotwork.sources.snapshots import SECTION, Snapshot
+from knotwork.stores.live import PENDING, ExpiringStore
+
+_SECONDS_PER_DAY = 86_400
 
 
 class ConversationStore(ExpiringStore):
-    """New turns expire `ttl_seconds` after their call; without a lifetime they never do."""
+    """New turns expire `ttl_seconds` after their call; without a lifetime they never do.
+
+    Turns are partitioned by the day on which they expire, so a purge drops whole days and rewrites at most one.
+    """
 
     schema = CHAT_TURNS
+    rules = chat.RULES
 
     def __init__(self, spark: SparkSession, path: str, ttl_seconds: int | None = None):
         super().__init__(spark, path)
@@ -23,12 +32,29 @@ class ConversationStore(ExpiringStore):
 
     def last_turns(
         self,
-        as_of: datetime,
+        as_of: datetime | None = None,
         limit: int = chat.DEFAULT_TURN_LIMIT,
         conversations: DataFrame | None = None,
     ) -> DataFrame:
-        """The last `limit` live turns, oldest first, of all conversations or of those in a one-column frame."""
-        return chat.last_turns(self.read(), as_of, limit, conversations)
+        """The last `limit` turns that are live at `as_of` (by default now), of all or the given conversations."""
+        return chat.last_turns(self.read(), as_of or datetime.now(UTC), limit, conversations)
+
+    def changes_of(self, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+        calls = conform(calls, CHAT_CALLS)
+        return chat.turn_changes(calls, self.ttl_seconds), chat.refused_calls(calls)
+
+    def open_for_stream(self) -> Snapshot:
+        """A streamed turn's `turn_idx` is its call's id, plus an offset that puts it after all turns stored before."""
+        before = self._open()
+        if before.settings.get("turn_offset") is None:
+            offset = self._rows_of(before).agg(F.max("turn_idx") + 1).first()[0] or 0
+            before = replace(before, settings={**before.settings, "turn_offset": offset})
+        return before
+
+    def streamed_changes(self, calls: DataFrame, before: Snapshot) -> dict[str, DataFrame]:
+        tables = super().streamed_changes(calls, before)
+        turn_idx = F.col("turn_idx") + before.settings["turn_offset"]
+        return tables | {PENDING: tables[PENDING].withColumn("turn_idx", turn_idx)}
 
     def apply_calls(
         self,
@@ -38,9 +64,7 @@ class ConversationStore(ExpiringStore):
         batch_no: int | None = None,
     ) -> None:
         """Apply append and clear calls in `call_id` order, and quarantine invalid ones."""
-        calls = conform(calls, CHAT_CALLS)
-        refused = chat.refused_calls(calls)
-        self._apply_log(lambda turns: chat.apply_calls(turns, calls, self.ttl_seconds), refused, start_from, batch_no)
+        release(self._apply_log(calls, start_from, batch_no, turn_offset=None))
 
     def append(self, turns: DataFrame, *, batch_no: int | None = None) -> None:
         """Append turns in `call_id` order; each is created at its `called_at`."""
@@ -49,3 +73,10 @@ class ConversationStore(ExpiringStore):
     def clear_conversations(self, conversations: DataFrame) -> None:
         """Remove all turns of the conversations in a one-column frame."""
         self._keep(lambda turns: where_not_in(turns, conversations, "conversation_id"))
+
+    def _placed(self, added: DataFrame, stored: DataFrame) -> DataFrame:
+        return chat.placed_after(added, stored)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        day = F.floor(F.unix_seconds("expires_at") / _SECONDS_PER_DAY).cast("string")
+        return rows.withColumn(SECTION, F.coalesce(day, F.lit("never")))

@@ -1,23 +1,29 @@
 """Node embeddings, keyed by node, model, version and the hash of the embedded text."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.operators import embeddings, retrieval
+from knotwork.operators.changes import CALL_ID, ChangeRules
 from knotwork.operators.embeddings import EmbeddingModel
-from knotwork.plans.frames import conform, union_all
-from knotwork.sources.schemas import EMBEDDINGS, Graph
-from knotwork.stores.base import ROWS, VectorStore
+from knotwork.plans.frames import union_all
+from knotwork.plans.scratch import release
+from knotwork.sources.schemas import EMBEDDING_KEY, EMBEDDINGS, Graph
+from knotwork.sources.snapshots import SECTION
+from knotwork.stores.base import VectorStore
+from knotwork.stores.live import LiveStore
+
+PRUNED_KEYS = "pruned_keys"
 
-PRUNED_ROWS = "pruned_rows"
 
+class EmbeddingStore(VectorStore, LiveStore):
+    """A new model or an edited text gives a new key, so stale vectors are bypassed without being deleted.
 
-class EmbeddingStore(VectorStore):
-    """A new model or an edited text gives a new key, so stale vectors are bypassed without being deleted."""
+    Rows are partitioned by model and version, so writes and searches for one leave the others' files alone.
+    """
 
     schema = EMBEDDINGS
+    rules = ChangeRules(EMBEDDING_KEY)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored vector, if any, for each distinct key."""
@@ -31,6 +37,11 @@ class EmbeddingStore(VectorStore):
         """Each request's `top` most similar rows, across all models."""
         return retrieval.search_all(self.read(), requests, self.vector_size, top)
 
+    def changes_of(self, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+        checked = embeddings.check_writes(calls, self.vector_size)
+        changes = embeddings.valid_writes(checked).withColumnRenamed("write_id", CALL_ID).withColumn("op", F.lit("set"))
+        return changes, embeddings.refused_writes(checked)
+
     def upsert(
         self,
         writes: DataFrame,
@@ -42,10 +53,11 @@ class EmbeddingStore(VectorStore):
 
         A write's `embedding` may be an array or vector text. Returns the merged rows with their `outcome`.
         """
-        checked = embeddings.check_writes(writes, self.vector_size)
-        records = embeddings.last_writes(embeddings.valid_writes(checked))
-        refused = embeddings.refused_writes(checked)
-        return self._apply_log(lambda stored: embeddings.upsert(stored, records), refused, start_from, batch_no)
+        earlier = self._rows_of(self._open(), start_from)
+        written = self._apply_log(writes, start_from, batch_no)
+        merged = embeddings.upsert_outcomes(self.read(), earlier, earlier.limit(0) if written is None else written)
+        release(written)
+        return merged
 
     def replace_model(self, model: EmbeddingModel, vectors: DataFrame) -> None:
         """Replace all rows of one model version by `vectors`, leaving those of other models as they are."""
@@ -53,12 +65,20 @@ class EmbeddingStore(VectorStore):
             raise ValueError(f"The store holds vectors of size {self.vector_size}, not {model.vector_size}")
         before = self._open()
         labelled = vectors.withColumns(dict(zip(embeddings.MODEL_KEY, (F.lit(model.name), F.lit(model.version)))))
-        before.publish({ROWS: before[ROWS].where(~model.made_row()).union(conform(labelled, self.schema))})
+        self._publish(before, self._rewrite(before, lambda rows: rows.where(~model.made_row()), [labelled]))
 
-    def prune(self, graph: Graph, *, start_from: DataFrame | None = None) -> DataFrame:
-        """Move rows of unknown nodes and of earlier wordings to `PRUNED_ROWS`; return all rows with their `outcome`."""
-        before = self._open()
-        judged = embeddings.prune_outcomes(graph, before[ROWS] if start_from is None else start_from)
-        kept, pruned = before.stage_split(judged, F.col("outcome") == "kept")
-        before.publish({ROWS: replace(kept, schema=self.schema), PRUNED_ROWS: pruned})
-        return union_all(map(before.read, (kept, pruned)))
+    def prune(self, graph: Graph, *, start_from: DataFrame | None = None, version_no: int | None = None) -> DataFrame:
+        """Remove the rows of unknown nodes and of earlier wordings, and note their keys in `PRUNED_KEYS`.
+
+        Returns the remaining rows and the removed keys, each with its `outcome`.
+        """
+        before, key = self._open(), list(EMBEDDING_KEY)
+        judged = embeddings.prune_outcomes(graph, self._rows_of(before, start_from).select(*key))
+        pruned = before.stage(judged.where(F.col("outcome") != "kept"))
+        kept = self._rewrite(before, lambda rows: rows.join(before.read(pruned), key, "left_anti"), [], start_from)
+        self._publish(before, kept, {PRUNED_KEYS: pruned}, version_no)
+        return union_all([self.read().withColumn("outcome", F.lit("kept")), before.read(pruned)])
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        # Unlike the names themselves, their hash is always fit to name a folder.
+        return rows.withColumn(SECTION, F.hex(F.xxhash64(*embeddings.MODEL_KEY)))

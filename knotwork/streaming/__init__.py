@@ -1,15 +1,8 @@
 """Tables that are kept up to date from call logs, exactly, however late or often a call arrives."""
 
-from knotwork.streaming.cache import CacheRefills, CacheState
-from knotwork.streaming.chat import ChatSessions, ChatTurns, CitationCounts
-from knotwork.streaming.embeddings import EmbeddingState, SearchAlerts
+from knotwork.streaming.cache import CacheRefills
+from knotwork.streaming.chat import ChatSessions, CitationCounts, RecentTurns
+from knotwork.streaming.embeddings import SearchAlerts
+from knotwork.streaming.feed import StoreFeed
 
-__all__ = [
-    "CacheRefills",
-    "CacheState",
-    "ChatSessions",
-    "ChatTurns",
-    "CitationCounts",
-    "EmbeddingState",
-    "SearchAlerts",
-]
+__all__ = ["CacheRefills", "ChatSessions", "CitationCounts", "RecentTurns", "SearchAlerts", "StoreFeed"]

@@ -6,40 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.functions.times import MICROS_PER_SECOND
-from knotwork.operators import cache, cache_replay
+from knotwork.operators import cache_replay
 from knotwork.plans.frames import union_all
 from knotwork.plans.skew import join_skewed
-from knotwork.sources.schemas import CACHE_ENTRIES, CACHE_KEY
+from knotwork.sources.schemas import CACHE_KEY
 from knotwork.sources.snapshots import Snapshot
-from knotwork.streaming.target import REFUSED_CALLS, Fold, StreamTarget, log_fold, logged_near
-
-
-class CacheState(StreamTarget):
-    """The caches' entries, expired or not. The last delete or clear is kept too, to turn away late sets."""
-
-    def __init__(self, spark: SparkSession, path: str, default_ttls: Mapping[str, int] | None = None):
-        super().__init__(spark, path)
-        self.default_ttls = default_ttls or {}
-
-    def seed(self, entries: DataFrame) -> None:
-        """Start from stored entries, unless an earlier run has started already."""
-        self._seed("changes", cache.as_changes(entries))
-
-    def read(self) -> DataFrame:
-        return self.table("changes").where(F.col("op") == "set").select(*CACHE_ENTRIES.names)
-
-    def _folds(self) -> Mapping[str, Fold]:
-        return {"changes": self._in_effect, REFUSED_CALLS: log_fold("call_id")}
-
-    def _changes(self, batch: DataFrame, before: Snapshot) -> Mapping[str, DataFrame]:
-        clears = batch.where(F.col("op") == "clear").select("cache_name", "call_id", "op")
-        changes = union_all([cache.key_changes(batch, self.default_ttls), clears])
-        return {"changes": changes, REFUSED_CALLS: cache.refused_calls(batch)}
-
-    @staticmethod
-    def _in_effect(changes: DataFrame) -> DataFrame:
-        """Clears have no key, so each cache's last clear is the last change of its null key."""
-        return cache.since_last_clear(cache.last_changes(changes), cache.last_clears(changes))
+from knotwork.streaming.target import Fold, StreamTarget, log_fold, logged_near
 
 
 class CacheRefills(StreamTarget):

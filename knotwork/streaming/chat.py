@@ -15,35 +15,28 @@ from knotwork.sources.snapshots import Snapshot
 from knotwork.streaming.target import REFUSED_CALLS, Fold, StreamTarget, log_fold, logged_near, not_logged
 
 
-class ChatTurns(StreamTarget):
-    """The turns that no later clear has removed; with `keep_last`, only that many per conversation.
+class RecentTurns(StreamTarget):
+    """Each conversation's last `limit` turns that no later clear has removed, with their call's id as `turn_idx`.
 
-    A turn's `turn_idx` is its call's id. Each conversation's last clear is kept too, to turn away late appends.
+    Each conversation's last clear is kept too, to turn away late appends.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ttl_seconds: int | None = None, keep_last: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, limit: int):
         super().__init__(spark, path)
-        self.ttl_seconds, self.keep_last = ttl_seconds, keep_last
+        self.limit = limit
 
     def read(self) -> DataFrame:
-        return self._turns_of(self.table("turns"))
+        return chat.RULES.written(self.table("turns"))
 
     def _folds(self) -> Mapping[str, Fold]:
-        return {"turns": self._surviving, REFUSED_CALLS: log_fold("call_id")}
+        return {"turns": self._most_recent, REFUSED_CALLS: log_fold("call_id")}
 
     def _changes(self, batch: DataFrame, before: Snapshot) -> Mapping[str, DataFrame]:
-        turns_and_clears = union_all([chat.appended_turns(batch, self.ttl_seconds), chat.last_clears(batch)])
-        return {"turns": turns_and_clears, REFUSED_CALLS: chat.refused_calls(batch)}
-
-    def _surviving(self, rows: DataFrame) -> DataFrame:
-        all_clears = rows.where(F.col("cleared_at").isNotNull())
-        clears = all_clears.groupBy("conversation_id").agg(F.max("cleared_at").alias("cleared_at"))
-        turns = chat.after_clears(self._turns_of(rows).distinct(), clears)
-        return union_all([turns if self.keep_last is None else chat.most_recent(turns, self.keep_last), clears])
-
-    @staticmethod
-    def _turns_of(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("turn_idx").isNotNull()).drop("cleared_at")
+        return {"turns": chat.turn_changes(batch, ttl_seconds=None), REFUSED_CALLS: chat.refused_calls(batch)}
+
+    def _most_recent(self, changes: DataFrame) -> DataFrame:
+        """A clear comes before all turns that it spares, so it is cut off only once it no longer matters."""
+        return chat.most_recent(chat.RULES.fold(changes), self.limit)
 
 
 class ChatSessions(StreamTarget):

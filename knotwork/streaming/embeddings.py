@@ -8,31 +8,9 @@ from pyspark.sql import functions as F
 from knotwork.operators import embeddings
 from knotwork.operators.retrieval import as_queries
 from knotwork.operators.similarity import NO_LIMIT, CosineSearch
-from knotwork.sources.schemas import DEFAULT_VECTOR_SIZE, EMBEDDINGS
+from knotwork.sources.schemas import DEFAULT_VECTOR_SIZE
 from knotwork.sources.snapshots import Snapshot
-from knotwork.streaming.target import REFUSED_CALLS, Fold, StreamTarget, log_fold, not_logged
-
-
-class EmbeddingState(StreamTarget):
-    """The embedding store, each row with the `last_write_id` that set it, so that a late write cannot undo it."""
-
-    def __init__(self, spark: SparkSession, path: str, vector_size: int = DEFAULT_VECTOR_SIZE):
-        super().__init__(spark, path)
-        self.vector_size = vector_size
-
-    def seed(self, stored: DataFrame) -> None:
-        """Start from stored embeddings, unless an earlier run has started already."""
-        self._seed("embeddings", stored.select(*EMBEDDINGS.names, F.lit(None).cast("long").alias("write_id")))
-
-    def read(self) -> DataFrame:
-        return self.table("embeddings").withColumnRenamed("write_id", "last_write_id")
-
-    def _folds(self) -> Mapping[str, Fold]:
-        return {"embeddings": embeddings.last_writes, REFUSED_CALLS: log_fold("write_id")}
-
-    def _changes(self, batch: DataFrame, before: Snapshot) -> Mapping[str, DataFrame]:
-        checked = embeddings.check_writes(batch, self.vector_size)
-        return {"embeddings": embeddings.valid_writes(checked), REFUSED_CALLS: embeddings.refused_writes(checked)}
+from knotwork.streaming.target import Fold, StreamTarget, log_fold, not_logged
 
 
 class SearchAlerts(StreamTarget):

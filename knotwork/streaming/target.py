@@ -43,15 +43,15 @@ class StreamTarget(ABC):
     def _changes(self, batch: DataFrame, before: Snapshot) -> Mapping[str, DataFrame]:
         """The rows that a batch adds to each table."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Follow the stream, resuming where an earlier run stopped. `trigger` is passed to the stream writer."""
+    def start(self, stream: DataFrame, progress: str = "progress", **trigger: str | bool) -> StreamingQuery:
+        """Follow the stream, resuming from the subfolder `progress`. `trigger` is passed to the stream writer."""
         with _CALLBACK_SETUP:
             writer = stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
-        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.path}/progress")
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.path}/{progress}")
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, progress: str = "progress") -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, progress, availableNow=True).awaitTermination()
         if not self._folds().keys() <= self._snapshot().tables.keys():
             self.apply(empty_frame(self.spark, stream.schema))
         return self.read()
@@ -70,18 +70,15 @@ class StreamTarget(ABC):
     def _snapshot(self) -> Snapshot:
         return Snapshot.latest(self.spark, self.path)
 
-    def _seed(self, name: str, folded_rows: DataFrame) -> None:
-        """Give a table its first rows, unless an earlier run has started it."""
-        before = self._snapshot()
-        if name not in before.tables:
-            self._add(before, {name: folded_rows})
-
     def _add(self, before: Snapshot, changes: Mapping[str, DataFrame]) -> None:
         """Publish folded rows as one more part of each table, merging small parts on the way."""
         part_sizes = dict(before.settings.get("part_sizes", {}))
         tables = {}
         for name, (part, size) in _stage_counted(before, changes).items():
-            sizes = part_sizes.get(name, {}) | ({part.folders[0]: size} if size else {})
+            # A batch job may have added or settled parts since.
+            parts = before.tables[name].folders if name in before.tables else ()
+            sizes = {folder: part_sizes.get(name, {}).get(folder, 0) for folder in parts}
+            sizes |= {part.folders[0]: size} if size else {}
             if len(small := _parts_to_merge(sizes)) > 1:
                 merged_rows = self._folds()[name](before.read(Table(part.schema, small)))
                 merged, size = _stage_counted(before, {name: merged_rows})[name]

@@ -41,3 +41,10 @@ def test_a_job_runs_and_saves_its_result(spark, awkward_dir, tmp_path, monkeypat
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     command_line.main(["chat_last_turns", awkward_dir, "--set", "limit=1", "--save", str(tmp_path / "result")])
     assert {row.turn_no for row in spark.read.parquet(str(tmp_path / "result")).collect()} == {1}
+
+
+def test_defaults_are_the_present_time_no_lifetime_and_the_usual_vector_size():
+    defaults = {name: command_line.general_defaults(job) for name, job in catalog().items()}
+    assert defaults["chat_apply_calls"] == {"ttl_seconds": None}
+    assert defaults["provision_stores"] == {"vector_size": 3072}
+    assert abs(defaults["cache_purge_expired"]["as_of"] - datetime.now(UTC)).total_seconds() < 60

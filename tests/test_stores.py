@@ -130,6 +130,8 @@ def test_inferred_edge_store(spark, tmp_path):
     hits = store.search(request_frame(spark, {"query_vector": [1, 0], "top_k": 5}))
     assert tuples(hits, "source_id", "score") == [("n1", 0.0)]
 
+    with pytest.raises(ValueError, match="more than once"):
+        store.replace(frame(spark, schemas.INFERRED_EDGE_RUNS, *listed).drop("seq"))
     store.replace(frame(spark, schemas.INFERRED_EDGE_RUNS))
     assert store.read().isEmpty()
 

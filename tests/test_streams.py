@@ -10,7 +10,9 @@ from pyspark.errors import StreamingQueryException
 from knotwork.jobs import catalog
 from knotwork.sources.exports import Exports
 from knotwork.sources.snapshots import Snapshot
-from knotwork.streaming import CacheState, ChatTurns, EmbeddingState
+from knotwork.stores import CacheStore, ConversationStore, EmbeddingStore
+from knotwork.stores.live import PENDING
+from knotwork.streaming import StoreFeed
 from knotwork.streaming.target import REFUSED_CALLS, StreamTarget
 from tests.support.runs import run_all
 from tests.support.tables import assert_matches_sql, assert_same_rows
@@ -76,7 +78,7 @@ def test_shuffled_batches_with_a_stop_in_between(interrupted_runs, awkward_dir,
 def test_a_running_stream_shows_each_batch_and_keeps_few_parts(spark, awkward_dir, tmp_path):
     calls = pq.read_table(f"{awkward_dir}/chat_calls.parquet")
     inbox, size = copy_without_log(awkward_dir, tmp_path / "in", "chat_calls"), len(calls) // 8 + 1
-    turns = ChatTurns(spark, str(tmp_path / "out"), ttl_seconds=86_400)
+    turns = StoreFeed(ConversationStore(spark, str(tmp_path / "out"), ttl_seconds=86_400))
     query = turns.start(Exports(spark, str(inbox.parent)).stream("chat_calls"))
     try:
         for number in range(8):
@@ -85,7 +87,7 @@ def test_a_running_stream_shows_each_batch_and_keeps_few_parts(spark, awkward_di
             (inbox / "_draft").rename(inbox / f"{number}.parquet")
             while (snapshot := Snapshot.latest(spark, turns.path)).version <= number:
                 query.processAllAvailable()
-            assert len(snapshot.tables["turns"].folders) <= 3
+            assert len(snapshot.tables[PENDING].folders) <= 3
     finally:
         query.stop()
     assert_matches_sql(turns.read(), awkward_dir, "stream_chat_store")
@@ -93,21 +95,21 @@ def test_a_running_stream_shows_each_batch_and_keeps_few_parts(spark, awkward_di
 
 def test_a_log_without_files_leaves_the_exported_entries(spark, awkward_dir, tmp_path):
     exports = Exports(spark, str(copy_without_log(awkward_dir, tmp_path / "in", "cache_calls").parent))
-    state = CacheState(spark, str(tmp_path / "out"))
-    state.seed(exports["cache_entries"])
-    assert_same_rows(state.catch_up(exports.stream("cache_calls")), exports["cache_entries"])
+    store = CacheStore(spark, str(tmp_path / "out"))
+    store.seed(exports["cache_entries"])
+    assert_same_rows(StoreFeed(store).catch_up(exports.stream("cache_calls")), exports["cache_entries"])
 
 
 @pytest.mark.parametrize(
-    ("target_at", "log", "batch_job"),
+    ("store_at", "log", "batch_job"),
     [
-        (ChatTurns, "chat_calls", "chat_apply_calls"),
-        (CacheState, "cache_calls", "cache_apply_calls"),
-        (lambda spark, path: EmbeddingState(spark, path, 64), "embedding_writes", "embedding_upsert"),
+        (ConversationStore, "chat_calls", "chat_apply_calls"),
+        (CacheStore, "cache_calls", "cache_apply_calls"),
+        (lambda spark, path: EmbeddingStore(spark, path, 64), "embedding_writes", "embedding_upsert"),
     ],
 )
-def test_streams_quarantine_the_same_calls_as_batch_jobs(spark, awkward_dir, tmp_path, target_at, log, batch_job):
-    target = target_at(spark, str(tmp_path / "stream"))
+def test_streams_quarantine_the_same_calls_as_batch_jobs(spark, awkward_dir, tmp_path, store_at, log, batch_job):
+    target = StoreFeed(store_at(spark, str(tmp_path / "stream")))
     for _ in range(2):
         target.apply(Exports(spark, awkward_dir)[log])
     catalog()[batch_job](spark, awkward_dir, output_dir=str(tmp_path / "batch"))
