@@ -9,27 +9,41 @@ from knotwork.jobs.output import publish
 from knotwork.learning import links
 from knotwork.operators import ranking
 from knotwork.operators.simple_graph import SimpleGraph
-from knotwork.sources.exports import Exports
+from knotwork.stores import Tables
 
 LINKS_KNOWN_BEFORE = datetime(2026, 2, 1, tzinfo=UTC)
 
 
 def node_pagerank(spark: SparkSession, data_dir: str, *, iterations: int = ranking.PAGERANK_ITERATIONS) -> DataFrame:
     """Rank all nodes by weighted link importance, for ordering views and search results."""
-    return ranking.pagerank(Exports(spark, data_dir).graph(), iterations)
+    return ranking.pagerank(Tables(spark, data_dir).graph(), iterations)
 
 
-def related_nodes_by_walk(spark: SparkSession, data_dir: str, *, min_share: float = 0.01) -> DataFrame:
+def related_nodes_by_walk(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_share: float = 0.01,
+    tolerance: float = ranking.WALK_TOLERANCE,
+) -> DataFrame:
     """Estimate which nodes are most closely tied to each requested node, by where random walks from it end."""
-    exports = Exports(spark, data_dir)
-    graph = SimpleGraph(exports["graph_nodes"], exports["graph_edges"])
-    return ranking.walk_shares(graph, exports.requests("neighbors").select("node_id"), min_share)
+    tables = Tables(spark, data_dir)
+    graph = SimpleGraph(tables["graph_nodes"], tables["graph_edges"])
+    return ranking.walk_shares(graph, tables.requests("neighbors").select("node_id"), min_share, tolerance=tolerance)
+
 
+def bridge_node_estimates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tolerance: float = ranking.BRIDGE_TOLERANCE,
+) -> DataFrame:
+    """Estimate how many shortest paths run through each node, showing whose deletion would hurt path search most.
 
-def bridge_node_estimates(spark: SparkSession, data_dir: str, *, sources: int = ranking.BRIDGE_SOURCES) -> DataFrame:
-    """Estimate how many shortest paths run through each node, showing whose deletion would hurt path search most."""
-    graph = Exports(spark, data_dir).graph()
-    return ranking.betweenness(SimpleGraph(graph.nodes, graph.edges), sources)
+    The work follows from `tolerance`, the largest standard error that a `path_share` may have; 0 gives exact values.
+    """
+    graph = Tables(spark, data_dir).graph()
+    return ranking.betweenness(SimpleGraph(graph.nodes, graph.edges), tolerance)
 
 
 def link_prediction(
@@ -44,7 +58,7 @@ def link_prediction(
 
     Only edges that are undated or older than `known_before` are used. Writes the `model` and scores with that copy.
     """
-    exports = Exports(spark, data_dir)
-    past = exports["graph_edges"].where(F.col("created_at").isNull() | (F.col("created_at") < known_before))
-    graph = SimpleGraph(exports["graph_nodes"], past)
-    return links.suggest(graph, publish(spark, output_dir, model=links.fit(graph))["model"], per_node)
+    tables = Tables(spark, data_dir)
+    past = tables["graph_edges"].where(F.col("created_at").isNull() | (F.col("created_at") < known_before))
+    graph = SimpleGraph(tables["graph_nodes"], past)
+    return links.suggest(graph, publish(spark, output_dir, model=links.fit(graph, per_node))["model"], per_node)

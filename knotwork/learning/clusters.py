@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.chance import draw
+from knotwork.functions.chance import draw, uniform
 from knotwork.functions.vectors import unit_matrix
 from knotwork.learning.matrices import sum_over_batches
 from knotwork.plans.scratch import materialize_measured
@@ -15,7 +15,7 @@ from knotwork.plans.scratch import materialize_measured
 MAX_PASSES = 100
 # Passes stop once no more than this share of the vectors would change cluster.
 SETTLED_SHARE = 0.01
-_SEED_CANDIDATES_PER_CLUSTER = 64
+_SEEDING_PASSES, _CANDIDATES_PER_CLUSTER_AND_PASS = 3, 16
 _SEED_TRIALS = 16
 _SAME_POINT = 1e-6
 _DISTANCES_AT_ONCE = 2**21
@@ -25,13 +25,12 @@ def cluster(vectors: DataFrame, cluster_count: int, vector_size: int) -> tuple[D
     """Group `(node_id, embedding)` rows; return `(node_id, cluster_no, distance)` and the clusters' means.
 
     `distance` is from the unit vector to the exact mean of its cluster. All clusters are used if there are that many
-    distinct directions.
+    distinct directions. Raises RuntimeError if the grouping has not settled after `MAX_PASSES` passes.
     """
     vectors, row_count = materialize_measured(vectors.select("node_id", "embedding"))
     centers = means = np.zeros((0, vector_size))
     if row_count:
-        candidates = draw(vectors, "node_id", _SEED_CANDIDATES_PER_CLUSTER * cluster_count, row_count)
-        seeds = _spread_seeds(unit_matrix(candidates.toArrow()["embedding"]), cluster_count)
+        seeds = _spread_seeds(*_seed_candidates(vectors, row_count, cluster_count), cluster_count)
         centers, means = _settle(vectors, row_count, seeds, cluster_count)
     placed = vectors.select("node_id", place(F.col("embedding"), centers, means).alias("place"))
     return placed.select("node_id", "place.*"), means
@@ -47,10 +46,9 @@ def move_centers(
 
     def cluster_sums(batch: pa.RecordBatch) -> np.ndarray:
         points = unit_matrix(batch["embedding"])
-        own = _nearest(points, centers)
-        moved = own != (own if earlier is None else _nearest(points, earlier))
-        addends = np.column_stack([points, np.ones(len(points)), moved])
-        return np.column_stack([np.bincount(own, column, len(centers)) for column in addends.T])
+        own = nearest(points, centers)
+        moved = own != (own if earlier is None else nearest(points, earlier))
+        return sums_by_cluster(own, np.column_stack([points, np.ones(len(points)), moved]), len(centers))
 
     totals = sum_over_batches(vectors.select("embedding"), cluster_sums, shape)
     sums, sizes = totals[:, :-2], totals[:, -2:-1]
@@ -63,13 +61,25 @@ def place(vector: Column, centers: np.ndarray, means: np.ndarray) -> Column:
     @F.arrow_udf("cluster_no int, distance double")
     def nearest_cluster(vectors: pa.Array) -> pa.Array:
         points = unit_matrix(vectors)
-        own = _nearest(points, centers)
+        own = nearest(points, centers)
         distances = np.linalg.norm(points - means[own], axis=1)
         return pa.StructArray.from_arrays([own.astype(np.int32), distances], ["cluster_no", "distance"])
 
     return nearest_cluster(vector)
 
 
+def nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest center."""
+    offsets, step = np.vecdot(centers, centers) / 2, max(1, _DISTANCES_AT_ONCE // len(centers))
+    blocks = (points[first : first + step] for first in range(0, len(points), step))
+    return np.concatenate([(block @ centers.T - offsets).argmax(axis=1) for block in blocks])
+
+
+def sums_by_cluster(own: np.ndarray, addends: np.ndarray, cluster_count: int) -> np.ndarray:
+    """The sum of the rows of `addends` in each cluster."""
+    return np.column_stack([np.bincount(own, column, cluster_count) for column in addends.T])
+
+
 def _settle(vectors: DataFrame, row_count: int, centers: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
     """Centers that define a settled grouping, and the means of that grouping."""
     means, sizes, _ = move_centers(vectors, centers)
@@ -80,9 +90,9 @@ def _settle(vectors: DataFrame, row_count: int, centers: np.ndarray, wanted: int
             continue
         next_means, sizes, moved = move_centers(vectors, means, earlier=centers)
         if moved <= SETTLED_SHARE * row_count:
-            break
+            return centers, means
         centers, means = means, next_means
-    return centers, means
+    raise RuntimeError(f"The clusters have not settled after {MAX_PASSES} passes")
 
 
 def _farthest(vectors: DataFrame, centers: np.ndarray, means: np.ndarray, count: int) -> Iterator[np.ndarray]:
@@ -93,21 +103,31 @@ def _farthest(vectors: DataFrame, centers: np.ndarray, means: np.ndarray, count:
         yield from unit_matrix(farthest.limit(int(count)).toArrow()["embedding"])
 
 
-def _spread_seeds(points: np.ndarray, count: int) -> np.ndarray:
-    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) on a fixed number of candidates."""
+def _seed_candidates(vectors: DataFrame, row_count: int, cluster_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted points that stand for all vectors, by k-means|| (Bahmani and others, 2012).
+
+    Each pass draws from all vectors, in proportion to their squared distance from the points so far.
+    """
+    points = unit_matrix(draw(vectors, "node_id", 1, row_count).toArrow()["embedding"])
+    for number in range(_SEEDING_PASSES):
+        gaps = vectors.withColumn("gap", place(F.col("embedding"), points, points)["distance"])
+        waiting_time = -F.log1p(-uniform("node_id", F.lit(number))) / (F.col("gap") + _SAME_POINT) ** 2
+        drawn = gaps.orderBy(waiting_time, "node_id").limit(_CANDIDATES_PER_CLUSTER_AND_PASS * cluster_count)
+        points = np.unique(np.vstack([points, unit_matrix(drawn.toArrow()["embedding"])]), axis=0)
+    means, sizes, _ = move_centers(vectors, points)
+    return means[sizes > 0], sizes[sizes > 0]
+
+
+def _spread_seeds(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) on weighted points."""
 
     def gaps_to(index: int) -> np.ndarray:
         return np.square(points - points[index]).sum(axis=1)
 
-    chance, chosen, gaps = np.random.default_rng(0), [0], gaps_to(0)
+    chance, chosen = np.random.default_rng(0), [weights.argmax()]
+    gaps = gaps_to(chosen[0])
     while len(chosen) < count and gaps.max() > _SAME_POINT**2:
-        trials = chance.choice(len(points), _SEED_TRIALS, p=gaps / gaps.sum())
-        best, gaps = min(((i, np.minimum(gaps, gaps_to(i))) for i in trials), key=lambda trial: trial[1].sum())
+        trials = chance.choice(len(points), _SEED_TRIALS, p=weights * gaps / (weights @ gaps))
+        best, gaps = min(((i, np.minimum(gaps, gaps_to(i))) for i in trials), key=lambda trial: weights @ trial[1])
         chosen.append(best)
     return points[chosen]
-
-
-def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    offsets, step = np.vecdot(centers, centers) / 2, max(1, _DISTANCES_AT_ONCE // len(centers))
-    blocks = (points[first : first + step] for first in range(0, len(points), step))
-    return np.concatenate([(block @ centers.T - offsets).argmax(axis=1) for block in blocks])

@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.chance import uniform
-from knotwork.operators.inference import overlap, witnessed_pairs
-from knotwork.operators.simple_graph import SimpleGraph, both_ways, degrees_of
+from knotwork.operators.inference import MAX_WITNESS_DEGREE, overlap, witnessed_pairs
+from knotwork.operators.simple_graph import SimpleGraph, both_ways, degrees_of, with_degrees
+from knotwork.plans.frames import union_all
 from knotwork.plans.scratch import materialize
-from knotwork.plans.skew import top_per_key
+from knotwork.plans.skew import join_skewed, top_per_key
+from knotwork.plans.slices import number_per_key
 
 HIDDEN_SHARE = 0.2
+_PAIR = ("low", "high", "low_degree", "high_degree")
 _FEATURE_DIGITS = 2
 _REGULARISATION = 1e-4
 _MAX_ITERATIONS = 25
@@ -21,14 +24,40 @@ _MAX_ITERATIONS = 25
 def features() -> dict[str, Column]:
     """What the model knows of a pair with shared neighbours."""
     return {
-        "log_witnesses": F.log("witness_count"),
+        "log_witnesses": F.log1p("witness_count"),
+        "log_hubs": F.log1p("hub_count"),
         "overlap": overlap(),
         "log_smaller_degree": F.log(F.least("low_degree", "high_degree")),
         "log_larger_degree": F.log(F.greatest("low_degree", "high_degree")),
     }
 
 
-def fit(graph: SimpleGraph) -> DataFrame:
+def candidate_pairs(links: DataFrame, degrees: DataFrame, per_node: int) -> DataFrame:
+    """Unlinked `(low, high)` with shared neighbours, their degrees, their `witness_count` and their `hub_count`.
+
+    An ordinary neighbour witnesses all pairs of its neighbours. A hub has too many for that, so it offers each of them
+    its best-linked ones: `per_node` more than that node has links. The work stays linear in the links of each hub.
+    """
+    spokes = with_degrees(both_ways(links), degrees, "node", "other").where(F.col("node_degree") > MAX_WITNESS_DEGREE)
+    spokes = materialize(spokes.withColumn("obscurity", -F.col("other_degree")))
+    ranked = number_per_key(spokes, ["node"], ["obscurity", "other"], "place")
+    offers = ranked.select("node", "place", F.struct("other", "other_degree").alias("offered"))
+    places = F.explode(F.sequence(F.lit(1), F.least(F.col("other_degree") + per_node, "node_degree"))).alias("place")
+    takers = spokes.select("node", F.struct("other", "other_degree").alias("taker"), places)
+    low, high = F.least("taker", "offered"), F.greatest("taker", "offered")
+    through_hubs = (
+        join_skewed(takers, offers, ["node", "place"])
+        .where(F.col("taker") != F.col("offered"))
+        .groupBy(low["other"], high["other"], low["other_degree"], high["other_degree"])
+        .agg(F.count_distinct("node"))
+        .toDF(*_PAIR, "hub_count")
+        .join(links, ["low", "high"], "left_anti")
+    )
+    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("witness_count", "hub_count")]
+    return union_all([witnessed_pairs(links, degrees), through_hubs]).groupBy(*_PAIR).agg(*counts)
+
+
+def fit(graph: SimpleGraph, per_node: int) -> DataFrame:
     """Hide some links and learn to tell them from the other unlinked pairs; return `(feature, coefficient)` rows."""
     is_hidden = uniform("low", "high") < HIDDEN_SHARE
     visible = graph.links.where(~is_hidden)
@@ -36,14 +65,14 @@ def fit(graph: SimpleGraph) -> DataFrame:
     scale = 10**_FEATURE_DIGITS
     # Pairs with equal features are counted rather than listed, so each training pass reads only a small table.
     examples = (
-        witnessed_pairs(visible, materialize(degrees_of(visible)))
+        candidate_pairs(visible, materialize(degrees_of(visible)), per_node)
         .join(hidden, ["low", "high"], "left")
         .fillna({"label": 0.0})
         .groupBy("label", *[(F.rint(value * scale) / scale).alias(name) for name, value in features().items()])
         .agg(F.count("*").cast("double").alias("weight"))
     )
     model = _train(materialize(examples))
-    learned = [model.intercept, *model.coefficients] if model else [0.0, 1.0, 0.0, 0.0, 0.0]
+    learned = [model.intercept, *model.coefficients] if model else [0.0, 1.0, 0.0, 0.0, 0.0, 0.0]
     table = pa.table({"feature": ["intercept", *features()], "coefficient": learned})
     return examples.sparkSession.createDataFrame(table).coalesce(1)
 
@@ -53,7 +82,7 @@ def suggest(graph: SimpleGraph, model: DataFrame, per_node: int) -> DataFrame:
     coefficients = dict(model.collect())
     log_odds = sum((value * coefficients[name] for name, value in features().items()), F.lit(coefficients["intercept"]))
     score = (1 / (1 + F.exp(-log_odds))).alias("score")
-    scored = witnessed_pairs(graph.links, graph.degrees).select("low", "high", score)
+    scored = candidate_pairs(graph.links, graph.degrees, per_node).select("low", "high", score)
     best = top_per_key(both_ways(scored), ["node"], [F.desc("score"), F.asc("other")], per_node, "suggestion_no")
     decoded = graph.numbers.decode(best.select("node", "suggestion_no", "other", "score"), "node", "other")
     return decoded.toDF("node_id", "suggestion_no", "suggested_id", "score")

@@ -1,15 +1,20 @@
 """How tightly nodes are knit together: triangles and communities."""
 
+import math
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.operators.simple_graph import SimpleGraph, with_degrees
 from knotwork.plans.adjacency import Adjacency
-from knotwork.plans.scratch import checkpoint, materialize
+from knotwork.plans.scratch import materialize, release
 from knotwork.plans.skew import join_skewed
 
-LABEL_ITERATIONS = 10
-_ITERATIONS_PER_CHECKPOINT = 2
+MIN_MODULARITY_GAIN = 0.005
+# Labels are written after this many votes and again after that many, and then the split is measured.
+_VOTES_BETWEEN_WRITES = (3, 2)
 # Votes are whole numbers so that their sums, and so the split, never depend on the order of addition.
 _FULL_VOTE = 1_000_000
 _HUB_DEGREE_RATIO = 3
@@ -45,24 +50,32 @@ def triangle_counts(graph: SimpleGraph) -> DataFrame:
     )
 
 
-def communities(graph: SimpleGraph, iterations: int = LABEL_ITERATIONS) -> DataFrame:
+def communities(graph: SimpleGraph, min_gain: float = MIN_MODULARITY_GAIN) -> DataFrame:
     """Each node's `community_id`, the smallest id in its community, and the `community_size`.
 
     Nodes repeatedly take the label with the most votes among their neighbours. Two ways of voting run side by side,
     and the split of higher modularity is kept. In the plain one all votes are equal. In the damped one hubs count
     for little and a node also votes for its own label, which keeps a hub from swallowing the communities it touches.
+    Voting goes on until five more votes raise the modularity by no more than `min_gain`.
     """
-    labels = _propagate_labels(graph, iterations)
-    plain, damped = _modularities(graph, labels)
-    members = graph.numbers.for_all_nodes(labels).select(
-        "node_id", F.coalesce("damped" if damped >= plain else "plain", "node").alias("label")
-    )
+    best_labels, best_way, best_modularity = None, None, -math.inf
+    with closing(_propagate_labels(graph)) as splits:
+        for labels in splits:
+            plain, damped = _modularities(graph, labels)
+            gain = max(plain, damped) - best_modularity
+            release(best_labels if gain > 0 else labels)
+            if gain > 0:
+                best_labels, best_modularity = labels, max(plain, damped)
+                best_way = "damped" if damped >= plain else "plain"
+            if gain <= min_gain * 4 * graph.link_count**2:
+                break
+    members = graph.numbers.for_all_nodes(best_labels).select("node_id", F.coalesce(best_way, "node").alias("label"))
     named = members.groupBy("label").agg(F.min("node_id").alias("community_id"), F.count("*").alias("community_size"))
     return join_skewed(members, named, "label").drop("label")
 
 
-def _propagate_labels(graph: SimpleGraph, iterations: int) -> DataFrame:
-    """The `plain` and the `damped` label of each node that has a neighbour."""
+def _propagate_labels(graph: SimpleGraph) -> Iterator[DataFrame]:
+    """After every five votes, a scratch table of the `plain` and the `damped` label of each node with a neighbour."""
     hub_degree = _HUB_DEGREE_RATIO * 2 * graph.link_count / max(graph.degrees.count(), 1)
     weight = F.ceil(F.least(F.lit(1.0), hub_degree / F.col("node_degree")) * _FULL_VOTE)
     voters = graph.arcs.union(graph.degrees.select("node", "node"))
@@ -75,11 +88,8 @@ def _propagate_labels(graph: SimpleGraph, iterations: int) -> DataFrame:
     ballots = F.stack(F.lit(2), *for_plain_label, *for_damped_label).alias("label", *methods)
     winners = [F.max_by("label", F.struct(method, -F.col("label"))).alias(method) for method in methods]
 
-    labels = graph.degrees.select("node", *[F.col("node").alias(method) for method in methods])
-    with Adjacency(arcs) as adjacency:
-        for done in range(iterations):
-            if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
-                labels = checkpoint(labels)
+    def vote(labels: DataFrame, times: int) -> DataFrame:
+        for _ in range(times):
             labels = (
                 adjacency.join(labels)
                 .select(F.col("other").alias("node"), ballots)
@@ -91,6 +101,14 @@ def _propagate_labels(graph: SimpleGraph, iterations: int) -> DataFrame:
             )
         return materialize(labels)
 
+    split = graph.degrees.select("node", *[F.col("node").alias(method) for method in methods])
+    with Adjacency(arcs) as adjacency:
+        while True:
+            halfway = vote(split, _VOTES_BETWEEN_WRITES[0])
+            split = vote(halfway, _VOTES_BETWEEN_WRITES[1])
+            release(halfway)
+            yield split
+
 
 def _modularities(graph: SimpleGraph, labels: DataFrame) -> tuple[int, int]:
     """The modularity of the plain and of the damped split, both times 4 * links^2, which makes them exact."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.chance import draw, uniform
 from knotwork.functions.numbers import is_finite
+from knotwork.operators.communities import triangle_counts
 from knotwork.operators.paths import MAX_HOPS
 from knotwork.operators.simple_graph import NodeNumbers, SimpleGraph, with_degrees
 from knotwork.plans.adjacency import Adjacency, JoinTable
@@ -18,10 +19,8 @@ from knotwork.sources.schemas import DEFAULT_WEIGHT, ENDS, Graph
 
 DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
-WALKERS_PER_SEED = 20_000
-BRIDGE_SOURCES = 16
-# Walks are followed until this share of them is still moving; the rest of their way is extrapolated.
-_UNFOLLOWED_SHARE = 0.021
+WALK_TOLERANCE = 0.005
+BRIDGE_TOLERANCE = 0.1
 _VISIT = ("seed", "step", "node", "degree", "mass")
 
 
@@ -54,22 +53,24 @@ def walk_shares(
     seeds: DataFrame,
     min_share: float,
     damping: float = DAMPING,
-    walkers: int = WALKERS_PER_SEED,
+    tolerance: float = WALK_TOLERANCE,
 ) -> DataFrame:
     """Where a random walk from each seed ends, if it goes on with chance `damping` before every move.
 
     Returns `seed_id`, `node_id` and the estimated `walk_share`, where that is at least `min_share`. Chance is split
     evenly over a node's neighbours as long as each gets a walker's worth; below that it moves in whole walkers, to
-    evenly spaced neighbours. So the work per seed is bounded by `walkers`, whatever the size of the graph or its
-    hubs, and the standard error stays below about 0.25 / sqrt(walkers).
+    evenly spaced neighbours. So the work per seed is bounded by the number of walkers, whatever the size of the graph
+    or its hubs, and the standard error stays below about 0.25 / sqrt(walkers). There are enough walkers for three
+    standard errors to fit into `tolerance`, and they are followed until less than that share is still moving.
     """
+    walkers = math.ceil((3 * 0.25 / tolerance) ** 2)
     starts = graph.numbers.encode(seeds.toDF("node").distinct(), "node").join(graph.degrees, "node", "left")
     visit = starts.select("node", F.lit(0), "node", "degree", F.lit(float(walkers))).toDF(*_VISIT)
     slots = number_per_key(graph.arcs, ["node"], ["other"], "slot")
     moves = _WalkMoves(damping)
     visits = []
     with JoinTable(materialize(with_degrees(slots, graph.degrees, "other")), ["node", "slot"]) as arcs:
-        for _ in range(max(2, math.ceil(math.log(_UNFOLLOWED_SHARE, damping)))):
+        for _ in range(max(2, math.ceil(math.log(tolerance, damping)))):
             visit, departing_bytes = checkpoint_measured(visit, F.sum(moves.parts * row_bytes(visit)))
             visits.append(visit)
             arrivals = arcs.join(moves.departures(visit), departing_bytes or 0)
@@ -106,15 +107,21 @@ class _WalkMoves:
         return visit.withColumns(self._drawn).select("*", self._part).select("seed", "step", "node", self._slot, "mass")
 
 
-def betweenness(graph: SimpleGraph, sources: int = BRIDGE_SOURCES, max_hops: int = MAX_HOPS) -> DataFrame:
+def betweenness(graph: SimpleGraph, tolerance: float = BRIDGE_TOLERANCE, max_hops: int = MAX_HOPS) -> DataFrame:
     """Estimate for every node how many node pairs have it on their shortest paths of at most `max_hops` edges.
 
     A pair with several shortest paths counts by the fraction through the node; `path_share` relates `betweenness`
-    to all pairs of other nodes. Paths are counted from a random draw of `sources` nodes (Brandes and Pich, 2007). So
-    that the neighbours of a source are not overrated, a node next to one end of a path gets its credit only when the
-    other end is drawn (after Geisberger, Sanders and Schultes, 2008). With all nodes as sources the result is exact.
+    to all pairs of other nodes. Paths are counted from randomly drawn sources (Brandes and Pich, 2007). So that the
+    neighbours of a source are not overrated, a node next to one end of a path gets its credit only when the other end
+    is drawn (after Geisberger, Sanders and Schultes, 2008).
+
+    One source's estimate of a share s lies between 0 and 2, so k of them have a standard error of at most
+    sqrt(s (2 - s) / k). As many are drawn as keep that below `tolerance` for every node; 0 gives the exact result.
+    `share_error` is that bound at the largest share that lies within two standard errors of the estimate. No estimate
+    falls below what the node's own unlinked neighbours prove, so it is 0 only for a node on no shortest path.
     """
     linked_count = graph.degrees.count()
+    sources = max(min(math.ceil(tolerance**-2) if tolerance else math.inf, linked_count), 1)
     drawn = draw(graph.degrees, "node", sources, linked_count)
     starts = drawn.select(F.col("node").alias("source"), "node", F.lit(1.0).alias("paths"))
     with Adjacency(graph.arcs) as adjacency:
@@ -136,8 +143,19 @@ def betweenness(graph: SimpleGraph, sources: int = BRIDGE_SOURCES, max_hops: int
     through = F.sum(F.col("paths") * earned) * max(linked_count / sources, 1.0)
     estimates = union_all(credited).groupBy("node").agg(through.alias("betweenness"))
     other_pairs = max(math.comb(max(graph.numbers.count - 1, 0), 2), 1)
-    return (
-        graph.numbers.for_all_nodes(estimates)
-        .fillna({"betweenness": 0.0})
-        .select("node_id", "betweenness", (F.col("betweenness") / float(other_pairs)).alias("path_share"))
-    )
+    estimated = graph.numbers.for_all_nodes(estimates).join(_least_betweenness(graph), "node_id")
+    bounded = F.greatest("betweenness", F.col("at_least") * int(max_hops > 1), F.lit(0.0))
+    share = (bounded / float(other_pairs)).alias("path_share")
+    shares = estimated.select("node_id", bounded.alias("betweenness"), share)
+
+    highest = F.least((F.sqrt(F.col("path_share") + 2 / sources) + math.sqrt(2 / sources)) ** 2, F.lit(1.0))
+    undrawn_share = 1 - sources / max(linked_count, 1)
+    return shares.withColumn("share_error", F.sqrt(highest * (2 - highest) * undrawn_share / sources))
+
+
+def _least_betweenness(graph: SimpleGraph) -> DataFrame:
+    """Two unlinked neighbours of a node have it on one of at most as many shortest paths as either has neighbours."""
+    busiest = with_degrees(graph.arcs, graph.degrees, "other").groupBy("node").agg(F.max("other_degree").alias("most"))
+    counted = triangle_counts(graph).join(graph.numbers.for_all_nodes(busiest), "node_id")
+    unlinked_pairs = F.col("neighbor_count") * (F.col("neighbor_count") - 1.0) / 2 - F.col("triangles")
+    return counted.select("node_id", (unlinked_pairs / F.col("most")).alias("at_least"))

@@ -1,51 +1,81 @@
-"""The parts of an inverted-file index: dividing vectors into cells, and choosing the cells that a query must read."""
+"""The parts of an inverted-file index: dividing vectors into cells, and choosing the cells that a query must read.
+
+n vectors get about 2 sqrt(n) cells, by k-means over all of them on two levels. Only the centers of the upper level, the
+regions, are held as one matrix; a trillion vectors have 1,415 of them. The cells' centers are a DataFrame.
+"""
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.chance import draw, uniform
-from knotwork.functions.vectors import unit_matrix
-from knotwork.learning.clusters import move_centers, place
+from knotwork.functions.vectors import from_matrix, to_matrix, unit_matrix
+from knotwork.learning.clusters import move_centers, nearest, place, sums_by_cluster
+from knotwork.learning.matrices import map_vectors, matrix_to_frame
 from knotwork.operators.embeddings import MODEL_KEY
-from knotwork.plans.scratch import materialize, materialize_measured
-from knotwork.plans.skew import join_skewed
+from knotwork.plans.scratch import materialize, materialize_measured, release
+from knotwork.plans.skew import apply_in_tiles, join_skewed
 from knotwork.sources.schemas import EMBEDDING_KEY
 
-MAX_CENTER_NUMBERS = 2**22
+TILE_ROWS = 4096
 _CELLS_PER_ROOT = 2
-_TRAINING_ROWS_PER_CELL = 64
-_TRAINING_PASSES = 4
+# Passes stop once they shrink the mean squared distance to the centers by less than this share.
+_MIN_GAIN = 0.03
 # Cells are not perfect balls, so their spread along a query is taken to be somewhat wider than their average.
 _SPREAD_MARGIN = 1.3
 _MIN_SPREAD = 1e-3
 
 
-def train_centers(vectors: DataFrame, vector_size: int) -> np.ndarray:
-    """About 2 sqrt(n) cell centers for n usable embedding rows, by k-means on a draw of some rows per cell."""
-    row_count = vectors.count()
-    if not row_count:
-        return np.zeros((1, vector_size))
-    cell_count = min(math.ceil(_CELLS_PER_ROOT * math.sqrt(row_count)), MAX_CENTER_NUMBERS // vector_size)
-    training, training_count = materialize_measured(
-        vectors.select(F.xxhash64(*EMBEDDING_KEY).alias("row_id"), "embedding").where(
-            uniform("row_id", F.lit("training")) < cell_count * _TRAINING_ROWS_PER_CELL / row_count
-        )
-    )
-    seeds = draw(training, "row_id", cell_count, training_count).toArrow()["embedding"]
-    centers = np.unique(unit_matrix(seeds), axis=0)
-    for _ in range(_TRAINING_PASSES):
-        centers, _, _ = move_centers(training, centers)
-    return centers
+class Cells(NamedTuple):
+    """The regions' centers, and the `region`, the number `cell` and the `center` of each cell."""
+
+    regions: np.ndarray
+    centers: DataFrame
+
+
+def wanted_cell_count(vector_count: int) -> int:
+    """So many cells balance the work of choosing cells against that of reading them, whatever the vector size."""
+    return math.ceil(_CELLS_PER_ROOT * math.sqrt(vector_count))
+
 
+def train_cells(vectors: DataFrame, vector_size: int) -> Cells:
+    """Learn the cells from all usable embedding rows."""
+    rows, row_count = materialize_measured(vectors.select(F.xxhash64(*EMBEDDING_KEY).alias("row_id"), "embedding"))
+    cell_count = wanted_cell_count(row_count)
+    regions = _train_regions(rows, row_count, cell_count) if row_count else np.zeros((1, vector_size))
+    placed = materialize(rows.withColumn("region", _region(regions)))
+    release(rows)
 
-def assign_cells(vectors: DataFrame, centers: np.ndarray) -> DataFrame:
+    drawn = placed.where(uniform("row_id", F.lit("seed")) * row_count < cell_count - len(regions))
+    seeds = drawn.select("region", F.col("row_id").alias("cell"), map_vectors("embedding", unit_matrix).alias("center"))
+    of_regions = matrix_to_frame(vectors.sparkSession, regions).select(F.col("row_no").cast("int"), "row_no", "numbers")
+    centers, scatter = materialize(seeds.union(of_regions)), math.inf
+    while True:
+        moved, remaining = materialize_measured(_move_cells(placed, centers), F.sum("scatter"))
+        release(centers)
+        if not remaining or remaining >= (1 - _MIN_GAIN) * scatter:
+            release(placed)
+            return Cells(regions, moved.drop("scatter"))
+        centers, scatter = moved, remaining
+
+
+def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
     """The key and `embedding` of usable rows, with their `cell` and their `distance` from its center."""
-    placed = vectors.select(*EMBEDDING_KEY, "embedding", place(F.col("embedding"), centers, centers).alias("place"))
-    return placed.select(*EMBEDDING_KEY, "embedding", F.col("place.cluster_no").alias("cell"), "place.distance")
+
+    def assign(rows: pa.Table, centers: pa.Table) -> pa.Table:
+        points, matrix = unit_matrix(rows["embedding"]), to_matrix((centers := centers.sort_by("cell"))["center"])
+        own = nearest(points, matrix)
+        with_cell = rows.drop_columns("region").append_column("cell", centers["cell"].take(own))
+        return with_cell.append_column("distance", pa.array(np.linalg.norm(points - matrix[own], axis=1)))
+
+    rows = vectors.select(*EMBEDDING_KEY, "embedding")
+    placed = rows.withColumn("region", _region(cells.regions))
+    schema = f"{rows.schema.toDDL()}, cell long, distance double"
+    return apply_in_tiles(placed, cells.centers, ["region"], TILE_ROWS, assign, schema)
 
 
 def cell_statistics(entries: DataFrame) -> DataFrame:
@@ -55,33 +85,86 @@ def cell_statistics(entries: DataFrame) -> DataFrame:
     )
 
 
-def choose_cells(queries: DataFrame, statistics: DataFrame, centers: np.ndarray, recall: float) -> DataFrame:
+def choose_cells(queries: DataFrame, statistics: DataFrame, centers: DataFrame, recall: float) -> DataFrame:
     """Add the `cells` that are expected to hold the share `recall` of each query's true hits.
 
     A query near a tight cluster thus reads one or two cells, and a query far from everything reads more. The cells
     always hold `top_k` rows of the query's model and version, or all that there are.
     """
-    scope = F.to_json(F.array(*MODEL_KEY)).alias("scope")
-    cells_in_scope = (
+    scope, part = F.to_json(F.array(*MODEL_KEY)).alias("scope"), ["scope", "region"]
+    filled = materialize(
         # The cube's nulls stand for any model or version, just as a query's do.
         statistics.cube("cell", *MODEL_KEY)
         .agg(F.sum("size").alias("size"), F.sum("scatter").alias("scatter"))
-        .where(F.col("cell").isNotNull())
-        .groupBy(scope)
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "size", "scatter"))).alias("filled"))
+        .join(centers, "cell")
+        .select(scope, "region", "cell", "center", "size", "scatter")
     )
 
-    @F.arrow_udf("array<int>")
-    def promising_cells(vectors: pa.Array, limits: pa.Array, filled: pa.Array) -> pa.Array:
+    def rate_cells(asking: pa.Table, cells: pa.Table) -> pa.Table:
+        means = unit_matrix(asking["query_vector"]) @ (matrix := to_matrix(cells["center"])).T
+        numbers, sizes, scatter = (cells[name].to_numpy() for name in ("cell", "size", "scatter"))
+        spreads = _SPREAD_MARGIN * np.sqrt(scatter / sizes / matrix.shape[1]) + _MIN_SPREAD
+        ratings = {"cells": numbers, "means": means, "spreads": spreads, "sizes": sizes}
+        lists = {name: from_matrix(np.broadcast_to(values, means.shape)) for name, values in ratings.items()}
+        return pa.table({"request_id": asking["request_id"], **lists})
+
+    @F.arrow_udf("array<long>")
+    def promising_cells(limits: pa.Array, ratings: pa.Array) -> pa.Array:
         chosen = []
-        for vector, limit, described in zip(unit_matrix(vectors), limits.to_pylist(), filled):
-            cells, sizes, scatter = map(np.asarray, described.values.flatten())
-            spreads = _SPREAD_MARGIN * np.sqrt(scatter / sizes / len(vector)) + _MIN_SPREAD
-            chosen.append(cells[_best_cells(centers[cells] @ vector, spreads, sizes, limit, recall)])
-        return pa.array(chosen, pa.list_(pa.int32()))
-
-    scoped = join_skewed(materialize(queries.select("*", scope)), cells_in_scope, "scope")
-    return scoped.select(*queries.columns, promising_cells("query_vector", "top_k", "filled").alias("cells"))
+        for limit, rated in zip(limits.to_pylist(), ratings):
+            cells, *described = (np.asarray(values.values) for values in rated.values())
+            chosen.append(cells[_best_cells(*described, limit, recall)])
+        return pa.array(chosen, pa.list_(pa.int64()))
+
+    asking = join_skewed(queries.select("request_id", "query_vector", scope), filled.select(*part).distinct(), "scope")
+    schema = "request_id long, cells array<long>, means array<double>, spreads array<double>, sizes array<long>"
+    rated = apply_in_tiles(asking, filled, part, TILE_ROWS, rate_cells, schema)
+    lists = rated.columns[1:]
+    by_region = rated.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct(*lists))).alias("regions"))
+    ratings = F.struct(*[F.flatten(f"regions.{name}").alias(name) for name in lists])
+    return queries.join(by_region, "request_id").withColumn("cells", promising_cells("top_k", ratings)).drop("regions")
+
+
+def _train_regions(rows: DataFrame, row_count: int, cell_count: int) -> np.ndarray:
+    """Centers that each have at least one vector."""
+    seeds = draw(rows, "row_id", math.ceil(math.sqrt(cell_count)), row_count).toArrow()["embedding"]
+    centers, scatter = np.unique(unit_matrix(seeds), axis=0), math.inf
+    while True:
+        means, sizes, _ = move_centers(rows, centers)
+        if (remaining := _scatter(means, sizes).sum()) >= (1 - _MIN_GAIN) * scatter:
+            return centers[sizes > 0]
+        centers, scatter = means, remaining
+
+
+def _region(regions: np.ndarray) -> Column:
+    return place(F.col("embedding"), regions, regions)["cluster_no"]
+
+
+def _move_cells(placed: DataFrame, centers: DataFrame) -> DataFrame:
+    """One pass of k-means within every region: the cells that have vectors, with their new `center` and `scatter`."""
+
+    def add_up(rows: pa.Table, cells: pa.Table) -> pa.Table:
+        points, cells = unit_matrix(rows["embedding"]), cells.sort_by("cell")
+        own = nearest(points, to_matrix(cells["center"]))
+        sums = sums_by_cluster(own, np.column_stack([points, np.ones(len(points))]), len(cells))
+        return cells.select(["region", "cell"]).append_column("sums", from_matrix(sums)).filter(sums[:, -1] > 0)
+
+    def average(parts: pa.Table) -> pa.Table:
+        cells, own = np.unique(parts["cell"], return_inverse=True)
+        sums = sums_by_cluster(own, to_matrix(parts["sums"]), len(cells))
+        means, region = sums[:, :-1] / sums[:, -1:], parts["region"][: len(cells)]
+        scatter = _scatter(means, sums[:, -1])
+        return pa.table({"region": region, "cell": cells, "center": from_matrix(means), "scatter": scatter})
+
+    parts = apply_in_tiles(placed, centers, ["region"], TILE_ROWS, add_up, "region int, cell long, sums array<double>")
+    # A region's cells are averaged in several groups, so that no task receives all of its tiles' sums.
+    groups = parts.groupBy("region", F.pmod("cell", F.lit(placed.sparkSession.sparkContext.defaultParallelism)))
+    return groups.applyInArrow(average, "region int, cell long, center array<double>, scatter double")
+
+
+def _scatter(means: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of squared distances from each cluster's unit vectors to their mean."""
+    return (sizes * (1 - np.vecdot(means, means))).clip(0)
 
 
 def _best_cells(means: np.ndarray, spreads: np.ndarray, sizes: np.ndarray, limit: int, recall: float) -> np.ndarray:

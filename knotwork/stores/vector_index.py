@@ -21,8 +21,8 @@ MAX_CHANGED_KEYS = 100_000
 class VectorIndex:
     """An index in the folder `path`. A search reads only the cells that its queries need; scores are always exact.
 
-    Its tables are the cell `centers`; the `entries`; the `changed` keys, whose entries no longer count, with their
-    `recent` entries; and `statistics` per cell.
+    Its tables are the `regions` and the cell `centers`; the `entries`; the `changed` keys, whose entries no longer
+    count, with their `recent` entries; and `statistics` per cell.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -35,10 +35,11 @@ class VectorIndex:
     def build(self, embeddings: DataFrame, vector_size: int) -> None:
         """Learn cells from the usable rows of `embeddings` and file them all, replacing any earlier index."""
         vectors = usable(embeddings, vector_size)
-        centers = vector_cells.train_centers(vectors, vector_size)
+        cells = vector_cells.train_cells(vectors, vector_size)
         before = Snapshot.latest(self.spark, self.path)
-        tables = self._as_base(before, vector_cells.assign_cells(vectors, centers))
-        self._publish(before, {**tables, "centers": matrix_to_frame(self.spark, centers)})
+        tables = self._as_base(before, vector_cells.assign_cells(vectors, cells))
+        regions = matrix_to_frame(self.spark, cells.regions)
+        self._publish(before, {**tables, "regions": regions, "centers": cells.centers})
 
     def refresh(self, records: DataFrame) -> None:
         """Add or replace the vectors of `records`, which have distinct keys, without learning cells anew.
@@ -46,9 +47,9 @@ class VectorIndex:
         A record whose vector is unusable takes its key out of the index. Refreshing twice changes nothing.
         """
         before = Snapshot.latest(self.spark, self.path)
-        centers = frame_to_matrix(before["centers"])
+        cells = vector_cells.Cells(frame_to_matrix(before["regions"]), before["centers"])
         records = materialize(records)
-        added = vector_cells.assign_cells(usable(records, centers.shape[1]), centers)
+        added = vector_cells.assign_cells(usable(records, cells.regions.shape[1]), cells)
         recent = before["recent"].join(records, list(EMBEDDING_KEY), "left_anti").unionByName(added)
         changed = before["changed"].union(records.select(*EMBEDDING_KEY)).distinct()
         tables = {**before.tables, **before.stage_all({"recent": _in_cell_order(recent), "changed": changed})}
@@ -65,13 +66,13 @@ class VectorIndex:
     ) -> DataFrame:
         """About the share `recall` of each request's true `top_k`, within its model and version if it names them."""
         index = Snapshot.latest(self.spark, self.path)
-        centers = frame_to_matrix(index["centers"])
-        asked = as_queries(requests, centers.shape[1]).select("request_id", "query_vector", "top_k", *MODEL_KEY)
-        queries = materialize(vector_cells.choose_cells(asked, index["statistics"], centers, recall))
+        vector_size = len(index["regions"].first()["numbers"])
+        asked = as_queries(requests, vector_size).select("request_id", "query_vector", "top_k", *MODEL_KEY)
+        queries = materialize(vector_cells.choose_cells(asked, index["statistics"], index["centers"], recall))
         # A literal list, at most as long as there are cells, lets the scan skip the other cells' row groups.
         needed = queries.select(F.explode("cells").alias("cell")).agg(F.collect_set("cell")).first()[0]
         entries = _current_entries(index, index.tables).where(f"cell IN ({', '.join(map(str, needed)) or 'NULL'})")
-        return CosineSearch(centers.shape[1], EMBEDDING_KEY, scope=MODEL_KEY, digits=digits).top_k(queries, entries)
+        return CosineSearch(vector_size, EMBEDDING_KEY, scope=MODEL_KEY, digits=digits).top_k(queries, entries)
 
     @staticmethod
     def _as_base(before: Snapshot, entries: DataFrame) -> dict[str, Table]:

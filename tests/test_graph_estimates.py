@@ -1,5 +1,6 @@
 """Graph jobs that estimate or choose freely, held to exact computations and to simple baselines."""
 
+import math
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -63,17 +64,20 @@ def exact_betweenness(neighbors: dict[str, set[str]], max_hops: int) -> dict[str
 
 
 def test_betweenness_from_all_sources_is_exact(spark, awkward_dir):
-    estimates = importance.bridge_node_estimates(spark, awkward_dir, sources=1000)
+    estimates = importance.bridge_node_estimates(spark, awkward_dir, tolerance=0)
     exact = exact_betweenness(node_neighbors(awkward_dir), 20)
     assert dict(tuples(estimates, "node_id", "betweenness")) == pytest.approx(exact)
 
 
-@pytest.mark.jobs("bridge_node_estimates", on=["small_dir"])
-def test_betweenness_from_few_sources_finds_the_main_bridges(run):
+@pytest.mark.jobs("bridge_node_estimates", on=["sample_dir"])
+def test_betweenness_keeps_its_error_bound_and_has_no_false_zeros(run):
     estimates = Counter(dict(tuples(run.result, "node_id", "betweenness")))
     exact = Counter(exact_betweenness(node_neighbors(run.folder), 20))
     assert sum(exact[node] for node, _ in estimates.most_common(10)) >= 0.9 * sum(dict(exact.most_common(10)).values())
     assert np.corrcoef([[estimates[node] for node in exact], list(exact.values())])[0, 1] > 0.9
+    for node, share, error in tuples(run.result, "node_id", "path_share", "share_error"):
+        assert abs(share - exact[node] / math.comb(len(exact) - 1, 2)) <= 2 * error <= 0.2
+        assert (share > 0) == (exact[node] > 0)
 
 
 @pytest.mark.jobs("graph_communities")
@@ -114,7 +118,15 @@ def test_suggested_links_come_true_about_as_often_as_those_by_shared_neighbors(r
         assert not set(others) & (past[node] | {node}) and all(past[other] for other in others)
         assert scores == sorted(scores, reverse=True) and 0 <= scores[-1] <= scores[0] <= 1
     assert sum(other in future[node] for node in suggestions for _, other, _ in suggestions[node]) >= 0.8 * baseline > 0
-    assert run.written["model"].count() == 5
+    assert run.written["model"].count() == 6
+
+
+def test_a_node_that_is_linked_only_to_a_hub_gets_suggestions(spark, tmp_path):
+    leaves = [f"leaf{number}" for number in range(150)]
+    nodes = [{"id": node, "name": node, "type": "topic"} for node in ("hub", *leaves)]
+    edges = [{"id": leaf, "source_id": leaf, "target_id": "hub", "type": "about"} for leaf in leaves]
+    suggested = importance.link_prediction(spark, write_exports(tmp_path, graph_nodes=nodes, graph_edges=edges))
+    assert Counter(node for (node,) in tuples(suggested, "node_id")) == dict.fromkeys(leaves, 10)
 
 
 def test_structural_vectors_place_the_ends_of_held_out_edges_close_together(spark, sample_dir, tmp_path):
