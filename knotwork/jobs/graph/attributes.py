@@ -10,7 +10,7 @@ from knotwork.jobs.output import open_output
 from knotwork.operators import attributes, content
 from knotwork.operators.citations import cited_ids
 from knotwork.operators.documents import documents, edges_with_attributes
-from knotwork.sources.exports import Exports
+from knotwork.stores import Tables
 
 DECLARED_COLUMNS = MappingProxyType(
     {"era": "string", "status": "string", "year": "number", "rating": "number", "verified": "boolean"}
@@ -19,7 +19,7 @@ DECLARED_COLUMNS = MappingProxyType(
 
 def decode_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every property's text as the number, boolean, JSON or string that its type tag names."""
-    return attributes.decode(Exports(spark, data_dir)["node_properties"])
+    return attributes.decode(Tables(spark, data_dir)["node_properties"])
 
 
 def node_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -28,20 +28,20 @@ def node_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None
     Valid documents go to the table `documents`. Nodes with broken JSON go to `broken`, and are returned without one.
     """
     target = open_output(spark, output_dir)
-    valid, broken = target.stage_split(documents(Exports(spark, data_dir).graph()), F.col("is_valid"))
+    valid, broken = target.stage_split(documents(Tables(spark, data_dir).graph()), F.col("is_valid"))
     written = target.publish({"documents": valid, "broken": broken})
     return written["documents"].unionByName(written["broken"].drop("attributes"), allowMissingColumns=True)
 
 
 def edge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every edge in the form that goes with node documents: its id, its ends and a JSON object of attributes."""
-    return edges_with_attributes(Exports(spark, data_dir)["graph_edges"])
+    return edges_with_attributes(Tables(spark, data_dir)["graph_edges"])
 
 
 def nodes_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the attributes of every node that chat answers drew on, one value per row."""
-    exports = Exports(spark, data_dir)
-    return attributes.numbered_values(exports.graph(), cited_ids(exports["chat_turns"]))
+    tables = Tables(spark, data_dir)
+    return attributes.numbered_values(tables.graph(), cited_ids(tables["chat_turns"]))
 
 
 def node_attributes_wide(
@@ -51,25 +51,25 @@ def node_attributes_wide(
     columns: Mapping[str, str] = DECLARED_COLUMNS,
 ) -> DataFrame:
     """Turn declared property keys into typed columns, one row per node."""
-    return attributes.wide(Exports(spark, data_dir).graph(), columns)
+    return attributes.wide(Tables(spark, data_dir).graph(), columns)
 
 
 def property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which attributes each node type has, how they are typed and how often they repeat."""
-    return attributes.profile(Exports(spark, data_dir).graph())
+    return attributes.profile(Tables(spark, data_dir).graph())
 
 
 def property_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of every numeric attribute per node type."""
-    return attributes.quantiles(Exports(spark, data_dir).graph())
+    return attributes.quantiles(Tables(spark, data_dir).graph())
 
 
 def content_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the content of every node, with its default type and its checked metadata."""
-    graph = Exports(spark, data_dir).graph()
+    graph = Tables(spark, data_dir).graph()
     return content.fetch(graph.content, graph.nodes.select("id"))
 
 
 def content_metadata_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open up the JSON metadata of all content into typed fields."""
-    return content.metadata_fields(Exports(spark, data_dir)["node_content"])
+    return content.metadata_fields(Tables(spark, data_dir)["node_content"])

@@ -1,51 +1,50 @@
 """Finding nodes by name and by facets, a page at a time."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.jobs.output import open_output
 from knotwork.operators import paging, selection
-from knotwork.operators.documents import documents
-from knotwork.sources.exports import Exports
+from knotwork.operators.attributes import decoded_values
 from knotwork.sources.schemas import Graph
+from knotwork.stores import Tables
 
 
 def search_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Answer all name searches, each with its page of nodes, its total and whether more follow.
 
-    Writes the `pages`, and the attribute documents of the `nodes` on them.
+    Writes the `pages`, and the attributes of the `nodes` on them, one value per row.
     """
-    exports = Exports(spark, data_dir)
-    requests = exports.requests("search").select("request_id", "search_text", "page_offset", "page_limit")
-    return _serve_pages(exports.graph(), requests, ["name"], output_dir)
+    tables = Tables(spark, data_dir)
+    requests = tables.requests("search").select("request_id", "search_text", "page_offset", "page_limit")
+    return _serve_pages(tables.graph(), requests, ["name"], output_dir)
 
 
 def filter_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Answer all filters on type, name, attributes and tags, each with its page of nodes and its total.
 
-    Writes the `pages`, and the attribute documents of the `nodes` on them.
+    Writes the `pages`, and the attributes of the `nodes` on them, one value per row.
     """
-    exports = Exports(spark, data_dir)
-    return _serve_pages(exports.graph(), exports.requests("filter"), [], output_dir)
+    tables = Tables(spark, data_dir)
+    return _serve_pages(tables.graph(), tables.requests("filter"), [], output_dir)
 
 
 def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each filter's matches by node type and by tag, to guide narrowing it down."""
-    exports = Exports(spark, data_dir)
-    return selection.facet_counts(exports.graph(), exports.requests("filter"))
+    tables = Tables(spark, data_dir)
+    return selection.facet_counts(tables.graph(), tables.requests("filter"))
 
 
 def page_all_nodes(spark: SparkSession, data_dir: str, *, page_size: int = paging.DEFAULT_PAGE_SIZE) -> DataFrame:
     """Cut the whole node list into stable pages, ready to serve."""
-    nodes = Exports(spark, data_dir)["graph_nodes"].select("id", "name")
+    nodes = Tables(spark, data_dir)["graph_nodes"].select("id", "name")
     return paging.all_pages(nodes, page_size).withColumnRenamed("id", "node_id")
 
 
 def _serve_pages(graph: Graph, requests: DataFrame, shown: list[str], output_dir: str | None) -> DataFrame:
-    """Attributes are assembled only after paging, for the nodes that are returned."""
-    match = partial(selection.match_nodes, properties=graph.properties, requests=requests)
+    """Attributes are read only after paging, for the nodes that are returned."""
+    match = selection.node_matcher(graph.properties, requests)
     paged = paging.requested_pages(graph.nodes, match, requests).withColumnRenamed("id", "node_id")
     output = open_output(requests.sparkSession, output_dir)
     pages = output.stage(paged.select("request_id", "item_no", "node_id", *shown, "total", "has_more"))
-    return output.publish({"pages": pages, "nodes": documents(graph, output.read(pages).select("node_id"))})["pages"]
+    nodes = decoded_values(graph, output.read(pages).select("node_id"))
+    return output.publish({"pages": pages, "nodes": nodes})["pages"]

@@ -12,7 +12,7 @@ from knotwork.operators.neighborhoods import around, nearest
 from knotwork.plans.frames import union_all
 from knotwork.plans.scratch import materialize
 from knotwork.plans.skew import join_skewed, where_in
-from knotwork.sources.exports import Exports
+from knotwork.stores import Tables
 
 
 def initial_view(
@@ -24,9 +24,9 @@ def initial_view(
 ) -> DataFrame:
     """Build the opening view of the graph: the `limit` oldest nodes and the edges among them.
 
-    Writes the attribute documents of the `nodes`, and the `edges`.
+    Writes the attribute values of the `nodes`, and the `edges`.
     """
-    graph = Exports(spark, data_dir).graph()
+    graph = Tables(spark, data_dir).graph()
     nodes = views.oldest_nodes(graph, limit)
     written = publish(spark, output_dir, **views.view_among(graph, nodes.select("id"))._asdict())
     elements = {"node": nodes, "edge": written["edges"]}
@@ -40,27 +40,27 @@ def induced_subgraph(
     node_types: Sequence[str] = ("person", "group", "topic"),
 ) -> DataFrame:
     """Keep the edges whose two ends are both nodes of the given types."""
-    graph = Exports(spark, data_dir).graph()
+    graph = Tables(spark, data_dir).graph()
     ids = graph.nodes.where(F.col("type").isin(*node_types)).select("id")
     return edges.induced(graph.edges.select(*views.EDGE_COLUMNS), ids).withColumnRenamed("id", "edge_id")
 
 
 def incident_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the edges that touch, in either direction, each id that chat answers drew on."""
-    exports = Exports(spark, data_dir)
-    touching = edges.incident(exports["graph_edges"], cited_ids(exports["chat_turns"]), "id", "type", "weight")
+    tables = Tables(spark, data_dir)
+    touching = edges.incident(tables["graph_edges"], cited_ids(tables["chat_turns"]), "id", "type", "weight")
     return touching.select("node_id", F.col("id").alias("edge_id"), "direction", "other_id", "type", "weight")
 
 
 def neighborhoods(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Return the nodes and edges within the requested number of hops of each requested node.
 
-    Writes these `elements`, and once each the attribute documents of the `nodes` and the `edges` among them.
+    Writes these `elements`, and once each the attribute values of the `nodes` and the `edges` among them.
     """
-    exports = Exports(spark, data_dir)
-    graph = exports.graph()
+    tables = Tables(spark, data_dir)
+    graph = tables.graph()
     output = open_output(spark, output_dir)
-    elements = output.stage(around(graph, exports.requests("neighbors")))
+    elements = output.stage(around(graph, tables.requests("neighbors")))
     view = views.view_of_elements(graph, output.read(elements))
     return output.publish({"elements": elements, **view._asdict()})["elements"]
 
@@ -74,11 +74,11 @@ def shortest_paths(
 ) -> DataFrame:
     """Find a path with the fewest hops between each requested pair of nodes, as one row per step.
 
-    Writes these `steps`, and once each the attribute documents of the `nodes` and the `edges` on the paths.
+    Writes these `steps`, and once each the attribute values of the `nodes` and the `edges` on the paths.
     """
-    exports = Exports(spark, data_dir)
-    graph = exports.graph()
-    found = materialize(paths.shortest_paths(graph.edges, exports.requests("path"), max_hops))
+    tables = Tables(spark, data_dir)
+    graph = tables.graph()
+    found = materialize(paths.shortest_paths(graph.edges, tables.requests("path"), max_hops))
     names = where_in(graph.nodes.select(F.col("id").alias("node_id"), "name"), found.select("node_id"), "node_id")
     named = join_skewed(found, names, "node_id", "left")
     steps = named.select("request_id", "step_no", "hops", "node_id", "name", "edge_id")
@@ -88,13 +88,13 @@ def shortest_paths(
 
 def cheapest_paths(spark: SparkSession, data_dir: str, *, max_hops: int = paths.MAX_HOPS) -> DataFrame:
     """Find the lowest total edge weight, within `max_hops` hops, between each requested pair of nodes."""
-    exports = Exports(spark, data_dir)
-    return paths.cheapest_paths(exports["graph_edges"], exports.requests("path"), max_hops)
+    tables = Tables(spark, data_dir)
+    return paths.cheapest_paths(tables["graph_edges"], tables.requests("path"), max_hops)
 
 
 def nearest_content_node(spark: SparkSession, data_dir: str, *, max_hops: int = paths.MAX_HOPS) -> DataFrame:
     """Give every node the closest node that has content, as fallback context for answers."""
-    graph = Exports(spark, data_dir).graph()
+    graph = Tables(spark, data_dir).graph()
     nodes = graph.nodes.select(F.col("id").alias("node_id"))
     with_content = nodes.join(graph.content.where(F.col("content") != ""), "node_id", "left_semi")
     closest = nearest(graph.edges, with_content, max_hops).withColumnRenamed("nearest_id", "content_node_id")

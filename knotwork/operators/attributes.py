@@ -29,8 +29,8 @@ def to_boolean(text: Column) -> Column:
     return text.eqNullSafe("true")
 
 
-def decode(properties: DataFrame) -> DataFrame:
-    """Each property with its kind and, for that kind only, its number, boolean or JSON type."""
+def decode(properties: DataFrame, *keep: str) -> DataFrame:
+    """Each property with its kind and, for that kind only, its number, boolean or JSON type; then `keep`."""
     value, value_type = F.col("value"), F.col("value_type")
     return properties.select(
         "node_id",
@@ -40,6 +40,7 @@ def decode(properties: DataFrame) -> DataFrame:
         F.when(value_type == "number", to_number(value)).alias("number_value"),
         F.when(value_type == "boolean", to_boolean(value)).alias("bool_value"),
         F.when(value_type == "json", json_type(value)).alias("json_type"),
+        *keep,
     )
 
 
@@ -70,6 +71,11 @@ def attribute_values(graph: Graph, ids: DataFrame | None = None) -> DataFrame:
     )
 
 
+def decoded_values(graph: Graph, ids: DataFrame) -> DataFrame:
+    """The name, type and decoded properties of the given nodes, one value per row, so that no row grows with a hub."""
+    return decode(attribute_values(graph, ids), "is_property")
+
+
 def numbered_values(graph: Graph, ids: DataFrame) -> DataFrame:
     """The attribute values of the given nodes, one per row and numbered within their key, own values first."""
     key = ["node_id", "key"]

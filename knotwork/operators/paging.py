@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.plans.frames import use_all_cores
-from knotwork.plans.skew import broadcast_if_small, materialize_sized
+from knotwork.plans.scratch import materialize_measured
+from knotwork.plans.skew import broadcast_if_small, row_bytes
 from knotwork.plans.slices import SLICE, Slices, number_all
 
 DEFAULT_PAGE_SIZE = 100
@@ -19,8 +20,8 @@ def requested_pages(nodes: DataFrame, match: Callable[[DataFrame], DataFrame], r
     A page skips `page_offset` matches and takes `page_limit`; without a limit it holds all matches. An empty page
     is one row with `item_no` 0, so that its total is still reported.
 
-    Matches are first only counted, per id range. That tells in which ranges each page lies, and only the matches in
-    those ranges are shuffled and sorted, however deep the page is.
+    Matches are first only counted, per id range. That tells in which ranges each page lies, and only the nodes in
+    those ranges are matched again, shuffled and sorted, however deep the page is.
     """
     skip = F.when(F.col("page_limit").isNull(), 0).otherwise(F.greatest("page_offset", F.lit(0))).cast("long")
     end = F.when(F.col("page_limit").isNotNull(), skip + F.greatest("page_limit", F.lit(0)))
@@ -29,7 +30,7 @@ def requested_pages(nodes: DataFrame, match: Callable[[DataFrame], DataFrame], r
 
     sliced = match(Slices(nodes, [], ["id"]).tag(use_all_cores(nodes, "id")))
     by_request = Window.partitionBy("request_id")
-    ranges, range_bytes = materialize_sized(
+    counted = (
         bounds.join(sliced.groupBy("request_id", SLICE).count(), "request_id", "left")
         .fillna({"count": 0})
         .withColumns(
@@ -39,11 +40,14 @@ def requested_pages(nodes: DataFrame, match: Callable[[DataFrame], DataFrame], r
             }
         )
     )
-
     holds_items = F.greatest("before", "skip") < F.least(F.col("before") + F.col("count"), "end")
+    measures = F.struct(F.sum(row_bytes(counted)), F.collect_set(F.when(holds_items, F.col(SLICE))))
+    ranges, (range_bytes, paged_slices) = materialize_measured(counted, measures)
+
     item_no = F.col("before") + F.row_number().over(Window.partitionBy("request_id", SLICE).orderBy("id"))
     items = (
-        sliced.join(broadcast_if_small(ranges.where(holds_items), range_bytes), ["request_id", SLICE])
+        sliced.where(f"{SLICE} IN ({', '.join(map(str, paged_slices)) or 'NULL'})")
+        .join(broadcast_if_small(ranges.where(holds_items), range_bytes), ["request_id", SLICE])
         .withColumn("item_no", item_no)
         .where((F.col("item_no") > F.col("skip")) & (F.col("item_no") <= F.least("end", "total")))
         .select("request_id", *nodes.columns, "item_no", "total", has_more)

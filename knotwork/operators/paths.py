@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.numbers import is_finite
 from knotwork.operators.edges import undirected_arcs
-from knotwork.plans.adjacency import Adjacency
+from knotwork.plans.adjacency import Adjacency, SortedAdjacency
 from knotwork.plans.frames import union_all
 from knotwork.plans.scratch import checkpoint_measured, materialize_measured
 from knotwork.plans.skew import broadcast_if_small, join_skewed, row_bytes
@@ -33,7 +33,8 @@ def shortest_paths(edges: DataFrame, requests: DataFrame, max_hops: int = MAX_HO
     Returns a row per step: `request_id`, `step_no`, `hops`, `node_id` and the `edge_id` that leads there. Requests
     with a null end, equal ends or no path of at most `max_hops` edges give no rows.
     """
-    with Adjacency(undirected_arcs(edges, F.col("id").alias("edge_id"), F.lit(1.0).alias("length"))) as adjacency:
+    arcs = undirected_arcs(edges, F.col("id").alias("edge_id"), F.lit(1.0).alias("length"))
+    with SortedAdjacency(arcs) as adjacency:
         meetings = _Search(adjacency, max_hops, keep_trail=True).run(requests)
     trail = F.concat("from_trail", F.reverse(F.slice("to_trail", 1, F.size("to_trail") - 1)))
     step = F.col("step_no")
@@ -53,7 +54,7 @@ def cheapest_paths(edges: DataFrame, requests: DataFrame, max_hops: int = MAX_HO
     """
     length = F.coalesce("weight", F.lit(DEFAULT_WEIGHT))
     usable = edges.where(is_finite(length) & (length >= 0))
-    with Adjacency(undirected_arcs(usable, length.alias("length"))) as adjacency:
+    with SortedAdjacency(undirected_arcs(usable, length.alias("length"))) as adjacency:
         meetings = _Search(adjacency, max_hops, keep_trail=False).run(requests)
     return meetings.groupBy("request_id").agg(F.min(_total_cost()).alias("total_cost"))
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.vectors import cosine, is_usable
+from knotwork.functions.vectors import is_usable
 from knotwork.operators.content import with_default_type
 from knotwork.operators.edges import undirected_arcs
 from knotwork.operators.embeddings import MODEL_KEY, EmbeddingModel, embedded_nodes, usable
-from knotwork.operators.selection import match_nodes
-from knotwork.operators.similarity import CosineSearch, rank_hits
+from knotwork.operators.selection import node_matcher
+from knotwork.operators.similarity import CosineSearch
 from knotwork.plans.scratch import materialize
 from knotwork.plans.skew import first_per_key, join_skewed, where_in
 from knotwork.sources.schemas import EMBEDDING_KEY, Graph
@@ -73,12 +73,8 @@ def expand(graph: Graph, embeddings: DataFrame, requests: DataFrame, model: Embe
 def hybrid(graph: Graph, embeddings: DataFrame, requests: DataFrame, model: EmbeddingModel) -> DataFrame:
     """Each request's `top_k` most similar nodes among those that pass its filters; only those are scored."""
     queries = as_queries(requests, model.vector_size)
-    largest_k = queries.agg(F.max("top_k")).first()[0] or 1
     nodes = embedded_nodes(graph.nodes, embeddings, model).withColumnRenamed("node_id", "id")
-    hits = match_nodes(nodes, graph.properties, queries, keep=["query_vector", "top_k"]).select(
-        "request_id",
-        "top_k",
-        F.col("id").alias("node_id"),
-        cosine(F.col("query_vector"), F.col("embedding")).alias("score"),
-    )
-    return rank_hits(hits, ("node_id",), largest_k)
+    # Each request's matches form a cell of their own, so its vector is sent once and not with every match.
+    matches = node_matcher(graph.properties, queries)(nodes).withColumnsRenamed({"request_id": "cell", "id": "node_id"})
+    own_cells = queries.withColumn("cells", F.array("request_id"))
+    return CosineSearch(model.vector_size, ("node_id",)).top_k(own_cells, matches)

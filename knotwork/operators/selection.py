@@ -5,7 +5,7 @@ A request is filed under the terms of its most telling condition, and a node is
 has. Only the pairs that meet this way are tested against the full request.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,23 +15,19 @@ from knotwork.functions.arrays import null_if_empty
 from knotwork.functions.text import has_wildcards, longest_literal, substrings, wildcard_regex
 from knotwork.operators.attributes import OWN_KEYS, node_tags
 from knotwork.plans.frames import conform, union_all, use_all_cores
-from knotwork.plans.skew import broadcast_if_small, join_skewed, materialize_sized, where_in
+from knotwork.plans.scratch import materialize
+from knotwork.plans.skew import broadcast_if_small, few_values, join_skewed, materialize_sized, where_in
 from knotwork.sources.schemas import READ_REQUESTS, TAGS_KEY, Graph
 
 CONDITIONS = ("search_text", "node_types", "tags", "attribute_values")
-MAX_PROBED_PIECES = 128
 _PIECE_LENGTH = 3
 _PIECE_MARK, _EVERY_NODE, _NO_NODE = "~", "*", "!"
 
 
-def match_nodes(
-    nodes: DataFrame,
-    properties: DataFrame,
-    requests: DataFrame,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """One row per request and matching node: `request_id`, the request columns in `keep`, and the node's columns.
+def node_matcher(properties: DataFrame, requests: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function from nodes to one row per request and matching node: `request_id` and the node's columns.
 
+    The properties are read once, however often it is called, and only under the keys that some request names.
     A node must meet each condition that the request has and that is neither null nor empty:
 
     * `search_text` occurs in its name, `%` standing for any run of characters and `_` for one;
@@ -39,17 +35,23 @@ def match_nodes(
     * it has one of the `tags`;
     * it has all `attribute_values`, compared as raw text. The keys `name` and `type` test the node's own columns.
     """
-    filters, filter_bytes = materialize_sized(_as_terms(requests, keep))
+    filters, filter_bytes = materialize_sized(_as_terms(requests))
     to_join = broadcast_if_small(filters, filter_bytes)
     own_terms = F.array(*[_term(F.lit(key), F.col(key)) for key in OWN_KEYS])
-    if {"tags", "attribute_values"} & set(requests.columns):
-        joined = join_skewed(nodes, _wanted_property_terms(properties, to_join), "id", "left")
-        described = joined.withColumn("terms", F.concat(own_terms, F.coalesce("terms", F.array())))
-    else:
-        described = nodes.withColumn("terms", own_terms)
+    pieces = few_values(filters.where(F.col("term").startswith(_PIECE_MARK)).select("term"))
+    asks_properties = {"tags", "attribute_values"} & set(requests.columns)
+    property_terms = materialize(_wanted_property_terms(properties, to_join)) if asks_properties else None
 
-    candidates = join_skewed(_lookups(described, filters), to_join, "term")
-    return candidates.where(_meets_request()).select("request_id", *keep, *nodes.columns)
+    def match(nodes: DataFrame) -> DataFrame:
+        if property_terms is None:
+            described = nodes.withColumn("terms", own_terms)
+        else:
+            joined = join_skewed(nodes, property_terms, "id", "left")
+            described = joined.withColumn("terms", F.concat(own_terms, F.coalesce("terms", F.array())))
+        candidates = join_skewed(_lookups(described, pieces), to_join, "term")
+        return candidates.where(_meets_request()).select("request_id", *nodes.columns)
+
+    return match
 
 
 def facet_counts(graph: Graph, requests: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def facet_counts(graph: Graph, requests: DataFrame) -> DataFrame:
     tagged = join_skewed(node_tags(graph.properties).toDF("id", "facet_value"), nodes, "id")
     facets = {"type": nodes.withColumn("facet_value", F.col("type")), "tag": tagged}
     rows = union_all(values.withColumn("facet", F.lit(facet)) for facet, values in facets.items())
-    matches = match_nodes(rows, graph.properties, requests)
+    matches = node_matcher(graph.properties, requests)(rows)
     return matches.groupBy("request_id", "facet", "facet_value").agg(F.count("*").alias("node_count"))
 
 
@@ -70,21 +72,21 @@ def _term(key: Column, value: Column) -> Column:
     return F.coalesce(F.concat(F.length(key).cast("string"), F.lit(":"), key, F.lit("="), value), F.lit(_NO_NODE))
 
 
-def _as_terms(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _as_terms(requests: DataFrame) -> DataFrame:
     """A row per request and `term` that it is filed under, with its conditions; a skipped condition is null."""
 
     def any_of(key: str, values: str) -> Column:
         return null_if_empty(F.array_distinct(F.transform(values, lambda value: _term(F.lit(key), value))))
 
-    fields = [requests.schema[name] for name in ("request_id", *keep)] + [READ_REQUESTS[name] for name in CONDITIONS]
+    fields = [requests.schema["request_id"], *[READ_REQUESTS[name] for name in CONDITIONS]]
     search = F.btrim("search_text", F.lit("%"))
     literal = F.nullif(longest_literal(search), F.lit(""))
     terms = conform(requests, StructType(fields)).select(
         "request_id",
-        *keep,
         null_if_empty(F.col("node_types")).alias("any_type"),
         any_of(TAGS_KEY, "tags").alias("any_tag"),
         null_if_empty(F.transform("attribute_values", lambda pair: _term(pair.key, pair.value))).alias("required"),
+        F.col("attribute_values.key").alias("required_keys"),
         F.length(F.replace(search, F.lit("%"))).alias("min_length"),
         literal.alias("literal"),
         F.when(has_wildcards(search) & search.rlike("[^%_]"), wildcard_regex(search)).alias("regex"),
@@ -103,6 +105,9 @@ def _as_terms(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
 def _wanted_property_terms(properties: DataFrame, filters: DataFrame) -> DataFrame:
     """Per node, those of its property terms that some request names; the requests bound the length of the list."""
     named = F.concat(F.coalesce("any_tag", F.array()), F.coalesce("required", F.array()))
+    keys = F.array_append(F.coalesce("required_keys", F.array()), F.when(F.col("any_tag").isNotNull(), TAGS_KEY))
+    if (few_keys := few_values(filters.select(F.explode(F.array_compact(keys))))) is not None:
+        properties = properties.where(F.col("key").isin(few_keys))
     held = properties.where(F.col("value").isNotNull() & ~F.col("key").isin(*OWN_KEYS)).select(
         F.col("node_id").alias("id"), _term(F.col("key"), F.col("value")).alias("term")
     )
@@ -110,12 +115,10 @@ def _wanted_property_terms(properties: DataFrame, filters: DataFrame) -> DataFra
     return wanted.groupBy("id").agg(F.collect_set("term").alias("terms"))
 
 
-def _lookups(described: DataFrame, filters: DataFrame) -> DataFrame:
+def _lookups(described: DataFrame, few: list[str] | None) -> DataFrame:
     """A row per node and `term` to look up. A few requested name pieces are probed for; otherwise all are listed."""
     term = F.col("term")
-    requested = filters.where(term.startswith(_PIECE_MARK)).select(term).distinct()
-    few = [piece for (piece,) in requested.take(MAX_PROBED_PIECES + 1)]
-    if len(few) <= MAX_PROBED_PIECES:
+    if few is not None:
         probes = described.withColumn("term", F.explode(F.concat("terms", F.lit([_EVERY_NODE, *few]))))
         return probes.where(~term.startswith(_PIECE_MARK) | F.col("name").contains(F.substr(term, F.lit(2))))
     pieces = F.transform(substrings(F.col("name"), _PIECE_LENGTH), lambda piece: F.concat(F.lit(_PIECE_MARK), piece))

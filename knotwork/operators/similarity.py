@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from knotwork.functions.vectors import SCORE_DIGITS, unit_matrix
 from knotwork.plans.frames import union_all
-from knotwork.plans.skew import is_small, join_skewed, likely_small, row_bytes, top_per_key
+from knotwork.plans.skew import MAX_PUSHED_VALUES, is_small, join_skewed, likely_small, row_bytes, top_per_key
 
 MAX_TILE_NUMBERS = 2**20
 MIN_TILE_ROWS = 2048
@@ -53,7 +53,7 @@ class CosineSearch:
         hits, largest_k = self._candidates(queries, stored)
         if self.best_per_key:
             hits = hits.groupBy("request_id", "top_k", *self.keys).agg(F.max("score").alias("score"))
-        return rank_hits(hits, self.keys, largest_k)
+        return _rank_hits(hits, self.keys, largest_k)
 
     def above_min_score(self, queries: DataFrame, stored: DataFrame) -> DataFrame:
         """Every hit that reaches `min_score`, however many there are; `top_k` is not needed."""
@@ -94,7 +94,10 @@ class CosineSearch:
         if not is_small(total_bytes):
             return self.candidates_by_tile(queries, stored), largest_k
 
-        shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+        shared = queries.sparkSession.sparkContext.broadcast(asked := queries.toArrow())
+        for column in self.scope:
+            if not asked[column].null_count and len(named := asked[column].unique()) <= MAX_PUSHED_VALUES:
+                stored = stored.where(F.col(column).isin(named.to_pylist()))
 
         def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scorer = _Scorer(self, shared.value)
@@ -116,7 +119,7 @@ class CosineSearch:
         return StructType([StructField(f.name, f.dataType) for f in fields] + [StructField("score", DoubleType())])
 
 
-def rank_hits(hits: DataFrame, keys: tuple[str, ...], largest_k: int) -> DataFrame:
+def _rank_hits(hits: DataFrame, keys: tuple[str, ...], largest_k: int) -> DataFrame:
     """Keep each request's `top_k` hits by falling score and then by keys; no `top_k` exceeds `largest_k`."""
     ranked = top_per_key(hits, ["request_id"], [F.desc("score"), *map(F.asc, keys)], largest_k, "hit_rank")
     return ranked.where(F.col("hit_rank") <= F.col("top_k")).select("request_id", "hit_rank", *keys, "score")

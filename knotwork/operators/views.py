@@ -1,11 +1,12 @@
 """Parts of the graph in the form in which an application shows them."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.operators.documents import documents
+from knotwork.operators.attributes import decoded_values
 from knotwork.operators.edges import induced
 from knotwork.plans.scratch import materialize
 from knotwork.plans.skew import where_in
@@ -13,10 +14,11 @@ from knotwork.sources.schemas import ENDS, Graph
 
 DEFAULT_VIEW_SIZE = 100
 EDGE_COLUMNS = ("id", *ENDS, "type", "weight")
+Describe = Callable[[Graph, DataFrame], DataFrame]
 
 
 class View(NamedTuple):
-    """`nodes` as attribute documents, and `edges` with their ends, type and weight."""
+    """`nodes` with their attributes, by default one value per row, and `edges` with their ends, type and weight."""
 
     nodes: DataFrame
     edges: DataFrame
@@ -28,17 +30,17 @@ def oldest_nodes(graph: Graph, limit: int) -> DataFrame:
     return materialize(oldest.select("id", "name", "type"))
 
 
-def view_among(graph: Graph, node_ids: DataFrame) -> View:
+def view_among(graph: Graph, node_ids: DataFrame, describe: Describe = decoded_values) -> View:
     """The given nodes and all edges among them."""
-    return View(documents(graph, node_ids), induced(graph.edges.select(*EDGE_COLUMNS), node_ids))
+    return View(describe(graph, node_ids), induced(graph.edges.select(*EDGE_COLUMNS), node_ids))
 
 
-def view_of(graph: Graph, node_ids: DataFrame, edge_ids: DataFrame) -> View:
+def view_of(graph: Graph, node_ids: DataFrame, edge_ids: DataFrame, describe: Describe = decoded_values) -> View:
     """The given nodes and edges, each once however often it is named."""
-    return View(documents(graph, node_ids), where_in(graph.edges.select(*EDGE_COLUMNS), edge_ids, "id"))
+    return View(describe(graph, node_ids), where_in(graph.edges.select(*EDGE_COLUMNS), edge_ids, "id"))
 
 
-def view_of_elements(graph: Graph, elements: DataFrame) -> View:
+def view_of_elements(graph: Graph, elements: DataFrame, describe: Describe = decoded_values) -> View:
     """The nodes and edges that `(element_kind, id)` rows name."""
     ids = (elements.where(F.col("element_kind") == kind).select("id").distinct() for kind in ("node", "edge"))
-    return view_of(graph, *ids)
+    return view_of(graph, *ids, describe)

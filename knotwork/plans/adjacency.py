@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.plans.frames import partition_count, union_all
-from knotwork.plans.scratch import checkpoint_measured
+from knotwork.plans.scratch import checkpoint_measured, materialize, release
 from knotwork.plans.skew import is_small, row_bytes
 
 MIN_LANE_SIZE = 64
+MAX_PUSHED_BYTES = 2**18
 _LANES_PER_PARTITION = 16
 _MAX_HUBS = 10_000
 _TYPICAL_DEGREE, _NOTABLE_DEGREE = 8, 256
@@ -132,3 +133,25 @@ class Adjacency(JoinTable):
             # Arcs are symmetric, so an arrival is either new or lies in one of the last two levels.
             reached = union_all([arrivals, *levels[-2:]]).groupBy(*searches, "node").agg(*merged)
             level = reached.where(is_new).drop("step")
+
+
+class SortedAdjacency(Adjacency):
+    """Arcs that are written once, in the order of their `node`, for searches that start from a few nodes.
+
+    A frontier that is measured to be tiny becomes a filter of the scan, which then reads only the pages that hold it.
+    """
+
+    def __init__(self, arcs: DataFrame):
+        ordered = arcs.repartitionByRange("node", "other").sortWithinPartitions("node")
+        super().__init__(materialize(ordered))
+
+    def __exit__(self, *failure: object) -> None:
+        super().__exit__(*failure)
+        release(self._rows)
+
+    def join(self, other: DataFrame, other_bytes: int | None = None) -> DataFrame:
+        if other_bytes is None or other_bytes > MAX_PUSHED_BYTES:
+            return super().join(other, other_bytes)
+        nodes = {node for (node,) in other.select("node").collect()}
+        literals = ", ".join(f"string(X'{node.encode().hex()}')" for node in nodes)
+        return self._rows.where(f"node IN ({literals or 'NULL'})").join(F.broadcast(other), "node")

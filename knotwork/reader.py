@@ -32,7 +32,7 @@ class GraphReader:
 
     def initial_view(self, limit: int = views.DEFAULT_VIEW_SIZE) -> View:
         """The `limit` oldest nodes and the edges among them."""
-        return views.view_among(self.graph, views.oldest_nodes(self.graph, limit).select("id"))
+        return views.view_among(self.graph, views.oldest_nodes(self.graph, limit).select("id"), documents)
 
     def nodes(self, *ids: str) -> DataFrame:
         """The attribute documents of those of the nodes that exist."""
@@ -46,13 +46,13 @@ class GraphReader:
     def neighbors(self, node_id: str, depth: float = 1) -> View:
         """The node, what lies within `depth` hops of it, and the edges that lead there."""
         request = self._requests({"node_id": node_id, "max_depth": depth})
-        return views.view_of_elements(self.graph, neighborhoods.around(self.graph, request))
+        return views.view_of_elements(self.graph, neighborhoods.around(self.graph, request), documents)
 
     def path(self, from_id: str, to_id: str, max_hops: int = paths.MAX_HOPS) -> View:
         """A path with the fewest edges, nodes and edges with their `step_no`; empty if there is none."""
         request = self._requests({"node_id": from_id, "to_id": to_id})
         steps = materialize(paths.shortest_paths(self.graph.edges, request, max_hops))
-        nodes, edges = views.view_of(self.graph, steps.select("node_id"), steps.select("edge_id"))
+        nodes, edges = views.view_of(self.graph, steps.select("node_id"), steps.select("edge_id"), documents)
         return View(
             nodes.join(steps.select("node_id", "step_no"), "node_id"),
             edges.join(steps.select("edge_id", "step_no").toDF("id", "step_no"), "id"),
@@ -76,7 +76,7 @@ class GraphReader:
         pairs = [{"key": key, "value": property_text(value)} for key, value in (attributes or {}).items()]
         conditions = {"node_types": list(types), "search_text": search, "attribute_values": pairs, "tags": list(tags)}
         request = self._requests({**conditions, "page_offset": offset, "page_limit": limit})
-        match = partial(selection.match_nodes, properties=self.graph.properties, requests=request)
+        match = selection.node_matcher(self.graph.properties, request)
         page = materialize(paging.requested_pages(self.graph.nodes, match, request).withColumnRenamed("id", "node_id"))
         items = page.select("item_no", "node_id").join(documents(self.graph, page.select("node_id")), "node_id")
         return Page(items, *page.select("total", "has_more").first())

@@ -1,6 +1,6 @@
 import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -98,10 +98,12 @@ def test_read_jobs_write_their_nodes_and_edges(run):
     node_ids = {row.get("node_id", row.get("id")) for row in rows if row.get("element_kind") != "edge"} - {None}
     edge_ids = {row["id"] for row in rows if row.get("element_kind") == "edge"}
 
-    expected = expected_documents(run.folder)
-    nodes = parsed(run.written["nodes"])
-    assert set(nodes) == node_ids
-    assert all(document == expected[node] for node, document in nodes.items() if expected[node][2])
+    nodes, properties = (read_export(run.folder, table) for table in ("graph_nodes", "node_properties"))
+    values = [(node["id"], key, node[key]) for node in nodes for key in ("name", "type")]
+    values += [(row["node_id"], row["key"], row["value"]) for row in properties]
+    written = tuples(run.written["nodes"], "node_id", "key", "value")
+    assert Counter(written) == Counter(value for value in values if value[0] in node_ids)
+    assert run.written["nodes"].where("kind = 'number' AND number_value IS NULL").isEmpty()
     if edge_ids:
         assert run.written["edges"].columns == ["id", "source_id", "target_id", "type", "weight"]
         assert tuples(run.written["edges"], "id") == sorted((edge,) for edge in edge_ids)

@@ -3,18 +3,23 @@
 import pytest
 
 from knotwork.jobs import catalog
-from knotwork.operators import cache_replay, chat_replay, citations, paths, selection, similarity
+from knotwork.operators import cache_replay, chat_replay, citations, paths, similarity, vector_cells
 from knotwork.plans import adjacency, skew
+from knotwork.stores import vector_index
+from tests.support.open_results import assert_near_exact_search, assert_paths_are_shortest, refreshed_tables
 from tests.support.runs import run_all
 from tests.support.session import settings
-from tests.support.tables import assert_matches_sql
+from tests.support.tables import assert_matches_sql, records, tuples
 
 LOWERED_LIMITS = [
     (skew, "MAX_BROADCAST_BYTES", -1),
     (adjacency, "MIN_LANE_SIZE", 4),
     (similarity, "MAX_TILE_NUMBERS", 1),
     (similarity, "MIN_TILE_ROWS", 12),
-    (selection, "MAX_PROBED_PIECES", 0),
+    (skew, "MAX_PUSHED_VALUES", 0),
+    (adjacency, "MAX_PUSHED_BYTES", -1),
+    (vector_cells, "TILE_ROWS", 9),
+    (vector_index, "MAX_CHANGED_KEYS", 0),
     (paths, "MAX_LOCAL_BYTES", 0),
     (cache_replay, "MAX_LISTED_CLEARS", 0),
     (chat_replay, "BLOCK_BITS", 2),
@@ -23,7 +28,12 @@ LOWERED_LIMITS = [
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.optimizer.windowGroupLimitThreshold": "2"}
 JOBS = [
     "cheapest_paths",
+    "neighborhoods",
     "search_pages",
+    "filter_pages",
+    "hybrid_search",
+    "chat_apply_calls",
+    "cache_apply_calls",
     "facet_counts",
     "neighborhoods_with_inferred",
     "similar_top_k",
@@ -35,6 +45,7 @@ JOBS = [
     "chat_read_replay",
     "node_co_citations",
 ]
+OPEN_JOBS = ["shortest_paths", "similar_top_k_indexed", "vector_index_refresh"]
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +54,7 @@ def results(spark, awkward_dir):
     with pytest.MonkeyPatch.context() as patch, settings(spark, NO_SHORTCUTS):
         for limit in LOWERED_LIMITS:
             patch.setattr(*limit)
-        return run_all(lambda name: jobs[name](spark, awkward_dir).toArrow(), JOBS)
+        return run_all(lambda name: jobs[name](spark, awkward_dir).toArrow(), OPEN_JOBS + JOBS)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -51,6 +62,15 @@ def test_large_input_plan_gives_the_same_result(results, awkward_dir, name):
     assert_matches_sql(results[name].result(), awkward_dir, name)
 
 
+def test_large_input_plan_finds_shortest_paths(results, awkward_dir):
+    assert_paths_are_shortest(tuples(results["shortest_paths"].result()), awkward_dir)
+
+
+def test_large_input_plans_of_the_index_find_nearly_all_true_hits(results, awkward_dir, tmp_path):
+    assert_near_exact_search(records(results["similar_top_k_indexed"].result()), awkward_dir)
+    assert_near_exact_search(records(results["vector_index_refresh"].result()), refreshed_tables(awkward_dir, tmp_path))
+
+
 @pytest.mark.parametrize("name", ["similar_top_k", "search_vector", "retrieval_context"])
 def test_ties_across_many_batches_of_one_task_are_broken_by_key(spark, awkward_dir, name):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "31"}):

@@ -1,37 +1,21 @@
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import pytest
 
 from knotwork.jobs.graph.traversal import shortest_paths
 from knotwork.operators import paths
+from knotwork.plans.adjacency import SortedAdjacency
 from knotwork.sources.requests import request_frame
-from tests.support.brute_force import distances, neighbor_sets
-from tests.support.tables import frame, read_export, tuples
-
-
-def assert_paths_are_shortest(steps: list[tuple], folder: str) -> None:
-    edges = read_export(folder, "graph_edges")
-    neighbors = neighbor_sets(edges)
-    ends = {edge["id"]: {edge["source_id"], edge["target_id"]} for edge in edges}
-    names = {node["id"]: node["name"] for node in read_export(folder, "graph_nodes")}
-    found = {request: list(path) for request, path in groupby(steps, key=lambda step: step[0])}
-
-    for request in read_export(folder, "read_requests"):
-        start, end = request["node_id"], request["to_id"]
-        if request["kind"] == "path" and (hops := distances(neighbors, start, 20).get(end)):
-            _, step_numbers, lengths, nodes, shown_names, edge_ids = zip(*found.pop(request["request_id"]))
-            assert (step_numbers, set(lengths)) == (tuple(range(hops + 1)), {hops})
-            assert (nodes[0], nodes[-1], edge_ids[0]) == (start, end, None)
-            assert [ends[edge] for edge in edge_ids[1:]] == [set(pair) for pair in pairwise(nodes)]
-            assert shown_names == tuple(map(names.get, nodes))
-    assert found == {}
+from tests.support.open_results import assert_paths_are_shortest
+from tests.support.session import plan_of
+from tests.support.tables import frame, tuples
 
 
 @pytest.mark.jobs("shortest_paths")
 def test_paths_are_as_short_as_breadth_first_search_finds(run):
     steps = tuples(run.result)
     assert_paths_are_shortest(steps, run.folder)
-    assert tuples(run.written["nodes"], "node_id") == sorted({(step[3],) for step in steps if step[4] is not None})
+    assert set(tuples(run.written["nodes"], "node_id")) == {(step[3],) for step in steps if step[4] is not None}
     assert tuples(run.written["edges"], "id") == sorted({(step[5],) for step in steps if step[5] is not None})
 
 
@@ -40,6 +24,14 @@ def test_paths_stay_shortest_when_the_heavier_side_always_waits(spark, awkward_d
     assert_paths_are_shortest(tuples(shortest_paths(spark, awkward_dir)), awkward_dir)
 
 
+def test_a_small_frontier_is_pushed_into_the_scan_of_the_arcs(spark):
+    arcs = frame(spark, "node string, other string", ("it's\\", "b"), ("", "c"), ("b", "c"))
+    with SortedAdjacency(arcs) as adjacency:
+        crossings = adjacency.join(frame(spark, "node string", ("it's\\",), ("",)), other_bytes=10)
+        assert "PushedFilters: [In(node" in plan_of(crossings)
+        assert tuples(crossings) == [("", "c"), ("it's\\", "b")]
+
+
 def test_a_cheaper_path_counts_only_within_the_hop_limit(spark):
     detours = [("az", 9.0), ("abcz", 2.0), ("apqrstz", 0.0)]
     weighted = [(*pair, weight) for way, weight in detours for pair in pairwise(way)]
