@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
@@ -44,9 +44,9 @@ def _parse_value(kind: Any, text: str) -> Any:
     return kind(**json.loads(text)) if kind in (EmbeddingModel, GraphNames) else json.loads(text)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the arguments name, or list all jobs."""
-    jobs = catalog()
+    jobs = jobs or catalog()
     parser = argparse.ArgumentParser(prog="knotwork", description="Run a job. Without arguments, list the jobs.")
     parser.add_argument("job", nargs="?", metavar="JOB")
     parser.add_argument("source", nargs="?", metavar="SOURCE", help="the folder of exports, or an import's JDBC URL")

@@ -1,4 +1,4 @@
-"""Runnable jobs. Each takes a session and a folder of exports, plus optional settings, and returns a DataFrame.
+"""Runnable jobs. Each takes a session and a folder of tables, plus optional settings, and returns a DataFrame.
 
 Jobs that write take an `output_dir`. They publish their tables there all at once, so a job that stops midway has
 changed nothing, and running it again gives the same tables.
@@ -8,6 +8,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,11 @@ def catalog() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for found in pkgutil.walk_packages(__path__, f"{__name__}."):
         if found.name.rpartition(".")[0] != __name__:
-            functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-            jobs |= {name: job for name, job in functions if job.__module__ == found.name and not name.startswith("_")}
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and not name.startswith("_")}

@@ -1,4 +1,8 @@
-"""The jobs' default settings, which describe one deployment. Each can be overridden by a keyword argument."""
+"""The settings of the example deployment, with which the job functions run unless a keyword argument says otherwise.
+
+The store classes and the command line do not use them: there the time is now, nothing expires unless a lifetime is
+given, and vectors have `DEFAULT_VECTOR_SIZE` numbers.
+"""
 
 from datetime import UTC, datetime, timedelta
 from types import MappingProxyType

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from knotwork.functions.vectors import content_hash, cosine, is_usable, is_well_formed, parse_vector, salvage_vector
 from knotwork.operators.attributes import node_types
 from knotwork.plans.frames import conform, with_costly_column
-from knotwork.plans.scratch import materialize
 from knotwork.plans.skew import first_per_key, join_skewed, likely_small, look_up, where_in
 from knotwork.plans.slices import Slices, number_all
 from knotwork.sources import schemas

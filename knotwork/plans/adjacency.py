@@ -1,7 +1,8 @@
 """Arcs that an iterative graph job follows again and again, without shuffling them each time."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+import zlib
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property
 from typing import Self
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from knotwork.plans.frames import partition_count, union_all
 from knotwork.plans.scratch import checkpoint_measured, materialize, release
-from knotwork.plans.skew import is_small, row_bytes
+from knotwork.plans.skew import few_values, is_small, row_bytes
 
 MIN_LANE_SIZE = 64
 MAX_PUSHED_BYTES = 2**18
@@ -136,22 +137,29 @@ class Adjacency(JoinTable):
 
 
 class SortedAdjacency(Adjacency):
-    """Arcs that are written once, in the order of their `node`, for searches that start from a few nodes.
+    """Arcs that are written once, partitioned and sorted by their `node`, for searches that start from a few nodes.
 
     A frontier that is measured to be tiny becomes a filter of the scan, which then reads only the pages that hold it.
     """
 
     def __init__(self, arcs: DataFrame):
-        ordered = arcs.repartitionByRange("node", "other").sortWithinPartitions("node")
-        super().__init__(materialize(ordered))
+        self._part_count = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parted = arcs.withColumn("part", F.crc32("node") % self._part_count).hint("rebalance", "part")
+        self._stored = materialize(parted.sortWithinPartitions("part", "node"), partition_by="part")
+        super().__init__(self._stored.drop("part"))
 
     def __exit__(self, *failure: object) -> None:
         super().__exit__(*failure)
-        release(self._rows)
+        release(self._stored)
+
+    def leaving(self, nodes: Collection[str]) -> DataFrame:
+        """The arcs that leave a few nodes."""
+        parts = ", ".join({str(zlib.crc32(node.encode()) % self._part_count) for node in nodes})
+        literals = ", ".join(f"string(X'{node.encode().hex()}')" for node in nodes)
+        return self._stored.where(f"part IN ({parts}) AND node IN ({literals})" if nodes else "false").drop("part")
 
     def join(self, other: DataFrame, other_bytes: int | None = None) -> DataFrame:
-        if other_bytes is None or other_bytes > MAX_PUSHED_BYTES:
+        is_tiny = other_bytes is not None and other_bytes <= MAX_PUSHED_BYTES
+        if not is_tiny or (nodes := few_values(other.select("node").coalesce(1))) is None:
             return super().join(other, other_bytes)
-        nodes = {node for (node,) in other.select("node").collect()}
-        literals = ", ".join(f"string(X'{node.encode().hex()}')" for node in nodes)
-        return self._rows.where(f"node IN ({literals or 'NULL'})").join(F.broadcast(other), "node")
+        return self.leaving(nodes).join(F.broadcast(other), "node")

@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 _CONCURRENT_ACTIONS = 4
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 5_000, 2_000_000
 _MAX_PARTITIONS = 50_000
+_MIN_BYTES_PER_CORE = 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -50,7 +51,8 @@ def run_together(spark: SparkSession, action: Callable[[Item], Result], items: I
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a table scan that is too small to occupy the cores, ahead of work that is heavy per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+    estimated_bytes = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return scan.repartition(cores, key) if estimated_bytes <= cores * _MIN_BYTES_PER_CORE else scan
 
 
 def partition_count(spark: SparkSession, row_count: int) -> int:

@@ -32,14 +32,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/knotwork-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write the rows to a scratch table and read them back. It lasts until `release` or the application's end.
 
     Use this for rows that several plans read or join: Spark then prunes their columns and knows their true size.
     """
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "scratch"))
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder.path, partitionBy=partition_by)
     folder.remove_at_exit()
     table = spark.read.schema(rows.schema).parquet(folder.path)
     setattr(table, _OWN_FOLDER, folder)

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from knotwork.operators import embeddings
 from knotwork.operators.retrieval import as_queries

@@ -1,6 +1,7 @@
 """The building blocks give plain results, keep tasks balanced under a hot key, and lead to the intended plans."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.jobs import catalog
+from knotwork.operators import connectivity, selection
 from knotwork.plans.adjacency import Adjacency
-from knotwork.plans.scratch import materialize_measured, shared_folder
+from knotwork.plans.scratch import materialize, materialize_measured, shared_folder
 from knotwork.plans.skew import join_skewed, look_up
 from knotwork.plans.slices import SLICE, Slices, number_all
 from tests.support.session import plan_of, settings
@@ -105,6 +107,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in rows.inputFiles())
 
 
+@pytest.mark.parametrize("loop", [connectivity.component_leaders, connectivity.ancestors])
+def test_a_loop_leaves_only_its_result_in_the_shared_folder(spark, loop):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("knotwork-scratch-*"))
+    assert not loop(spark.range(12).selectExpr("id AS source_id", "id + 1 AS target_id")).isEmpty()
+    assert len(set(shared.glob("knotwork-scratch-*")) - before) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -121,6 +131,15 @@ def test_plans_have_no_product_and_no_row_at_a_time_python(spark, sample_dir, na
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["filter_pages", "facet_counts", "hybrid_search"])
+def test_only_the_wanted_property_keys_are_read_for_matching_and_only_once(spark, sample_dir, monkeypatch, name):
+    plans = []
+    monkeypatch.setattr(selection, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    catalog()[name](spark, sample_dir)
+    (plan,) = plans
+    assert re.search(r"PushedFilters: .*[\[ ](In|EqualTo)\(key,[^)]*tags", plan)
+
+
 def test_last_turns_are_filtered_in_the_scan_and_cut_before_the_one_shuffle(spark, sample_dir):
     plan = plan_of(catalog()["chat_last_turns"](spark, sample_dir))
     assert re.search(r"PushedFilters: .*GreaterThan\(expires_at", plan)
