@@ -15,7 +15,7 @@ Result = TypeVar("Result")
 _CONCURRENT_ACTIONS = 4
 _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 5_000, 2_000_000
 _MAX_PARTITIONS = 50_000
-_MIN_BYTES_PER_CORE = 2**20
+_MIN_BYTES_PER_CORE = 2 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
