@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.arrays import count_not_above
@@ -10,7 +10,7 @@ from knotwork.llm.columns import ROW, document_key, null_last_key, rows_by_key,
 from knotwork.plans.frames import use_all_cores
 from knotwork.plans.scratch import materialize, materialize_measured, release
 from knotwork.plans.skew import broadcast_if_small, join_skewed, materialize_sized
-from knotwork.plans.slices import Slices
+from knotwork.plans.slices import Slices, number_per_key
 
 MAX_REPEATS = 3
 SHARD_COUNT = 8
@@ -128,15 +128,15 @@ def sainte_lague(votes: DataFrame, houses: list[int]) -> DataFrame:
     def seats_in(house: Column) -> Column:
         return F.floor(F.col("votes") / (total or 1) * F.greatest(house, F.lit(0)) + 0.5)
 
-    house, margin, in_house = F.col("house"), parties / 2 + 1, Window.partitionBy("house_no")
+    house, margin = F.col("house"), parties / 2 + 1
     shares = votes.select("*", F.posexplode(F.lit(houses).cast("array<long>")).alias("house_no", "house"))
     shares = shares.withColumn("safe", seats_in(house - margin))
-    shares = shares.withColumn("open", house - F.sum("safe").over(in_house))
+    open_seats = shares.groupBy("house_no").agg((F.max(house) - F.sum("safe")).alias("open"))
     contested = shares.withColumn("seat", F.explode(F.sequence(F.col("safe") + 1, seats_in(house + margin) + 1)))
-    quotient = F.col("votes") / (2 * F.col("seat") - 1)
-    is_won = F.row_number().over(in_house.orderBy(quotient.desc(), "party")) <= F.col("open")
-    won = contested.withColumn("is_won", is_won).groupBy("party", "house_no")
-    won = won.agg((F.max("safe") + F.count_if("is_won")).alias("seats"))
+    contested = contested.withColumn("negated_quotient", -F.col("votes") / (2 * F.col("seat") - 1))
+    ranked = number_per_key(contested, ["house_no"], ["negated_quotient", "party"], "rank")
+    seats = F.max("safe") + F.count_if(F.col("rank") <= F.col("open"))
+    won = ranked.join(F.broadcast(open_seats), "house_no").groupBy("party", "house_no").agg(seats.alias("seats"))
     in_order = F.sort_array(F.collect_list(F.struct("house_no", "seats")))["seats"]
     return won.groupBy("party").agg(in_order).toDF(party, "seats")
 

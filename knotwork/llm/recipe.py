@@ -14,6 +14,8 @@ from knotwork.plans.slices import number_all
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
 WEIGHT_CYCLE = (1, 2, 3)
+# Below this score lie texts without letters, unknown scripts, and scraps that fit every language alike.
+MIN_LANGUAGE_SCORE = 1 / 3
 
 # Hosts, each with the start of a path.
 SITE_RULES = (

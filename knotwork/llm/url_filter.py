@@ -1,6 +1,5 @@
 """Judging URLs by many allow and block rules, of which each URL runs only the few that share a rare token with it."""
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
