@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from knotwork.llm import recipe
 from knotwork.llm.columns import unpack_row, whole_row
 from knotwork.llm.decontamination import drop_contaminated
-from knotwork.llm.language import UNDETERMINED, LanguageModel
+from knotwork.llm.language import LanguageModel
 from knotwork.llm.mixing import apply_mixture, plan_mixture
 from knotwork.llm.simhash import drop_near_duplicates
 from knotwork.plans.frames import use_all_cores
@@ -21,7 +21,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the documents whose language the model, learned from the documents' own labels, cannot determine."""
     model = LanguageModel.fit(docs.where(~recipe.is_held_out()))
     predicted = model.predict(use_all_cores(docs, "doc_id").select("text", whole_row()))
-    return unpack_row(predicted.where(F.col("lang_pred") != UNDETERMINED))
+    return unpack_row(predicted.where(F.col("score") >= recipe.MIN_LANGUAGE_SCORE))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
