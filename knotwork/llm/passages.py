@@ -21,10 +21,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from knotwork.llm.buffers import binary_array, flat_bytes, mix_bits, offsets_of
+from knotwork.llm.buffers import binary_array, offsets_of, runs
 from knotwork.llm.columns import utf8_bytes
-from knotwork.llm.segments import MAX_WINDOWS, Copies, Segments, TextBlock, segment_bytes, set_copies_aside
+from knotwork.llm.segments import MAX_WINDOWS, Copies, Segments, TextBlock, bucket_of, segment_bytes, set_copies_aside
 from knotwork.llm.suffix_array import longest_previous_factors
 
 MIN_PASSAGE_BYTES = 50
@@ -32,7 +33,7 @@ BLOCK_BYTES = 4 * 2**20
 _ROW_BYTES = 64
 _BLOCK_BYTES_PER_CROWD_SEGMENT = 1024
 
-# Records of a few bytes each travel in parcels: one row for all that one task sends to one address.
+# Records of a few bytes each travel in compressed parcels: one row for all that one task sends to one address.
 _PARCELS = "address long, records binary"
 _ANCHOR_USE = np.dtype([("anchor", "u8"), ("segments", "u4"), ("block", "u4")])
 _SHARED_ANCHOR = np.dtype([("anchor", "u8"), ("is_crowded", "?")])
@@ -63,6 +64,7 @@ def remove_repeated_passages(
     blocks = max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(corpus_bytes / block_bytes))
     # Exact copies alone reach a bucket at most once per block, and gain nothing from being dealt out.
     crowd = max(block_bytes // _BLOCK_BYTES_PER_CROWD_SEGMENT, 2 * blocks)
+    block_of = partial(TextBlock, window=min_bytes, buckets=blocks)
 
     def per_block(step: Callable[..., pa.Table], schema: str, parcels: DataFrame | None = None) -> DataFrame:
         # All three steps group the texts alike, so Spark shuffles them once and reads that shuffle three times.
@@ -71,24 +73,24 @@ def remove_repeated_passages(
             *[F.col(name).alias(name) for name in texts.columns],
         ).groupBy("block")
         if parcels is None:
-            return grouped.applyInArrow(lambda rows: step(TextBlock(rows, min_bytes)), schema)
+            return grouped.applyInArrow(lambda rows: step(block_of(rows)), schema)
         with_parcels = grouped.cogroup(parcels.groupBy("address"))
-        return with_parcels.applyInArrow(lambda rows, received: step(TextBlock(rows, min_bytes), received), schema)
+        return with_parcels.applyInArrow(lambda rows, received: step(block_of(rows), received), schema)
 
     def per_bucket(step: Callable[[pa.Table], pa.Table], parcels: DataFrame) -> DataFrame:
         return parcels.groupBy("address").applyInArrow(lambda received: step(received), _PARCELS)
 
-    anchors = per_block(partial(_report_anchors, buckets=blocks), _PARCELS)
+    anchors = per_block(_report_anchors, _PARCELS)
     shared = per_bucket(partial(_find_shared_anchors, crowd=crowd), anchors)
-    segments = per_block(partial(_send_segments, buckets=blocks), _PARCELS, shared)
+    segments = per_block(_send_segments, _PARCELS, shared)
     answers = per_bucket(partial(_find_repeated_windows, window=min_bytes), segments)
     replies = shared.withColumn("is_answer", F.lit(False)).union(answers.withColumn("is_answer", F.lit(True)))
     return per_block(_cut_passages, _RESULT, replies)
 
 
-def _report_anchors(block: TextBlock, buckets: int) -> pa.Table:
+def _report_anchors(block: TextBlock) -> pa.Table:
     anchors, counts = np.unique(block.distinct_segments()[0].anchors, return_counts=True)
-    return _pack(mix_bits(anchors) % buckets, _ANCHOR_USE, anchor=anchors, segments=counts, block=block.number)
+    return _pack(bucket_of(anchors), _ANCHOR_USE, anchor=anchors, segments=counts, block=block.number)
 
 
 def _find_shared_anchors(parcels: pa.Table, crowd: int) -> pa.Table:
@@ -116,10 +118,10 @@ def _segment_record(window: int) -> np.dtype:
     return np.dtype([*fields, ("content", "u1", (window + MAX_WINDOWS - 1,))])
 
 
-def _send_segments(block: TextBlock, parcels: pa.Table, buckets: int) -> pa.Table:
+def _send_segments(block: TextBlock, parcels: pa.Table) -> pa.Table:
     segments, _ = _outgoing(block, parcels)
     return _pack(
-        mix_bits(segments.anchors) % buckets,
+        bucket_of(segments.anchors),
         _segment_record(block.window),
         anchor=segments.anchors.astype(np.uint32),
         doc_id=segments.doc_ids,
@@ -185,10 +187,10 @@ def _pack(addresses: np.ndarray, record: np.dtype, **fields: np.ndarray | int) -
     records = np.empty(len(order), record)
     for name, values in fields.items():
         records[name] = values[order] if np.ndim(values) else values
-    recipients, counts = np.unique(addresses, return_counts=True)
-    parcels = binary_array(records.view(np.uint8), offsets_of(counts) * record.itemsize)
-    return pa.table({"address": recipients.astype(np.int64), "records": parcels})
+    addresses, compressor = addresses[order].astype(np.int64), ZstdCompressor(level=1)
+    parcels = [compressor.compress(records[run].tobytes()) for run in runs(addresses)]
+    return pa.table({"address": np.unique(addresses), "records": pa.array(parcels, pa.binary())})
 
 
 def _unpack(parcels: pa.Table, record: np.dtype) -> np.ndarray:
-    return flat_bytes(parcels["records"].combine_chunks())[0].view(record) if len(parcels) else np.empty(0, record)
+    return np.frombuffer(b"".join(map(ZstdDecompressor().decompress, parcels["records"].to_pylist())), record)

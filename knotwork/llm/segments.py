@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from knotwork.llm.buffers import flat_bytes, ranges
+from knotwork.llm.buffers import flat_bytes, mix_bits, ranges
 from knotwork.llm.suffix_array import WORD_BYTES, words_at
 
 MAX_WINDOWS = 31
@@ -48,6 +48,11 @@ class Copies(NamedTuple):
         is_repeated[self.segments.window_starts()] = is_later | is_repeated[self.originals.window_starts()]
 
 
+def bucket_of(anchors: np.ndarray) -> np.ndarray:
+    """Where the segments with these anchors meet."""
+    return anchors >> 32
+
+
 def segment_bytes(text: np.ndarray, segments: Segments, window: int) -> np.ndarray:
     """One row of bytes for each segment, filled up with zeros."""
     width = window + MAX_WINDOWS - 1
@@ -72,11 +77,14 @@ def set_copies_aside(text: np.ndarray, segments: Segments, window: int) -> tuple
 
 
 class TextBlock:
-    """The texts of one block end to end, in an order that does not depend on how the rows arrived."""
+    """The texts of one block end to end, in an order that does not depend on how the rows arrived.
 
-    def __init__(self, documents: pa.Table, window: int):
+    The high half of an anchor is the number of its bucket, so only 32 bits vary among the anchors of one bucket.
+    """
+
+    def __init__(self, documents: pa.Table, window: int, buckets: int):
         documents = documents.sort_by([("doc_id", "ascending"), ("content", "ascending")])
-        self.number, self.window = documents["block"][0].as_py(), window
+        self.number, self.window, self._buckets = documents["block"][0].as_py(), window, buckets
         self.doc_ids = documents["doc_id"].combine_chunks()
         self.text, self.offsets = flat_bytes(documents["content"].combine_chunks())
 
@@ -97,7 +105,7 @@ class TextBlock:
         segments = Segments(
             starts,
             np.minimum(lengths[run] - skipped, MAX_WINDOWS),
-            anchors[np.searchsorted(changes, starts, "right") - 1],
+            self._in_buckets(anchors[np.searchsorted(changes, starts, "right") - 1]),
             self.doc_ids.fill_null(0).to_numpy()[owners[run]],
         )
         return set_copies_aside(self.text, segments, self.window)
@@ -105,10 +113,14 @@ class TextBlock:
     def distinct_windows(self, segments: Segments) -> tuple[Segments, Copies]:
         """The segments' windows as segments of their own, each anchored by the hash of all its bytes."""
         starts, words = segments.window_starts(), words_at(self.text, "<")
-        anchors = _hash_words(words[starts + offset] << unused for offset, unused in _words_of(self.window))
-        single = Segments(starts, np.ones_like(starts), anchors, np.repeat(segments.doc_ids, segments.windows))
+        hashes = _hash_words(words[starts + offset] << unused for offset, unused in _words_of(self.window))
+        doc_ids = np.repeat(segments.doc_ids, segments.windows)
+        single = Segments(starts, np.ones_like(starts), self._in_buckets(hashes), doc_ids)
         return set_copies_aside(self.text, single, self.window)
 
+    def _in_buckets(self, hashes: np.ndarray) -> np.ndarray:
+        return mix_bits(hashes) % self._buckets << 32 | hashes.astype(np.uint32)
+
     def _anchor_changes(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions whose window has another anchor than the one before, and those anchors, stretch by stretch."""
         choices = min(MAX_WINDOWS, self.window - max(1, 2 * self.window // 5) + 1)
