@@ -1,6 +1,7 @@
 """Encoding batches of text with the tokenizers library, asking it about each distinct word only once."""
 
 import json
+import os
 import string
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from knotwork.llm.buffers import binary_array, flat_bytes, offsets_of, portions
 
 _MAX_REMEMBERED_BYTES = 48 * 2**20
-_BYTES_PER_LIBRARY_CALL = 2**16
+_BYTES_PER_LIBRARY_CALL = 2**12
 
 
 class WordEncoder:
@@ -26,6 +27,8 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str, memory: dict | None = None):
         self._memory = {} if memory is None else memory
         if not self._memory:
+            # Spark already runs a task on every core; the library's own threads would only add their memory.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = Tokenizer.from_str(tokenizer_json)
             tokenizer.no_truncation()
             tokenizer.no_padding()
@@ -34,6 +37,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid, non-null UTF-8 texts end to end, and the offset of each text's first, then the total."""
+        pa.default_memory_pool().release_unused()
         content, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[1:-1] = self._memory["cuts"][content[:-1].astype(np.uint16) << 8 | content[1:]]

@@ -30,7 +30,7 @@ KEYS_PER_PART = 2**18
 MAX_FILES = 2**17
 _MANIFEST = "manifest.json"
 _KEY = ["doc_id", "copy"]
-_PORTION_BYTES, _PORTION_TOKENS = 8 * 2**20, 2**21
+_PORTION_BYTES, _PORTION_TOKENS = 4 * 2**20, 2**20
 
 
 @dataclass(frozen=True)
