@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.arrays import count_not_above
-from knotwork.llm.columns import ROW, document_key, null_last_key, rows_by_key, unpack_row, word_count
+from knotwork.llm.columns import document_key, null_last_key, rows_by_key, unpack_row, word_count
 from knotwork.plans.frames import use_all_cores
 from knotwork.plans.scratch import materialize, materialize_measured, release
 from knotwork.plans.skew import broadcast_if_small, join_skewed, materialize_sized
@@ -16,7 +16,6 @@ MAX_REPEATS = 3
 SHARD_COUNT = 8
 BLOCK_WORDS = 2048
 _MIN_BLOCKS_PER_SOURCE = 100
-_WORD_WITH_LEADING_SPACE = r"\G[\x20\x09-\x0D]*+[^\x20\x09-\x0D]+"
 
 
 class Mixture(NamedTuple):
@@ -90,17 +89,13 @@ def plan_mixture(
 def apply_mixture(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """The mixed corpus: each planned row, with all its columns, as often as it is taken.
 
-    A copy that is taken in part has its `text` cut after the last word taken. Rows that are equal in id, text and
-    source stand in for each other.
+    Texts stay whole: the one copy per source that is taken in part counts if that is at least half of it. Rows that
+    are equal in id, text and source stand in for each other.
     """
     taken = mixture.documents.where(F.col("taken") > 0).groupBy("document")
-    taken = taken.agg(F.max("size").alias("size"), F.sum("taken").alias("taken"))
-    left = F.explode(F.sequence("taken", F.lit(1), -F.col("size")))
-    copies = rows_by_key(documents, _stratum()).join(taken, "document").withColumn("left", left)
-    text = F.col(ROW)["text"]
-    words = F.regexp_extract_all(text, F.lit(_WORD_WITH_LEADING_SPACE), 0)
-    cut = F.when(F.col("left") < F.col("size"), F.array_join(F.slice(words, 1, F.col("left").cast("int")), ""))
-    return unpack_row(copies.withColumn(ROW, F.col(ROW).withField("text", cut.otherwise(text))))
+    copies = taken.agg(F.round(F.sum("taken") / F.max("size")).cast("long").alias("copies")).where("copies > 0")
+    chosen = rows_by_key(documents, _stratum()).join(copies, "document")
+    return unpack_row(chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
 def capped_targets(sources: DataFrame, budget_share: float, max_repeats: int) -> DataFrame:

@@ -68,8 +68,10 @@ def test_shards_fill_their_quotas_and_the_mixed_corpus_is_what_was_planned(spark
 
     mixed = apply_mixture(documents, mixture)
     assert mixed.columns == documents.columns
-    words = summed((doc_id, size_of(text)) for doc_id, text in tuples(mixed, "doc_id", "text"))
-    assert words == +summed((row["doc_id"], row["taken"]) for row in planned)
+    assert set(tuples(mixed)) <= set(tuples(documents))
+    copies = Counter((doc_id, size_of(text)) for doc_id, text in tuples(mixed, "doc_id", "text"))
+    taken = +summed(((row["doc_id"], row["size"]), row["taken"]) for row in planned)
+    assert copies == +Counter({key: int(words / key[1] + 0.5) for key, words in taken.items()})
 
     again = plan_mixture(documents.repartition(5, "text"), weights, budget_share=0.8, shard_count=5)
     assert unordered(records(again.documents)) == unordered(planned)
