@@ -36,8 +36,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents until the sources meet their weights. Repeats keep their `doc_id`."""
-    mixed = apply_mixture(docs, plan_mixture(docs, recipe.cyclic_weights(docs)))
-    return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
+    return apply_mixture(docs, plan_mixture(docs, recipe.cyclic_weights(docs)))
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
