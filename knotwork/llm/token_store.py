@@ -104,8 +104,9 @@ class TokenStore:
         release(written)
         parts = _write_index(spark.read.schema(entries.schema).parquet(f"{folder.path}/keys"), folder.uri, part_count)
 
-        starts = offsets_of([sizes.get(shard) or 0 for shard in range(shard_count)]).tolist()
-        shard_files, part_files = list(map(files.get, range(shard_count))), list(map(parts.get, range(part_count)))
+        shard_numbers = range(max(files, default=-1) + 1)
+        starts = offsets_of([sizes.get(shard, 0) for shard in shard_numbers]).tolist()
+        shard_files, part_files = list(map(files.get, shard_numbers)), list(map(parts.get, range(part_count)))
         root.create_text(_MANIFEST, json.dumps(asdict(Manifest(name, id_type, shard_files, starts, part_files))))
         return cls(spark, path)
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from knotwork.llm import jobs, token_encoding
+from knotwork.llm import jobs, token_encoding, token_store
 from knotwork.llm.perfect_hash import PerfectHash
 from knotwork.llm.recipe import TOKENIZER_NAME
 from knotwork.llm.token_encoding import WordEncoder
@@ -89,6 +89,14 @@ def test_single_slots_are_read_from_large_parts(spark, tmp_path, tokenizer_file,
     assert tuples(store.fetch(asked), "doc_id", "ids") == [(7, ids_of("7")), (7, ids_of("7")), (8999, ids_of("8999"))]
 
 
+def test_shards_are_numbered_by_the_partitions_that_spark_really_makes(spark, tmp_path, tokenizer_file, monkeypatch):
+    in_order = token_store._in_order
+    monkeypatch.setattr(token_store, "_in_order", lambda texts, count: in_order(texts, count + 3))
+    documents = spark.range(500).selectExpr("id AS doc_id", "'a' AS text")
+    store = TokenStore.write(documents, str(tmp_path), tokenizer_file, end_id=2)
+    assert tuples(store.fetch(store.keys()), "doc_id", "start") == [(doc_id, 2 * doc_id) for doc_id in range(500)]
+
+
 def test_an_empty_store_is_readable_and_not_overwritten(spark, tmp_path, tokenizer_file):
     store = TokenStore.write(documents_frame(spark, []), str(tmp_path), tokenizer_file, end_id=2)
     assert records(store.fetch(store.keys())) == records(store.fetch(frame(spark, "doc_id long", (1,)))) == []
