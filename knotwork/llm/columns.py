@@ -30,7 +30,10 @@ def document_key(*further: Column | str) -> Column:
 
 def rows_by_key(documents: DataFrame, *further: Column | str) -> DataFrame:
     """One whole `ROW` for each `document_key`, partitioned by that key."""
-    return documents.select(document_key(*further), whole_row()).dropDuplicates(["document"])
+    keyed = documents.select(document_key(*further), whole_row())
+    # Keys that come from a table are nullable. A join with them would otherwise cast this one and shuffle again.
+    as_stored = F.col("document").cast(keyed.schema.toNullable()["document"].dataType)
+    return keyed.withColumn("document", as_stored).dropDuplicates(["document"])
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
