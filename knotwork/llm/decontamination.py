@@ -32,18 +32,17 @@ def contamination(
     none, are judged apart. Repeated items count once; an item without an id marks words but is not listed. Texts of
     any length are indexed whole. Other columns are ignored. An empty benchmark leaves every document clean.
     """
-    postings = materialize(postings_of(_spread(documents))) if index is None else None
+    windows = _windows(benchmark, window_words)
+    postings = None if index else _postings_for(documents, windows)
     index = index or PhraseIndex(postings)
-    items, matches = _search(index, benchmark, window_words, slop)
-    word_counts = materialize(index.word_counts())
-    if postings is not None:
-        release(postings)
+    matches, word_counts = index.search(windows.drop("item_id").distinct(), slop), materialize(index.word_counts())
+    release(postings)
 
     words = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
     hits = matches.where("is_exact").select("document", words.alias("position"))
     hits = hits.groupBy("document").agg(F.sort_array(F.collect_set("position")).alias("hit_positions"))
 
-    quoted = join_skewed(matches.select("phrase_id", "document", "is_exact").distinct(), items, "phrase_id")
+    quoted = join_skewed(matches.select("phrase_id", "document", "is_exact").distinct(), windows, "phrase_id")
     exact_items = F.collect_set(F.when(F.col("is_exact"), F.col("item_id")))
     quoted = quoted.groupBy("document").agg(
         F.sort_array(exact_items).alias("item_ids"),
@@ -61,25 +60,26 @@ def contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, *, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows, with all their columns, in which `contamination` finds no word hit."""
-    postings = materialize(postings_of(_spread(documents)))
-    _, matches = _search(PhraseIndex(postings), benchmark, window_words, slop=0)
+    windows = _windows(benchmark, window_words)
+    postings = _postings_for(documents, windows)
+    matches = PhraseIndex(postings).search(windows.drop("item_id").distinct())
     contaminated = likely_small(matches.select("document").distinct())
     release(postings, matches)
     keyed = documents.select(whole_row(), document_key())
     return unpack_row(where_not_in(keyed, contaminated, "document"))
 
 
-def _spread(documents: DataFrame) -> DataFrame:
-    return use_all_cores(documents.select("doc_id", "text"), "doc_id")
+def _postings_for(documents: DataFrame, windows: DataFrame) -> DataFrame:
+    spread = use_all_cores(documents.select("doc_id", "text"), "doc_id")
+    return materialize(postings_of(spread, windows.select(F.explode("terms"))))
 
 
-def _search(index: PhraseIndex, benchmark: DataFrame, window_words: int, slop: int) -> tuple[DataFrame, DataFrame]:
-    """Which `item_id` holds which `phrase_id`, and the matches of those phrases. Equal windows are one phrase."""
+def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each `item_id` with the `terms` of each of its windows. Equal windows share a `phrase_id`."""
     if window_words < 1:
         raise ValueError("window_words must be positive")
     items = benchmark.select("item_id", terms_of("text").alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.slice("words", start, window_words))
     windows = items.select("item_id", F.explode(windows).alias("terms")).distinct()
-    windows = windows.withColumn("phrase_id", F.unhex(F.md5(F.array_join("terms", " "))))
-    return windows.drop("terms"), index.search(windows.select("phrase_id", "terms").distinct(), slop)
+    return windows.withColumn("phrase_id", F.xxhash64("terms"))

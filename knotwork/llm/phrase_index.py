@@ -15,15 +15,25 @@ _CANDIDATE = ["phrase_id", "document", "start"]
 
 
 def terms_of(text: Column | str) -> Column:
-    """The text's words as the index holds them, with A to Z in lower case. Null has none."""
-    return F.transform(_words(text), ascii_lower)
+    """The text's words as the index holds them: 64-bit hashes, taken with A to Z in lower case. Null has none."""
+    return F.transform(_words(text), _term)
 
 
-def postings_of(documents: DataFrame) -> DataFrame:
-    """A row for each word of each document: its `term`, the document's `doc_id` and `digest`, and its `position`."""
-    keyed = documents.select("doc_id", document_key()["digest"].alias("digest"), "text")
-    words = keyed.select("doc_id", "digest", F.posexplode(_words("text")).alias("position", "word"))
-    return words.select(ascii_lower(F.col("word")).alias("term"), "doc_id", "digest", "position")
+def postings_of(documents: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
+    """A row for each word of each document: its `term`, the document's `doc_id` and `digest`, and its `position`.
+
+    An index that will be asked only for a known `vocabulary` of terms does without the lists of all others. It still
+    keeps each document's last posting, which tells its length.
+    """
+    keyed = documents.select("doc_id", document_key()["digest"].alias("digest"), _words("text").alias("words"))
+    # Ahead of a plain explode Spark would split each text twice more, to skip those without words.
+    each_word = F.posexplode_outer("words").alias("position", "word")
+    words = keyed.withColumn("last", F.size("words") - 1).select("doc_id", "digest", "last", each_word)
+    postings = words.where(F.col("position").isNotNull()).withColumn("term", _term(F.col("word")))
+    if vocabulary is not None:
+        wanted = likely_small(vocabulary.toDF("term").distinct().withColumn("is_wanted", F.lit(True)))
+        postings = postings.join(wanted, "term", "left").where("is_wanted OR position = last")
+    return postings.select("term", "doc_id", "digest", "position")
 
 
 @dataclass(frozen=True)
@@ -52,10 +62,11 @@ class PhraseIndex:
             raise ValueError("slop must not be negative")
         shifts = F.explode(F.sequence(F.lit(-slop), F.lit(slop)))
         terms, term_bytes = materialize_sized(self._ranked_terms(phrases))
+        rare_terms = broadcast_if_small(terms.where(F.col("rarity") <= 2), term_bytes)
+        rare_lists = materialize(_of_terms(self.postings, rare_terms))
 
         def offset_list(rarity: Column | int) -> DataFrame:
-            chosen = broadcast_if_small(terms.where(F.col("rarity") == rarity), term_bytes)
-            found = _keyed(join_skewed(self.postings, chosen, "term"))
+            found = _keyed(join_skewed(rare_lists, rare_terms.where(F.col("rarity") == rarity), "term"))
             return found.withColumn("start", F.col("position") - F.col("offset")).select(*_CANDIDATE)
 
         rarest = offset_list(1).withColumn("shift", shifts).withColumn("nearby", F.col("start") + F.col("shift"))
@@ -67,14 +78,14 @@ class PhraseIndex:
         expected = join_skewed(candidates, broadcast_if_small(terms, term_bytes), "phrase_id")
         position = F.col("start") + F.col("offset") + F.col("shift")
         expected = expected.withColumn("shift", shifts).withColumn("position", position)
-        nearby = where_in(self.postings, likely_small(candidates.select("document.digest").distinct()), "digest")
-        nearby = where_in(nearby, broadcast_if_small(terms.select("term").distinct(), term_bytes), "term")
-        present = expected.join(_keyed(nearby), ["document", "position", "term"])
+        nearby = self.postings.join(likely_small(candidates.select("document.digest").distinct()), "digest", "semi")
+        nearby = _keyed(_of_terms(nearby, broadcast_if_small(terms, term_bytes)))
+        present = expected.join(nearby, ["document", "position", "term"])
         nearest = present.groupBy(*_CANDIDATE, "length", "offset").agg(F.min(F.abs("shift")).alias("shift"))
         matches = nearest.groupBy(*_CANDIDATE, "length").agg(F.count("*").alias("found"), F.max("shift").alias("shift"))
         complete = matches.where(F.col("found") == F.col("length"))
         stored = materialize(complete.select(*_CANDIDATE, "length", (F.col("shift") == 0).alias("is_exact")))
-        release(terms, candidates)
+        release(terms, rare_lists, candidates)
         return stored
 
     def _ranked_terms(self, phrases: DataFrame) -> DataFrame:
@@ -82,7 +93,7 @@ class PhraseIndex:
         each_term = F.posexplode("terms").alias("offset", "term")
         terms = phrases.select("phrase_id", F.size("terms").alias("length"), each_term)
         vocabulary = likely_small(terms.select("term").distinct())
-        frequencies = where_in(self.postings.select("term"), vocabulary, "term").groupBy("term").count()
+        frequencies = _of_terms(self.postings, vocabulary).groupBy("term").count()
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         counted = join_skewed(terms, frequencies, "term", "left")
         return counted.withColumn("rarity", F.row_number().over(rarest_first)).drop("count")
@@ -92,5 +103,13 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(text_or_empty(text), F.lit(_WORD), 0)
 
 
+def _term(word: Column) -> Column:
+    return F.xxhash64(ascii_lower(word))
+
+
+def _of_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    return where_in(postings, terms.select("term"), "term")
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("document", F.struct("doc_id", "digest")).drop("doc_id", "digest")
