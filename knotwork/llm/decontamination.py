@@ -25,7 +25,7 @@ def contamination(
 
     An item's windows are its runs of `window_words` words; a shorter item is one window. The result has `doc_id`,
     `n_words`, the `hit_positions` of the words inside any occurrence of a window, the `item_ids` with such a window,
-    and the `near_item_ids` that have only proximity matches, with words up to `slop` places off. Lists are sorted.
+    and the `near_item_ids` that have only proximity matches, with words up to `slop` places late. Lists are sorted.
     Pass the stored `index` of these documents to check a further benchmark without building it again.
 
     Null and empty texts have no words. Repeated rows come out alike, and different texts under one id, or under

@@ -54,13 +54,13 @@ class PhraseIndex:
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """A scratch table of the matches of `phrases`, which have a unique `phrase_id` and a list of `terms`.
 
-        A match has the `phrase_id`, the `document`, the position at which the phrase would `start` judging by its
-        rarest term, and the phrase's `length`. Each other term stands at most `slop` words from where the phrase
-        expects it. The match `is_exact` if all stand right there, and is otherwise a proximity match.
+        A match has the `phrase_id`, the `document`, a `start` and the phrase's `length`. Each term stands where a
+        phrase from that start expects it, or at most `slop` words later; so an inserted word costs 1 and a swap 2.
+        The match `is_exact` if no term is late, and is otherwise a proximity match.
         """
         if slop < 0:
             raise ValueError("slop must not be negative")
-        shifts = F.explode(F.sequence(F.lit(-slop), F.lit(slop)))
+        start = F.col("start")
         terms, term_bytes = materialize_sized(self._ranked_terms(phrases))
         rare_terms = broadcast_if_small(terms.where(F.col("rarity") <= 2), term_bytes)
         rare_lists = materialize(_of_terms(self.postings, rare_terms))
@@ -69,22 +69,23 @@ class PhraseIndex:
             found = _keyed(join_skewed(rare_lists, rare_terms.where(F.col("rarity") == rarity), "term"))
             return found.withColumn("start", F.col("position") - F.col("offset")).select(*_CANDIDATE)
 
-        rarest = offset_list(1).withColumn("shift", shifts).withColumn("nearby", F.col("start") + F.col("shift"))
+        rarest = offset_list(1).withColumn("nearby", F.explode(F.sequence(start - slop, start + slop)))
         second = offset_list(F.least("length", F.lit(2))).withColumnRenamed("start", "nearby")
         agreed = join_skewed(rarest, second, ["phrase_id", "document", "nearby"], "left_semi")
-        candidates = materialize(agreed.select(*_CANDIDATE).distinct())
+        possible = agreed.withColumn("start", F.explode(F.sequence(start - slop, start)))
+        candidates = materialize(possible.select(*_CANDIDATE).distinct())
 
         # The remaining lists are long, so they are cut down to the candidates' documents before they are intersected.
         expected = join_skewed(candidates, broadcast_if_small(terms, term_bytes), "phrase_id")
-        position = F.col("start") + F.col("offset") + F.col("shift")
-        expected = expected.withColumn("shift", shifts).withColumn("position", position)
+        expected = expected.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(slop))))
+        expected = expected.withColumn("position", start + F.col("offset") + F.col("shift"))
         nearby = self.postings.join(likely_small(candidates.select("document.digest").distinct()), "digest", "semi")
         nearby = _keyed(_of_terms(nearby, broadcast_if_small(terms, term_bytes)))
         present = expected.join(nearby, ["document", "position", "term"])
-        nearest = present.groupBy(*_CANDIDATE, "length", "offset").agg(F.min(F.abs("shift")).alias("shift"))
-        matches = nearest.groupBy(*_CANDIDATE, "length").agg(F.count("*").alias("found"), F.max("shift").alias("shift"))
-        complete = matches.where(F.col("found") == F.col("length"))
-        stored = materialize(complete.select(*_CANDIDATE, "length", (F.col("shift") == 0).alias("is_exact")))
+        nearest = present.groupBy(*_CANDIDATE, "length", "offset").agg(F.min("shift").alias("shift"))
+        is_match = ((F.count("*") == F.col("length")) & (F.min("shift") == 0)).alias("is_match")
+        judged = nearest.groupBy(*_CANDIDATE, "length").agg(is_match, (F.max("shift") == 0).alias("is_exact"))
+        stored = materialize(judged.where("is_match").drop("is_match"))
         release(terms, rare_lists, candidates)
         return stored
 

@@ -2,6 +2,8 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
+
 from knotwork.llm import jobs
 from knotwork.llm.decontamination import contamination, drop_contaminated
 from knotwork.llm.phrase_index import PhraseIndex, postings_of
@@ -54,18 +56,16 @@ def test_awkward_rows_match_brute_force(spark):
     assert unordered(tuples(kept, "doc_id", "text")) == unordered(clean)
 
 
-def test_a_stored_index_finds_proximity_matches(spark, tmp_path):
-    texts = ["x one two three four", "one two x three four", "two one three four", "one x x two three x x four", "one"]
+@pytest.mark.parametrize(("common", "slop", "near"), [("one", 1, [1]), ("one", 2, [1, 2]), ("one two", 2, [1, 2])])
+def test_a_stored_index_finds_proximity_matches_whichever_term_is_rarest(spark, tmp_path, common, slop, near):
+    texts = ["x one two three four", "one two x three four", "two one three four", "one x two three x x four", common]
     documents = documents_frame(spark, [document(doc_id, text) for doc_id, text in enumerate(texts)])
     postings_of(documents).write.parquet(str(tmp_path / "postings"))
     index = PhraseIndex(spark.read.parquet(str(tmp_path / "postings")))
-    found = contamination(documents, frame(spark, BENCHMARK, (8, "One two three four")), slop=1, index=index)
+    found = contamination(documents, frame(spark, BENCHMARK, (8, "One two three four")), slop=slop, index=index)
     assert tuples(found, "doc_id", "hit_positions", "item_ids", "near_item_ids") == [
         (0, [1, 2, 3, 4], [8], []),
-        (1, [], [], [8]),
-        (2, [], [], [8]),
-        (3, [], [], []),
-        (4, [], [], []),
+        *[(doc_id, [], [], [8] if doc_id in near else []) for doc_id in range(1, len(texts))],
     ]
 
 
