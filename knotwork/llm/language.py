@@ -4,7 +4,6 @@ Each language has a kernel ridge regression against the rest, expressed in the k
 """
 
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -18,7 +17,7 @@ from knotwork.learning.matrices import sum_over_batches
 from knotwork.llm.columns import ROW, unpack_row, whole_row
 from knotwork.llm.spectrum import SLOT_BITS, Spectra, spectra_of
 from knotwork.plans.scratch import materialize, release
-from knotwork.plans.skew import join_skewed, likely_small, top_per_key
+from knotwork.plans.skew import top_per_key
 
 UNDETERMINED = "und"
 # Regression outputs of 1 and 0 for two languages become scores in the ratio e**6, about 400, to 1.
@@ -55,10 +54,8 @@ class LanguageModel:
         `max_languages` commonest languages. The landmarks are drawn from it, from each language in turn. Rows without
         a label or a letter are ignored; if there are no others, the model finds every text undetermined.
         """
-        labelled = labelled.select("text", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
-        common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
-        usable = labelled.where(F.col("lang").isin([row["lang"] for row in common]) & _has_letter())
-        sample = materialize(_sample(usable, texts_per_language, seed))
+        usable = labelled.select("text", F.col("lang").cast("string")).where(F.col("lang").isNotNull() & _has_letter())
+        sample = materialize(_sample(usable, texts_per_language, max_languages, seed))
         languages = sorted(row["lang"] for row in sample.select("lang").distinct().collect())
         if not languages:
             return cls([], np.empty(0, np.uint32), np.empty((0, 0), np.float32), max_length)
@@ -108,12 +105,17 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, per_language: int, seed: int) -> DataFrame:
-    """The texts with the smallest hashes in each `lang`, with their `turn`. Only hashes are shuffled to find them."""
+def _sample(labelled: DataFrame, per_language: int, max_languages: int, seed: int) -> DataFrame:
+    """The distinct texts with the smallest hashes in each `lang`, with their `turn`.
+
+    A sketched count says how small such a hash must be, so a language's task receives only a few more than it keeps.
+    """
     drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-    chosen = top_per_key(drawn.select("lang", "draw").distinct(), ["lang"], [F.asc("draw")], per_language, "turn")
-    sample = join_skewed(drawn, likely_small(chosen), ["lang", "draw"]).distinct()
-    return sample.select("lang", "turn", F.make_valid_utf8("text").alias("text"))
+    sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("size"))
+    common = F.broadcast(sizes.orderBy(F.desc("size"), "lang").limit(max_languages))
+    likely = drawn.join(common, "lang").where((F.col("draw") / 2.0**64 + 0.5) * F.col("size") < 1.3 * per_language + 30)
+    chosen = top_per_key(likely.distinct(), ["lang"], [F.asc("draw")], per_language, "turn")
+    return chosen.select("lang", "turn", F.make_valid_utf8("text").alias("text"))
 
 
 def _landmark_bits(landmarks: DataFrame, max_length: int) -> tuple[np.ndarray, np.ndarray]:
