@@ -5,6 +5,7 @@ Each language has a kernel ridge regression against the rest, expressed in the k
 
 import zlib
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -79,7 +80,7 @@ class LanguageModel:
         """Add to each row the `lang_pred` of its whole `text`, from the text alone, and a `score` between 0 and 1.
 
         The score is the winner's share in a softmax of the regression outputs. A text that is null or has no letter
-        is `und` with score 0. Ties go to the language that sorts first, and equal texts get the same language. Other
+        is `und` with score 0. Ties go to the language that sorts first, and equal texts come out alike. Other
         columns pass through, unless they are named like an added one. An empty table gives an empty result.
         """
         languages, max_length = pa.array([*self.languages, UNDETERMINED]), self.max_length
@@ -90,7 +91,7 @@ class LanguageModel:
             winners, scores = np.full(len(texts), len(languages) - 1), np.zeros(len(texts))
             judged = np.flatnonzero(np.asarray(texts.is_valid()))
             for portion, spectra in spectra_of(texts.drop_null(), max_length):
-                outputs = spectra.times(lambda slots: _rows_at(slots, *model.value))
+                outputs = spectra.times(lambda slots: _rows_at(slots, *model.value).astype(np.float64))
                 winners[judged[portion]] = outputs.argmax(axis=1)
                 odds = np.exp(_SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True)))
                 scores[judged[portion]] = 1 / odds.sum(axis=1)
@@ -127,10 +128,12 @@ def _landmark_bits(landmarks: DataFrame, max_length: int) -> tuple[np.ndarray, n
         bitmaps = (np.packbits(np.bincount(slots, minlength=2**SLOT_BITS) > 0) for slots in held)
         return pa.array([zlib.compress(bitmap, 1) for bitmap in bitmaps], pa.binary())
 
-    collected = sorted(bytes(row[0]) for row in landmarks.select(slot_bitmap("text")).collect())
-    bitmaps = np.array([np.frombuffer(zlib.decompress(bitmap), np.uint8) for bitmap in collected])
-    slots = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(bitmaps))).astype(np.uint32)
-    by_eight = (np.unpackbits(bitmaps[first : first + 8], axis=1)[:, slots] for first in range(0, len(bitmaps), 8))
+    def held(bitmap: bytes) -> np.ndarray:
+        return np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8))
+
+    bitmaps = sorted(bytes(row[0]) for row in landmarks.select(slot_bitmap("text")).collect())
+    slots = np.flatnonzero(reduce(np.bitwise_or, map(held, bitmaps))).astype(np.uint32)
+    by_eight = ([held(bitmap)[slots] for bitmap in bitmaps[first : first + 8]] for first in range(0, len(bitmaps), 8))
     return slots, np.column_stack([np.packbits(bits, axis=0)[0] for bits in by_eight])
 
 

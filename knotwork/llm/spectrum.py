@@ -40,7 +40,7 @@ class Spectra:
         for run in runs(columns // _SLOTS_PER_PRODUCT):
             first = columns[run.start]
             factor = matrix_rows(slots[first : first + _SLOTS_PER_PRODUCT])
-            presence = np.zeros((len(factor), len(self.lengths)), np.float32)
+            presence = np.zeros((len(factor), len(self.lengths)), factor.dtype)
             presence[columns[run] - first, self.rows[run]] = 1
             product = product + presence.T @ factor
         return product / self.lengths[:, None]

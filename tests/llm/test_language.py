@@ -26,7 +26,7 @@ def test_products_of_spectra_are_the_presence_kernel():
     spectra = Spectra(pa.array(texts), 4)
     for row, own in enumerate(grams):
         held = spectra.slots[spectra.rows == row]
-        kernel = spectra.times(lambda slots: np.isin(slots, held)[:, None]) / spectra.lengths[row]
+        kernel = spectra.times(lambda slots: 1.0 * np.isin(slots, held)[:, None]) / spectra.lengths[row]
         assert kernel[:, 0] == pytest.approx([len(own & other) / math.sqrt(len(own) * len(other)) for other in grams])
 
 
