@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from knotwork.llm.buffers import binary_array, flat_bytes, offsets_of, portions
 
-_MAX_REMEMBERED_BYTES = 48 * 2**20
+_MAX_REMEMBERED_BYTES = 24 * 2**20
 _BYTES_PER_LIBRARY_CALL = 2**12
 
 

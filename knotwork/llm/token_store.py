@@ -4,7 +4,7 @@ import json
 import math
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from functools import cache
 from pathlib import Path
@@ -30,7 +30,8 @@ KEYS_PER_PART = 2**18
 MAX_FILES = 2**17
 _MANIFEST = "manifest.json"
 _KEY = ["doc_id", "copy"]
-_PORTION_BYTES, _PORTION_TOKENS = 4 * 2**20, 2**20
+_PORTION_BYTES, _PORTION_TOKENS = 2 * 2**20, 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,8 @@ class TokenStore:
 
         # A worker keeps a broadcast value between tasks, and with it the words that its encoder has learned.
         encoder = spark.sparkContext.broadcast((tokenizer_json, {}))
-        written = materialize(_write_shards(_in_order(texts, shard_count), folder.uri, encoder, end_id, id_type))
+        with _small_batches(spark):
+            written = materialize(_write_shards(_in_order(texts, shard_count), folder.uri, encoder, end_id, id_type))
         encoder.unpersist()
         shards = written.groupBy("shard").agg(F.max("file").alias("file"), F.sum("n_tokens").alias("size")).collect()
         files, sizes = ({shard["shard"]: shard[column] for shard in shards} for column in ("file", "size"))
@@ -174,6 +176,17 @@ class TokenReader(ExitStack):
         return _read_ids(shard, np.dtype(self._manifest.id_type), slots["offset"], slots["n_tokens"])
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have Spark hand texts to Python a portion at a time. Both sides hold a batch several times over."""
+    usual = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, _PORTION_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, usual)
+
+
 def _file_count(spark: SparkSession, wanted: float) -> int:
     return min(max(spark.sparkContext.defaultParallelism, math.ceil(wanted)), MAX_FILES)
 
