@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops meet the same generated classes at every step, and one job needs more than the 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session. With isolation, tasks ask for each name that the compiler tries over RPC.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
