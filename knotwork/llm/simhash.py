@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from knotwork.llm.buffers import offsets_of, ranges, runs
-from knotwork.llm.columns import document_key, rows_by_key, unpack_row, utf8_bytes
+from knotwork.llm.columns import document_key, unpack_row, utf8_bytes, whole_row
 from knotwork.llm.pigeonhole import BITS, BitPartitions, bit_matrix
 from knotwork.operators.connectivity import component_leaders
 from knotwork.plans.frames import use_all_cores
 from knotwork.plans.scratch import materialize, materialize_measured, release
-from knotwork.plans.skew import join_skewed, likely_small
+from knotwork.plans.skew import broadcast_if_small, join_skewed, likely_small, materialize_sized, where_in, where_not_in
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -67,9 +67,21 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each of the `near_duplicate_groups`: one with the smallest id."""
-    firsts = _grouped(documents, shingle_words, max_distance).select(F.col("first").alias("document")).distinct()
-    return unpack_row(rows_by_key(documents).join(firsts, "document", "left_semi"))
+    """Exactly one row, with all its columns, of each of the `near_duplicate_groups`: one with the smallest id.
+
+    The texts are filtered by the keys that go, so they are shuffled only if those are too many to broadcast. If a
+    row that stays is repeated, its key goes too, and a second scan brings back one row for it.
+    """
+    grouped = _grouped(documents, shingle_words, max_distance)
+    keys = grouped.groupBy("document", (F.col("document") == F.col("first")).alias("stays")).count()
+    surplus, size = materialize_sized(keys.where(~F.col("stays") | (F.col("count") > 1)))
+    repeated = surplus.where("stays").select("document")
+
+    keyed = documents.select(document_key(), whole_row())
+    kept = where_not_in(keyed, broadcast_if_small(surplus.select("document"), size), "document")
+    if not repeated.isEmpty():
+        kept = kept.union(where_in(keyed, likely_small(repeated), "document").dropDuplicates(["document"]))
+    return unpack_row(kept)
 
 
 def hamming_links(

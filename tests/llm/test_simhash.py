@@ -8,7 +8,9 @@ from xxhash import xxh64_intdigest
 from knotwork.llm import jobs
 from knotwork.llm.pigeonhole import BitPartitions, allocate_thresholds, cheapest_partition_count
 from knotwork.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups, simhash
+from knotwork.plans import skew
 from tests.llm.corpus import awkward_documents, document, documents_frame, prose, unordered
+from tests.support.session import plan_of, settings
 from tests.support.tables import frame, read_export, records, tuples
 
 
@@ -69,6 +71,17 @@ def test_awkward_rows_match_brute_force(spark):
     assert unordered(survivors) == unordered({(first, min(groups[value])) for _, value, first in expected})
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, -1])
+def test_texts_are_shuffled_only_if_the_dropped_keys_are_too_many(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    texts = [prose(random.Random(seed), 50) for seed in range(3)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (3, texts[1]), (None, texts[2]), (None, texts[2])]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(frame(spark, "doc_id long, text string", *rows))
+        assert ("SortMergeJoin" in plan_of(kept)) == (broadcast_bytes < 0)
+        assert unordered(tuples(kept)) == unordered([(1, texts[0]), (3, texts[1]), (None, texts[2])])
+
+
 def test_texts_of_several_stretches_are_hashed_whole(spark):
     texts = [prose(random.Random(1), 400_000), f"a{' ' * 2**21}b", f"a b {'c' * 2**21} d{' ' * 2**21}e"]
     found = documents_frame(spark, [document(*each) for each in enumerate(texts)]).select("doc_id", simhash("text"))
