@@ -177,8 +177,8 @@ class _Scorer:
     def _cut(self, queries: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The best entries of each line of `scores`, up to its query's limit; of equal ones the leftmost."""
         digits, limits, floors = self.search.digits, self.limits[queries], self.floors[queries]
-        for line in np.flatnonzero(np.isinf(floors) & (limits < scores.shape[1])):
-            floors[line] = np.partition(scores[line], -limits[line])[-limits[line]]
+        for line in np.flatnonzero((floors == self.search.min_score) & (limits < scores.shape[1])):
+            floors[line] = max(floors[line], np.partition(scores[line], -limits[line])[-limits[line]])
         # A score just under the floor may still tie with it once rounded.
         line, column = np.nonzero(scores >= floors[:, None] - (0.0 if digits is None else 10.0**-digits))
         score = scores[line, column] if digits is None else scores[line, column].round(digits) + 0.0
