@@ -20,8 +20,8 @@ from knotwork.plans.scratch import materialize, release
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language the model, learned from the documents' own labels, cannot determine."""
     model = LanguageModel.fit(docs.where(~recipe.is_held_out()))
-    predicted = model.predict(use_all_cores(docs, "doc_id").select("text", whole_row()))
-    return unpack_row(predicted.where(F.col("score") >= recipe.MIN_LANGUAGE_SCORE))
+    predicted = model.predict(use_all_cores(docs, "doc_id").select("text", whole_row()), recipe.MIN_LANGUAGE_OUTPUT)
+    return unpack_row(predicted.where(F.col("score") >= recipe.min_language_score(len(model.languages))))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -76,12 +76,15 @@ class LanguageModel:
         weights = np.concatenate([_unpacked(holders[block]) @ duals for block in blocks])
         return cls(languages, slots, weights.astype(np.float32), max_length)
 
-    def predict(self, documents: DataFrame) -> DataFrame:
+    def predict(self, documents: DataFrame, min_output: float = -np.inf) -> DataFrame:
         """Add to each row the `lang_pred` of its whole `text`, from the text alone, and a `score` between 0 and 1.
 
         The score is the winner's share in a softmax of the regression outputs. A text that is null or has no letter
         is `und` with score 0. Ties go to the language that sorts first, and equal texts come out alike. Other
         columns pass through, unless they are named like an added one. An empty table gives an empty result.
+
+        A share only compares the known languages, and says nothing of whether the text resembles any. The winner's
+        output does, so a text for which it is below `min_output` is `und` with score 0 as well.
         """
         languages, max_length = pa.array([*self.languages, UNDETERMINED]), self.max_length
         model = documents.sparkSession.sparkContext.broadcast((self.slots, self.weights))
@@ -92,9 +95,11 @@ class LanguageModel:
             judged = np.flatnonzero(np.asarray(texts.is_valid()))
             for portion, spectra in spectra_of(texts.drop_null(), max_length):
                 outputs = spectra.times(lambda slots: _rows_at(slots, *model.value).astype(np.float64))
-                winners[judged[portion]] = outputs.argmax(axis=1)
+                is_known = outputs.max(axis=1) >= min_output
+                known, outputs = judged[portion][is_known], outputs[is_known]
+                winners[known] = outputs.argmax(axis=1)
                 odds = np.exp(_SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True)))
-                scores[judged[portion]] = 1 / odds.sum(axis=1)
+                scores[known] = 1 / odds.sum(axis=1)
             return pa.StructArray.from_arrays([languages.take(winners), scores], ["lang_pred", "score"])
 
         text = F.when(_has_letter() & F.lit(bool(self.languages)), F.make_valid_utf8("text"))

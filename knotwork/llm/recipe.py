@@ -14,8 +14,10 @@ from knotwork.plans.slices import number_all
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
 WEIGHT_CYCLE = (1, 2, 3)
-# Below this score lie texts without letters, unknown scripts, and scraps that fit every language alike.
-MIN_LANGUAGE_SCORE = 1 / 3
+# A language's regression gives its own prose about 1. Unknown scripts get up to about 0.1, for spaces and punctuation.
+MIN_LANGUAGE_OUTPUT = 0.15
+# A text that fits every language alike gives each an even share. A winner must score this many times as much.
+MIN_LANGUAGE_LIFT = 4 / 3
 
 # Hosts, each with the start of a path.
 SITE_RULES = (
@@ -53,6 +55,11 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
+def min_language_score(language_count: int) -> float:
+    """The score below which a choice among so many languages is a mere guess. A sole language always scores 1."""
+    return MIN_LANGUAGE_LIFT / language_count if language_count > 1 else 1.0
+
+
 def cyclic_weights(documents: DataFrame) -> DataFrame:
     """Each `source` with its `weight`: those of `WEIGHT_CYCLE` again and again, by code point and with null last."""
     sources = materialize(documents.select("source").distinct()).withColumn("key", null_last_key(F.col("source")))

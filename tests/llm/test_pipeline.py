@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 import corpus_pipeline
 from knotwork.plans.scratch import materialize
 from tests.llm.corpus import SYLLABLES, awkward_documents, document, documents_frame, prose, write_tables
@@ -37,6 +39,17 @@ def test_each_stage_removes_what_it_should_and_keeps_clean_documents(spark, tmp_
     assert tuples(write(spark, mixed, folder), "doc_id") == tuples(mixed, "doc_id")
 
 
+@pytest.mark.parametrize("language_count", [1, 2, 3])
+def test_unknown_scripts_are_dropped_however_few_languages_are_labelled(spark, tmp_path, language_count):
+    chance, languages = random.Random(11), [*SYLLABLES][:language_count]
+    clean = [document(n, prose(chance, 3 + 100 * (n % 5), lang), lang) for n, lang in enumerate(languages * 20)]
+    # Made up for the test: sentences in scripts that no labelled text has, and a scrap.
+    odd_texts = ["これは作り物の文章です", "αυτό είναι ένα φτιαχτό κείμενο, για δοκιμή. " * 30, "xq"]
+    docs = documents_frame(spark, clean + [document(100 + n, text, None) for n, text in enumerate(odd_texts)])
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, str(tmp_path))
+    assert tuples(kept, "doc_id") == [(row["doc_id"],) for row in clean]
+
+
 def test_awkward_rows_pass_through_all_stages(spark, tmp_path):
     folder = write_tables(
         tmp_path,
