@@ -26,12 +26,20 @@ class Slices:
     """Cuts through the ascending order (nulls first) of `keys` and `order`. Keys must not be null.
 
     The cuts come from a sample of `like`, which may be a cheaper stand-in for the rows that are processed later.
-    They decide only where a row is processed, never what the result is.
+    They decide only where a row is processed, never what the result is. The columns `then_by` continue the order
+    without being cut, so they may be bulky.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None):
-        self.keys, self.order = list(keys), list(order)
-        position = F.struct(*self.keys, *self.order)
+    def __init__(
+        self,
+        like: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+        then_by: Sequence[str] = (),
+    ):
+        self.keys, self.order = list(keys), [*order, *then_by]
+        position = F.struct(*keys, *order)
         positions = like.select(position.alias("position"))
         row_count = positions.count() if row_count is None else row_count
         cores = like.sparkSession.sparkContext.defaultParallelism
