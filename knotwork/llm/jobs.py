@@ -1,7 +1,8 @@
 """Runnable corpus jobs. Each applies one operator to a whole table of a folder and reports a row per input row.
 
-The tables are `documents` (doc_id, text, lang, source), `embeddings` (vec_id, embedding), `pages` (page_id, url) and
-`benchmark` (item_id, text). Bulky outputs are reported as checksums, so that two runs are easy to compare.
+The tables are `documents` (doc_id, text, lang, source), `embeddings` (vec_id, embedding), `pages` (page_id, url),
+`benchmark` (item_id, text) and `conversations` (conv_id, turn, role, text). Bulky outputs are reported as checksums, so
+that two runs are easy to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 
 from knotwork.llm import recipe
 from knotwork.llm.columns import utf8_bytes
+from knotwork.llm.conversations import repair_conversations, repaired_turns
 from knotwork.llm.decontamination import WINDOW_WORDS, contamination
 from knotwork.llm.identifiers import KINDS
 from knotwork.llm.language import LanguageModel
+from knotwork.llm.license_templates import BASE_PHRASES, template_table
+from knotwork.llm.licenses import scan_licenses
 from knotwork.llm.mixing import MAX_REPEATS, SHARD_COUNT, plan_mixture
 from knotwork.llm.neighbors import nearest_neighbors
 from knotwork.llm.passages import MIN_PASSAGE_BYTES, remove_repeated_passages
@@ -20,6 +24,7 @@ from knotwork.llm.recipe import read_table
 from knotwork.llm.sharding import assign_shards
 from knotwork.llm.simhash import MAX_DISTANCE, near_duplicate_groups
 from knotwork.llm.url_filter import PATTERN, SITE, judge_urls, rule_table
+from knotwork.llm.whitening import COMPONENTS, Whitening
 from knotwork.plans.frames import use_all_cores
 
 
@@ -121,3 +126,37 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, *, window_words: int =
         (F.size("hit_positions") > 0).alias("contaminated"),
         F.size("near_item_ids").cast("long").alias("n_near_items"),
     )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses that it names or quotes, and locate the base phrases among them.
+
+    The `score` is the similarity of the document's best match, and 0 without one.
+    """
+    scanned = scan_licenses(read_table(spark, data_dir, "documents", "doc_id", "text"), template_table(spark))
+    base = F.filter("spans", lambda span: span["name"].isin(*BASE_PHRASES))
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max("spans.similarity"), F.lit(0.0)).alias("score"),
+    )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite all conversations, by the cheapest edits, so that user and assistant take turns; a row per turn."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, *, components: int = COMPONENTS) -> DataFrame:
+    """Project every embedding on the main components of the distinct ones, scaled to unit variance."""
+    vectors = read_table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return Whitening.fit(vectors, components).transform(vectors).drop("embedding")
