@@ -37,13 +37,14 @@ def bridge_node_estimates(
     data_dir: str,
     *,
     tolerance: float = ranking.BRIDGE_TOLERANCE,
+    top: int = ranking.TOP_BRIDGES,
 ) -> DataFrame:
     """Estimate how many shortest paths run through each node, showing whose deletion would hurt path search most.
 
-    The work follows from `tolerance`, the largest standard error that a `path_share` may have; 0 gives exact values.
+    The work follows from `tolerance`, the relative standard error allowed for the `top` nodes; 0 gives exact values.
     """
     graph = Tables(spark, data_dir).graph()
-    return ranking.betweenness(SimpleGraph(graph.nodes, graph.edges), tolerance)
+    return ranking.betweenness(SimpleGraph(graph.nodes, graph.edges), tolerance, top)
 
 
 def link_prediction(

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.functions.times import is_live
-from knotwork.jobs.output import log_number, output_folder
+from knotwork.jobs.output import output_folder
 from knotwork.jobs.settings import CACHE_TTL_SECONDS, EXPORTED_AT, LOGS_END_AT
 from knotwork.operators import cache
 from knotwork.plans.frames import union_all
 from knotwork.sources.schemas import CACHE_KEY
 from knotwork.stores import CacheStore, Tables
+from knotwork.stores.base import DEFAULT_RETAINED
 from knotwork.streaming import StoreFeed
 
 
@@ -21,13 +22,14 @@ def cache_apply_calls(
     data_dir: str,
     *,
     default_ttls: Mapping[str, int] = CACHE_TTL_SECONDS,
+    retain: int = DEFAULT_RETAINED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the logged set, delete and clear calls, once, to the cache store, which starts from the export."""
+    """Apply the logged set, delete and clear calls, each once, to the cache store, which starts from the export."""
     tables = Tables(spark, data_dir)
     store = CacheStore(spark, output_folder(spark, output_dir), default_ttls)
-    calls = tables["cache_calls"]
-    store.apply_calls(calls, start_from=tables["cache_entries"], batch_no=log_number(calls))
+    store.apply_calls(tables["cache_calls"], start_from=None if store.exists() else tables["cache_entries"])
+    store.reclaim(retain)
     return store.read().select(*CACHE_KEY, "value", "expires_at")
 
 
@@ -62,13 +64,15 @@ def stream_cache_state(
     default_ttls: Mapping[str, int] = CACHE_TTL_SECONDS,
     as_of: datetime = LOGS_END_AT,
     files_per_batch: int | None = None,
+    compact: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the caches up to date from the stream of calls, and read the entries that are live at `as_of`."""
     tables = Tables(spark, data_dir)
     store = CacheStore(spark, output_folder(spark, output_dir), default_ttls)
     store.seed(tables["cache_entries"])
-    return cache.live_entries(StoreFeed(store).catch_up(tables.stream("cache_calls", files_per_batch)), as_of)
+    entries = StoreFeed(store).catch_up(tables.stream("cache_calls", files_per_batch), compact=compact)
+    return cache.live_entries(entries, as_of)
 
 
 def cache_store_retention(

@@ -60,8 +60,9 @@ def stream_cache_refills(
     *,
     within_seconds: int = 60,
     files_per_batch: int | None = None,
+    compact: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Pair streaming cache reads with the write that soon follows, to watch how long refills take."""
     refills = CacheRefills(spark, output_folder(spark, output_dir), within_seconds)
-    return refills.catch_up(Tables(spark, data_dir).stream("cache_calls", files_per_batch))
+    return refills.catch_up(Tables(spark, data_dir).stream("cache_calls", files_per_batch), compact=compact)

@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.functions.times import is_live
-from knotwork.jobs.output import log_number, output_folder
+from knotwork.jobs.output import output_folder
 from knotwork.jobs.settings import EXPORTED_AT, TURN_TTL_SECONDS
 from knotwork.operators import chat, chat_replay
 from knotwork.plans.slices import number_per_key
 from knotwork.stores import ConversationStore, Tables
+from knotwork.stores.base import DEFAULT_RETAINED
 
 
 def chat_apply_calls(
@@ -17,16 +18,17 @@ def chat_apply_calls(
     data_dir: str,
     *,
     ttl_seconds: int | None = TURN_TTL_SECONDS,
+    retain: int = DEFAULT_RETAINED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the logged append and clear calls, once, to the conversation store, which starts from the export.
+    """Apply the logged append and clear calls, each once, to the conversation store, which starts from the export.
 
     New turns live for `ttl_seconds`, or for ever if that is None. Returns the store with each turn's `turn_no`.
     """
     tables = Tables(spark, data_dir)
     store = ConversationStore(spark, output_folder(spark, output_dir), ttl_seconds)
-    calls = tables["chat_calls"]
-    store.apply_calls(calls, start_from=tables["chat_turns"], batch_no=log_number(calls))
+    store.apply_calls(tables["chat_calls"], start_from=None if store.exists() else tables["chat_turns"])
+    store.reclaim(retain)
     conversation, *rest = store.schema.names
     return number_per_key(store.read(), [conversation], ["turn_idx"], "turn_no").select(conversation, "turn_no", *rest)
 

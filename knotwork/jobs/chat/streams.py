@@ -1,4 +1,7 @@
-"""Following the chat call log. Run again with the same `output_dir`, a job takes in only the new log files."""
+"""Following the chat call log. Run again with the same `output_dir`, a job takes in only the new log files.
+
+Each batch appends to the job's tables. A run with `compact` ends by merging them.
+"""
 
 from datetime import datetime
 
@@ -20,11 +23,12 @@ def stream_chat_store(
     *,
     ttl_seconds: int | None = TURN_TTL_SECONDS,
     files_per_batch: int | None = None,
+    compact: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep a conversation store up to date from the stream of append and clear calls."""
     turns = StoreFeed(ConversationStore(spark, output_folder(spark, output_dir), ttl_seconds))
-    return turns.catch_up(Tables(spark, data_dir).stream("chat_calls", files_per_batch))
+    return turns.catch_up(Tables(spark, data_dir).stream("chat_calls", files_per_batch), compact=compact)
 
 
 def chat_store_lifecycle(
@@ -59,11 +63,12 @@ def stream_chat_last_turns(
     *,
     limit: int = chat.DEFAULT_TURN_LIMIT,
     files_per_batch: int | None = None,
+    compact: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each conversation's `limit` most recent turns ready while calls stream in."""
     turns = RecentTurns(spark, output_folder(spark, output_dir), limit)
-    recent = turns.catch_up(Tables(spark, data_dir).stream("chat_calls", files_per_batch))
+    recent = turns.catch_up(Tables(spark, data_dir).stream("chat_calls", files_per_batch), compact=compact)
     return recent.select("conversation_id", chat.oldest_first(), "call_id", *chat.as_read())
 
 
@@ -73,11 +78,12 @@ def stream_chat_sessions(
     *,
     gap_seconds: int = 1800,
     files_per_batch: int | None = None,
+    compact: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Group each conversation's streaming turns into sittings that more than `gap_seconds` of silence separate."""
     sessions = ChatSessions(spark, output_folder(spark, output_dir), gap_seconds)
-    return sessions.catch_up(Tables(spark, data_dir).stream("chat_calls", files_per_batch))
+    return sessions.catch_up(Tables(spark, data_dir).stream("chat_calls", files_per_batch), compact=compact)
 
 
 def stream_citation_windows(
@@ -85,9 +91,10 @@ def stream_citation_windows(
     data_dir: str,
     *,
     files_per_batch: int | None = None,
+    compact: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Count, hour by hour, which nodes the streaming answers draw on."""
     tables = Tables(spark, data_dir)
     counts = CitationCounts(spark, output_folder(spark, output_dir), tables["graph_nodes"])
-    return counts.catch_up(tables.stream("chat_calls", files_per_batch))
+    return counts.catch_up(tables.stream("chat_calls", files_per_batch), compact=compact)

@@ -13,6 +13,7 @@ from knotwork.operators.embeddings import EmbeddingModel, embedded_nodes, latest
 from knotwork.operators.simple_graph import SimpleGraph
 from knotwork.plans.scratch import materialize
 from knotwork.stores import EmbeddingStore, Tables
+from knotwork.stores.base import DEFAULT_RETAINED
 
 AXES = ("x", "y", "z")
 
@@ -107,6 +108,7 @@ def structural_embeddings(
     vectors = structure.structural_vectors(SimpleGraph(graph.nodes, graph.edges), model.vector_size)
     store = EmbeddingStore(spark, output_folder(spark, output_dir), model.vector_size)
     store.replace_model(model, vectors.withColumn("generated_at", F.lit(generated_at)))
+    store.reclaim(DEFAULT_RETAINED)
     return store.read().where(model.made_row())
 
 

@@ -105,9 +105,10 @@ def stream_standing_searches(
     min_score: float = 0.75,
     vector_size: int = VECTOR_SIZE,
     files_per_batch: int | None = None,
+    compact: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Raise an alert whenever a newly written embedding comes close to a saved query vector."""
     tables = Tables(spark, data_dir)
     alerts = SearchAlerts(spark, output_folder(spark, output_dir), tables.requests("vector"), min_score, vector_size)
-    return alerts.catch_up(tables.stream("embedding_writes", files_per_batch))
+    return alerts.catch_up(tables.stream("embedding_writes", files_per_batch), compact=compact)

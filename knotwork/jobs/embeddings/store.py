@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.jobs.output import log_number, output_folder, publish
+from knotwork.jobs.output import output_folder, publish
 from knotwork.jobs.settings import CURRENT_MODEL, MIDDAY, VECTOR_SIZE
 from knotwork.operators import embeddings, retrieval
 from knotwork.operators.embeddings import EmbeddingModel
 from knotwork.sources.schemas import EMBEDDING_KEY
 from knotwork.stores import EmbeddingStore, Tables
+from knotwork.stores.base import DEFAULT_RETAINED
 from knotwork.streaming import StoreFeed
 
 
@@ -19,13 +20,15 @@ def embedding_upsert(
     data_dir: str,
     *,
     vector_size: int = VECTOR_SIZE,
+    retain: int = DEFAULT_RETAINED,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Validate the logged embedding writes and merge them, once, into the store, which starts from the export."""
+    """Validate the logged embedding writes and merge them, each once, into the store, which starts from the export."""
     tables = Tables(spark, data_dir)
     store = EmbeddingStore(spark, output_folder(spark, output_dir), vector_size)
-    writes = tables["embedding_writes"]
-    return store.upsert(writes, start_from=tables["node_embeddings"], batch_no=log_number(writes))
+    merged = store.upsert(tables["embedding_writes"], start_from=None if store.exists() else tables["node_embeddings"])
+    store.reclaim(retain)
+    return merged
 
 
 def stream_embedding_upsert(
@@ -34,13 +37,14 @@ def stream_embedding_upsert(
     *,
     vector_size: int = VECTOR_SIZE,
     files_per_batch: int | None = None,
+    compact: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the embedding store up to date from the stream of embedding writes."""
     tables = Tables(spark, data_dir)
     store = EmbeddingStore(spark, output_folder(spark, output_dir), vector_size)
     store.seed(tables["node_embeddings"])
-    StoreFeed(store).catch_up(tables.stream("embedding_writes", files_per_batch))
+    StoreFeed(store).catch_up(tables.stream("embedding_writes", files_per_batch), compact=compact)
     last_write_id = F.col("call_id").alias("last_write_id")
     return store.read_with_call_ids().select(*EMBEDDING_KEY, "embedding", "generated_at", last_write_id)
 

@@ -1,20 +1,30 @@
 """Nodes' attributes and content."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.jobs.output import open_output
-from knotwork.operators import attributes, content
+from knotwork.jobs.output import open_output, publish
+from knotwork.operators import attributes, content, typed
 from knotwork.operators.citations import cited_ids
-from knotwork.operators.documents import documents, edges_with_attributes
+from knotwork.operators.documents import PART_LENGTH, document_parts, documents, edges_with_attributes
 from knotwork.stores import Tables
 
 DECLARED_COLUMNS = MappingProxyType(
     {"era": "string", "status": "string", "year": "number", "rating": "number", "verified": "boolean"}
 )
+DECLARED_FIELDS = MappingProxyType(
+    {
+        "year": ("attributes", "$.year", "double"),
+        "verified": ("attributes", "$.verified", "boolean"),
+        "first_alias": ("attributes", "$.aliases[0]", "string"),
+        "grid_x": ("attributes", "$.grid.x", "long"),
+        "revision": ("metadata", "$.revision", "long"),
+        "sections": ("metadata", "$.sections", "array<string>"),
+    }
+)
 
 
 def decode_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +39,40 @@ def node_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None
     """
     target = open_output(spark, output_dir)
     valid, broken = target.stage_split(documents(Tables(spark, data_dir).graph()), F.col("is_valid"))
-    written = target.publish({"documents": valid, "broken": broken})
+    written = target.supersede({"documents": valid, "broken": broken})
     return written["documents"].unionByName(written["broken"].drop("attributes"), allowMissingColumns=True)
 
 
+def node_document_parts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    part_length: int = PART_LENGTH,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write every node's JSON document in numbered `parts` of bounded length, however many properties a hub has."""
+    return publish(spark, output_dir, parts=document_parts(Tables(spark, data_dir).graph(), None, part_length))["parts"]
+
+
+def node_typed_fields(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fields: Mapping[str, Sequence[str]] = DECLARED_FIELDS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish attributes and content metadata as VARIANT values, and read typed fields out of them by path.
+
+    Writes `nodes` (with `attributes` and `metadata`) and `properties` (a decoded `value` per row). Each of the `fields`
+    names one of the first two columns, a JSON path and an SQL type. Returns them for every node.
+    """
+    graph = Tables(spark, data_dir).graph()
+    metadata = typed.typed_content(graph.content, graph.nodes.select("id"))["node_id", "metadata_state", "metadata"]
+    nodes = typed.typed_documents(graph).select("node_id", "is_valid", "attributes").join(metadata, "node_id")
+    written = publish(spark, output_dir, nodes=nodes, properties=typed.typed_properties(graph.properties))
+    return written["nodes"].select("node_id", "is_valid", "metadata_state", *typed.fields_by_path(fields))
+
+
 def edge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every edge in the form that goes with node documents: its id, its ends and a JSON object of attributes."""
     return edges_with_attributes(Tables(spark, data_dir)["graph_edges"])
@@ -54,6 +94,17 @@ def node_attributes_wide(
     return attributes.wide(Tables(spark, data_dir).graph(), columns)
 
 
+def node_attribute_parts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    columns: Mapping[str, str] = DECLARED_COLUMNS,
+    tags_per_part: int = attributes.TAGS_PER_PART,
+) -> DataFrame:
+    """Turn declared property keys into typed columns, with a hub's tags spread over numbered rows of bounded size."""
+    return attributes.wide_parts(Tables(spark, data_dir).graph(), columns, tags_per_part)
+
+
 def property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which attributes each node type has, how they are typed and how often they repeat."""
     return attributes.profile(Tables(spark, data_dir).graph())

@@ -47,4 +47,4 @@ def _serve_pages(graph: Graph, requests: DataFrame, shown: list[str], output_dir
     output = open_output(requests.sparkSession, output_dir)
     pages = output.stage(paged.select("request_id", "item_no", "node_id", *shown, "total", "has_more"))
     nodes = decoded_values(graph, output.read(pages).select("node_id"))
-    return output.publish({"pages": pages, "nodes": nodes})["pages"]
+    return output.supersede({"pages": pages, "nodes": nodes})["pages"]

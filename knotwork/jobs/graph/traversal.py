@@ -62,7 +62,7 @@ def neighborhoods(spark: SparkSession, data_dir: str, *, output_dir: str | None
     output = open_output(spark, output_dir)
     elements = output.stage(around(graph, tables.requests("neighbors")))
     view = views.view_of_elements(graph, output.read(elements))
-    return output.publish({"elements": elements, **view._asdict()})["elements"]
+    return output.supersede({"elements": elements, **view._asdict()})["elements"]
 
 
 def shortest_paths(
@@ -78,7 +78,7 @@ def shortest_paths(
     """
     tables = Tables(spark, data_dir)
     graph = tables.graph()
-    found = materialize(paths.shortest_paths(graph.edges, tables.requests("path"), max_hops))
+    found = materialize(paths.shortest_paths(graph.edges, tables.requests("path"), max_hops, graph.edge_index))
     names = where_in(graph.nodes.select(F.col("id").alias("node_id"), "name"), found.select("node_id"), "node_id")
     named = join_skewed(found, names, "node_id", "left")
     steps = named.select("request_id", "step_no", "hops", "node_id", "name", "edge_id")
@@ -89,7 +89,7 @@ def shortest_paths(
 def cheapest_paths(spark: SparkSession, data_dir: str, *, max_hops: int = paths.MAX_HOPS) -> DataFrame:
     """Find the lowest total edge weight, within `max_hops` hops, between each requested pair of nodes."""
     tables = Tables(spark, data_dir)
-    return paths.cheapest_paths(tables["graph_edges"], tables.requests("path"), max_hops)
+    return paths.cheapest_paths(tables["graph_edges"], tables.requests("path"), max_hops, tables.edge_index())
 
 
 def nearest_content_node(spark: SparkSession, data_dir: str, *, max_hops: int = paths.MAX_HOPS) -> DataFrame:

@@ -10,6 +10,7 @@ from knotwork.jobs.settings import VECTOR_SIZE
 from knotwork.operators import edges, inferred, neighborhoods
 from knotwork.sources.schemas import ENDS
 from knotwork.stores import InferredEdgeStore, Tables
+from knotwork.stores.base import DEFAULT_RETAINED
 
 
 def inferred_replace(
@@ -22,6 +23,7 @@ def inferred_replace(
     """Replace the whole store with each run's list in turn, and return what it holds at the end."""
     store = InferredEdgeStore(spark, output_folder(spark, output_dir), vector_size)
     store.apply_runs(Tables(spark, data_dir)["inferred_edge_runs"])
+    store.reclaim(DEFAULT_RETAINED)
     return store.read()
 
 

@@ -1,7 +1,6 @@
 """Where jobs write."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from knotwork.plans.scratch import new_folder
 from knotwork.sources.snapshots import Snapshot
@@ -12,16 +11,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def log_number(calls: DataFrame) -> int | None:
-    """The highest id in a call log, by which a store knows whether it has taken that log already."""
-    return calls.agg(F.max(calls.columns[0])).first()[0]
-
-
 def open_output(spark: SparkSession, output_dir: str | None) -> Snapshot:
     """The snapshot on top of which a job stages and publishes its tables."""
     return Snapshot.latest(spark, output_folder(spark, output_dir))
 
 
 def publish(spark: SparkSession, output_dir: str | None, **tables: DataFrame) -> Snapshot:
-    """Write a job's tables, replacing those of an earlier run all at once."""
-    return open_output(spark, output_dir).publish(tables)
+    """Write a job's tables, replacing those of the last run all at once, and free those of the runs before that."""
+    return open_output(spark, output_dir).supersede(tables)

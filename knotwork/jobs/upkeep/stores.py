@@ -1,5 +1,6 @@
 """Creating, filling and emptying stores."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from knotwork.sources.database import Database
 from knotwork.sources.schemas import CACHE_KEY, EMBEDDING_KEY, ENDS, FLOAT, INSTANT, LONG, TEXT, TEXTS, VECTOR, columns
 from knotwork.sources.snapshots import Snapshot
 from knotwork.stores import Tables, provision
-from knotwork.stores.base import Store
+from knotwork.stores.base import DEFAULT_RETAINED, Store
+from knotwork.stores.logged import as_records
 from knotwork.stores.provisioning import DEFAULT_PREFIX
 
 _EXPORT_OF_STORE = {"embeddings": "node_embeddings", "conversations": "chat_turns", "cache": "cache_entries"}
@@ -29,7 +31,6 @@ _DATABASE_KEYS = {
 }
 _STORE_REPORT = columns(table_name=TEXT, column_names=TEXTS, row_count=LONG)
 _RECORD_KEYS = _DATABASE_KEYS | {"inferred_edges": ENDS, "cache": CACHE_KEY}
-_RECORD_TEXTS = ("reasoning", "content", "value")
 _RECORDS = columns(
     store_name=TEXT,
     record_key=TEXTS,
@@ -70,6 +71,7 @@ def provision_stores(
         lambda kind: stores[prefix + kind].load(tables[_EXPORT_OF_STORE[kind]]),
         [kind for kind in _EXPORT_OF_STORE if switches[kind]],
     )
+    _reclaim(stores)
     return _report(spark, provision(spark, root, prefix=prefix, vector_size=vector_size, **switches))
 
 
@@ -94,6 +96,7 @@ def stores_import_database(
         store = stores[prefix + kind]
         rows = database.read(prefix + kind, store.schema, _DATABASE_KEYS[kind])
         store.load(rows.fillna({"cache_name": cache_name}) if kind == "cache" else rows)
+    _reclaim(stores)
     return _report(spark, stores)
 
 
@@ -136,8 +139,7 @@ def stores_clear(
         stores[name].clear()
     if caches:
         stores["cache"].clear_caches(*caches)
-    for store in stores.values():
-        store.reclaim(retain)
+    _reclaim(stores, retain)
     return before.join(sizes("rows_after"), "store_name", "left").fillna({"rows_after": 0})
 
 
@@ -155,8 +157,9 @@ def stores_dump_restore(
 ) -> DataFrame:
     """Dump the stores that are switched on as CSV for a relational database, and restore them from that dump.
 
-    The dump is published under `dump`, with a table `<prefix><kind>` for each store; records with a damaged vector
-    are set aside there as `refused_<prefix><kind>`. Returns every record of the restored stores.
+    The dump replaces any earlier one under `dump`. Each store's folder there is logged, and its name ends in
+    `-<prefix><kind>`; records with a damaged vector are set aside as `refused_<prefix><kind>`. Returns every record of
+    the restored stores.
     """
     tables, root = Tables(spark, data_dir), output_folder(spark, output_dir)
     switches = dict(embeddings=embeddings, inferred_edges=inferred_edges, conversations=conversations, cache=cache)
@@ -171,10 +174,13 @@ def stores_dump_restore(
             rows = rows.where(reason.isNull())
         dumped[prefix + kind] = to_flat_columns(rows)
     target = Snapshot.latest(spark, f"{root}/dump")
-    target.publish({**target.stage_all(dumped, "csv"), **refused})
+    target.publish({**target.stage_all(dumped, "csv"), **refused}).retain()
 
     dump = Snapshot.latest(spark, target.root)
+    for name in dumped:
+        logging.getLogger(__name__).info("%s is dumped in %s/%s", name, dump.root, *dump.folders(name))
     run_together(spark, lambda name: stores[name].restore(from_flat_columns(dump[name], stores[name].schema)), stores)
+    _reclaim(stores)
     return union_all([empty_frame(spark, _RECORDS), *[_records(kind, stores[prefix + kind].read()) for kind in kinds]])
 
 
@@ -185,9 +191,12 @@ def expiry_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(kind: str, rows: DataFrame) -> DataFrame:
-    key = F.array(*[F.col(column).cast(TEXT) for column in _RECORD_KEYS[kind]])
-    named = rows.withColumns({"store_name": F.lit(kind), "record_key": key})
-    return conform(named.withColumnsRenamed(dict.fromkeys(_RECORD_TEXTS, "text_value")), _RECORDS)
+    return conform(as_records(kind, rows, _RECORD_KEYS[kind]), _RECORDS)
+
+
+def _reclaim(stores: Mapping[str, Store], retain: int = DEFAULT_RETAINED) -> None:
+    for store in stores.values():
+        store.reclaim(retain)
 
 
 def _report(spark: SparkSession, stores: Mapping[str, Store]) -> DataFrame:

@@ -9,12 +9,14 @@ from knotwork.functions.json_text import json_type
 from knotwork.functions.numbers import is_finite, to_number
 from knotwork.plans.frames import with_costly_column
 from knotwork.plans.scratch import materialize
-from knotwork.plans.skew import join_skewed, where_in
+from knotwork.plans.skew import join_skewed, where_in, where_not_in
 from knotwork.plans.slices import number_per_key
+from knotwork.sources.catalog import quoted
 from knotwork.sources.schemas import DEFAULT_VALUE_TYPE, TAGS_KEY, Graph
 
 OWN_KEYS = ("name", "type")
 TYPED_KINDS = ("number", "boolean", "json")
+TAGS_PER_PART = 100
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 10_000
 
@@ -97,6 +99,23 @@ def wide(graph: Graph, declared: Mapping[str, str]) -> DataFrame:
     `declared` maps each key to string, number or boolean. Of several values the smallest text counts, and number
     and boolean columns look only at values tagged with their kind.
     """
+    return _declared_columns(graph, declared, with_tags=True)
+
+
+def wide_parts(graph: Graph, declared: Mapping[str, str], tags_per_part: int = TAGS_PER_PART) -> DataFrame:
+    """`wide`, with a row for each `part_no` (from 1) of a node's tags, so that no row or task holds a hub's whole."""
+    if tags_per_part < 1:
+        raise ValueError("tags_per_part must be positive")
+    tags = number_per_key(materialize(node_tags(graph.properties)), ["node_id"], ["tag"], "tag_no")
+    part_no = F.ceil(F.col("tag_no") / tags_per_part).cast("int").alias("part_no")
+    parts = tags.groupBy("node_id", part_no).agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+    nodes = _declared_columns(graph, declared, with_tags=False).drop("tags")
+    untagged = where_not_in(graph.nodes.select("id"), parts.where("part_no = 1").select("node_id"), "id")
+    parts = parts.union(untagged.select("id", F.lit(1), F.array().cast("array<string>")))
+    return join_skewed(parts, nodes, "node_id").select("node_id", "part_no", *OWN_KEYS, *map(quoted, declared), "tags")
+
+
+def _declared_columns(graph: Graph, declared: Mapping[str, str], with_tags: bool) -> DataFrame:
     converters = {"string": lambda text: text, "number": to_number, "boolean": to_boolean}
     if unknown := set(declared.values()) - set(converters):
         raise ValueError(f"Columns can be declared as {', '.join(converters)}, not as {', '.join(sorted(unknown))}")
@@ -110,8 +129,9 @@ def wide(graph: Graph, declared: Mapping[str, str]) -> DataFrame:
         return F.when(text.isNotNull(), converters[declared[key]](text)).alias(key)
 
     texts = [F.min(F.when(counts_for(key), F.col("value"))).alias(f"text_{i}") for i, key in enumerate(declared)]
-    tags = F.sort_array(F.collect_set(F.when(F.col("key") == TAGS_KEY, F.col("value")))).alias("tags")
-    by_node = graph.properties.where(F.col("key").isin(TAGS_KEY, *declared)).groupBy("node_id").agg(tags, *texts)
+    is_tag = (F.col("key") == TAGS_KEY) & F.lit(with_tags)
+    tags = F.sort_array(F.collect_set(F.when(is_tag, F.col("value")))).alias("tags")
+    by_node = graph.properties.where(is_tag | F.col("key").isin(*declared)).groupBy("node_id").agg(tags, *texts)
     return (
         graph.nodes.select(F.col("id").alias("node_id"), *OWN_KEYS)
         .join(by_node, "node_id", "left")

@@ -1,15 +1,49 @@
-"""Changes to keyed rows, in a form in which neither their order of arrival nor repeats matter."""
+"""Calls and the changes that they make, in a form in which neither their order of arrival nor repeats matter."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.plans.skew import first_per_key, join_skewed
+from knotwork.plans.frames import union_all
+from knotwork.plans.scratch import release
+from knotwork.plans.skew import broadcast_if_small, first_per_key, join_skewed, materialize_sized
 
 CALL_ID = "call_id"
 
 
+class Delivery:
+    """A batch of calls, sorted out against the `applied` receipts: the `call_id` and `digest` of each earlier call.
+
+    `new_calls` have not been seen. `misnumbered_calls` have no id, or that of a different call, and come with that
+    `reason`. `receipts` are those of both. Repeats of earlier calls are in none of the three.
+    """
+
+    def __init__(self, calls: DataFrame, applied: DataFrame | None):
+        unseen, is_reused, self._known = calls.withColumn("digest", F.xxhash64(*calls.columns)), F.lit(False), None
+        if applied is not None:
+            known = applied.join(calls.select(CALL_ID).distinct(), CALL_ID, "left_semi").groupBy(CALL_ID)
+            self._known, size = materialize_sized(known.agg(F.collect_set("digest").alias("digests")))
+            is_reused = F.col("digests").isNotNull()
+            unseen = join_skewed(unseen, broadcast_if_small(self._known, size), CALL_ID, "left")
+            unseen = unseen.where(~is_reused | ~F.array_contains("digests", F.col("digest")))
+        has_id = F.col(CALL_ID).isNotNull()
+        reason = F.when(has_id, "reused_call_id").otherwise("no_call_id").alias("reason")
+        self.new_calls = unseen.where(has_id & ~is_reused).select(*calls.columns)
+        self.misnumbered_calls = unseen.where(~has_id | is_reused).select(*calls.columns, reason)
+        self.receipts = unseen.where(has_id).select(CALL_ID, "digest").sortWithinPartitions(CALL_ID)
+
+    def release(self) -> None:
+        """Free the scratch table behind the three frames, once they have been stored."""
+        release(self._known)
+
+
+def fold_receipts(receipts: DataFrame) -> DataFrame:
+    """Each receipt once, in the order of the ids."""
+    return receipts.distinct().orderBy(CALL_ID)
+
+
 @dataclass(frozen=True)
 class ChangeRules:
     """A change is a row with a `call_id` and an `op`: set or delete for its `key`, or clear for its whole `scope`."""
@@ -21,27 +55,52 @@ class ChangeRules:
         """The changes that are in effect: the last one of each key, unless its scope was cleared later."""
         return self._since_clears(first_per_key(changes, self.key, F.desc(CALL_ID)), changes)
 
-    def unaffected(self, rows: DataFrame, folded: DataFrame) -> DataFrame:
-        """The stored rows that the changes leave as they are. A row without a `call_id` came before any clear."""
-        return self._since_clears(rows.join(folded.select(*self.key), list(self.key), "left_anti"), folded)
+    def applied(self, rows: DataFrame, folded: DataFrame) -> DataFrame:
+        """The stored rows after the changes. A row without a `call_id` came before any clear."""
+        unaffected = rows if self._only_adds else rows.join(folded.select(*self.key), list(self.key), "left_anti")
+        return union_all([self._since_clears(unaffected, folded), self.written(folded)]).select(*rows.columns)
+
+    def applied_sql(self, rows: str, changes: str, columns: Sequence[str]) -> str:
+        """`applied` as SQL for a view, given queries for the rows and for changes that need not be folded."""
+        key, listed = ", ".join(self.key), ", ".join(columns)
+        ranked = f"SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {CALL_ID} DESC) AS age FROM ({changes})"
+        replaced = "" if self._only_adds else f"LEFT ANTI JOIN ({changes}) USING ({key})"
+        merged = f"SELECT {listed} FROM ({rows}) {replaced}"
+        merged += f" UNION ALL SELECT {listed} FROM ({ranked}) WHERE age = 1 AND op = 'set'"
+        if self.scope is None:
+            return merged
+        clears = f"SELECT {self.scope}, max({CALL_ID}) AS cleared_at FROM ({changes}) WHERE op = 'clear' GROUP BY ALL"
+        spared = f"cleared_at IS NULL OR {CALL_ID} > cleared_at"
+        return f"SELECT {listed} FROM ({merged}) LEFT JOIN ({clears}) USING ({self.scope}) WHERE {spared}"
 
     @staticmethod
     def written(folded: DataFrame) -> DataFrame:
         """The rows that the changes add."""
         return folded.where(F.col("op") == "set").drop("op")
 
-    def marks(self, folded: DataFrame) -> DataFrame:
-        """All that must be remembered of applied changes in order to turn away late and repeated calls."""
-        return folded.select(*dict.fromkeys([*self.key, CALL_ID, "op"]))
+    def displacing(self, changes: DataFrame) -> DataFrame:
+        """The changes that can replace or remove a row."""
+        return changes.where(F.col("op") == "clear") if self._only_adds else changes
+
+    def marks(self, changes: DataFrame) -> DataFrame:
+        """All that must be remembered of applied changes in order to turn away older calls that come late."""
+        return self.displacing(changes).select(*dict.fromkeys([*self.key, CALL_ID, "op"]))
 
     def newer_than(self, changes: DataFrame, marks: DataFrame) -> DataFrame:
-        """The changes that no marked one overrules or repeats."""
-        near = marks.join(changes.select(*self.key).distinct(), list(self.key), "left_semi")
-        marked = near.groupBy(*self.key).agg(F.max(CALL_ID).alias("marked_at"))
-        is_newer = F.col("marked_at").isNull() | (F.col(CALL_ID) > F.col("marked_at"))
-        newer = join_skewed(changes, marked, self.key, "left").where(is_newer)
+        """The changes that no marked one overrules."""
+        newer = changes
+        if not self._only_adds:
+            near = marks.join(changes.select(*self.key).distinct(), list(self.key), "left_semi")
+            marked = near.groupBy(*self.key).agg(F.max(CALL_ID).alias("marked_at"))
+            is_newer = F.col("marked_at").isNull() | (F.col(CALL_ID) > F.col("marked_at"))
+            newer = join_skewed(changes, marked, self.key, "left").where(is_newer)
         return self._since_clears(newer, marks).select(*changes.columns)
 
+    @property
+    def _only_adds(self) -> bool:
+        """Whether each set has a key of its own."""
+        return CALL_ID in self.key
+
     def _since_clears(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         if self.scope is None:
             return rows

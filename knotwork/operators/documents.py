@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from knotwork.functions.json_text import is_json, json_number, json_string, trim_json
 from knotwork.functions.numbers import to_number
 from knotwork.operators.attributes import attribute_values, to_boolean
-from knotwork.plans.frames import partition_count
-from knotwork.plans.scratch import materialize_measured
+from knotwork.plans.frames import partition_count, union_all
+from knotwork.plans.scratch import materialize, materialize_measured, release
+from knotwork.plans.skew import join_skewed
 from knotwork.plans.slices import SLICE, Slices
 from knotwork.sources.schemas import ENDS, Graph
 
 # So many values are no burden for one task, even if they all belong to the same node.
 MAX_UNSLICED_VALUES = 100_000
+PART_LENGTH = 65_536
 _ORDER = ("key", "is_property", "value_type", "value")
 
 
@@ -41,6 +43,30 @@ def documents(graph: Graph, ids: DataFrame | None = None) -> DataFrame:
     return assemble_directly(values)
 
 
+def document_parts(graph: Graph, ids: DataFrame | None = None, part_length: int = PART_LENGTH) -> DataFrame:
+    """The text of `documents`, cut into parts of `part_length` characters, so that no row or task holds a hub whole.
+
+    Returns `node_id`, `part_no` (from 1), `is_last`, `is_valid` (whether no value in the part was broken JSON) and
+    `text`. A node's parts, joined in order, are exactly its `attributes`.
+    """
+    if part_length < 1:
+        raise ValueError("part_length must be positive")
+    values = attribute_values(graph, graph.nodes.select("id") if ids is None else ids)
+    values = materialize(values.withColumn("copy", F.monotonically_increasing_id()))
+    fragments, fragment_count = materialize_measured(_fragments(values))
+    release(values)
+
+    slices = Slices(fragments, ["node_id"], ["is_last", *_ORDER, "copy"], fragment_count)
+    placed = slices.scan(fragments, sums={"end": F.length("text")}).withColumn("start", F.col("end") - F.length("text"))
+    numbers = F.sequence(*[F.expr(f"{place} div {part_length} + 1") for place in ("start", "(end - 1)")])
+    skipped = (F.col("part_no") - 1) * part_length - F.col("start")
+    piece = F.substr("text", F.greatest(skipped, F.lit(0)) + 1, F.least(skipped, F.lit(0)) + part_length)
+    pieces = F.sort_array(F.collect_list(F.struct("start", piece.alias("piece"))))["piece"]
+    parts = placed.withColumn("part_no", F.explode(numbers)).groupBy("node_id", "part_no")
+    flags = F.bool_or("is_last").alias("is_last"), F.bool_and("is_valid").alias("is_valid")
+    return parts.agg(*flags, F.array_join(pieces, "").alias("text"))
+
+
 def edges_with_attributes(edges: DataFrame) -> DataFrame:
     """Each edge's `edge_id` and ends, and its type and weight as a JSON object `attributes` like that of a node."""
     members = F.lit('{"type":'), json_string(F.col("type")), F.lit(',"weight":'), json_number(F.col("weight"))
@@ -64,6 +90,26 @@ def _as_runs(counted: DataFrame) -> DataFrame:
     )
 
 
+def _fragments(values: DataFrame) -> DataFrame:
+    """Each value as the `text` that it adds to its document, punctuation included, and each node's closing brace."""
+    member, place = ["node_id", "key"], F.struct(*_ORDER, "copy")
+    bounds = values.groupBy(*member).agg(F.min(place)["copy"].alias("first"), F.max(place)["copy"].alias("last"))
+    first_keys = values.groupBy("node_id").agg(F.min("key").alias("first_key"))
+    bounded = join_skewed(values, join_skewed(bounds, first_keys, "node_id"), member)
+    runs = _as_runs(bounded.withColumn("count", F.lit(1)))
+
+    is_first, is_last = F.col("copy") == F.col("first"), F.col("copy") == F.col("last")
+    name = F.concat(F.expr("if(key = first_key, '{', ',')"), json_string(F.col("key")), F.lit(":"))
+    elements = F.coalesce("opened", "text")
+    text = (
+        F.when(is_first & is_last, F.concat(name, "text"))
+        .when(is_first, F.concat(name, F.lit("["), elements, F.when(elements == "", "").otherwise(",")))
+        .otherwise(F.concat("text", F.when(is_last, "]").otherwise(",")))
+    )
+    opened = runs.select("node_id", F.lit(False).alias("is_last"), *_ORDER, "copy", "is_valid", text.alias("text"))
+    return union_all([opened, first_keys.selectExpr("node_id", "true AS is_last", "true AS is_valid", "'}' AS text")])
+
+
 def _long_runs(values: DataFrame, slices: Slices) -> DataFrame:
     """One run per key and slice of the hot nodes."""
     runs = slices.tag(_as_runs(values.where(slices.is_hot).groupBy("node_id", *_ORDER).count()))

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.numbers import is_finite
+from knotwork.plans.arc_index import SLOT, ArcIndex, SearchAdjacency
 from knotwork.plans.skew import join_skewed, where_in
 from knotwork.sources.schemas import DEFAULT_WEIGHT, ENDS, Graph
 
+INDEXED_COLUMNS = ("id", "type", "weight")
 _WEIGHT_DIGITS = 6
 
 
@@ -33,6 +35,17 @@ def undirected_arcs(edges: DataFrame, *keep: Column | str) -> DataFrame:
     return arcs(edges, *keep).drop("direction")
 
 
+def searchable(
+    edges: DataFrame,
+    index: ArcIndex | None,
+    *keep: Column | str,
+    where: Column | str = "true",
+) -> SearchAdjacency:
+    """The `undirected_arcs` of the edges that meet a condition, read through the edges' index if there is one."""
+    narrowed = index and index.transform(lambda rows: rows.where(where).select(SLOT, "other", *keep))
+    return SearchAdjacency(undirected_arcs(edges.where(where), *keep), narrowed)
+
+
 def unordered_ends() -> dict[str, Column]:
     """The ends of an edge as `low_id` and `high_id`, which are equal for (a, b) and (b, a)."""
     return {"low_id": F.least(*ENDS), "high_id": F.greatest(*ENDS)}

@@ -7,37 +7,41 @@ runs through both frontiers, so a request is settled as soon as their cheapest n
 best meeting.
 """
 
-import json
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.functions.numbers import is_finite
-from knotwork.operators.edges import undirected_arcs
-from knotwork.plans.adjacency import SortedAdjacency
+from knotwork.operators.edges import searchable
+from knotwork.plans.adjacency import Adjacency
+from knotwork.plans.arc_index import ArcIndex
 from knotwork.plans.frames import union_all
 from knotwork.plans.scratch import checkpoint_measured, materialize_measured
-from knotwork.plans.skew import MAX_PUSHED_VALUES, broadcast_if_small, join_skewed, row_bytes
+from knotwork.plans.skew import broadcast_if_small, join_skewed, row_bytes
 from knotwork.sources.schemas import DEFAULT_WEIGHT
 
 MAX_HOPS = 20
 NEGLIGIBLE_ARCS = 500
 MAX_LOCAL_BYTES = 4 * 2**20
-MAX_LOCAL_ARCS = 100_000
 _STATUS_BYTES = 64
 _LEAVES = "from_leaves OR to_leaves"
 _OPPOSITE = {"from": "to", "to": "from"}
 
 
-def shortest_paths(edges: DataFrame, requests: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+def shortest_paths(
+    edges: DataFrame,
+    requests: DataFrame,
+    max_hops: int = MAX_HOPS,
+    index: ArcIndex | None = None,
+) -> DataFrame:
     """One path with the fewest edges from each request's `node_id` to its `to_id`, ignoring direction.
 
     Returns a row per step: `request_id`, `step_no`, `hops`, `node_id` and the `edge_id` that leads there. Requests
-    with a null end, equal ends or no path of at most `max_hops` edges give no rows.
+    with a null end, equal ends or no path of at most `max_hops` edges give no rows. Given the `index` of a
+    published graph, the search reads that instead of the edges.
     """
-    arcs = undirected_arcs(edges, F.col("id").alias("edge_id"), F.lit(1.0).alias("length"))
-    with SortedAdjacency(arcs) as adjacency:
+    with searchable(edges, index, F.col("id").alias("edge_id"), F.lit(1.0).alias("length")) as adjacency:
         meetings = _Search(adjacency, max_hops, keep_trail=True).run(requests)
     trail = F.concat("from_trail", F.reverse(F.slice("to_trail", 1, F.size("to_trail") - 1)))
     step = F.col("step_no")
@@ -50,14 +54,18 @@ def shortest_paths(edges: DataFrame, requests: DataFrame, max_hops: int = MAX_HO
     )
 
 
-def cheapest_paths(edges: DataFrame, requests: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+def cheapest_paths(
+    edges: DataFrame,
+    requests: DataFrame,
+    max_hops: int = MAX_HOPS,
+    index: ArcIndex | None = None,
+) -> DataFrame:
     """The lowest `total_cost` of a path of at most `max_hops` edges for each request that has one.
 
     An edge costs its weight. Edges of negative or non-finite weight cannot be used.
     """
     length = F.coalesce("weight", F.lit(DEFAULT_WEIGHT))
-    usable = edges.where(is_finite(length) & (length >= 0))
-    with SortedAdjacency(undirected_arcs(usable, length.alias("length"))) as adjacency:
+    with searchable(edges, index, length.alias("length"), where=is_finite(length) & (length >= 0)) as adjacency:
         meetings = _Search(adjacency, max_hops, keep_trail=False).run(requests)
     return meetings.groupBy("request_id").agg(F.min(_total_cost()).alias("total_cost"))
 
@@ -68,7 +76,7 @@ class _Search:
     `keep_trail` also tracks the alternating node and edge ids of each path, and requires arcs of length 1.
     """
 
-    def __init__(self, adjacency: SortedAdjacency, max_hops: int, keep_trail: bool):
+    def __init__(self, adjacency: Adjacency, max_hops: int, keep_trail: bool):
         self.adjacency, self.max_hops, self.keep_trail = adjacency, max_hops, keep_trail
 
     def run(self, requests: DataFrame) -> DataFrame:
@@ -81,34 +89,12 @@ class _Search:
             if not frontier_bytes:
                 return labels
             current = self._with_status(labels, label_bytes).withColumns(self._moves)
-            if label_bytes <= MAX_LOCAL_BYTES:
-                current, frontier_bytes = self._small_steps(current, size)
             labels = self._step(current, self.adjacency.join(current.where(_LEAVES), frontier_bytes))
 
-    def _step(self, current: DataFrame, crossings: DataFrame, in_one_task: bool = False) -> DataFrame:
+    def _step(self, current: DataFrame, crossings: DataFrame) -> DataFrame:
         arrivals = crossings.select(*self._arrival).dropna("all", subset=["from_cost", "to_cost"])
         offers = union_all([current.where("is_open OR from_cost + to_cost = best").select(*self._kept), arrivals])
-        return (offers.coalesce(1) if in_one_task else offers).groupBy("request_id", "node").agg(*self._merged)
-
-    def _small_steps(self, current: DataFrame, size: Column) -> tuple[DataFrame, int]:
-        """While the labels, the nodes that move and their arcs are all few, a step is one task without any shuffle.
-
-        Returns the labels with their moves as of the first step that is not so small, and the bytes of those that move.
-        """
-        leaves = F.expr(_LEAVES)
-        nodes = F.to_json(F.slice(F.collect_set(F.when(leaves, F.col("node"))), 1, MAX_PUSHED_VALUES + 1))
-        moving = [F.sum(F.when(leaves, amount).otherwise(0)) for amount in (size, self.adjacency.rough_degree)]
-        measures = F.struct(F.sum(size), *moving, nodes)
-        while True:
-            current, (label_bytes, moving_bytes, arc_count, listed) = checkpoint_measured(current, measures)
-            is_small = label_bytes <= MAX_LOCAL_BYTES and arc_count <= MAX_LOCAL_ARCS if moving_bytes else False
-            if not is_small or len(moving_nodes := json.loads(listed)) > MAX_PUSHED_VALUES:
-                return current, moving_bytes or 0
-            # The limit is above the measured row count. It cuts nothing, but tells Spark that no shuffle is needed.
-            leaving = current.where(leaves).coalesce(1).limit(moving_bytes // _STATUS_BYTES)
-            crossings = self.adjacency.leaving(moving_nodes).coalesce(1).join(leaving.hint("shuffle_hash"), "node")
-            labels = self._step(current, crossings, in_one_task=True)
-            current = labels.withColumns(self._summary_by_window).withColumns(self._moves)
+        return offers.groupBy("request_id", "node").agg(*self._merged)
 
     def _with_status(self, labels: DataFrame, label_bytes: int) -> DataFrame:
         """Add their request's summary to the labels. While these are very few, that takes no shuffle."""
@@ -136,7 +122,7 @@ class _Search:
         summary = {"best": F.min(_total_cost())}
         for side in _OPPOSITE:
             summary[f"{side}_lowest"] = F.min(F.when(_on_frontier(side), F.col(f"{side}_cost")))
-            summary[f"{side}_load"] = F.sum(F.when(_on_frontier(side), self.adjacency.rough_degree))
+            summary[f"{side}_load"] = F.sum(F.when(_on_frontier(side), self.adjacency.hubs.rough_degree))
         return summary
 
     @cached_property

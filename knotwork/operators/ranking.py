@@ -20,7 +20,8 @@ from knotwork.sources.schemas import DEFAULT_WEIGHT, ENDS, Graph
 DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
 WALK_TOLERANCE = 0.005
-BRIDGE_TOLERANCE = 0.1
+BRIDGE_TOLERANCE, TOP_BRIDGES = 0.15, 10
+_FIRST_SOURCES, _SOURCE_MARGIN = 100, 1.3
 _VISIT = ("seed", "step", "node", "degree", "mass")
 
 
@@ -107,50 +108,77 @@ class _WalkMoves:
         return visit.withColumns(self._drawn).select("*", self._part).select("seed", "step", "node", self._slot, "mass")
 
 
-def betweenness(graph: SimpleGraph, tolerance: float = BRIDGE_TOLERANCE, max_hops: int = MAX_HOPS) -> DataFrame:
+def betweenness(
+    graph: SimpleGraph,
+    tolerance: float = BRIDGE_TOLERANCE,
+    top: int = TOP_BRIDGES,
+    max_hops: int = MAX_HOPS,
+) -> DataFrame:
     """Estimate for every node how many node pairs have it on their shortest paths of at most `max_hops` edges.
 
     A pair with several shortest paths counts by the fraction through the node; `path_share` relates `betweenness`
     to all pairs of other nodes. Paths are counted from randomly drawn sources (Brandes and Pich, 2007). So that the
     neighbours of a source are not overrated, a node next to one end of a path gets its credit only when the other end
-    is drawn (after Geisberger, Sanders and Schultes, 2008).
-
-    One source's estimate of a share s lies between 0 and 2, so k of them have a standard error of at most
-    sqrt(s (2 - s) / k). As many are drawn as keep that below `tolerance` for every node; 0 gives the exact result.
-    `share_error` is that bound at the largest share that lies within two standard errors of the estimate. No estimate
-    falls below what the node's own unlinked neighbours prove, so it is 0 only for a node on no shortest path.
+    is drawn (after Geisberger, Sanders and Schultes, 2008). No estimate falls below what the node's own unlinked
+    neighbours prove, so it is 0 only for a node on no shortest path.
+
+    `relative_error` is the standard error that the spread among the sources shows, as a share of the estimate; it is
+    null for a node that no source gave credit. Sources are added until it is at most `tolerance` for each of the `top`
+    nodes, if need be until all nodes are sources; 0 gives the exact result. `share_error` bounds the standard error of
+    `path_share` whatever the spread: k estimates between 0 and 2 of a share s err by at most sqrt(s (2 - s) / k), taken
+    at the largest share within two such errors.
     """
-    linked_count = graph.degrees.count()
-    sources = max(min(math.ceil(tolerance**-2) if tolerance else math.inf, linked_count), 1)
-    drawn = draw(graph.degrees, "node", sources, linked_count)
-    starts = drawn.select(F.col("node").alias("source"), "node", F.lit(1.0).alias("paths"))
+    linked_count = max(graph.degrees.count(), 1)
+    sources, wanted, credits = 0, min(_FIRST_SOURCES, linked_count) if tolerance else linked_count, []
     with Adjacency(graph.arcs) as adjacency:
-        *inner, deepest = adjacency.levels(starts, ["source"], max_hops, merge={"paths": F.sum})
-        # What one path from the source to a node earns from targets one hop behind it, and from those farther behind.
-        credit = [(1 / F.col("paths")).alias("next"), (F.col("next") + F.col("farther")).alias("farther")]
-        no_credit = {"next": F.lit(0.0), "farther": F.lit(0.0)}
-        totals = [F.sum(column).alias(column) for column in ("paths", "distance", *no_credit)]
-        size = F.sum(row_bytes(deepest))
-        level, level_bytes = checkpoint_measured(deepest.withColumns(no_credit), size)
-        credited = [level]
-        for nearer in reversed(inner[1:]):
-            returned = adjacency.join(level, level_bytes or 0).select("source", F.col("other").alias("node"), *credit)
-            merged = union_all([nearer.withColumns(no_credit), returned]).groupBy("source", "node").agg(*totals)
-            level, level_bytes = checkpoint_measured(merged.where("paths IS NOT NULL"), size)
-            credited.append(level)
+        while sources < wanted:
+            drawn, earlier = (draw(graph.degrees, "node", count, linked_count) for count in (wanted, sources))
+            credits.append(materialize(_credits(adjacency, drawn.join(earlier, "node", "left_anti"), max_hops)))
+            sources, estimates = wanted, _scaled_up(union_all(credits), wanted, linked_count)
+            worst = estimates.orderBy(F.desc("betweenness"), "node").limit(top).agg(F.max("relative_error")).first()[0]
+            if worst and worst > tolerance:
+                # The squared error is in proportion to 1 / sources - 1 / linked_count.
+                shortfall = (1 / sources - 1 / linked_count) * (tolerance / worst) ** 2
+                wanted = min(math.ceil(_SOURCE_MARGIN / (shortfall + 1 / linked_count)), linked_count)
 
-    earned = F.when(F.col("distance") == 1, F.col("next") / 2).otherwise(F.col("next") + F.col("farther") / 2)
-    through = F.sum(F.col("paths") * earned) * max(linked_count / sources, 1.0)
-    estimates = union_all(credited).groupBy("node").agg(through.alias("betweenness"))
     other_pairs = max(math.comb(max(graph.numbers.count - 1, 0), 2), 1)
     estimated = graph.numbers.for_all_nodes(estimates).join(_least_betweenness(graph), "node_id")
     bounded = F.greatest("betweenness", F.col("at_least") * int(max_hops > 1), F.lit(0.0))
     share = (bounded / float(other_pairs)).alias("path_share")
-    shares = estimated.select("node_id", bounded.alias("betweenness"), share)
+    shares = estimated.select("node_id", bounded.alias("betweenness"), share, "relative_error")
 
     highest = F.least((F.sqrt(F.col("path_share") + 2 / sources) + math.sqrt(2 / sources)) ** 2, F.lit(1.0))
-    undrawn_share = 1 - sources / max(linked_count, 1)
-    return shares.withColumn("share_error", F.sqrt(highest * (2 - highest) * undrawn_share / sources))
+    return shares.withColumn("share_error", F.sqrt(highest * (2 - highest) * (1 / sources - 1 / linked_count)))
+
+
+def _credits(adjacency: Adjacency, sources: DataFrame, max_hops: int) -> DataFrame:
+    """For each `node`, the `total` of the credit that the paths from each source give it, and of its `squares`."""
+    starts = sources.select(F.col("node").alias("source"), "node", F.lit(1.0).alias("paths"))
+    *inner, deepest = adjacency.levels(starts, ["source"], max_hops, merge={"paths": F.sum})
+    # What one path from the source to a node earns from targets one hop behind it, and from those farther behind.
+    credit = [(1 / F.col("paths")).alias("next"), (F.col("next") + F.col("farther")).alias("farther")]
+    no_credit = {"next": F.lit(0.0), "farther": F.lit(0.0)}
+    totals = [F.sum(column).alias(column) for column in ("paths", "distance", *no_credit)]
+    size = F.sum(row_bytes(deepest))
+    level, level_bytes = checkpoint_measured(deepest.withColumns(no_credit), size)
+    credited = [level]
+    for nearer in reversed(inner[1:]):
+        returned = adjacency.join(level, level_bytes or 0).select("source", F.col("other").alias("node"), *credit)
+        merged = union_all([nearer.withColumns(no_credit), returned]).groupBy("source", "node").agg(*totals)
+        level, level_bytes = checkpoint_measured(merged.where("paths IS NOT NULL"), size)
+        credited.append(level)
+
+    earned = F.when(F.col("distance") == 1, F.col("next") / 2).otherwise(F.col("next") + F.col("farther") / 2)
+    through = F.col("paths") * earned
+    return union_all(credited).groupBy("node").agg(F.sum(through).alias("total"), F.sum(through**2).alias("squares"))
+
+
+def _scaled_up(credits: DataFrame, sources: int, linked_count: int) -> DataFrame:
+    """Each `node`'s `betweenness` and `relative_error`, from the credits of some sources among the linked nodes."""
+    total = F.sum("total")
+    spread = F.abs(sources * F.try_divide(F.sum("squares"), total**2) - 1) / max(sources - 1, 1)
+    error = F.sqrt(spread * (1 - sources / linked_count)).alias("relative_error")
+    return credits.groupBy("node").agg((total * (linked_count / sources)).alias("betweenness"), error)
 
 
 def _least_betweenness(graph: SimpleGraph) -> DataFrame:

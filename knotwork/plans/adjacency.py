@@ -1,8 +1,8 @@
 """Arcs that an iterative graph job follows again and again, without shuffling them each time."""
 
 import math
-import zlib
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
@@ -10,16 +10,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.plans.frames import partition_count, union_all
-from knotwork.plans.scratch import checkpoint_measured, materialize, release
-from knotwork.plans.skew import few_values, is_small, row_bytes
+from knotwork.plans.scratch import checkpoint_measured
+from knotwork.plans.skew import is_small, row_bytes
 
 MIN_LANE_SIZE = 64
-MAX_PUSHED_BYTES = 2**18
 _LANES_PER_PARTITION = 16
 _MAX_HUBS = 10_000
 _TYPICAL_DEGREE, _NOTABLE_DEGREE = 8, 256
 
 
+@dataclass(frozen=True)
+class Hubs:
+    """The `degrees` of the most linked nodes among `arc_count` arcs, by the hash of the node.
+
+    A hub is a node with more arcs than fit one lane, so there are fewer than `_MAX_HUBS` of them.
+    """
+
+    arc_count: int
+    lane_size: int
+    degrees: Sequence[tuple[int, int]]
+
+    @classmethod
+    def of(cls, arcs: DataFrame, arc_count: int) -> Self:
+        """The hubs among arcs `(node, ...)`."""
+        lanes = min(_LANES_PER_PARTITION * partition_count(arcs.sparkSession, arc_count), _MAX_HUBS)
+        lane_size = max(MIN_LANE_SIZE, math.ceil(arc_count / lanes))
+        notable = arcs.groupBy(F.xxhash64("node")).count().where(F.col("count") > min(lane_size, _NOTABLE_DEGREE))
+        return cls(arc_count, lane_size, [tuple(row) for row in notable.orderBy(F.desc("count")).take(_MAX_HUBS)])
+
+    @cached_property
+    def rough_degree(self) -> Column:
+        """The number of arcs that leave `node` if it is among the most linked nodes, and otherwise a typical number."""
+        typical = min(_TYPICAL_DEGREE, self.lane_size)
+        if not self.degrees:
+            return F.lit(typical)
+        hashes, counts = (", ".join(map(str, column)) for column in zip(*self.degrees))
+        degree = f"map_from_arrays(array({hashes}), array({counts}))[xxhash64(node)]"
+        return F.expr(f"if(xxhash64(node) IN ({hashes}), {degree}, {typical})")
+
+    @cached_property
+    def lane_count(self) -> Column:
+        """Over how many lanes the arcs of `node` are dealt out."""
+        return F.ceil(self.rough_degree / self.lane_size).cast("int")
+
+    @cached_property
+    def every_lane(self) -> Column:
+        """A generator of all lanes of `node`."""
+        return F.explode(F.sequence(F.lit(0), self.lane_count - 1))
+
+    def own_lane(self, arcs: DataFrame) -> Column:
+        """An arc's lane. The input partition tells parallel arcs apart, so that even copies of one are dealt out."""
+        return F.pmod(F.hash(*arcs.columns, F.spark_partition_id()), self.lane_count)
+
+
 class JoinTable:
     """Rows that are joined many times on the same keys.
 
@@ -68,36 +111,13 @@ class Adjacency(JoinTable):
         super().__init__(arcs, ["node"])
 
     @cached_property
-    def rough_degree(self) -> Column:
-        """The number of arcs that leave `node` if it is among the most linked nodes, and otherwise a typical number."""
-        degrees = self._rows.groupBy(F.xxhash64("node")).count()
-        notable = degrees.where(F.col("count") > min(self._lane_size, _NOTABLE_DEGREE))
-        listed = notable.orderBy(F.desc("count")).take(_MAX_HUBS)
-        typical = min(_TYPICAL_DEGREE, self._lane_size)
-        if not listed:
-            return F.lit(typical)
-        hashes, counts = (", ".join(map(str, column)) for column in zip(*listed))
-        degree = f"map_from_arrays(array({hashes}), array({counts}))[xxhash64(node)]"
-        return F.expr(f"if(xxhash64(node) IN ({hashes}), {degree}, {typical})")
-
-    @property
-    def _lane_size(self) -> int:
-        """A hub is a node with more arcs than fit one lane, so there are fewer than `_MAX_HUBS` of them."""
-        lanes = min(_LANES_PER_PARTITION * partition_count(self._rows.sparkSession, self.row_count), _MAX_HUBS)
-        return max(MIN_LANE_SIZE, math.ceil(self.row_count / lanes))
-
-    @cached_property
-    def _lanes(self) -> tuple[Column, Column]:
-        """An arc's own lane, and a generator of all lanes of a frontier row's node."""
-        lane_count = F.ceil(self.rough_degree / self._lane_size).cast("int")
-        # The input partition tells parallel arcs apart, so that even copies of one arc are dealt out.
-        own_lane = F.pmod(F.hash(*self._rows.columns, F.spark_partition_id()), lane_count)
-        return own_lane, F.explode(F.sequence(F.lit(0), lane_count - 1))
+    def hubs(self) -> Hubs:
+        """The most linked nodes."""
+        return Hubs.of(self._rows, self.row_count)
 
     def _join_in_place(self, rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
-        own_lane, every_lane = self._lanes
-        in_lanes = rows.withColumn("_lane", own_lane) if self._cached is None else self._cached
-        return super()._join_in_place(in_lanes, other.withColumn("_lane", every_lane), [*keys, "_lane"])
+        in_lanes = rows.withColumn("_lane", self.hubs.own_lane(rows)) if self._cached is None else self._cached
+        return super()._join_in_place(in_lanes, other.withColumn("_lane", self.hubs.every_lane), [*keys, "_lane"])
 
     def levels(
         self,
@@ -136,30 +156,16 @@ class Adjacency(JoinTable):
             level = reached.where(is_new).drop("step")
 
 
-class SortedAdjacency(Adjacency):
-    """Arcs that are written once, partitioned and sorted by their `node`, for searches that start from a few nodes.
+class UnitedAdjacency(Adjacency):
+    """The arcs of several adjacencies with equal columns, each followed in its own way."""
 
-    A frontier that is measured to be tiny becomes a filter of the scan, which then reads only the pages that hold it.
-    """
-
-    def __init__(self, arcs: DataFrame):
-        self._part_count = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        parted = arcs.withColumn("part", F.crc32("node") % self._part_count).hint("rebalance", "part")
-        self._stored = materialize(parted.sortWithinPartitions("part", "node"), partition_by="part")
-        super().__init__(self._stored.drop("part"))
+    def __init__(self, *parts: Adjacency):
+        super().__init__(union_all(part._rows for part in parts))
+        self._parts = parts
 
     def __exit__(self, *failure: object) -> None:
-        super().__exit__(*failure)
-        release(self._stored)
-
-    def leaving(self, nodes: Collection[str]) -> DataFrame:
-        """The arcs that leave a few nodes."""
-        parts = ", ".join({str(zlib.crc32(node.encode()) % self._part_count) for node in nodes})
-        literals = ", ".join(f"string(X'{node.encode().hex()}')" for node in nodes)
-        return self._stored.where(f"part IN ({parts}) AND node IN ({literals})" if nodes else "false").drop("part")
+        for part in self._parts:
+            part.__exit__(*failure)
 
     def join(self, other: DataFrame, other_bytes: int | None = None) -> DataFrame:
-        is_tiny = other_bytes is not None and other_bytes <= MAX_PUSHED_BYTES
-        if not is_tiny or (nodes := few_values(other.select("node").coalesce(1))) is None:
-            return super().join(other, other_bytes)
-        return self.leaving(nodes).join(F.broadcast(other), "node")
+        return union_all(part.join(other, other_bytes) for part in self._parts)

@@ -1,6 +1,6 @@
 """Joins and per-key rankings that tolerate hot keys."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -51,7 +51,25 @@ def look_up(keys: DataFrame, table: DataFrame) -> DataFrame:
     Here the table is first cut down to the hits, by a join in which Spark knows the keys' true size.
     """
     keys = materialize(keys.distinct())
-    return keys.join(table.join(keys, keys.columns, "left_semi"), keys.columns, "left")
+    return keys.join(narrowed_to(table, keys).join(keys, keys.columns, "left_semi"), keys.columns, "left")
+
+
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows of `table` that match one of the distinct `keys`.
+
+    If the keys are few, their texts become filters of the scan, which skips row groups by ranges and Bloom filters.
+    """
+    found = keys.take(MAX_PUSHED_VALUES + 1)
+    if len(found) <= MAX_PUSHED_VALUES:
+        for name in (name for name, kind in keys.dtypes if kind == "string"):
+            table = table.where(is_one_of(name, {key[name] for key in found}))
+    return table
+
+
+def is_one_of(column: str, texts: Collection[str | None]) -> Column:
+    """Whether the column holds one of the texts. `isin` would make a call to the JVM for each of them."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts if text is not None)
+    return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
 
 
 def row_bytes(rows: DataFrame) -> Column:

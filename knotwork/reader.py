@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.operators import content, neighborhoods, paging, paths, selection, views
+from knotwork.operators import content, neighborhoods, paging, paths, selection, typed, views
 from knotwork.operators.documents import documents
 from knotwork.operators.views import View
 from knotwork.plans.scratch import materialize
@@ -24,35 +24,40 @@ class Page(NamedTuple):
 
 
 class GraphReader:
-    """Every call scans the graph's tables, so hand many requests to the operators together rather than looping here."""
+    """Every call is a Spark job, so hand many requests to the operators together rather than looping here.
 
-    def __init__(self, graph: Graph):
+    With `variants`, attributes and metadata are VARIANT values instead of JSON text.
+    """
+
+    def __init__(self, graph: Graph, *, variants: bool = False):
         self.graph = graph
         self._requests = partial(request_frame, graph.nodes.sparkSession)
+        self._documents = typed.typed_documents if variants else documents
+        self._fetch = typed.typed_content if variants else content.fetch
 
     def initial_view(self, limit: int = views.DEFAULT_VIEW_SIZE) -> View:
         """The `limit` oldest nodes and the edges among them."""
-        return views.view_among(self.graph, views.oldest_nodes(self.graph, limit).select("id"), documents)
+        return views.view_among(self.graph, views.oldest_nodes(self.graph, limit).select("id"), self._documents)
 
     def nodes(self, *ids: str) -> DataFrame:
         """The attribute documents of those of the nodes that exist."""
-        return documents(self.graph, self._ids(ids))
+        return self._documents(self.graph, self._ids(ids))
 
     def content(self, *ids: str) -> DataFrame:
         """The content of those of the ids that have some."""
         texts = self.graph.content.where(F.col("node_id").isin(*ids))
-        return content.fetch(texts, self._ids(ids)).where("is_found").drop("is_found")
+        return self._fetch(texts, self._ids(ids)).where("is_found").drop("is_found")
 
     def neighbors(self, node_id: str, depth: float = 1) -> View:
         """The node, what lies within `depth` hops of it, and the edges that lead there."""
         request = self._requests({"node_id": node_id, "max_depth": depth})
-        return views.view_of_elements(self.graph, neighborhoods.around(self.graph, request), documents)
+        return views.view_of_elements(self.graph, neighborhoods.around(self.graph, request), self._documents)
 
     def path(self, from_id: str, to_id: str, max_hops: int = paths.MAX_HOPS) -> View:
         """A path with the fewest edges, nodes and edges with their `step_no`; empty if there is none."""
         request = self._requests({"node_id": from_id, "to_id": to_id})
-        steps = materialize(paths.shortest_paths(self.graph.edges, request, max_hops))
-        nodes, edges = views.view_of(self.graph, steps.select("node_id"), steps.select("edge_id"), documents)
+        steps = materialize(paths.shortest_paths(self.graph.edges, request, max_hops, self.graph.edge_index))
+        nodes, edges = views.view_of(self.graph, steps.select("node_id"), steps.select("edge_id"), self._documents)
         return View(
             nodes.join(steps.select("node_id", "step_no"), "node_id"),
             edges.join(steps.select("edge_id", "step_no").toDF("id", "step_no"), "id"),
@@ -78,7 +83,8 @@ class GraphReader:
         request = self._requests({**conditions, "page_offset": offset, "page_limit": limit})
         match = selection.node_matcher(self.graph.properties, request)
         page = materialize(paging.requested_pages(self.graph.nodes, match, request).withColumnRenamed("id", "node_id"))
-        items = page.select("item_no", "node_id").join(documents(self.graph, page.select("node_id")), "node_id")
+        described = self._documents(self.graph, page.select("node_id"))
+        items = page.select("item_no", "node_id").join(described, "node_id")
         return Page(items, *page.select("total", "has_more").first())
 
     def _ids(self, ids: Sequence[str]) -> DataFrame:

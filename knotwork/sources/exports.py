@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from knotwork.sources import schemas
+from knotwork.sources.files import Folder
 from knotwork.sources.schemas import GRAPH_NAMES, GRAPH_SCHEMAS, Graph, GraphNames
 
 SCHEMAS = {
@@ -32,6 +33,10 @@ class Exports:
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table, SCHEMAS[table])
 
+    def has(self, table: str) -> bool:
+        """Whether the folder holds the table."""
+        return Folder(self.spark, self.folder).has(f"{table}.parquet")
+
     def graph(self, names: GraphNames = GRAPH_NAMES) -> Graph:
         """The four graph tables."""
         return Graph(*map(self._read, names, GRAPH_SCHEMAS))

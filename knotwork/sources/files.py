@@ -1,7 +1,10 @@
 """Small-file access through the session's Hadoop file systems, so any path that Spark can read will do."""
 
+import logging
+import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +22,11 @@ class Folder:
         """The path with its file system spelled out, so that it means the same on every machine."""
         return self._files.makeQualified(self._location).toUri().toString()
 
+    @property
+    def full_path(self) -> str:
+        """`uri` without percent-encoding, as Spark takes it in SQL."""
+        return self._files.makeQualified(self._location).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._child(name))
@@ -29,8 +37,14 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def size(self) -> int:
-        """The bytes of all files inside; 0 if the folder is missing."""
-        return self._files.getContentSummary(self._location).getLength() if self._files.exists(self._location) else 0
+        """The bytes of all files inside; 0 if the folder is missing. Others may be writing there meanwhile."""
+        while self._files.exists(self._location):
+            try:
+                return self._files.getContentSummary(self._location).getLength()
+            except Py4JJavaError as error:
+                if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
+                    raise
+        return 0
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -48,8 +62,11 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        try:
+            if not self._give_name(draft, self._child(name)):
+                raise FileExistsError(f"{self.path}/{name}")
+        finally:
+            self._files.delete(draft, False)
 
     def remove(self) -> None:
         """Remove the folder with all that it holds. Only for folders that this run has made."""
@@ -60,5 +77,21 @@ class Folder:
         """Have the folder removed when the application ends. Only for scratch folders that this run has made."""
         self._files.deleteOnExit(self._location)
 
+    def _give_name(self, draft, target) -> bool:
+        """Make the draft known as `target`, unless that exists. A local rename would overwrite; a link does not."""
+        if self._files.getUri().getScheme() == "file":
+            try:
+                os.link(*(self._files.makeQualified(path).toUri().getPath() for path in (draft, target)))
+                return True
+            except FileExistsError:
+                return False
+            except OSError:
+                logging.getLogger(__name__).debug("%s does not take hard links", self.path)
+        if not self._files.exists(target) and self._files.rename(draft, target):
+            return True
+        if not self._files.exists(target):
+            raise OSError(f"Cannot create {target.toString()}")
+        return False
+
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")

@@ -19,7 +19,7 @@ def export_graph(graph: Graph, target: Snapshot) -> Snapshot:
         rows.select(F.struct("*").alias(kind))
         for kind, rows in zip(_NODE_RECORDS, (graph.nodes, graph.properties, graph.content))
     )
-    return target.publish(target.stage_all({"nodes": records, "edges": graph.edges}, "json"))
+    return target.supersede(target.stage_all({"nodes": records, "edges": graph.edges}, "json"))
 
 
 def import_graph(export: Snapshot) -> Graph:

@@ -1,10 +1,13 @@
 """The columns, keys, limits and defaults of every table."""
 
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+if TYPE_CHECKING:
+    from knotwork.plans.arc_index import ArcIndex
+
 TEXT, INT, LONG = T.StringType(), T.IntegerType(), T.LongType()
 FLOAT, DOUBLE, INSTANT = T.FloatType(), T.DoubleType(), T.TimestampType()
 TEXTS, VECTOR = T.ArrayType(TEXT), T.ArrayType(FLOAT)
@@ -93,6 +96,11 @@ class Graph(NamedTuple):
     properties: DataFrame
     content: DataFrame
 
+    @property
+    def edge_index(self) -> "ArcIndex | None":
+        """The index of the edges by both their ends, which only a published graph has."""
+        return None
+
 
 class GraphNames(NamedTuple):
     """The names under which the four tables of a graph are stored."""

@@ -5,7 +5,8 @@ from knotwork.stores.conversations import ConversationStore
 from knotwork.stores.embeddings import EmbeddingStore
 from knotwork.stores.graph import GraphStore
 from knotwork.stores.inferred_edges import InferredEdgeStore
-from knotwork.stores.provisioning import provision
+from knotwork.stores.logged import LoggedStores
+from knotwork.stores.provisioning import provision, register_stores
 from knotwork.stores.tables import Tables
 from knotwork.stores.vector_index import VectorIndex
 
@@ -15,7 +16,9 @@ __all__ = [
     "EmbeddingStore",
     "GraphStore",
     "InferredEdgeStore",
+    "LoggedStores",
     "Tables",
     "VectorIndex",
     "provision",
+    "register_stores",
 ]

@@ -1,6 +1,7 @@
 """What all single-table stores share."""
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from typing import Any, ClassVar, Self
 
@@ -10,20 +11,26 @@ from pyspark.sql.types import StructType
 
 from knotwork.operators.embeddings import vector_problem
 from knotwork.plans.frames import conform
+from knotwork.sources.catalog import View
+from knotwork.sources.files import Folder
 from knotwork.sources.schemas import DEFAULT_VECTOR_SIZE
-from knotwork.sources.snapshots import Reclaimed, RemovedVersionError, Snapshot, Table
+from knotwork.sources.snapshots import Reclaimed, RemovedVersionError, Result, Snapshot, Table, retry_on_conflict
 
 ROWS = "rows"
 REFUSED_CALLS = "refused_calls"
 REFUSED_ROWS = "refused_rows"
+# Readers that began before a change need the edition before it.
+DEFAULT_RETAINED = 2
 
 
 class Store:
     """A table in the folder `path`. Each change publishes a new snapshot, so readers never see a part of it.
 
-    The snapshots that batch changes publish are the store's editions. They stay readable until `reclaim` drops them.
+    Writers may run side by side: one that is overtaken starts over from what the other published. The snapshots that
+    batch changes publish are the store's editions. They stay readable until `reclaim` drops them.
     """
 
+    kind: ClassVar[str]
     schema: ClassVar[StructType]
 
     def __init__(self, spark: SparkSession, path: str):
@@ -36,13 +43,28 @@ class Store:
     def create(self) -> Self:
         """Create the store, empty, unless it exists."""
         if not self.exists():
-            self._open().publish({})
+            self._change(lambda before: before.version or before.publish({}))
         return self
 
     def seed(self, rows: DataFrame) -> None:
         """Create the store from an export, unless it exists."""
-        if not self.exists():
-            self.restore(rows)
+        self._change(lambda before: before.version or self._start_over(before, rows))
+
+    def register(self, name: str, database: str | None = None) -> Self:
+        """Let SQL read the store under a name, creating it empty if it is missing. Doing so again changes nothing.
+
+        The name is a view in the session catalog. It is noted in the store, and whoever publishes repoints the view,
+        so all sessions that share the writer's catalog see each publish whole.
+        """
+        view = View.named(self.spark, name, database)
+
+        def claim(before: Snapshot) -> None:
+            view.claim(self.spark, self._identity(), self._sql_of(before))
+            if list(view) not in (views := before.settings.get("views", [])):
+                before.publish({}, views=[*views, view])
+
+        self._change(claim)
+        return self
 
     def snapshot(self) -> Snapshot:
         """The newest version, with the quarantine tables `REFUSED_CALLS` and `REFUSED_ROWS`."""
@@ -61,24 +83,28 @@ class Store:
         self.restore(rows)
 
     def restore(self, rows: DataFrame) -> None:
-        """Replace all rows by an export, exactly as it is."""
-        before = self._open()
-        self._publish(before, self._stage(before, rows))
+        """Replace all rows by an export, exactly as it is. Logs that were applied before can then be applied again."""
+        self._change(lambda before: self._start_over(before, rows))
 
     def clear(self) -> None:
         """Remove all rows, keeping the store and its columns. No stored row is read or written."""
-        self._publish(self._open(), Table(self._stored_schema()))
+        self._change(lambda before: self._publish(before, Table(self._stored_schema())))
 
     def reclaim(self, retain: int = 1) -> Reclaimed:
         """Keep the present state and the newest `retain` editions, and free the rest as `Snapshot.retain` does."""
         if retain < 1:
             raise ValueError("At least one version must be retained")
-        before = self.snapshot()
-        editions = before.settings.get("editions", [])[-retain:]
-        return before.retain([version for _, version in editions], editions=editions)
+
+        def free(before: Snapshot) -> Reclaimed:
+            # A writer may have stopped between publishing and repointing.
+            self._repoint_views()
+            editions = before.settings.get("editions", [])[-retain:]
+            return before.retain([version for _, version in editions], editions=editions)
+
+        return retry_on_conflict(self._open, free) if self.exists() else Reclaimed(0, 0, [])
 
     def _initial_settings(self) -> dict[str, Any]:
-        return {}
+        return {"kind": self.kind}
 
     def _stored_schema(self) -> StructType:
         return self.schema
@@ -86,9 +112,13 @@ class Store:
     def _rows_of(self, snapshot: Snapshot) -> DataFrame:
         return snapshot[ROWS]
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows as they are to be laid out in folders."""
-        return rows
+    def _sql_of(self, snapshot: Snapshot) -> str:
+        """A query for what `read` returns."""
+        return snapshot.sql(ROWS)
+
+    def _stage(self, before: Snapshot, rows: DataFrame) -> Table:
+        """Write rows as the whole of the store."""
+        return before.stage(rows)
 
     def _edition(self, version_no: int | None) -> Snapshot:
         latest = self.snapshot()
@@ -104,8 +134,21 @@ class Store:
         tables = {ROWS: Table(self._stored_schema()), **snapshot.tables}
         return replace(snapshot, tables=tables, settings=self._initial_settings() | snapshot.settings)
 
-    def _stage(self, before: Snapshot, rows: DataFrame) -> Table:
-        return before.stage(self._arrange(conform(rows, self._stored_schema())))
+    def _change(self, change: Callable[[Snapshot], Result]) -> Result:
+        result = retry_on_conflict(self._open, change)
+        self._repoint_views()
+        return result
+
+    def _start_over(
+        self,
+        before: Snapshot,
+        rows: DataFrame,
+        tables: Mapping[str, DataFrame] | None = None,
+        **settings: Any,
+    ) -> Snapshot:
+        """Publish an edition in which `rows` are all the store's rows."""
+        replaced = {ROWS: self._stage(before, conform(rows, self.schema)), **(tables or {})}
+        return before.publish(replaced, **self._next_edition(before), **settings)
 
     def _publish(
         self,
@@ -113,12 +156,28 @@ class Store:
         rows: Table,
         tables: Mapping[str, DataFrame | Table] | None = None,
         version_no: int | None = None,
-        **settings: Any,
     ) -> Snapshot:
-        """Publish an edition in which `rows` are all the store's rows."""
-        editions = [*before.settings.get("editions", []), (version_no, before.version + 1)]
-        rows = replace(rows, schema=self._stored_schema())
-        return before.publish({ROWS: rows, **(tables or {})}, editions=editions, **settings)
+        """Publish an edition in which `rows` take the place of all that the store held at `before`."""
+        replaced = {ROWS: rows, **(tables or {})}
+        return before.publish_past_appends(replaced, lambda latest: self._next_edition(latest, version_no))
+
+    @staticmethod
+    def _next_edition(before: Snapshot, version_no: int | None = None) -> dict[str, Any]:
+        return {"editions": [*before.settings.get("editions", []), (version_no, before.version + 1)]}
+
+    def _identity(self) -> str:
+        return hashlib.sha256(Folder(self.spark, self.path).uri.encode()).hexdigest()
+
+    def _repoint_views(self) -> None:
+        """Of two writers the slower may repoint last, so each goes on until it has shown the newest version."""
+
+        def repoint(shown: Snapshot) -> bool:
+            for view in (views := shown.settings.get("views", [])):
+                View(*view).repoint(self.spark, self._identity(), self._sql_of(shown))
+            return not views or self.snapshot().version == shown.version
+
+        while not retry_on_conflict(self.snapshot, repoint):
+            pass
 
 
 class VectorStore(Store):
@@ -135,10 +194,9 @@ class VectorStore(Store):
 
     def load(self, rows: DataFrame) -> None:
         """Replace all rows. Those whose vector is neither null nor well formed are quarantined with a `reason`."""
-        before = self._open()
         checked = conform(rows, self.schema).withColumn("reason", vector_problem(F.col("embedding"), self.vector_size))
-        accepted = self._stage(before, checked.where(F.col("reason").isNull()))
-        self._publish(before, accepted, {REFUSED_ROWS: checked.where(F.col("reason").isNotNull())})
+        accepted, refused = checked.where(F.col("reason").isNull()), checked.where(F.col("reason").isNotNull())
+        self._change(lambda before: self._start_over(before, accepted, {REFUSED_ROWS: refused}))
 
     def _initial_settings(self) -> dict[str, Any]:
-        return {"vector_size": self._size_if_new}
+        return super()._initial_settings() | {"vector_size": self._size_if_new}

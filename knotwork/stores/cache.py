@@ -9,18 +9,24 @@ from pyspark.sql import functions as F
 
 from knotwork.operators import cache
 from knotwork.plans.frames import conform
-from knotwork.plans.scratch import release
 from knotwork.sources.schemas import CACHE_CALLS, CACHE_ENTRIES, CACHE_KEY
-from knotwork.sources.snapshots import SECTION
+from knotwork.sources.snapshots import Snapshot
 from knotwork.stores.base import ROWS
-from knotwork.stores.live import ExpiringStore
+from knotwork.stores.layout import Layout, Place
+from knotwork.stores.live import PENDING, ExpiringStore
 
 
 class CacheStore(ExpiringStore):
-    """`default_ttls` gives, per cache name, the seconds that an entry lives if its set names no lifetime."""
+    """Takes set, delete and clear calls. `default_ttls` gives, per cache, the seconds that an entry lives by default.
 
+    Entries are partitioned by cache and by a hash of their key, so a change of one key rewrites one folder.
+    """
+
+    kind = "cache"
     schema = CACHE_ENTRIES
     rules = cache.RULES
+    # Unlike the name itself, its hash is always fit to name a folder.
+    layout = Layout(group="sha2(coalesce(cache_name, chr(0)), 256)", hashed=("key",), order=("key",))
 
     def __init__(self, spark: SparkSession, path: str, default_ttls: Mapping[str, int] | None = None):
         super().__init__(spark, path)
@@ -28,21 +34,7 @@ class CacheStore(ExpiringStore):
 
     def lookup(self, keys: DataFrame, as_of: datetime | None = None) -> DataFrame:
         """The value, if any, that each distinct `(cache_name, key)` has at `as_of`, by default now."""
-        return cache.lookup(self.read(), keys, as_of or datetime.now(UTC))
-
-    def changes_of(self, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-        calls = conform(calls, CACHE_CALLS)
-        return cache.entry_changes(calls, self.default_ttls), cache.refused_calls(calls)
-
-    def apply_calls(
-        self,
-        calls: DataFrame,
-        *,
-        start_from: DataFrame | None = None,
-        batch_no: int | None = None,
-    ) -> None:
-        """Apply set, delete and clear calls in `call_id` order, and quarantine invalid ones."""
-        release(self._apply_log(calls, start_from, batch_no))
+        return cache.lookup(self._read_near(keys), keys, as_of or datetime.now(UTC))
 
     def set(self, entries: DataFrame) -> None:
         """Insert or wholly replace entries in `call_id` order; lifetimes count from their `called_at`."""
@@ -50,15 +42,26 @@ class CacheStore(ExpiringStore):
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the entries with the given `(cache_name, key)`."""
-        self._keep(lambda entries: entries.join(keys.select(*CACHE_KEY).distinct(), list(CACHE_KEY), "left_anti"))
+        keys = keys.select(*CACHE_KEY).distinct()
+        self._remove_keys(keys, lambda entries: entries.join(keys, list(CACHE_KEY), "left_anti"))
 
     def clear_caches(self, *cache_names: str) -> None:
         """Remove all entries of the named caches. Each cache has folders of its own, which are just dropped."""
-        before = self._open()
-        sections = [hashlib.sha256(name.encode()).hexdigest() for name in cache_names]
-        settled = before.tables[ROWS] if self._pending(before) is None else self._rewrite(before, lambda rows: rows, [])
-        self._publish(before, settled.without_sections(*sections))
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        # Unlike the name itself, its hash is always fit to name a folder.
-        return rows.withColumn(SECTION, F.sha2("cache_name", 256))
+        groups = [hashlib.sha256(name.encode()).hexdigest() for name in cache_names]
+
+        def drop(before: Snapshot) -> None:
+            rows = before.tables[ROWS]
+            others = rows.without({folder for folder in rows.folders if Place.of(folder).group in groups})
+            if before.folders(PENDING):
+                is_kept = ~F.col("cache_name").isin(*cache_names).eqNullSafe(True)
+                self._rewrite(before.draft({ROWS: others}), keep=lambda entries: entries.where(is_kept))
+            else:
+                self._publish(before, others)
+
+        self._change(drop)
+
+    def _writing_calls(self, log: DataFrame) -> DataFrame:
+        return conform(log, CACHE_CALLS).where(~F.col("op").eqNullSafe("get"))
+
+    def _changes_of(self, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return cache.entry_changes(calls, self.default_ttls), cache.refused_calls(calls)

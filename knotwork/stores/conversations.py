@@ -1,30 +1,37 @@
 """Chat memory: the turns of each conversation, in order, with an optional lifetime."""
 
-from dataclasses import replace
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.operators import chat
 from knotwork.plans.frames import conform
-from knotwork.plans.scratch import release
-from knotwork.plans.skew import where_not_in
+from knotwork.plans.skew import narrowed_to, where_not_in
 from knotwork.sources.schemas import CHAT_CALLS, CHAT_TURNS
-from knotwork.sources.snapshots import SECTION, Snapshot
-from knotwork.stores.live import PENDING, ExpiringStore
-
-_SECONDS_PER_DAY = 86_400
+from knotwork.sources.snapshots import Snapshot
+from knotwork.stores.layout import Layout
+from knotwork.stores.live import APPLIED_CALLS, ExpiringStore
 
 
 class ConversationStore(ExpiringStore):
-    """New turns expire `ttl_seconds` after their call; without a lifetime they never do.
+    """Takes append and clear calls. New turns expire `ttl_seconds` after their call; without a lifetime they never do.
 
-    Turns are partitioned by the day on which they expire, so a purge drops whole days and rewrites at most one.
+    A new turn's `turn_idx` is its call's id, plus an offset that puts it after all seeded turns, so a late append falls
+    into place without renumbering others. Turns are partitioned by the day on which they expire and by a hash of their
+    conversation: a purge rewrites at most one day, a clear one bucket, and an append nothing.
     """
 
+    kind = "conversations"
     schema = CHAT_TURNS
     rules = chat.RULES
+    layout = Layout(
+        group="coalesce(string(floor(unix_seconds(expires_at) / 86400)), 'never')",
+        hashed=("conversation_id",),
+        order=("conversation_id", "turn_idx"),
+        key_tells_group=False,
+    )
 
     def __init__(self, spark: SparkSession, path: str, ttl_seconds: int | None = None):
         super().__init__(spark, path)
@@ -37,46 +44,34 @@ class ConversationStore(ExpiringStore):
         conversations: DataFrame | None = None,
     ) -> DataFrame:
         """The last `limit` turns that are live at `as_of` (by default now), of all or the given conversations."""
-        return chat.last_turns(self.read(), as_of or datetime.now(UTC), limit, conversations)
-
-    def changes_of(self, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-        calls = conform(calls, CHAT_CALLS)
-        return chat.turn_changes(calls, self.ttl_seconds), chat.refused_calls(calls)
-
-    def open_for_stream(self) -> Snapshot:
-        """A streamed turn's `turn_idx` is its call's id, plus an offset that puts it after all turns stored before."""
-        before = self._open()
-        if before.settings.get("turn_offset") is None:
-            offset = self._rows_of(before).agg(F.max("turn_idx") + 1).first()[0] or 0
-            before = replace(before, settings={**before.settings, "turn_offset": offset})
-        return before
-
-    def streamed_changes(self, calls: DataFrame, before: Snapshot) -> dict[str, DataFrame]:
-        tables = super().streamed_changes(calls, before)
-        turn_idx = F.col("turn_idx") + before.settings["turn_offset"]
-        return tables | {PENDING: tables[PENDING].withColumn("turn_idx", turn_idx)}
+        ids = None if conversations is None else conversations.toDF("conversation_id").distinct()
+        turns = self.read() if ids is None else narrowed_to(self._read_near(ids), ids)
+        return chat.last_turns(turns, as_of or datetime.now(UTC), limit, ids)
 
-    def apply_calls(
-        self,
-        calls: DataFrame,
-        *,
-        start_from: DataFrame | None = None,
-        batch_no: int | None = None,
-    ) -> None:
-        """Apply append and clear calls in `call_id` order, and quarantine invalid ones."""
-        release(self._apply_log(calls, start_from, batch_no, turn_offset=None))
-
-    def append(self, turns: DataFrame, *, batch_no: int | None = None) -> None:
+    def append(self, turns: DataFrame) -> None:
         """Append turns in `call_id` order; each is created at its `called_at`."""
-        self.apply_calls(turns.withColumn("op", F.lit("append")), batch_no=batch_no)
+        self.apply_calls(turns.withColumn("op", F.lit("append")))
 
     def clear_conversations(self, conversations: DataFrame) -> None:
         """Remove all turns of the conversations in a one-column frame."""
-        self._keep(lambda turns: where_not_in(turns, conversations, "conversation_id"))
+        ids = conversations.toDF("conversation_id")
+        self._remove_keys(ids, lambda turns: where_not_in(turns, ids, "conversation_id"))
 
-    def _placed(self, added: DataFrame, stored: DataFrame) -> DataFrame:
-        return chat.placed_after(added, stored)
+    def _writing_calls(self, log: DataFrame) -> DataFrame:
+        return conform(log, CHAT_CALLS).where(~F.col("op").eqNullSafe("read"))
+
+    def _changes_of(self, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return chat.turn_changes(calls, self.ttl_seconds), chat.refused_calls(calls)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        day = F.floor(F.unix_seconds("expires_at") / _SECONDS_PER_DAY).cast("string")
-        return rows.withColumn(SECTION, F.coalesce(day, F.lit("never")))
+    def _delivery_settings(self, before: Snapshot, oldest_id: int, start_from: DataFrame | None) -> dict[str, Any]:
+        """The first delivery fixes the offset. Only a later one with a new lowest negative id has to raise it."""
+        if before.folders(APPLIED_CALLS):
+            last_seeded, offset = before.settings["last_seeded_turn"], before.settings["turn_offset"]
+        else:
+            last_seeded, offset = self._settled_rows(before, start_from).agg(F.max("turn_idx")).first()[0], 0
+        needed = 0 if last_seeded is None else last_seeded + 1 - min(oldest_id, 0)
+        return {"last_seeded_turn": last_seeded, "turn_offset": max(offset, needed)}
+
+    def _shown_columns(self, snapshot: Snapshot) -> list[str]:
+        turn_idx = f"coalesce(call_id + {snapshot.settings.get('turn_offset', 0)}L, turn_idx) AS turn_idx"
+        return [turn_idx if name == "turn_idx" else name for name in self.schema.names]

@@ -2,32 +2,38 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from knotwork.operators import embeddings, retrieval
 from knotwork.operators.changes import CALL_ID, ChangeRules
 from knotwork.operators.embeddings import EmbeddingModel
-from knotwork.plans.frames import union_all
-from knotwork.plans.scratch import release
-from knotwork.sources.schemas import EMBEDDING_KEY, EMBEDDINGS, Graph
-from knotwork.sources.snapshots import SECTION
+from knotwork.plans.frames import conform, union_all
+from knotwork.sources.schemas import EMBEDDING_KEY, EMBEDDING_WRITES, EMBEDDINGS, Graph
+from knotwork.sources.snapshots import Snapshot
 from knotwork.stores.base import VectorStore
+from knotwork.stores.layout import Layout
 from knotwork.stores.live import LiveStore
 
 PRUNED_KEYS = "pruned_keys"
+_TEXT_KEY = ("node_id", "embedding_hash")
 
 
 class EmbeddingStore(VectorStore, LiveStore):
     """A new model or an edited text gives a new key, so stale vectors are bypassed without being deleted.
 
-    Rows are partitioned by model and version, so writes and searches for one leave the others' files alone.
+    Rows are partitioned by model and version and by a hash of the rest of their key, so a search for one model leaves
+    the others' files alone, and a write of one key rewrites one folder.
     """
 
+    kind = "embeddings"
     schema = EMBEDDINGS
     rules = ChangeRules(EMBEDDING_KEY)
+    # Unlike the names themselves, their hash is always fit to name a folder.
+    layout = Layout(f"hex(xxhash64({', '.join(embeddings.MODEL_KEY)}))", hashed=_TEXT_KEY, order=_TEXT_KEY)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored vector, if any, for each distinct key."""
-        return embeddings.lookup(self.read(), keys)
+        return embeddings.lookup(self._read_near(keys.dropna(subset=EMBEDDING_KEY)), keys)
 
     def similar(self, requests: DataFrame) -> DataFrame:
         """Each request's `top_k` most similar rows, within its `model` and `model_version` if it names them."""
@@ -37,48 +43,44 @@ class EmbeddingStore(VectorStore, LiveStore):
         """Each request's `top` most similar rows, across all models."""
         return retrieval.search_all(self.read(), requests, self.vector_size, top)
 
-    def changes_of(self, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-        checked = embeddings.check_writes(calls, self.vector_size)
-        changes = embeddings.valid_writes(checked).withColumnRenamed("write_id", CALL_ID).withColumn("op", F.lit("set"))
-        return changes, embeddings.refused_writes(checked)
+    def upsert(self, writes: DataFrame, *, start_from: DataFrame | None = None) -> DataFrame:
+        """`apply_calls` for writes, of which the highest `write_id` per key wins; returns all rows with an `outcome`.
 
-    def upsert(
-        self,
-        writes: DataFrame,
-        *,
-        start_from: DataFrame | None = None,
-        batch_no: int | None = None,
-    ) -> DataFrame:
-        """Merge writes into the store, the highest `write_id` per key winning, and quarantine invalid ones.
-
-        A write's `embedding` may be an array or vector text. Returns the merged rows with their `outcome`.
+        A write's `embedding` may be an array or vector text. A row is kept unless one of these writes took effect.
         """
-        earlier = self._rows_of(self._open(), start_from)
-        written = self._apply_log(writes, start_from, batch_no)
-        merged = embeddings.upsert_outcomes(self.read(), earlier, earlier.limit(0) if written is None else written)
-        release(written)
-        return merged
+        before, written = self._deliver(writes, start_from)
+        self.settle()
+        return embeddings.upsert_outcomes(self.read(), self._stored_rows(before, start_from), before.read(written))
 
     def replace_model(self, model: EmbeddingModel, vectors: DataFrame) -> None:
         """Replace all rows of one model version by `vectors`, leaving those of other models as they are."""
         if model.vector_size != self.vector_size:
             raise ValueError(f"The store holds vectors of size {self.vector_size}, not {model.vector_size}")
-        before = self._open()
         labelled = vectors.withColumns(dict(zip(embeddings.MODEL_KEY, (F.lit(model.name), F.lit(model.version)))))
-        self._publish(before, self._rewrite(before, lambda rows: rows.where(~model.made_row()), [labelled]))
+        self._remove_where(model.made_row(), added=[conform(labelled, self.schema)])
 
     def prune(self, graph: Graph, *, start_from: DataFrame | None = None, version_no: int | None = None) -> DataFrame:
         """Remove the rows of unknown nodes and of earlier wordings, and note their keys in `PRUNED_KEYS`.
 
         Returns the remaining rows and the removed keys, each with its `outcome`.
         """
-        before, key = self._open(), list(EMBEDDING_KEY)
-        judged = embeddings.prune_outcomes(graph, self._rows_of(before, start_from).select(*key))
-        pruned = before.stage(judged.where(F.col("outcome") != "kept"))
-        kept = self._rewrite(before, lambda rows: rows.join(before.read(pruned), key, "left_anti"), [], start_from)
-        self._publish(before, kept, {PRUNED_KEYS: pruned}, version_no)
-        return union_all([self.read().withColumn("outcome", F.lit("kept")), before.read(pruned)])
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        # Unlike the names themselves, their hash is always fit to name a folder.
-        return rows.withColumn(SECTION, F.hex(F.xxhash64(*embeddings.MODEL_KEY)))
+        key = list(EMBEDDING_KEY)
+
+        def remove(before: Snapshot) -> Snapshot:
+            judged = embeddings.prune_outcomes(graph, self._stored_rows(before, start_from).select(*key))
+            noted = {PRUNED_KEYS: before.stage(judged.where(F.col("outcome") != "kept"))}
+            pruned = before.read(noted[PRUNED_KEYS])
+            stale, options = self._folders_with(before, pruned), dict(start_from=start_from, version_no=version_no)
+            return self._rewrite(before, stale, lambda rows: rows.join(pruned, key, "anti"), tables=noted, **options)
+
+        after = self._change(remove)
+        return union_all([self._rows_of(after).drop(CALL_ID).withColumn("outcome", F.lit("kept")), after[PRUNED_KEYS]])
+
+    def _writing_calls(self, log: DataFrame) -> DataFrame:
+        as_given = [log.schema[field.name] if field.name == "embedding" else field for field in EMBEDDING_WRITES]
+        return conform(log, StructType(as_given)).withColumn(CALL_ID, F.col("write_id"))
+
+    def _changes_of(self, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+        checked = embeddings.check_writes(calls, self.vector_size)
+        changes = embeddings.valid_writes(checked).withColumnRenamed("write_id", CALL_ID).withColumn("op", F.lit("set"))
+        return changes, embeddings.refused_writes(checked)

@@ -1,36 +1,70 @@
-"""The four graph tables, always changed together."""
+"""The four graph tables and the index of their edges, always changed together."""
 
-from dataclasses import replace
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, replace
 from datetime import datetime
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.operators import integrity
+from knotwork.operators import edges, integrity
+from knotwork.plans.adjacency import Hubs
+from knotwork.plans.arc_index import ArcIndex
 from knotwork.plans.frames import run_together, union_all
 from knotwork.sources.schemas import GRAPH_NAMES, GRAPH_SCHEMAS, Graph, GraphNames
-from knotwork.sources.snapshots import Snapshot, Table
+from knotwork.sources.snapshots import Result, Snapshot, Table, retry_on_conflict
+
+
+class PublishedGraph(Graph):
+    """A graph as one version of a store holds it. Searches of it go through that version's `edge_index`."""
+
+    @classmethod
+    def of(cls, snapshot: Snapshot, names: GraphNames) -> Self:
+        """The graph whose tables have the given names."""
+        graph = cls(*[snapshot[name] for name in names])
+        graph._snapshot, graph._index_name = snapshot, _index_name(names)
+        return graph
+
+    @cached_property
+    def edge_index(self) -> ArcIndex | None:
+        """Every edge under both its ends. A graph that was derived from this one has none."""
+        if not hasattr(self, "_snapshot"):
+            return None
+        return ArcIndex(self._snapshot[self._index_name], Hubs(**self._snapshot.settings[self._index_name]))
 
 
 class GraphStore:
-    """A graph in the folder `path`. Readers see all four tables before a change or all four after it."""
+    """A graph in the folder `path`. Readers see all four tables and the index before a change, or all after it.
+
+    Each change frees the versions before the one that it replaces, and starts over if another writer is quicker.
+    """
 
     def __init__(self, spark: SparkSession, path: str, names: GraphNames = GRAPH_NAMES):
         self.spark, self.path, self.names = spark, path, names
 
+    def exists(self) -> bool:
+        """Whether the graph has been published."""
+        return self._is_in(self._snapshot())
+
     def create(self) -> Self:
         """Create those of the four tables that are missing, empty."""
-        before = self._snapshot()
-        missing = {name: Table(schema) for name, schema in zip(self.names, GRAPH_SCHEMAS) if name not in before.tables}
-        if missing:
-            before.publish(missing)
+
+        def fill_in(before: Snapshot) -> None:
+            empty = {name: Table(schema) for name, schema in zip(self.names, GRAPH_SCHEMAS)}
+            self._publish(before, empty | before.tables)
+
+        self._change(lambda before: self._is_in(before) or fill_in(before))
         return self
 
-    def read(self) -> Graph:
+    def seed(self, graph: Graph) -> None:
+        """Publish the graph as it is, unless one has been published."""
+        self._change(lambda before: self._is_in(before) or self._publish(before, dict(zip(self.names, graph))))
+
+    def read(self) -> PublishedGraph:
         """The graph as of now; later changes to the store do not affect the returned frames."""
-        snapshot = self._snapshot()
-        return Graph(*[snapshot[name] for name in self.names])
+        return PublishedGraph.of(self._snapshot(), self.names)
 
     def refused(self) -> Graph:
         """The rows that the last `load` set aside, as they came and with their `outcome`."""
@@ -39,38 +73,63 @@ class GraphStore:
 
     def replace(self, graph: Graph) -> None:
         """Store the graph as it is, without checks."""
-        self._snapshot().publish(dict(zip(self.names, graph)))
+        self._change(lambda before: self._publish(before, dict(zip(self.names, graph))))
 
     def load(self, graph: Graph, loaded_at: datetime) -> DataFrame:
         """Replace the graph by the valid rows of `graph`, with defaults filled in, and quarantine the others.
 
         Returns the written `row_count` and `defaulted_rows` per `table_name` and `outcome`.
         """
-        before = self._snapshot()
-        written = run_together(
-            self.spark,
-            lambda rows: before.stage_split(rows, F.col("outcome") == integrity.LOADED),
-            integrity.check_graph(graph, loaded_at),
-        )
-        tables = {}
-        for name, schema, (loaded, refused) in zip(self.names, GRAPH_SCHEMAS, written):
-            tables |= {name: replace(loaded, schema=schema), f"refused_{name}": refused}
-        before.publish(tables)
-
-        outcomes = union_all(
-            before.read(part).select(F.lit(name).alias("table_name"), "outcome", "defaulted")
-            for name, parts in zip(self.names, written)
-            for part in parts
-        )
-        return outcomes.groupBy("table_name", "outcome").agg(
-            F.count("*").alias("row_count"), F.count_if("defaulted").alias("defaulted_rows")
-        )
+        checked, is_loaded = integrity.check_graph(graph, loaded_at), F.col("outcome") == integrity.LOADED
+
+        def write(before: Snapshot) -> DataFrame:
+            written = run_together(self.spark, lambda rows: before.stage_split(rows, is_loaded), checked)
+            tables = {}
+            for name, schema, (loaded, refused) in zip(self.names, GRAPH_SCHEMAS, written):
+                tables |= {name: replace(loaded, schema=schema), f"refused_{name}": refused}
+            self._publish(before, tables)
+            return union_all(
+                before.read(part).select(F.lit(name).alias("table_name"), "outcome", "defaulted")
+                for name, parts in zip(self.names, written)
+                for part in parts
+            )
+
+        outcomes = self._change(write).groupBy("table_name", "outcome")
+        return outcomes.agg(F.count("*").alias("row_count"), F.count_if("defaulted").alias("defaulted_rows"))
 
     def delete_nodes(self, ids: DataFrame, *, start_from: Graph | None = None) -> None:
-        """Delete nodes with their edges, properties and content, from the stored graph or from `start_from`."""
-        before = self._snapshot()
-        graph = Graph(*[before[name] for name in self.names]) if start_from is None else start_from
-        before.publish(dict(zip(self.names, integrity.delete_nodes(graph, ids))))
+        """Delete nodes with their edges, properties and content. Only a missing graph starts from `start_from`."""
+        self._delete(lambda _: ids, start_from)
+
+    def delete_with_property(self, key: str, value: str, *, start_from: Graph | None = None) -> None:
+        """`delete_nodes` for the nodes that have the raw `value` under `key`."""
+        self._delete(lambda graph: integrity.nodes_with_property(graph, key, value), start_from)
+
+    def _delete(self, choose: Callable[[Graph], DataFrame], start_from: Graph | None) -> None:
+        def delete(before: Snapshot) -> None:
+            is_stored = start_from is None or self._is_in(before)
+            graph = PublishedGraph.of(before, self.names) if is_stored else start_from
+            if not (is_stored and choose(graph).isEmpty()):
+                self._publish(before, dict(zip(self.names, integrity.delete_nodes(graph, choose(graph)))))
+
+        self._change(delete)
+
+    def _publish(self, before: Snapshot, tables: Mapping[str, DataFrame | Table]) -> None:
+        staged, index_name = before.stage_all(tables), _index_name(self.names)
+        arcs = edges.arcs(before.read(staged[self.names.edges]), *edges.INDEXED_COLUMNS)
+        hubs = Hubs.of(arcs, arcs.count())
+        staged[index_name] = before.stage_bucketed(*ArcIndex.layout(arcs, hubs))
+        before.supersede(staged, **{index_name: asdict(hubs)})
+
+    def _is_in(self, snapshot: Snapshot) -> bool:
+        return snapshot.tables.keys() >= set(self.names)
+
+    def _change(self, change: Callable[[Snapshot], Result]) -> Result:
+        return retry_on_conflict(self._snapshot, change)
 
     def _snapshot(self) -> Snapshot:
         return Snapshot.latest(self.spark, self.path)
+
+
+def _index_name(names: GraphNames) -> str:
+    return f"index_of_{names.edges}"

@@ -1,134 +1,207 @@
-"""Stores that take calls from batch jobs and from streams alike.
+"""Stores that take logged calls, from batch jobs and from streams alike, and apply each exactly once.
 
-The bulk of the rows lies in `ROWS`, partitioned into folders, of which a batch change rewrites only those that lose a
-row. A stream just adds its changes to `PENDING`, and readers lay these over the bulk. The next batch change settles
-them: it moves their rows into the bulk and leaves their keys and call ids in `MARKS`, to turn away late calls.
+A delivery of calls is first checked against `APPLIED_CALLS`, the ids of all calls taken in so far, and against
+`MARKS`, the latest call for each key. What is new and not overruled is appended to `PENDING`, which readers lay over
+`ROWS`. That is all a stream does. A batch job goes on to settle the pending changes: it rewrites the folders of `ROWS`
+that their keys fall into. So deliveries may be split, late, overlapping or repeated in any way, and the store always
+equals its seed with all delivered calls applied in the order of their ids.
 """
 
 from abc import ABC, abstractmethod
-from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from knotwork.functions.times import survives_purge
-from knotwork.operators.changes import CALL_ID, ChangeRules
-from knotwork.plans.frames import conform, run_together, union_all
-from knotwork.plans.scratch import materialize
+from knotwork.operators.changes import CALL_ID, ChangeRules, Delivery, fold_receipts
+from knotwork.plans.frames import conform, union_all
 from knotwork.sources.schemas import LONG, columns
-from knotwork.sources.snapshots import Snapshot, Table, folder_of_row, section_of
+from knotwork.sources.snapshots import Snapshot, Table, folder_of_row
 from knotwork.stores.base import REFUSED_CALLS, ROWS, Store
+from knotwork.stores.layout import Layout, bloom_filter_options, bucket_count_for
 
+APPLIED_CALLS = "applied_calls"
 PENDING = "pending_changes"
 MARKS = "settled_changes"
-MAX_FOLDERS_PER_SECTION = 16
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
 class LiveStore(Store, ABC):
-    """A batch change takes effect after all calls that have been streamed in so far, whatever its call ids.
+    """A call's id identifies it for the store's whole life. Another call under a known id is quarantined.
 
-    Batch changes take two optional arguments that make them safe to run again. `start_from` gives the rows to start
-    from if the store does not exist yet. `batch_no` numbers the logs in rising order, and a log whose number has been
-    reached already is skipped.
+    Purges and other changes without call ids take effect after all calls taken in so far. Where a method has
+    `start_from`, a missing store begins with those rows, which saves writing them twice.
     """
 
     rules: ClassVar[ChangeRules]
+    layout: ClassVar[Layout]
 
-    @abstractmethod
-    def changes_of(self, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The changes that the valid calls make, and the refused calls with their `reason`."""
+    def take_in(self, calls: DataFrame) -> None:
+        """Apply calls by only appending, at a cost that follows their number and not the store's size."""
+        self._deliver(calls)
+
+    def apply_calls(self, calls: DataFrame, *, start_from: DataFrame | None = None) -> None:
+        """Apply the calls that are new to the store, quarantine the invalid ones, and settle."""
+        self._deliver(calls, start_from)
+        self.settle()
+
+    def settle(self) -> None:
+        """Move the pending changes into the folders that they belong to, so that readers need not merge them."""
+        if self.snapshot().folders(PENDING):
+            self._change(lambda before: before.folders(PENDING) and self._rewrite(before))
+
+    def compact(self) -> None:
+        """Rewrite every table in as few folders as suit its size. Appends add folders, and only this merges them."""
+
+        def rewrite(before: Snapshot) -> None:
+            folds = {APPLIED_CALLS: fold_receipts, REFUSED_CALLS: lambda refused: refused.distinct()}
+            logs = {name: fold(before[name]) for name, fold in folds.items() if len(before.folders(name)) > 1}
+            if (marks := self._all_marks(before)) is not None:
+                logs[MARKS] = self.rules.fold(marks).orderBy(CALL_ID)
+            self._publish(before, self._stage(before, self._stored_rows(before)), logs)
+
+        self._change(rewrite)
 
     def read_with_call_ids(self, version_no: int | None = None) -> DataFrame:
-        """`read`, plus the `call_id` of each row that a stream wrote."""
+        """`read`, plus the `call_id` of each row that a call wrote."""
         return self._rows_of(self._edition(version_no))
 
-    def open_for_stream(self) -> Snapshot:
-        """The snapshot that a stream adds to."""
-        return self._open()
+    @abstractmethod
+    def _writing_calls(self, log: DataFrame) -> DataFrame:
+        """The calls of a log that are no reads, with their declared columns and a `call_id`."""
 
-    def streamed_changes(self, calls: DataFrame, before: Snapshot) -> dict[str, DataFrame]:
-        """What a micro-batch adds to `PENDING` and to `REFUSED_CALLS`. It reads only marks of its own age."""
-        changes, refused = self.changes_of(calls)
-        if MARKS in before.tables:
-            oldest = changes.agg(F.min(CALL_ID)).first()[0]
-            changes = self.rules.newer_than(changes, before[MARKS].where(F.col(CALL_ID) >= oldest))
-        return {PENDING: changes, REFUSED_CALLS: refused}
+    @abstractmethod
+    def _changes_of(self, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The changes that the valid calls make, and the refused calls with their `reason`."""
+
+    def _delivery_settings(self, before: Snapshot, oldest_id: int, start_from: DataFrame | None) -> dict[str, Any]:
+        """The settings that change with a delivery."""
+        return {}
+
+    def _shown_columns(self, snapshot: Snapshot) -> list[str]:
+        """The store's columns, as SQL over the stored ones."""
+        return self.schema.names
 
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, *columns(**{CALL_ID: LONG})])
 
-    def _rows_of(self, snapshot: Snapshot, start_from: DataFrame | None = None) -> DataFrame:
-        is_new = start_from is not None and not snapshot.version
-        rows = conform(start_from.select(*self.schema.names) if is_new else snapshot[ROWS], self._stored_schema())
-        if (pending := self._pending(snapshot)) is None:
-            return rows
-        return union_all([self.rules.unaffected(rows, pending), self.rules.written(pending)]).select(*rows.columns)
+    def _settled_rows(self, snapshot: Snapshot, start_from: DataFrame | None = None) -> DataFrame:
+        if start_from is None or snapshot.version:
+            return snapshot[ROWS]
+        return conform(start_from.select(*self.schema.names), self._stored_schema())
+
+    def _stored_rows(self, snapshot: Snapshot, start_from: DataFrame | None = None) -> DataFrame:
+        rows, pending = self._settled_rows(snapshot, start_from), self._pending(snapshot)
+        return rows if pending is None else self.rules.applied(rows, pending)
+
+    def _rows_of(self, snapshot: Snapshot) -> DataFrame:
+        return self._stored_rows(snapshot).selectExpr(*self._shown_columns(snapshot), CALL_ID)
+
+    def _sql_of(self, snapshot: Snapshot) -> str:
+        rows = snapshot.sql(ROWS)
+        if snapshot.folders(PENDING):
+            rows = self.rules.applied_sql(rows, snapshot.sql(PENDING), self._stored_schema().names)
+        return f"SELECT {', '.join(self._shown_columns(snapshot))} FROM ({rows})"
+
+    def _read_near(self, keys: DataFrame) -> DataFrame:
+        """At least the rows that have one of the keys. The folders of other keys are not even listed."""
+        snapshot = self.snapshot()
+        return self._rows_of(_narrowed(snapshot, self._folders_with(snapshot, keys))).drop(CALL_ID)
+
+    def _folders_with(self, snapshot: Snapshot, keys: DataFrame) -> set[str]:
+        return self.layout.folders_with(keys, snapshot.folders(ROWS))
 
     def _pending(self, snapshot: Snapshot) -> DataFrame | None:
-        parts = snapshot.tables[PENDING].folders if PENDING in snapshot.tables else ()
+        parts = snapshot.folders(PENDING)
         return None if not parts else snapshot[PENDING] if len(parts) == 1 else self.rules.fold(snapshot[PENDING])
 
-    def _keep(self, keep: RowFilter, start_from: DataFrame | None = None, version_no: int | None = None) -> None:
-        """Store just the rows that `keep` lets through."""
-        before = self._open()
-        self._publish(before, self._rewrite(before, keep, [], start_from), version_no=version_no)
-
-    def _apply_log(
-        self,
-        calls: DataFrame,
-        start_from: DataFrame | None,
-        batch_no: int | None,
-        **settings: Any,
-    ) -> DataFrame | None:
-        """Apply calls and quarantine the refused ones. Returns a scratch table of the changes, or None if skipped."""
-        before = self._open()
-        last_batch_no = before.settings.get("last_batch_no")
-        if batch_no is not None and last_batch_no is not None and batch_no <= last_batch_no:
-            return None
-        changes, refused = self.changes_of(calls)
-
-        def rewrite() -> tuple[DataFrame, Table]:
-            folded = materialize(self.rules.fold(changes))
-            added = self._placed(self.rules.written(folded), self._rows_of(before, start_from)).drop(CALL_ID)
-            latest = folded.withColumn(CALL_ID, F.lit(None).cast(LONG))
-            return folded, self._rewrite(before, lambda rows: self.rules.unaffected(rows, latest), [added], start_from)
-
-        steps = rewrite, lambda: before.extended(REFUSED_CALLS, refused)
-        (folded, rows), quarantine = run_together(self.spark, lambda step: step(), steps)
-        settings["last_batch_no"] = last_batch_no if batch_no is None else batch_no
-        self._publish(before, rows, {REFUSED_CALLS: quarantine}, **settings)
-        return folded
-
-    def _placed(self, added: DataFrame, stored: DataFrame) -> DataFrame:
-        """The rows that a batch adds, as they are to be stored."""
-        return added
+    def _all_marks(self, snapshot: Snapshot) -> DataFrame | None:
+        names = [name for name in (MARKS, PENDING) if snapshot.folders(name)]
+        return union_all(self.rules.marks(snapshot[name]) for name in names) if names else None
+
+    def _deliver(self, log: DataFrame, start_from: DataFrame | None = None) -> tuple[Snapshot, Table]:
+        """Take in a log. Returns the version that it went on top of, and the changes that took effect."""
+        calls = self._writing_calls(log)
+        oldest = calls.agg(F.min(CALL_ID)).first()[0] or 0
+        # Both tables are sorted by id, so a delivery reads only what is at most as old as itself.
+        is_recent = F.col(CALL_ID) >= oldest
+
+        def deliver(before: Snapshot) -> tuple[Snapshot, Table]:
+            applied = before[APPLIED_CALLS].where(is_recent) if before.folders(APPLIED_CALLS) else None
+            delivery = Delivery(calls, applied)
+            changes, refused = self._changes_of(delivery.new_calls)
+            changes = self.rules.fold(changes)
+            if (marks := self._all_marks(before)) is not None:
+                changes = self.rules.newer_than(changes, marks.where(is_recent))
+            refused = refused.union(conform(delivery.misnumbered_calls, refused.schema).distinct())
+            parts = before.stage_parts({PENDING: changes, APPLIED_CALLS: delivery.receipts, REFUSED_CALLS: refused})
+            delivery.release()
+
+            settings = self._delivery_settings(before, oldest, start_from)
+            if start_from is not None and not before.version:
+                self._rewrite(before.draft(parts, **settings), start_from=start_from)
+            elif APPLIED_CALLS not in before.tables or any(part.folders for part in parts.values()):
+                before.append(parts, **settings)
+            return before, parts[PENDING]
+
+        return self._change(deliver)
 
     def _rewrite(
         self,
         before: Snapshot,
-        keep: RowFilter,
-        added: list[DataFrame],
+        stale: Collection[str] = (),
+        keep: RowFilter = lambda rows: rows,
+        *,
+        added: Sequence[DataFrame] = (),
         start_from: DataFrame | None = None,
-    ) -> Table:
-        """The present rows that `keep` lets through, and the `added` ones. Folders that lose no row are reused."""
-        if start_from is not None and not before.version:
-            return self._stage(before, union_all([keep(self._rows_of(before, start_from)), *added]))
-        bulk, pending = replace(before.tables[ROWS], schema=self._stored_schema()), self._pending(before)
-
-        def surviving(rows: DataFrame) -> DataFrame:
-            return keep(rows if pending is None else self.rules.unaffected(rows, pending))
-
-        stale = _folders_that_lose_rows(before, bulk, surviving) | _folders_to_merge(bulk)
-        streamed = [] if pending is None else [keep(self.rules.written(pending))]
-        moved = surviving(before.read(replace(bulk, folders=tuple(stale))))
-        written = self._stage(before, union_all([moved, *streamed, *added]))
-        return replace(bulk, folders=(*[folder for folder in bulk.folders if folder not in stale], *written.folders))
+        tables: Mapping[str, Table] | None = None,
+        version_no: int | None = None,
+    ) -> Snapshot:
+        """Settle, drop the rows that `keep` holds back, and add others. Only `stale` folders may hold dropped rows."""
+        inputs = [conform(rows, self._stored_schema()) for rows in added]
+        if (pending := self._pending(before)) is not None:
+            stale = {*stale, *self._folders_with(before, self.rules.displacing(pending))}
+        touched = _narrowed(before, stale)
+        rows = union_all([keep(self._stored_rows(touched, start_from)), *inputs])
+        inputs += [self._settled_rows(touched, start_from)] + ([] if pending is None else [before[PENDING]])
+        most_rows = union_all(each.select(F.lit(1)) for each in inputs).count()
+        written = self._stage(before, rows, bucket_count_for(most_rows, stale))
+        folders = before.tables[ROWS].without(stale).folders + written.folders
+        return self._publish(before, replace(written, folders=folders), tables, version_no)
+
+    def _remove_where(self, is_doomed: Column, **options: Any) -> None:
+        """Remove the rows that meet a condition. One scan of the columns that it needs finds their folders."""
+
+        def remove(before: Snapshot) -> None:
+            stale = _folders_where(before, is_doomed)
+            self._rewrite(before, stale, lambda rows: rows.where(~is_doomed.eqNullSafe(True)), **options)
+
+        self._change(remove)
+
+    def _remove_keys(self, keys: DataFrame, keep: RowFilter) -> None:
+        self._change(lambda before: self._rewrite(before, self._folders_with(before, keys), keep))
+
+    def _stage(self, before: Snapshot, rows: DataFrame, bucket_count: int | None = None) -> Table:
+        rows = conform(rows, self._stored_schema())
+        arranged = self.layout.arrange(rows, bucket_count or bucket_count_for(rows.count()))
+        staged = before.stage(arranged, options=bloom_filter_options(self.layout.hashed))
+        return replace(staged, schema=self._stored_schema())
+
+    def _start_over(
+        self,
+        before: Snapshot,
+        rows: DataFrame,
+        tables: Mapping[str, DataFrame] | None = None,
+        **settings: Any,
+    ) -> Snapshot:
+        history = before.tables.keys() & {APPLIED_CALLS, PENDING, MARKS}
+        forgotten = before.draft({name: Table(before.tables[name].schema) for name in history})
+        return super()._start_over(forgotten, rows, tables, **settings)
 
     def _publish(
         self,
@@ -136,12 +209,14 @@ class LiveStore(Store, ABC):
         rows: Table,
         tables: Mapping[str, DataFrame | Table] | None = None,
         version_no: int | None = None,
-        **settings: Any,
     ) -> Snapshot:
+        tables = dict(tables or {})
         if (pending := self._pending(before)) is not None:
-            marks = before.extended(MARKS, self.rules.marks(pending).sortWithinPartitions(CALL_ID))
-            tables = {**(tables or {}), PENDING: Table(pending.schema), MARKS: marks}
-        return super()._publish(before, rows, tables, version_no, **settings)
+            tables[PENDING] = Table(pending.schema)
+            if MARKS not in tables:
+                marks = self.rules.marks(pending).sortWithinPartitions(CALL_ID)
+                tables |= before.extended(before.stage_parts({MARKS: marks}))
+        return super()._publish(before, rows, tables, version_no)
 
 
 class ExpiringStore(LiveStore):
@@ -155,24 +230,15 @@ class ExpiringStore(LiveStore):
         version_no: int | None = None,
     ) -> None:
         """Remove the rows that expired strictly before `as_of`, by default now. `reclaim` then frees their space."""
-        survives = survives_purge(as_of or datetime.now(UTC))
-        self._keep(lambda rows: rows.where(survives), start_from, version_no)
+        self._remove_where(~survives_purge(as_of or datetime.now(UTC)), start_from=start_from, version_no=version_no)
 
 
-def _folders_that_lose_rows(snapshot: Snapshot, table: Table, surviving: RowFilter) -> set[str]:
-    """Found by counting, which reads only the columns that the filter needs."""
-    if not table.folders:
+def _folders_where(snapshot: Snapshot, condition: Column) -> set[str]:
+    if not snapshot.folders(ROWS):
         return set()
-    rows = snapshot.read(table).withColumn("folder", folder_of_row())
-    counts = rows.groupBy("folder").count().exceptAll(surviving(rows).groupBy("folder").count())
-    return {row["folder"] for row in counts.collect()}
-
-
-def _folders_to_merge(table: Table) -> set[str]:
-    """Once appends have left a section in too many folders, the newer half of them."""
-    sizes, seen, chosen = Counter(map(section_of, table.folders)), Counter(), set()
-    for folder in table.folders:
-        seen[section := section_of(folder)] += 1
-        if sizes[section] >= MAX_FOLDERS_PER_SECTION and 2 * seen[section] > sizes[section]:
-            chosen.add(folder)
-    return chosen
+    return {folder for (folder,) in snapshot[ROWS].where(condition).select(folder_of_row()).distinct().collect()}
+
+
+def _narrowed(snapshot: Snapshot, folders: Collection[str]) -> Snapshot:
+    """The snapshot as if only some of the folders of its rows existed."""
+    return snapshot.draft({ROWS: replace(snapshot.tables[ROWS], folders=tuple(sorted(folders)))})

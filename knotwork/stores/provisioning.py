@@ -2,7 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+from knotwork.sources.files import Folder
 from knotwork.sources.schemas import DEFAULT_VECTOR_SIZE
+from knotwork.sources.snapshots import Snapshot
 from knotwork.stores.base import Store
 from knotwork.stores.cache import CacheStore
 from knotwork.stores.conversations import ConversationStore
@@ -10,6 +12,7 @@ from knotwork.stores.embeddings import EmbeddingStore
 from knotwork.stores.inferred_edges import InferredEdgeStore
 
 DEFAULT_PREFIX = "kg_"
+_CLASSES = {store.kind: store for store in (EmbeddingStore, InferredEdgeStore, ConversationStore, CacheStore)}
 
 
 def provision(
@@ -35,3 +38,15 @@ def provision(
     }
     wanted = {prefix + kind: store_at for kind, (is_on, store_at) in kinds.items() if is_on}
     return {name: store_at(f"{root}/{name}").create() for name, store_at in wanted.items()}
+
+
+def stores_under(spark: SparkSession, root: str) -> dict[str, Store]:
+    """The stores in the subfolders of `root`, by name. They are opened without lifetimes, for reading and upkeep."""
+    names = Folder(spark, root).subfolders()
+    kinds = {name: Snapshot.latest(spark, f"{root}/{name}").settings.get("kind") for name in names}
+    return {name: _CLASSES[kind](spark, f"{root}/{name}") for name, kind in kinds.items() if kind in _CLASSES}
+
+
+def register_stores(spark: SparkSession, root: str, database: str | None = None) -> dict[str, Store]:
+    """Let SQL read each store under `root` by the name of its folder, as a new session without a metastore must."""
+    return {name: store.register(name, database) for name, store in stores_under(spark, root).items()}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from knotwork.plans.arc_index import ArcIndex
 from knotwork.sources.exports import Exports
 from knotwork.sources.schemas import GRAPH_NAMES, Graph, GraphNames
 from knotwork.sources.snapshots import Snapshot
@@ -32,5 +33,9 @@ class Tables(Exports):
             return GraphStore(self.spark, f"{self.folder}/{GRAPH_FOLDER}", names).read()
         return super().graph(names)
 
+    def edge_index(self) -> ArcIndex | None:
+        """The index of the edges, if the graph has been published."""
+        return self.graph().edge_index if self._is_published(GRAPH_FOLDER) else None
+
     def _is_published(self, name: str) -> bool:
         return Snapshot.latest(self.spark, f"{self.folder}/{name}").version > 0

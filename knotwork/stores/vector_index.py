@@ -84,7 +84,7 @@ class VectorIndex:
 
     @staticmethod
     def _publish(before: Snapshot, tables: dict[str, Table | DataFrame]) -> None:
-        before.publish({**tables, "statistics": vector_cells.cell_statistics(_current_entries(before, tables))})
+        before.supersede({**tables, "statistics": vector_cells.cell_statistics(_current_entries(before, tables))})
 
 
 def _current_entries(snapshot: Snapshot, tables: dict[str, Table]) -> DataFrame:

@@ -1,26 +1,33 @@
 """Streaming calls into the very store that batch jobs and readers open."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.sources.snapshots import Snapshot
-from knotwork.stores.live import PENDING, LiveStore
-from knotwork.streaming.target import REFUSED_CALLS, Fold, StreamTarget
+from knotwork.sources.snapshots import Reclaimed
+from knotwork.stores.live import APPLIED_CALLS, LiveStore
+from knotwork.streaming.target import StreamSink
 
 
-class StoreFeed(StreamTarget):
+class StoreFeed(StreamSink):
     """The stream that keeps a conversation, cache or embedding `store` up to date."""
 
     def __init__(self, store: LiveStore):
         super().__init__(store.spark, store.path)
         self.store = store
 
+    def apply(self, batch: DataFrame) -> None:
+        self.store.take_in(batch)
+
     def read(self) -> DataFrame:
         return self.store.read()
 
+    def compact(self) -> Reclaimed:
+        self.store.compact()
+        return self.store.reclaim()
+
     def run_in_stages(self, calls: DataFrame, cuts: Sequence[datetime], upkeep: Callable[[int], object]) -> None:
         """Stream in the calls made before each cut, and at last all others, with a batch change after each stage.
 
@@ -32,11 +39,5 @@ class StoreFeed(StreamTarget):
             self.catch_up(calls.where(stage == number), progress=f"progress-{number}")
             upkeep(number)
 
-    def _snapshot(self) -> Snapshot:
-        return self.store.open_for_stream()
-
-    def _folds(self) -> Mapping[str, Fold]:
-        return {PENDING: self.store.rules.fold, REFUSED_CALLS: lambda refused: refused.distinct()}
-
-    def _changes(self, batch: DataFrame, before: Snapshot) -> Mapping[str, DataFrame]:
-        return self.store.streamed_changes(batch, before)
+    def _has_begun(self) -> bool:
+        return APPLIED_CALLS in self._snapshot().tables

@@ -1,7 +1,7 @@
 """The common shape of a streaming result.
 
 A watermark would drop late calls, and state without one would grow in executor memory for ever. So state lives in
-tables instead. A micro-batch adds a small part to each table, and a *fold* reduces any set of parts to the rows that
+tables instead. A micro-batch appends a small part to each table, and a *fold* reduces any set of parts to the rows that
 matter. Folds do not depend on order or grouping, and repeated calls change nothing. Late calls, other batch sizes, and
 batches that are replayed after a stop therefore all lead to the same result.
 """
@@ -10,38 +10,40 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from threading import Lock
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from knotwork.plans.frames import empty_frame
-from knotwork.sources.snapshots import Snapshot, Table
+from knotwork.sources.snapshots import Reclaimed, Snapshot, retry_on_conflict
 
 Fold = Callable[[DataFrame], DataFrame]
 REFUSED_CALLS = "refused_calls"
-# Parts are merged until each is this many times larger than all later ones, so there are only logarithmically many.
-_PART_SIZE_RATIO = 2
 # PySpark sets up its callbacks on first use, which is not safe if several threads start streams at once.
 _CALLBACK_SETUP = Lock()
 
 
-class StreamTarget(ABC):
-    """Tables in the folder `path` that follow a stream. A batch costs about its own size, not that of the tables."""
+class StreamSink(ABC):
+    """Something in the folder `path` that follows a stream. A batch only appends, and costs about its own size."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
+    @abstractmethod
+    def apply(self, batch: DataFrame) -> None:
+        """Take in one batch of calls; all tables change together or not at all."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last complete batch."""
 
     @abstractmethod
-    def _folds(self) -> Mapping[str, Fold]:
-        """The fold of each table."""
+    def compact(self) -> Reclaimed:
+        """Merge what the batches have appended, and free the space. The stream may be running meanwhile."""
 
     @abstractmethod
-    def _changes(self, batch: DataFrame, before: Snapshot) -> Mapping[str, DataFrame]:
-        """The rows that a batch adds to each table."""
+    def _has_begun(self) -> bool:
+        """Whether a batch has made the tables."""
 
     def start(self, stream: DataFrame, progress: str = "progress", **trigger: str | bool) -> StreamingQuery:
         """Follow the stream, resuming from the subfolder `progress`. `trigger` is passed to the stream writer."""
@@ -49,43 +51,52 @@ class StreamTarget(ABC):
             writer = stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.path}/{progress}")
 
-    def catch_up(self, stream: DataFrame, progress: str = "progress") -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
+    def catch_up(self, stream: DataFrame, progress: str = "progress", *, compact: bool = False) -> DataFrame:
+        """Process everything that has arrived, stop, `compact` if asked to, and return the result."""
         self.start(stream, progress, availableNow=True).awaitTermination()
-        if not self._folds().keys() <= self._snapshot().tables.keys():
+        if not self._has_begun():
             self.apply(empty_frame(self.spark, stream.schema))
+        if compact:
+            self.compact()
         return self.read()
 
+    def _snapshot(self) -> Snapshot:
+        return Snapshot.latest(self.spark, self.path)
+
+
+class StreamTarget(StreamSink, ABC):
+    """A result that is derived from a stream, kept as tables with a fold each."""
+
+    @abstractmethod
+    def _folds(self) -> Mapping[str, Fold]:
+        """The fold of each table."""
+
+    @abstractmethod
+    def _changes(self, batch: DataFrame, before: Snapshot) -> Mapping[str, DataFrame]:
+        """The rows that a batch adds to each table."""
+
     def apply(self, batch: DataFrame) -> None:
-        """Take in one batch of calls; all tables change together or not at all."""
-        before = self._snapshot()
-        self._add(before, {name: self._folds()[name](rows) for name, rows in self._changes(batch, before).items()})
+        def append(before: Snapshot) -> None:
+            folded = {name: self._folds()[name](rows) for name, rows in self._changes(batch, before).items()}
+            before.append(before.stage_parts(folded))
+
+        retry_on_conflict(self._snapshot, append)
+
+    def compact(self) -> Reclaimed:
+        def rewrite(before: Snapshot) -> None:
+            folds = {name: fold for name, fold in self._folds().items() if len(before.folders(name)) > 1}
+            before.publish_past_appends({name: fold(before[name]) for name, fold in folds.items()})
+
+        retry_on_conflict(self._snapshot, rewrite)
+        return retry_on_conflict(self._snapshot, Snapshot.retain)
 
     def table(self, name: str) -> DataFrame:
         """The folded rows of one of the tables."""
         snapshot = self._snapshot()
-        rows = snapshot[name]
-        return rows if len(snapshot.tables[name].folders) <= 1 else self._folds()[name](rows)
-
-    def _snapshot(self) -> Snapshot:
-        return Snapshot.latest(self.spark, self.path)
+        return snapshot[name] if len(snapshot.folders(name)) <= 1 else self._folds()[name](snapshot[name])
 
-    def _add(self, before: Snapshot, changes: Mapping[str, DataFrame]) -> None:
-        """Publish folded rows as one more part of each table, merging small parts on the way."""
-        part_sizes = dict(before.settings.get("part_sizes", {}))
-        tables = {}
-        for name, (part, size) in _stage_counted(before, changes).items():
-            # A batch job may have added or settled parts since.
-            parts = before.tables[name].folders if name in before.tables else ()
-            sizes = {folder: part_sizes.get(name, {}).get(folder, 0) for folder in parts}
-            sizes |= {part.folders[0]: size} if size else {}
-            if len(small := _parts_to_merge(sizes)) > 1:
-                merged_rows = self._folds()[name](before.read(Table(part.schema, small)))
-                merged, size = _stage_counted(before, {name: merged_rows})[name]
-                sizes = {folder: rows for folder, rows in sizes.items() if folder not in small}
-                sizes[merged.folders[0]] = size
-            part_sizes[name], tables[name] = sizes, Table(part.schema, tuple(sizes))
-        before.publish(tables, part_sizes=part_sizes)
+    def _has_begun(self) -> bool:
+        return self._folds().keys() <= self._snapshot().tables.keys()
 
 
 def log_fold(order: str) -> Fold:
@@ -105,20 +116,3 @@ def not_logged(before: Snapshot, name: str, rows: DataFrame, id_column: str) ->
     """The rows whose id the log does not hold yet."""
     seen = logged_near(before, name, rows, id_column).select(id_column)
     return rows.join(seen.join(rows.select(id_column), id_column, "left_semi"), id_column, "left_anti")
-
-
-def _stage_counted(before: Snapshot, frames: Mapping[str, DataFrame]) -> dict[str, tuple[Table, int]]:
-    counts = {name: Observation() for name in frames}
-    observed = {name: rows.observe(counts[name], F.count("*").alias("rows")) for name, rows in frames.items()}
-    return {name: (part, counts[name].get["rows"]) for name, part in before.stage_all(observed).items()}
-
-
-def _parts_to_merge(sizes: Mapping[str, int]) -> tuple[str, ...]:
-    """The newest parts, as far back as no part is much larger than those after it."""
-    chosen, total = [], 0
-    for folder, size in reversed(sizes.items()):
-        if chosen and size > _PART_SIZE_RATIO * total:
-            break
-        chosen.append(folder)
-        total += size
-    return tuple(chosen)

@@ -80,6 +80,14 @@ def test_betweenness_keeps_its_error_bound_and_has_no_false_zeros(run):
         assert (share > 0) == (exact[node] > 0)
 
 
+@pytest.mark.jobs("bridge_node_estimates", on=["sample_dir"])
+def test_the_top_bridges_meet_the_relative_bound(run):
+    exact = exact_betweenness(node_neighbors(run.folder), 20)
+    for estimate, error, node in tuples(run.result, "betweenness", "relative_error", "node_id")[-10:]:
+        assert error <= 0.15
+        assert abs(estimate - exact[node]) <= 3 * error * estimate
+
+
 @pytest.mark.jobs("graph_communities")
 def test_communities_are_at_least_as_modular_as_plain_label_propagation(run):
     rows, neighbors = tuples(run.result), node_neighbors(run.folder)

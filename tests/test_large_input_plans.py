@@ -4,7 +4,7 @@ import pytest
 
 from knotwork.jobs import catalog
 from knotwork.operators import cache_replay, chat_replay, citations, paths, similarity, vector_cells
-from knotwork.plans import adjacency, skew
+from knotwork.plans import adjacency, arc_index, skew
 from knotwork.stores import vector_index
 from tests.support.open_results import assert_near_exact_search, assert_paths_are_shortest, refreshed_tables
 from tests.support.runs import run_all
@@ -17,7 +17,7 @@ LOWERED_LIMITS = [
     (similarity, "MAX_TILE_NUMBERS", 1),
     (similarity, "MIN_TILE_ROWS", 12),
     (skew, "MAX_PUSHED_VALUES", 0),
-    (adjacency, "MAX_PUSHED_BYTES", -1),
+    (arc_index, "MAX_PUSHED_BYTES", -1),
     (vector_cells, "TILE_ROWS", 9),
     (vector_index, "MAX_CHANGED_KEYS", 0),
     (paths, "MAX_LOCAL_BYTES", 0),
@@ -28,6 +28,7 @@ LOWERED_LIMITS = [
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.optimizer.windowGroupLimitThreshold": "2"}
 JOBS = [
     "cheapest_paths",
+    "graph_publish_and_read",
     "neighborhoods",
     "search_pages",
     "filter_pages",

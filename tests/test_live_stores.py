@@ -10,15 +10,16 @@ from knotwork.jobs.cache.store import cache_store_retention
 from knotwork.jobs.chat.store import chat_apply_calls, chat_last_turns, chat_purge_expired
 from knotwork.jobs.graph.loading import graph_cascade_delete
 from knotwork.jobs.settings import LOGS_END_AT
+from knotwork.jobs.upkeep.deliveries import stores_compact
 from knotwork.sources import schemas
 from knotwork.sources.exports import Exports
 from knotwork.sources.requests import request_frame
 from knotwork.sources.snapshots import RemovedVersionError
-from knotwork.stores import CacheStore, ConversationStore, EmbeddingStore, GraphStore, live
+from knotwork.stores import CacheStore, ConversationStore, EmbeddingStore, GraphStore
 from knotwork.stores.base import ROWS
 from knotwork.streaming import StoreFeed
 from tests.support.session import plan_of
-from tests.support.tables import assert_matches_sql, assert_same_rows, frame, tuples, write_exports
+from tests.support.tables import assert_matches_sql, assert_same_rows, frame, records, tuples, write_exports
 
 NOW = datetime(2026, 5, 6, tzinfo=UTC)
 TOMORROW = NOW + timedelta(days=1)
@@ -49,9 +50,9 @@ def test_chat_turns_are_streamed_read_purged_and_resumed_in_one_store(spark, tmp
 
     store.purge(TOMORROW)
     StoreFeed(brief).apply(chat_calls(spark, (40, "append", "brief"), (20, "clear", None)))
-    store.append(chat_calls(spark, (30, "append", "by batch")))
-    StoreFeed(store).apply(chat_calls(spark, (15, "append", "too late"), (31, "append", "newest")))
-    assert history() == ["thirty", "by batch", "newest"]
+    store.append(chat_calls(spark, (35, "append", "by batch")))
+    StoreFeed(store).apply(chat_calls(spark, (15, "append", "too late"), (31, "append", "late")))
+    assert history() == ["thirty", "late", "by batch"]
 
 
 def test_a_purged_cache_entry_still_turns_away_an_older_set(spark, tmp_path):
@@ -88,13 +89,16 @@ def test_a_write_leaves_the_files_of_other_models_alone_and_a_search_skips_them(
     assert "EqualTo(embedding_model,m)" in plan_of(hits)
 
 
-def test_appends_reuse_all_files_until_there_are_too_many(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(live, "MAX_FOLDERS_PER_SECTION", 2)
-    store, folders = ConversationStore(spark, str(tmp_path)), []
-    for text in "abc":
-        store.append(chat_calls(spark, (1, "append", text)))
-        folders.append(store.snapshot().tables[ROWS].folders)
-    assert [len(each) for each in folders] == [1, 2, 2] and len({each[0] for each in folders}) == 1
+def test_appends_rewrite_nothing_until_the_upkeep_job_merges_them(spark, tmp_path):
+    store, folders = ConversationStore(spark, str(tmp_path / "chat")), [()]
+    for number, text in enumerate("abc", 1):
+        store.append(chat_calls(spark, (number, "append", text)))
+        folders.append(store.snapshot().folders(ROWS))
+        assert folders[-1][:-1] == folders[-2]
+    (report,) = records(stores_compact(spark, str(tmp_path)))
+    assert (report["store_name"], report["folders_before"], report["folders_after"]) == ("chat", 6, 2)
+    assert report["bytes_after"] < report["bytes_before"] and report["left_over"] == []
+    store.append(chat_calls(spark, (2, "append", "b")))
     assert tuples(store.read(), "turn_idx", "content") == [(1, "a"), (2, "b"), (3, "c")]
 
 

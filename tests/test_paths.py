@@ -4,7 +4,7 @@ import pytest
 
 from knotwork.jobs.graph.traversal import shortest_paths
 from knotwork.operators import paths
-from knotwork.plans.adjacency import SortedAdjacency
+from knotwork.plans import arc_index
 from knotwork.sources.requests import request_frame
 from tests.support.open_results import assert_paths_are_shortest
 from tests.support.session import plan_of
@@ -24,11 +24,12 @@ def test_paths_stay_shortest_when_the_heavier_side_always_waits(spark, awkward_d
     assert_paths_are_shortest(tuples(shortest_paths(spark, awkward_dir)), awkward_dir)
 
 
-def test_a_small_frontier_is_pushed_into_the_scan_of_the_arcs(spark):
+def test_a_small_frontier_is_pushed_into_the_scan_of_the_arcs(spark, monkeypatch):
+    monkeypatch.setattr(arc_index, "SCANS_BEFORE_INDEXING", 0)
     arcs = frame(spark, "node string, other string", ("it's\\", "b"), ("", "c"), ("b", "c"))
-    with SortedAdjacency(arcs) as adjacency:
+    with arc_index.SearchAdjacency(arcs) as adjacency:
         crossings = adjacency.join(frame(spark, "node string", ("it's\\",), ("",)), other_bytes=10)
-        assert "PushedFilters: [In(node" in plan_of(crossings)
+        assert "PushedFilters: [In(slot" in plan_of(crossings)
         assert tuples(crossings) == [("", "c"), ("it's\\", "b")]
 
 

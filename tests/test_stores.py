@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from knotwork.jobs.graph.loading import graph_cascade_delete
-from knotwork.jobs.upkeep.stores import stores_clear
+from knotwork.jobs.upkeep.stores import stores_clear, stores_dump_restore
 from knotwork.operators import integrity
 from knotwork.sources import schemas
 from knotwork.sources.exports import Exports
@@ -84,6 +84,22 @@ def test_a_cascading_delete_on_its_own_output_changes_nothing(spark, awkward_dir
         assert rows.exceptAll(original).isEmpty()
 
 
+def test_a_second_delete_into_the_same_store_keeps_the_first(spark, small_dir, tmp_path):
+    nodes, graph = [], Exports(spark, small_dir).graph()
+    for status in ("retired", "draft", "retired"):
+        remaining = graph_cascade_delete(spark, small_dir, value=status, output_dir=str(tmp_path))
+        nodes.append(set(tuples(remaining.where("table_name = 'graph_nodes'"), "record_id")))
+    deleted = set(tuples(integrity.nodes_with_property(graph, "status", "retired", "draft")))
+    assert nodes[0] > nodes[1] == nodes[2] == set(tuples(graph.nodes, "id")) - deleted
+
+
+def test_a_second_dump_takes_the_place_of_the_first(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        stores_dump_restore(spark, awkward_dir, embeddings=False, inferred_edges=False, output_dir=str(tmp_path))
+    names = sorted(path.name.partition("-")[2] for path in (tmp_path / "dump" / "data").iterdir())
+    assert names == ["kg_cache", "kg_conversations"]
+
+
 def test_embedding_store(spark, tmp_path):
     store = EmbeddingStore(spark, str(tmp_path), vector_size=2)
     texts = ["[0,1]", "[1, 0]", "[1]", "[1,1e39]", "1,0", None]
@@ -104,8 +120,8 @@ def test_embedding_store(spark, tmp_path):
 
     store.clear()
     assert (store.read().count(), store.read().dtypes) == (0, keys.dtypes)
-    store.upsert(calls(spark, schemas.EMBEDDING_WRITES, writes[0], **KEY))
-    assert store.read().count() == 1
+    store.upsert(calls(spark, schemas.EMBEDDING_WRITES, *writes, {**writes[0], "write_id": 10, "node_id": "n3"}, **KEY))
+    assert tuples(store.read(), "node_id") == [("n3",)]
 
 
 def test_pruning_a_pruned_store_removes_nothing(spark, awkward_dir, tmp_path):
@@ -162,9 +178,9 @@ def test_conversation_store(spark, tmp_path):
         {"conversation_id": "c2", "role": "user"},
     ]
     for _ in range(2):
-        store.append(calls(spark, schemas.CHAT_CALLS, *turns), batch_no=1)
-    lasting = {"conversation_id": "c1", "role": "user", "content": "three"}
-    ConversationStore(spark, store.path).append(calls(spark, schemas.CHAT_CALLS, lasting), batch_no=2)
+        store.append(calls(spark, schemas.CHAT_CALLS, *turns))
+    lasting = {"call_id": 4, "conversation_id": "c1", "role": "user", "content": "three"}
+    ConversationStore(spark, store.path).append(calls(spark, schemas.CHAT_CALLS, lasting))
 
     c1 = frame(spark, "id string", ("c1",))
     assert tuples(store.last_turns(NOW, conversations=c1), "turn_no", "role", "content", "retrieved_node_ids") == [

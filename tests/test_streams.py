@@ -1,6 +1,7 @@
 """Batching, arrival order, repeats and stops do not change what a stream job ends up with."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -38,7 +39,7 @@ def copy_without_log(source: str, target: Path, log: str) -> Path:
 
 @pytest.fixture(scope="module")
 def interrupted_runs(spark, awkward_dir, tmp_path_factory):
-    """Each job is stopped in its first batch, resumed once two more log files have come, and then run once more."""
+    """Each job is stopped in its first batch, resumed once two more log files have come, run again, and compacted."""
     jobs, root = catalog(), tmp_path_factory.mktemp("streams")
     inboxes = {log: copy_without_log(awkward_dir, root / log, log) for log in set(LOGS.values())}
 
@@ -48,38 +49,52 @@ def interrupted_runs(spark, awkward_dir, tmp_path_factory):
             part = calls[len(calls) * (first_seventh - 1) // 7 : len(calls) * last_seventh // 7]
             pq.write_table(part, inbox / f"{first_seventh}.parquet")
 
-    def run_job(name: str):
-        result = jobs[name](spark, str(root / LOGS[name]), files_per_batch=1, output_dir=str(root / name))
-        return result.toArrow(), Snapshot.latest(spark, str(root / name)).version
+    def run_job(name: str, **options):
+        result = jobs[name](spark, str(root / LOGS[name]), files_per_batch=1, output_dir=str(root / name), **options)
+        return result.toArrow(), Snapshot.latest(spark, str(root / name))
 
-    def apply_then_stop(target, batch, apply=StreamTarget.apply):
-        apply(target, batch)
-        raise RuntimeError("stopped after publishing, before the stream has noted its progress")
+    def then_stop(apply):
+        def apply_then_stop(target, batch):
+            apply(target, batch)
+            raise RuntimeError("stopped after publishing, before the stream has noted its progress")
+
+        return apply_then_stop
 
     deliver(3, 7)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StreamTarget, "apply", apply_then_stop)
+        for sink in (StreamTarget, StoreFeed):
+            patch.setattr(sink, "apply", then_stop(sink.apply))
         stopped = run_all(run_job, LOGS)
     deliver(2, 2)
     deliver(1, 1)
-    return stopped, run_all(run_job, LOGS), run_all(run_job, LOGS)
+    return stopped, run_all(run_job, LOGS), run_all(run_job, LOGS), run_all(partial(run_job, compact=True), LOGS)
 
 
 @pytest.mark.parametrize("name", LOGS)
 def test_shuffled_batches_with_a_stop_in_between(interrupted_runs, awkward_dir, name):
-    stopped, resumed, repeated = (runs[name] for runs in interrupted_runs)
+    stopped, resumed, repeated, _ = (runs[name] for runs in interrupted_runs)
     with pytest.raises(StreamingQueryException, match="stopped after publishing"):
         stopped.result()
-    result, version = resumed.result()
+    result, written = resumed.result()
+    assert_matches_sql(result, awkward_dir, name)
+    assert repeated.result()[1].version == written.version
+
+
+@pytest.mark.parametrize("name", LOGS)
+def test_compaction_merges_the_parts_frees_them_and_changes_no_row(interrupted_runs, awkward_dir, name):
+    result, written = interrupted_runs[-1][name].result()
     assert_matches_sql(result, awkward_dir, name)
-    assert repeated.result()[1] == version
+    writes = [{folder.split("/")[1] for folder in table.folders} for table in written.tables.values()]
+    assert max(map(len, writes)) == 1
+    assert {path.name for path in Path(written.root, "data").iterdir()} == set().union(*writes)
 
 
-def test_a_running_stream_shows_each_batch_and_keeps_few_parts(spark, awkward_dir, tmp_path):
+def test_a_running_stream_shows_each_batch_and_only_appends(spark, awkward_dir, tmp_path):
     calls = pq.read_table(f"{awkward_dir}/chat_calls.parquet")
     inbox, size = copy_without_log(awkward_dir, tmp_path / "in", "chat_calls"), len(calls) // 8 + 1
     turns = StoreFeed(ConversationStore(spark, str(tmp_path / "out"), ttl_seconds=86_400))
     query = turns.start(Exports(spark, str(inbox.parent)).stream("chat_calls"))
+    parts = ()
     try:
         for number in range(8):
             # Hidden files are not picked up, so the stream never sees a half-written one.
@@ -87,7 +102,8 @@ def test_a_running_stream_shows_each_batch_and_keeps_few_parts(spark, awkward_di
             (inbox / "_draft").rename(inbox / f"{number}.parquet")
             while (snapshot := Snapshot.latest(spark, turns.path)).version <= number:
                 query.processAllAvailable()
-            assert len(snapshot.tables[PENDING].folders) <= 3
+            assert snapshot.folders(PENDING)[:-1] == parts
+            parts = snapshot.folders(PENDING)
     finally:
         query.stop()
     assert_matches_sql(turns.read(), awkward_dir, "stream_chat_store")
@@ -115,4 +131,4 @@ def test_streams_quarantine_the_same_calls_as_batch_jobs(spark, awkward_dir, tmp
     catalog()[batch_job](spark, awkward_dir, output_dir=str(tmp_path / "batch"))
     refused = Snapshot.latest(spark, str(tmp_path / "batch"))[REFUSED_CALLS]
     assert not refused.isEmpty()
-    assert_same_rows(target.table(REFUSED_CALLS), refused)
+    assert_same_rows(target.store.snapshot()[REFUSED_CALLS], refused)
