@@ -3,6 +3,7 @@
 Each language has a kernel ridge regression against the rest, expressed in the kernel values with a few landmark texts.
 """
 
+import logging
 import zlib
 from dataclasses import dataclass
 from functools import reduce
@@ -58,6 +59,8 @@ class LanguageModel:
         usable = labelled.select("text", F.col("lang").cast("string")).where(F.col("lang").isNotNull() & _has_letter())
         sample = materialize(_sample(usable, texts_per_language, max_languages, seed))
         languages = sorted(row["lang"] for row in sample.select("lang").distinct().collect())
+        if len(languages) == max_languages:
+            logging.getLogger(__name__).warning("Only the %d commonest languages are learned", max_languages)
         if not languages:
             return cls([], np.empty(0, np.uint32), np.empty((0, 0), np.float32), max_length)
 

@@ -15,7 +15,7 @@ from knotwork.plans.slices import Slices, number_per_key
 MAX_REPEATS = 3
 SHARD_COUNT = 8
 BLOCK_WORDS = 2048
-_MIN_BLOCKS_PER_SOURCE = 100
+TARGET_TOLERANCE = 0.01
 
 
 class Mixture(NamedTuple):
@@ -23,7 +23,7 @@ class Mixture(NamedTuple):
 
     `documents` has a row per input row: its `document` key, `doc_id`, `source` and `size` in words, the `source_size`
     and the source's `target`, the `pieces` taken (each a `shard` and a range of words, end exclusive) and their sum
-    `taken`. `quotas` has the number of `blocks` of `block_words` that each `source` fills in each `shard`.
+    `taken`. `quotas` has the number of `blocks` of `block_words` that each `source` takes in each `shard`.
     """
 
     documents: DataFrame
@@ -33,20 +33,23 @@ class Mixture(NamedTuple):
 
 def plan_mixture(
     documents: DataFrame,
-    weights: DataFrame,
+    weights: DataFrame | None,
     *,
     budget_share: float = 1.0,
     max_repeats: int = MAX_REPEATS,
     shard_count: int = SHARD_COUNT,
     block_words: int = BLOCK_WORDS,
     seed: int = 0,
+    repeats_apart: bool = False,
 ) -> Mixture:
     """Share `budget_share` of all words among the sources by `weights`, a table of `source` and `weight`.
 
-    A target stops at `max_repeats` times its source's size, and the excess is shared again among the others. Each
-    source's documents are laid end to end in a seeded order, repeated, and cut into blocks; every shard takes its
-    quota of the next ones. So documents of a source are repeated equally often, give or take one, and at most one of
-    them is cut short. Blocks shrink below `block_words` where the smallest target needs it to be met within about 1%.
+    Without weights each source weighs its own size. A target stops at `max_repeats` times its source's size, and the
+    excess is shared again among the others. Each source's documents are laid end to end in a seeded order, repeated,
+    and cut into blocks; every shard takes its quota of the next ones. So documents of a source are repeated equally
+    often, give or take one, and at most one of them is cut short. A source so small that whole blocks would miss its
+    target by more than `TARGET_TOLERANCE` ends in one partial block instead. Equal rows follow each other in that
+    order, unless `repeats_apart` gives each a draw of its own.
 
     Null is a source like any other; one without a positive weight gives nothing. Null and empty texts have no words
     and are not taken. A very long text spans many blocks. Repeated rows and rows without an id are documents of their
@@ -59,26 +62,30 @@ def plan_mixture(
     sized = texts.select(document_key(_stratum()), "source", _stratum(), word_count().alias("size"))
     order = {"draw": F.xxhash64(F.lit(seed), "document"), "row_no": F.monotonically_increasing_id()}
     sized, row_count = materialize_measured(sized.withColumns(order))
+    if repeats_apart:
+        numbered, together = number_per_key(sized, ["draw"], ["row_no"], "copy"), sized
+        sized = materialize(numbered.withColumn("draw", F.xxhash64("draw", "copy")).drop("copy"))
+        release(together)
 
-    weights = weights.groupBy(_stratum()).agg(F.max("weight").cast("double").alias("weight"))
     sources = sized.groupBy("stratum", "source").agg(F.sum("size").alias("source_size"))
-    weighted = sources.join(weights, "stratum", "left")
+    if weights is None:
+        weighted = sources.withColumn("weight", F.col("source_size"))
+    else:
+        weighted = sources.join(weights.groupBy(_stratum()).agg(F.max("weight").alias("weight")), "stratum", "left")
     sources = materialize(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))))
     targets = capped_targets(sources, budget_share, max_repeats)
-    total, smallest = targets.where(F.col("target") > 0).agg(F.sum("target"), F.min("target")).first()
-    block_words = max(1, min(block_words, int((smallest or 0) / _MIN_BLOCKS_PER_SOURCE)))
-    block_count = round((total or 0) / block_words)
+    block_count = round((targets.agg(F.sum("target")).first()[0] or 0) / block_words)
 
     # Sainte-Laguë never takes a seat away when the house grows, so a shard's quota is what its seats add.
     houses = [block_count * shard // shard_count for shard in range(shard_count + 1)]
     seated = targets.join(sainte_lague(targets.select("stratum", "target"), houses), "stratum")
-    seated, seated_bytes = materialize_sized(seated)
+    seated, seated_bytes = materialize_sized(seated.withColumn("bounds", _bounds(block_words)).drop("seats"))
     release(sources)
-    blocks = F.transform(F.sequence(F.lit(1), F.lit(shard_count)), lambda n: F.col("seats")[n] - F.col("seats")[n - 1])
+    bounds, shards = F.col("bounds"), F.sequence(F.lit(0), F.lit(shard_count - 1))
+    blocks = F.transform(shards, lambda shard: F.ceil((bounds[shard + 1] - bounds[shard]) / block_words))
     quotas = seated.select("source", F.posexplode(blocks).alias("shard", "blocks"))
 
     lined_up = Slices(sized, ["stratum"], list(order), row_count).scan(sized, sums={"reach": F.col("size")})
-    bounds = F.transform("seats", lambda seats: seats * block_words).alias("bounds")
     per_source = broadcast_if_small(seated.select("stratum", "source_size", "target", bounds), seated_bytes)
     planned = join_skewed(lined_up, per_source, "stratum").withColumn("pieces", _pieces(max_repeats, shard_count))
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda words, piece: words + piece["end"] - piece["start"])
@@ -98,6 +105,27 @@ def apply_mixture(documents: DataFrame, mixture: Mixture) -> DataFrame:
     return unpack_row(chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
+def deal_into_shards(
+    documents: DataFrame,
+    *,
+    shard_count: int = SHARD_COUNT,
+    block_words: int = BLOCK_WORDS,
+    seed: int = 0,
+) -> DataFrame:
+    """Give each row of a mixed corpus its `shard` by the sources' quotas, and a seeded `place` by which to sort it.
+
+    In that order every shard has the corpus's mixture, and repeats lie apart. A document goes to the shard in which it
+    starts, and one that lies in no block, such as an empty one, to the last. No row is added or lost.
+    """
+    shape = dict(shard_count=shard_count, block_words=block_words, seed=seed)
+    plan = plan_mixture(documents, None, max_repeats=1, repeats_apart=True, **shape)
+    shard = F.coalesce(F.get("pieces", 0)["shard"], F.lit(shard_count - 1)).alias("shard")
+    dealt = rows_by_key(documents, _stratum()).join(plan.documents.groupBy("document", shard).count(), "document")
+    copies = dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    place = F.xxhash64(F.lit(seed), "document", "shard", "copy")
+    return unpack_row(copies.withColumn("place", place), "shard", "place")
+
+
 def capped_targets(sources: DataFrame, budget_share: float, max_repeats: int) -> DataFrame:
     """Add the `target` to rows of `source_size` and `weight`, sharing what exceeds a cap again until nothing does."""
     weight, cap = F.col("weight"), F.col("source_size").cast("double") * max_repeats
@@ -140,6 +168,14 @@ def _stratum() -> Column:
     return null_last_key(F.col("source")).alias("stratum")
 
 
+def _bounds(block_words: int) -> Column:
+    """The word at which each shard's stretch of a source starts, and that at which the last one ends."""
+    whole, target = F.element_at("seats", -1) * block_words, F.col("target")
+    end = F.when(F.abs(whole - target) <= TARGET_TOLERANCE * target, whole).otherwise(F.round(target).cast("long"))
+    starts = F.transform(F.slice("seats", 1, F.size("seats") - 1), lambda seats: F.least(seats * block_words, end))
+    return F.array_append(starts, end)
+
+
 def _pieces(max_repeats: int, shard_count: int) -> Column:
     """Where a document, in each repetition of its source, overlaps the stretches that the shards take."""
     size, bounds = F.col("size"), F.col("bounds")

@@ -6,18 +6,23 @@ often enough. Widening the windows rehashes virtually: the same sorted arrays se
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.llm.buffers import runs
 from knotwork.plans.skew import top_per_key
 
 BLOCK_NUMBERS = 2**22
-_MAX_BLOCK_ROWS = 2**14
+_MAX_BLOCK_ROWS = 2**13
+_MAX_TASKS = 50_000
+_ORDER = ("block", "length", "is_query")
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -92,9 +97,9 @@ def nearest_neighbors(
 ) -> DataFrame:
     """For each query, the `count` vectors of largest cosine that were found: `query_id`, `rank`, `vec_id`, `score`.
 
-    Both frames have `vec_id` and `embedding`; other columns are ignored. Every vector is indexed. Vectors and queries
-    are dealt into blocks of at most about `block_numbers` numbers, and each pair of blocks is one unit of work.
-    Scores are exact, ties go to the smaller id, and a query never finds its own id.
+    Both frames have `vec_id` and `embedding`; other columns are ignored. Every vector is indexed. The vectors are
+    dealt, by their hash alone, into blocks of at most about `block_numbers` numbers. Each block sorts its projections
+    once, and the queries stream through it. Scores are exact, ties go to the smaller id, and no query finds its own id.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite number, take no part.
     Vectors of different lengths are not compared. Ids that repeat count once, with their best score. A query with
@@ -103,33 +108,44 @@ def nearest_neighbors(
     if count < 1:
         raise ValueError("count must be positive")
     vectors, queries = _usable(vectors), _usable(queries)
-    tiles = _block_count(queries, block_numbers)
-    blocks = max(_block_count(vectors, block_numbers), vectors.sparkSession.sparkContext.defaultParallelism // tiles)
-
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own_count)).cast("int"))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-
-    def search(block: pa.Table, tile: pa.Table) -> pa.Table:
-        if not len(block) or not len(tile):
-            return _HITS.empty_table()
-        index = CollisionIndex(block["vec_id"].to_numpy(), _matrix(block), settings)
-        hits = [
-            {"query_id": query_id, "vec_id": vec_id, "score": score}
-            for query_id, query in zip(tile["vec_id"].to_pylist(), _matrix(tile))
-            for vec_id, score in index.search(query_id, query, count).items()
-        ]
-        return pa.Table.from_pylist(hits, _HITS)
-
-    unit = ["block", "tile", "length"]
-    indexed = dealt(vectors, "block", blocks, "tile", tiles).groupBy(*unit)
-    asking = dealt(queries, "tile", tiles, "block", blocks).groupBy(*unit)
-    hits = indexed.cogroup(asking).applyInArrow(search, "query_id long, vec_id long, score double")
+    blocks = _block_count(vectors, block_numbers)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = indexed = None
+        for (*unit, is_query), stretches in groupby(_stretches(batches), itemgetter(0)):
+            if not is_query:
+                block = pa.concat_batches([rows for _, rows in stretches])
+                index, indexed = CollisionIndex(block["vec_id"].to_numpy(), _matrix(block), settings), unit
+            elif unit == indexed:
+                yield from (_answers(index, asked, count) for _, asked in stretches)
+
+    own_block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int")
+    filed = vectors.withColumns({"block": own_block, "is_query": F.lit(False)})
+    asking = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    dealt = filed.union(asking.withColumn("is_query", F.lit(True))).repartitionById(min(blocks, _MAX_TASKS), "block")
+    hits = dealt.sortWithinPartitions(*_ORDER).mapInArrow(search, "query_id long, vec_id long, score double")
     hits = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_per_key(hits, ["query_id"], [F.desc("score"), F.asc("vec_id")], count, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Runs of rows that are equal in the columns of `_ORDER`, each with those values."""
+    for batch in batches:
+        keys = np.column_stack([np.asarray(batch[name]) for name in _ORDER])
+        for run in runs(np.diff(keys, axis=0, prepend=keys[:1]).any(axis=1).cumsum()):
+            yield tuple(keys[run.start]), batch[run]
+
+
+def _answers(index: CollisionIndex, queries: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    hits = [
+        {"query_id": query_id, "vec_id": vec_id, "score": score}
+        for query_id, query in zip(queries["vec_id"].to_pylist(), _matrix(queries))
+        for vec_id, score in index.search(query_id, query, count).items()
+    ]
+    return pa.RecordBatch.from_pylist(hits, _HITS)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda number: number != 0))
@@ -141,9 +157,9 @@ def _block_count(rows: DataFrame, block_numbers: int) -> int:
     return max(1, math.ceil(row_count / _MAX_BLOCK_ROWS), math.ceil((numbers or 0) / block_numbers))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
+def _matrix(rows: pa.RecordBatch) -> np.ndarray:
     """The vectors in double precision, scaled by powers of two, which prevents overflow and changes no cosine."""
-    numbers = rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+    numbers = rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
     return np.ldexp(numbers, -np.frexp(np.abs(numbers).max(axis=1, keepdims=True))[1])
 
 

@@ -57,7 +57,7 @@ def find_personal_data(documents: DataFrame, caution: Caution = Caution()) -> Fi
     Spans of known forms always stay, and may overlap if their kinds differ. A discovered identifier is marked wherever
     it occurs, but never over such a span. Null and empty texts have no spans. Repeated rows come out alike and add no
     evidence, and rows without an id are treated like any other. Where kinds tie, the one that sorts last is taken.
-    Other columns are ignored, and an empty table gives empty results.
+    Very long texts are searched whole, in linear time. Other columns are ignored; an empty table gives empty results.
     """
     texts = use_all_cores(documents.select("doc_id", "text"), "doc_id")
     scanned = texts.select("doc_id", _mentions(F.make_valid_utf8(text_or_empty())).alias("mentions"))

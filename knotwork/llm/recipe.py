@@ -1,6 +1,7 @@
 """The tables and the choices that the corpus jobs and the corpus pipeline share."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +69,12 @@ def cyclic_weights(documents: DataFrame) -> DataFrame:
     return numbered.select("source", weight.alias("weight"))
 
 
-def write_and_audit_tokens(documents: DataFrame, output_dir: str | None, tokenizer_file: str | None) -> DataFrame:
+def write_and_audit_tokens(
+    documents: DataFrame,
+    output_dir: str | None,
+    tokenizer_file: str | None,
+    order_by: Sequence[str] = (),
+) -> DataFrame:
     """Write a token store, fetch every document back through its index, and return the place and checksum of each.
 
     Without `output_dir` the store goes to a new folder in the cluster's shared folder. Without `tokenizer_file` the
@@ -76,6 +82,6 @@ def write_and_audit_tokens(documents: DataFrame, output_dir: str | None, tokeniz
     """
     path = output_dir or new_folder(documents.sparkSession, "tokens")
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    store = TokenStore.write(documents, path, tokenizer_file, end_id=END_ID)
+    store = TokenStore.write(documents, path, tokenizer_file, end_id=END_ID, order_by=order_by)
     fetched = store.fetch(store.keys(), packed=True)
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy", "shard", "offset")

@@ -27,7 +27,8 @@ def assign_shards(
 
     Null is a source like any other, and so is a null key. Repeated rows and equal texts are separate rows with slots
     of their own. Texts are carried but play no part, except in breaking ties between equal keys. Other columns pass
-    through, unless they are named like an added one. With fewer rows than shards, some shards stay empty.
+    through, unless they are named like an added one. With fewer rows than shards, some shards stay empty, and an empty
+    table gives an empty result.
     """
     if shard_count < 1:
         raise ValueError("shard_count must be positive")

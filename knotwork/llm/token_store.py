@@ -3,7 +3,7 @@
 import json
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from functools import cache
@@ -49,7 +49,7 @@ class Manifest:
 
 
 class TokenStore:
-    """A folder of token shards in ascending `doc_id` order, on a file system that both Spark and PyArrow can reach.
+    """A folder of token shards, on a file system that both Spark and PyArrow can reach.
 
     A document's key is its `doc_id` and its `copy`, which counts from 0 among the rows with that id.
     """
@@ -68,13 +68,15 @@ class TokenStore:
         tokenizer_file: str,
         *,
         end_id: int,
+        order_by: Sequence[str] = (),
         shard_bytes: int = SHARD_BYTES,
         keys_per_part: int = KEYS_PER_PART,
     ) -> Self:
         """Encode each whole `text`, append `end_id`, and write a new store with about `shard_bytes` of text a shard.
 
-        Ids take two bytes if the vocabulary allows, and otherwise four. The manifest is written last, so a job that
-        stops midway leaves no store and can simply be run again; a finished store is never overwritten.
+        Documents follow each other by the columns `order_by`, and then by `doc_id`. Ids take two bytes if the
+        vocabulary allows, and otherwise four. The manifest is written last, so a job that stops midway leaves no store
+        and can simply be run again; a finished store is never overwritten.
 
         A null or empty text is the end id alone, and invalid UTF-8 is read as U+FFFD. Rows without an id come first.
         Rows with equal ids are all stored, ordered by a hash of their text. Other columns are ignored, and an empty
@@ -88,7 +90,8 @@ class TokenStore:
         name = f"data-{uuid.uuid4().hex}"
         folder = Folder(spark, f"{root.path}/{name}")
 
-        texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+        ranks = [F.col(column).alias(f"rank_{number}") for number, column in enumerate(order_by)]
+        texts = documents.select(*ranks, F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         row_count, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         shard_count = _file_count(spark, (text_bytes or 0) / shard_bytes)
         part_count = _file_count(spark, row_count / keys_per_part)
@@ -192,8 +195,8 @@ def _file_count(spark: SparkSession, wanted: float) -> int:
 
 
 def _in_order(texts: DataFrame, shard_count: int) -> DataFrame:
-    """Ranges of ids, sorted. The input partition tells equal rows apart, so that even those can be split."""
-    order = ["doc_id", "digest", "origin"]
+    """Sorted ranges. The input partition tells equal rows apart, so that even those can be split."""
+    order = [*texts.drop("text").columns, "digest", "origin"]
     keyed = texts.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = keyed.repartitionByRange(shard_count, *order).sortWithinPartitions(*order)
     return ordered.select("doc_id", F.make_valid_utf8("text").alias("text"))

@@ -30,6 +30,32 @@ def test_products_of_spectra_are_the_presence_kernel():
         assert kernel[:, 0] == pytest.approx([len(own & other) / math.sqrt(len(own) * len(other)) for other in grams])
 
 
+def test_scores_are_those_of_a_plain_nystrom_ridge_regression(spark):
+    chance, languages = random.Random(8), sorted(SYLLABLES)
+    rows = [document(n, prose(chance, 12, lang), lang) for n, lang in enumerate(languages * 12)]
+    labelled = documents_frame(spark, rows)
+    probes = [f"{prose(chance, 4, one)} {prose(chance, 2, other)}" for one in languages for other in languages]
+    drawn = tuples(labelled.select("lang", F.xxhash64(F.lit(0), "text"), "text"))
+    landmarks = [text for number, (*_, text) in enumerate(drawn) if number % 12 < 3]
+
+    def kernel(texts: list[str]) -> np.ndarray:
+        own, marks = ([set(Spectra(pa.array([text]), 4).slots) for text in side] for side in (texts, landmarks))
+        return np.array([[len(one & mark) / math.sqrt(len(one) * len(mark)) for mark in marks] for one in own])
+
+    features, targets = kernel([row["text"] for row in rows]), np.tile(np.eye(3), (12, 1))
+    outputs = kernel(probes) @ np.linalg.solve(features.T @ features + 0.3 * kernel(landmarks), features.T @ targets)
+    asked = documents_frame(spark, [document(*probe) for probe in enumerate(probes)])
+    predicted = LanguageModel.fit(labelled, landmarks=9).predict(asked)
+    _, winners, scores = zip(*tuples(predicted, "doc_id", "lang_pred", "score"))
+    assert list(winners) == [languages[best] for best in outputs.argmax(axis=1)]
+    assert scores == pytest.approx(np.exp(6 * outputs.max(axis=1)) / np.exp(6 * outputs).sum(axis=1), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    twins = documents_frame(spark, [document(1, "the same words", "zz"), document(2, "the same words", "yy")])
+    assert tuples(LanguageModel.fit(twins).predict(twins), "lang_pred", "score") == [("yy", 0.5)] * 2
+
+
 def test_unseen_and_odd_texts(spark, model):
     chance = random.Random(99)
     known = [(prose(chance, words, lang), lang) for lang in SYLLABLES for words in (3, 10, 200)]

@@ -4,7 +4,7 @@ from fractions import Fraction
 import pytest
 
 from knotwork.llm import jobs
-from knotwork.llm.mixing import apply_mixture, plan_mixture, sainte_lague
+from knotwork.llm.mixing import apply_mixture, deal_into_shards, plan_mixture, sainte_lague
 from knotwork.llm.recipe import cyclic_weights
 from tests.llm.corpus import awkward_documents, document, documents_frame, unordered, write_tables
 from tests.support.tables import frame, records, tuples
@@ -61,7 +61,7 @@ def test_shards_fill_their_quotas_and_the_mixed_corpus_is_what_was_planned(spark
     planned = records(mixture.documents)
     filled = summed(((row["source"], p["shard"]), p["end"] - p["start"]) for row in planned for p in row["pieces"])
     quotas = {(source, shard): blocks for source, shard, blocks in tuples(mixture.quotas) if blocks}
-    assert mixture.block_words > 1 and {source for source, _ in quotas} == {"web", "long", None}
+    assert mixture.block_words == 2048 and {source for source, _ in quotas} == {"web", "long", None}
     assert {key: -(-words // mixture.block_words) for key, words in filled.items()} == quotas
     per_shard = summed((shard, blocks) for (_, shard), blocks in quotas.items()).values()
     assert max(per_shard) - min(per_shard) <= 1
@@ -79,6 +79,33 @@ def test_shards_fill_their_quotas_and_the_mixed_corpus_is_what_was_planned(spark
     assert unordered(records(reseeded.documents)) != unordered(planned)
 
 
+def test_words_taken_are_those_of_plain_block_selection_and_a_tiny_source_gets_one_partial_block(spark):
+    rows = [document(n, "w " * (n % 37), source="ab"[n % 3 == 0]) for n in range(900)]
+    documents = documents_frame(spark, [*rows, document(900, "just three words", source="tiny")])
+    mixture = plan_mixture(documents, cyclic_weights(documents), block_words=64)
+    planned = tuples(mixture.documents.selectExpr("source", "xxhash64(0, document)", "doc_id", "size", "taken"))
+    targets = plain_targets(summed((source, size) for source, *_, size, _ in planned))
+    house = round(sum(targets.values()) / 64)
+    quotients = sorted((-targets[source] / (2 * seat + 1), source) for source in targets for seat in range(house))
+    seats, expected = Counter(source for _, source in quotients[:house]), Counter({900: 9})
+    for source in "ab":
+        words = [doc_id for owner, _, doc_id, size, _ in planned if owner == source for _ in range(size)]
+        expected.update((words * 3)[: 64 * seats[source]])
+    assert {doc_id: taken for _, _, doc_id, _, taken in planned if taken} == expected
+    assert summed(tuples(mixture.quotas, "source", "blocks")) == seats + Counter(tiny=1)
+    assert mixture.block_words == 64
+
+
+def test_dealing_keeps_every_row_and_gives_each_shard_the_mixture(spark):
+    rows = [document(n % 500, "w " * 8, source="ab"[n % 4 == 0]) for n in range(800)] + [document(None, None)]
+    documents = documents_frame(spark, rows, "place", "copy")
+    dealt = deal_into_shards(documents, shard_count=4, block_words=16).toArrow()
+    assert tuples(dealt, "doc_id", "text", "copy") == tuples(documents, "doc_id", "text", "copy")
+    sizes = Counter(tuples(dealt, "source", "shard"))
+    assert [sizes[source, shard] for source in "ab" for shard in range(4)] == [150] * 4 + [50] * 4
+    assert len(set(tuples(dealt, "shard", "place"))) == len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [document(1, None)]])
 def test_tables_without_words(spark, rows):
     documents = documents_frame(spark, rows)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from knotwork.llm import jobs, neighbors
 from knotwork.llm.neighbors import CollisionIndex, CollisionSettings, nearest_neighbors
+from tests.support.session import settings
 from tests.support.tables import frame, read_export, records, tuples
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -36,6 +37,15 @@ def test_recall_over_many_blocks_of_clustered_and_uniform_vectors(spark, spread)
     assert recall(found, vectors, range(0, 3000, 5), 5) >= 0.95
 
 
+def test_results_do_not_depend_on_cores_partitions_or_batches(spark, monkeypatch):
+    table = frame(spark, VECTORS, *enumerate(np.random.default_rng(4).standard_normal((900, 16)).tolist()))
+    careless = dict(settings=CollisionSettings(miss_chance=0.5), block_numbers=2**12)
+    found = tuples(nearest_neighbors(table, table.where("vec_id < 200"), 5, **careless))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 61)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        assert tuples(nearest_neighbors(table.repartition(5), table.where("vec_id < 200"), 5, **careless)) == found
+
+
 def test_few_vectors_are_verified_when_neighbours_are_close(monkeypatch):
     chance, verified, keep_best = np.random.default_rng(2), [], neighbors._best
     vectors = chance.standard_normal((100, 32)).repeat(20, axis=0) + chance.normal(0, 0.1, (2000, 32))

@@ -1,17 +1,19 @@
 """All addresses, card numbers and phone numbers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from knotwork.llm import jobs
-from knotwork.llm.identifiers import base_spans, candidate_spans
-from knotwork.llm.personal_data import find_personal_data, redact
+from knotwork.llm.identifiers import base_spans, candidate_spans, context_patterns
+from knotwork.llm.personal_data import Caution, find_personal_data, redact
 from tests.llm.corpus import awkward_documents, document, documents_frame, prose, unordered, write_tables
 from tests.support.tables import read_export, records, tuples
 
@@ -39,6 +41,35 @@ def plain_spans(text: str | None) -> list[tuple]:
     return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda s: s[1])
 
 
+def plain_bootstrap(texts: list[str], caution: Caution = Caution()) -> dict[tuple[str, str], float]:
+    """The confidence of each trusted pattern and kind, with everything held in dictionaries."""
+    known, contexts, members = {}, {}, {}
+    for text in texts:
+        for span in [*base_spans(text), *candidate_spans(text, base_spans(text))]:
+            identifier = text[span.start : span.end].lower()
+            if span.kind:
+                known[identifier] = max(known.get(identifier, (1.0, "")), (1.0, span.kind))
+            for pattern in context_patterns(text, span):
+                contexts.setdefault(identifier, set()).add(pattern)
+                members.setdefault(pattern, set()).add(identifier)
+    while True:
+        trusted, known_count = {}, len(known)
+        for pattern, identifiers in members.items():
+            evidence = [known.get(identifier, (0.0, None)) for identifier in identifiers]
+            hits, kind = max((sum(sure for sure, own in evidence if own == kind), kind) for kind in FORMS)
+            trials, z = sum(sure + (1 - sure) * caution.unknown_weight for sure, _ in evidence), 1.645
+            margin = z * math.sqrt(hits / trials * (1 - hits / trials) / trials + (z / trials / 2) ** 2)
+            confidence = (hits / trials + z * z / trials / 2 - margin) / (1 + z * z / trials)
+            if confidence >= caution.min_confidence:
+                trusted[pattern] = confidence, kind
+        for identifier, patterns in contexts.items():
+            votes = [trusted[pattern] for pattern in patterns & trusted.keys()]
+            if votes and len(votes) / len(patterns) >= caution.min_trusted_share:
+                known.setdefault(identifier, max(votes))
+        if len(known) == known_count:
+            return {(pattern, kind): confidence for pattern, (confidence, kind) in trusted.items()}
+
+
 @settings(max_examples=2000, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join))
 def test_base_spans_are_those_of_the_plain_expressions(text):
@@ -75,6 +106,14 @@ def test_contexts_reveal_unseen_identifiers_over_two_steps(spark):
     trusted = dict(tuples(findings.patterns, "pattern", "kind"))
     assert (trusted["phone : {}"], trusted["ring me on {}"], trusted["write to {}"]) == ("phone", "phone", "email")
     assert "order {}" not in trusted
+    confidences = {(pattern, kind): confidence for pattern, kind, confidence in tuples(findings.patterns)}
+    assert confidences == pytest.approx(plain_bootstrap([*texts, *probes]))
+
+
+def test_a_tie_between_kinds_goes_to_the_one_that_sorts_last(spark):
+    texts = [f"contact {form}" for n in range(12) for form in (f"user{n}@mail.example", f"+1 (555) 010-00{n:02}")]
+    documents = documents_frame(spark, [document(*each) for each in enumerate(texts)])
+    assert tuples(find_personal_data(documents, Caution(0.3)).patterns, "pattern", "kind") == [("contact {}", "phone")]
 
 
 def test_copies_of_one_seed_are_no_evidence(spark):

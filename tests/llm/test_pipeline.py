@@ -1,8 +1,10 @@
 import random
+from itertools import pairwise
 
 import pytest
 
 import corpus_pipeline
+from knotwork.llm.language import LanguageModel
 from knotwork.plans.scratch import materialize
 from tests.llm.corpus import SYLLABLES, awkward_documents, document, documents_frame, prose, write_tables
 from tests.support.tables import frame, records, tuples
@@ -21,7 +23,7 @@ def test_each_stage_removes_what_it_should_and_keeps_clean_documents(spark, tmp_
     }
     rows = clean + [row for planted in unwanted.values() for row in planted]
     docs = documents_frame(spark, rows, "score", "lang_pred", "size")
-    folder = write_tables(tmp_path, benchmark=frame(spark, BENCHMARK, (1, question)))
+    folder = write_tables(tmp_path, documents=docs, benchmark=frame(spark, BENCHMARK, (1, question)))
     *filters, (_, mix), (_, write) = corpus_pipeline.STAGES
 
     for name, stage in filters:
@@ -36,7 +38,24 @@ def test_each_stage_removes_what_it_should_and_keeps_clean_documents(spark, tmp_
     assert mixed.columns == docs.columns
     words = [sum(len(row["text"].split()) for row in records(mixed) if row["source"] == source) for source in "ab"]
     assert words == [8000, 16000]
-    assert tuples(write(spark, mixed, folder), "doc_id") == tuples(mixed, "doc_id")
+    stored = [doc_id for _, doc_id in tuples(write(spark, mixed, folder), "start", "doc_id")]
+    assert [(doc_id,) for doc_id in sorted(stored)] == tuples(mixed, "doc_id")
+    assert sum(one == two for one, two in pairwise(stored)) < (len(stored) - len(set(stored))) / 4
+
+
+def test_an_unlabelled_corpus_passes_with_a_warning_or_is_judged_by_a_given_model(spark, tmp_path, caplog):
+    chance = random.Random(12)
+    docs = documents_frame(spark, [document(1, prose(chance, 50), None), document(2, "12345", None)])
+    assert corpus_pipeline.keep_identified_languages(spark, docs, str(tmp_path)).count() == 2
+    assert "language label" in caplog.text
+    model = LanguageModel.fit(documents_frame(spark, [document(n, prose(chance, 50)) for n in range(9)]))
+    assert tuples(corpus_pipeline.keep_identified_languages(spark, docs, str(tmp_path), model), "doc_id") == [(1,)]
+
+
+def test_a_source_that_was_filtered_out_shifts_no_weight(spark, tmp_path):
+    docs = documents_frame(spark, [document(n, f"word {n}", source="abc"[n % 3]) for n in range(150)])
+    mixed = corpus_pipeline.mix_sources(spark, docs.where("source != 'a'"), write_tables(tmp_path, documents=docs))
+    assert tuples(mixed.groupBy("source").count()) == [("b", 40), ("c", 60)]
 
 
 @pytest.mark.parametrize("language_count", [1, 2, 3])

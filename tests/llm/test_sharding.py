@@ -3,8 +3,11 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from knotwork.functions.chance import uniform
 from knotwork.llm import jobs
+from knotwork.llm.columns import null_last_key
 from knotwork.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import awkward_documents, documents_frame, unordered, write_tables
 from tests.support.tables import records, tuples
@@ -16,6 +19,22 @@ def assert_even_and_gapless(places: list[tuple], shard_count: int) -> None:
     assert places == [(shard, slot) for shard, size in enumerate(sizes) for slot in range(size)]
 
 
+def test_places_are_those_of_a_plain_rank_sort_and_cut(spark):
+    rows = spark.range(1003).selectExpr("id AS doc_id", "string(int(sqrt(id % 90))) AS source")
+    chances = F.xxhash64(F.lit(7), "doc_id"), "doc_id", uniform(F.lit(7), null_last_key(F.col("source")))
+    shuffled, fractions = tuples(rows.select("source", *chances)), []
+    for source, size in Counter(source for source, *_ in shuffled).items():
+        own = [row for row in shuffled if row[0] == source]
+        fractions += [((rank + phase) / size, source, doc_id) for rank, (*_, doc_id, phase) in enumerate(own)]
+    expected, filled = {}, Counter()
+    for place, (*_, doc_id) in enumerate(sorted(fractions)):
+        shard = place * 8 // len(fractions)
+        expected[doc_id] = (shard, filled[shard])
+        filled[shard] += 1
+    assigned = tuples(assign_shards(rows, 8, seed=7), "doc_id", "shard", "slot")
+    assert {doc_id: (shard, slot) for doc_id, shard, slot in assigned} == expected
+
+
 def test_every_shard_and_every_half_of_it_has_the_mixture(spark):
     source = "CASE WHEN id < 3000 THEN 'hot' WHEN id < 4600 THEN NULL WHEN id < 4760 THEN 'small' ELSE 'other' END"
     rows = spark.range(6003).selectExpr("id AS doc_id", f"{source} AS source")

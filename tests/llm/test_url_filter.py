@@ -1,3 +1,4 @@
+import random
 import re
 from itertools import product
 
@@ -22,6 +23,38 @@ def plain_verdict(url: str | None) -> tuple:
     return host, path, *max(fitting, default=(0, None, ALLOW))[1:]
 
 
+def matches_at(pattern: str, address: str, at: int) -> bool:
+    first, rest, here = pattern[:1], pattern[1:], address[at : at + 1]
+    if pattern in ("", "|"):
+        return not pattern or not here
+    if first == "*":
+        return any(matches_at(rest, address, later) for later in range(at, len(address) + 1))
+    if first == "^" and at in (0, len(address)) and matches_at(rest, address, at):
+        return True
+    return bool(here) and (not here.isalnum() if first == "^" else here == first) and matches_at(rest, address, at + 1)
+
+
+def test_pattern_rules_match_trying_every_rule_at_every_place(spark):
+    chance, pieces = random.Random(6), ["ad", "ads", "X", "a1", "/", "/", ".", "-", "="]
+
+    def text(choices: list[str], most: int) -> str:
+        return "".join(chance.choices(choices, k=chance.randint(3, most)))
+
+    def fits(pattern: str, address: str) -> bool:
+        host, is_anchored = address.partition("/")[0], pattern.startswith("||")
+        starts = [at for at in range(len(address) + 1) if not is_anchored or at == 0 or host[at - 1 : at] == "."]
+        return any(matches_at(pattern.removeprefix("||").lower(), address.lower(), at) for at in starts)
+
+    ends = [("", "")] * 4 + [("||", ""), ("", "|")]
+    patterns = {text([*pieces, "*", "^", "^"], 5).join(chance.choice(ends)) for _ in range(150)}
+    patterns = {pattern for pattern in patterns if sum(map(str.isalnum, pattern)) > 1}
+    addresses = [f"{text(['ad', 'ads', 'x', '.'], 5)}/{text(pieces, 8)}" for _ in range(600)]
+    pages = frame(spark, PAGES, *enumerate(f"http://{address}" for address in addresses))
+    judged = judge_urls(pages, rule_table(spark, patterns=[(BLOCK, pattern) for pattern in patterns]))
+    best = [max([(0, None), *((len(rule), rule) for rule in patterns if fits(rule, each))])[1] for each in addresses]
+    assert len(set(best)) > 30 and tuples(judged, "page_id", "rule") == list(enumerate(best))
+
+
 def test_job_matches_trying_every_rule(spark, sample_dir, tmp_path):
     # The addresses are made up for the test.
     hosts = ["example.org", "A.Example.ORG", "badexample.org", "org", "example.org:80"]
