@@ -4,6 +4,9 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 with the columns of `documents`.
 """
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,37 +14,71 @@ from knotwork.llm import recipe
 from knotwork.llm.columns import unpack_row, whole_row
 from knotwork.llm.decontamination import drop_contaminated
 from knotwork.llm.language import LanguageModel
-from knotwork.llm.mixing import apply_mixture, plan_mixture
+from knotwork.llm.mixing import apply_mixture, deal_into_shards, plan_mixture
 from knotwork.llm.simhash import drop_near_duplicates
 from knotwork.plans.frames import use_all_cores
 from knotwork.plans.scratch import materialize, release
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language the model, learned from the documents' own labels, cannot determine."""
-    model = LanguageModel.fit(docs.where(~recipe.is_held_out()))
+def keep_identified_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    model: LanguageModel | None = None,
+) -> DataFrame:
+    """Drop the documents whose language `model`, by default learned from their own labels, cannot determine.
+
+    If there is no usable label to learn from, nothing can be judged: all rows pass, and a warning is logged. Otherwise
+    null and empty texts go, as do those without a letter. Long texts are judged whole, repeated rows alike, and a tie
+    between all languages is undetermined. Other columns pass through whatever their names; no rows give no rows.
+    """
+    model = model or LanguageModel.fit(docs.where(~recipe.is_held_out()))
+    if not model.languages:
+        logging.getLogger(__name__).warning("No document has a usable language label, so none is filtered by language")
+        return docs
     predicted = model.predict(use_all_cores(docs, "doc_id").select("text", whole_row()), recipe.MIN_LANGUAGE_OUTPUT)
     return unpack_row(predicted.where(F.col("score") >= recipe.min_language_score(len(model.languages))))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, of each group of exact and near copies, the document with the smallest id."""
+    """Keep, of each group of exact and near copies, the document with the smallest id.
+
+    Null and empty texts are copies of each other, and of repeated rows one stays. Long texts are compared whole. Other
+    columns pass through whatever their names; no rows give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark.
+
+    Null and empty texts quote nothing and stay. Long texts are searched whole, and repeated rows share their fate.
+    Other columns pass through whatever their names; no rows give no rows, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, recipe.read_table(spark, sf_dir, "benchmark", "item_id", "text"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources meet their weights. Repeats keep their `doc_id`."""
-    return apply_mixture(docs, plan_mixture(docs, recipe.cyclic_weights(docs)))
+    """Leave out and repeat documents until the sources meet their weights. Repeats keep their `doc_id`.
+
+    The weights are those of the unfiltered corpus, so a source that was filtered out whole shifts no other's. Null is
+    a source like any other. Null and empty texts are not taken, long ones stay whole, and repeated rows count each.
+    Other columns pass through whatever their names; no rows give no rows.
+    """
+    sources = recipe.read_table(spark, sf_dir, "documents", "source").union(docs.select("source"))
+    return apply_mixture(docs, plan_mixture(docs, recipe.cyclic_weights(sources)))
 
 
 def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the documents as a token store, and return the place and checksum of each as read back from it."""
-    return recipe.write_and_audit_tokens(docs, output_dir, tokenizer_file=None)
+    """Write the documents as a token store, and return the place and checksum of each as read back from it.
+
+    They are laid out shard by shard of the mixture, in seeded order. A null or empty text is the end id alone, long
+    texts are encoded whole, and repeated rows are all stored. Other columns are ignored; no rows give an empty store.
+    """
+    dealt = materialize(deal_into_shards(docs.select("doc_id", "text", "source")))
+    audit = recipe.write_and_audit_tokens(dealt, output_dir, tokenizer_file=None, order_by=("shard", "place"))
+    release(dealt)
+    return audit
 
 
 STAGES = [
@@ -53,14 +90,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`, writing each one's result as Parquet for the next. Tokens go to `output_dir`."""
-    *preparing, (_, write) = STAGES
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    *,
+    output_dir: str | None = None,
+    language_model: LanguageModel | None = None,
+) -> DataFrame:
+    """Apply the stages to `documents`, writing each one's result as Parquet for the next. Tokens go to `output_dir`.
+
+    A corpus without language labels can be filtered with a `language_model` that was fitted elsewhere.
+    """
+    options = {"language_id": {"model": language_model}, "token_output": {"output_dir": output_dir}}
+    *preparing, write = [partial(stage, **options.get(name, {})) for name, stage in STAGES]
     docs = recipe.read_table(spark, sf_dir, "documents")
-    for _, stage in preparing:
+    for stage in preparing:
         kept = materialize(stage(spark, docs, sf_dir))
         release(docs)
         docs = kept
-    audit = write(spark, docs, sf_dir, output_dir)
+    audit = write(spark, docs, sf_dir)
     release(docs)
     return audit
