@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] |
     jobs = jobs or catalog()
     parser = argparse.ArgumentParser(prog="knotwork", description="Run a job. Without arguments, list the jobs.")
     parser.add_argument("job", nargs="?", metavar="JOB")
-    parser.add_argument("source", nargs="?", metavar="SOURCE", help="the folder of exports, or an import's JDBC URL")
+    parser.add_argument("source", nargs="?", metavar="SOURCE", help="a folder, catalog:DATABASE, or an import's URL")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
     parser.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of showing it")
     parser.add_argument("--example", action="store_true", help="use the example's time, lifetimes and vector size")

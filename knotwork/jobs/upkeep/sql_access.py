@@ -52,9 +52,8 @@ def stores_sql_access(
     """
     tables, root = Tables(spark, data_dir), output_folder(spark, output_dir)
     switches = dict(embeddings=embeddings, inferred_edges=inferred_edges, conversations=conversations, cache=cache)
-    stores = provision(spark, root, prefix=prefix, vector_size=vector_size, **switches)
-    for name, store in stores.items():
-        store.register(name, database)
+    database = database or spark.catalog.currentDatabase()
+    stores = provision(spark, root, prefix=prefix, database=database, vector_size=vector_size, **switches)
 
     def inference_run(choose: str) -> DataFrame:
         runs = tables["inferred_edge_runs"]

@@ -52,6 +52,7 @@ def provision_stores(
     data_dir: str,
     *,
     prefix: str = DEFAULT_PREFIX,
+    database: str | None = None,
     vector_size: int = VECTOR_SIZE,
     embeddings: bool = True,
     inferred_edges: bool = True,
@@ -61,7 +62,8 @@ def provision_stores(
 ) -> DataFrame:
     """Create the stores that are switched on, load their exports, and show that provisioning again is harmless.
 
-    Returns each store's columns and number of rows as read back by name afterwards.
+    Returns each store's columns and number of rows as read back by name afterwards. Given a `database`, SQL can read
+    the stores there too.
     """
     tables, root = Tables(spark, data_dir), output_folder(spark, output_dir)
     switches = dict(embeddings=embeddings, inferred_edges=inferred_edges, conversations=conversations, cache=cache)
@@ -72,7 +74,7 @@ def provision_stores(
         [kind for kind in _EXPORT_OF_STORE if switches[kind]],
     )
     _reclaim(stores)
-    return _report(spark, provision(spark, root, prefix=prefix, vector_size=vector_size, **switches))
+    return _report(spark, provision(spark, root, prefix=prefix, database=database, vector_size=vector_size, **switches))
 
 
 def stores_import_database(

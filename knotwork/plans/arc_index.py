@@ -23,6 +23,8 @@ SLOT = "slot"
 MAX_PUSHED_BYTES = 2**18
 # Building an index costs about as much as this many scans of the arcs.
 SCANS_BEFORE_INDEXING = 6
+# A scan of so few arcs takes about as long as starting a job, which no index saves.
+NEGLIGIBLE_SCAN_ARCS = 2**20
 _MIN_BUCKETS = 4
 
 
@@ -90,7 +92,8 @@ class SearchAdjacency(Adjacency):
 
     def join(self, other: DataFrame, other_bytes: int | None = None) -> DataFrame:
         if self._index is None:
-            if self._scans < SCANS_BEFORE_INDEXING and skew.is_small(other_bytes):
+            may_scan = self._scans < SCANS_BEFORE_INDEXING or self.row_count <= NEGLIGIBLE_SCAN_ARCS
+            if may_scan and skew.is_small(other_bytes):
                 self._scans += 1
                 return super().join(other, other_bytes)
             self._index = self._scratch_index()

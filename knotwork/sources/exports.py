@@ -1,4 +1,4 @@
-"""A folder of Parquet exports, read with declared schemas."""
+"""A folder of Parquet exports, or a database of the session catalog, read with declared schemas."""
 
 from dataclasses import dataclass
 
@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from knotwork.plans.frames import conform
 from knotwork.sources import schemas
+from knotwork.sources.catalog import quoted
 from knotwork.sources.files import Folder
 from knotwork.sources.schemas import GRAPH_NAMES, GRAPH_SCHEMAS, Graph, GraphNames
 
+CATALOG_SCHEME = "catalog:"
 SCHEMAS = {
     **dict(zip(GRAPH_NAMES, GRAPH_SCHEMAS)),
     "node_embeddings": schemas.EMBEDDINGS,
@@ -25,16 +28,26 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Exports:
-    """The tables under `folder`, each a file or a folder of files named `<table>.parquet`."""
+    """The tables under `folder`, each a file or a folder of files named `<table>.parquet`.
+
+    In place of a folder, `catalog:<database>` stands for the tables and views of that database.
+    """
 
     spark: SparkSession
     folder: str
 
+    @property
+    def is_catalog(self) -> bool:
+        """Whether the tables are read by name rather than from files."""
+        return str(self.folder).startswith(CATALOG_SCHEME)
+
     def __getitem__(self, table: str) -> DataFrame:
         return self._read(table, SCHEMAS[table])
 
     def has(self, table: str) -> bool:
-        """Whether the folder holds the table."""
+        """Whether the table is there."""
+        if self.is_catalog:
+            return self.spark.catalog.tableExists(self._sql_name(table))
         return Folder(self.spark, self.folder).has(f"{table}.parquet")
 
     def graph(self, names: GraphNames = GRAPH_NAMES) -> Graph:
@@ -47,11 +60,18 @@ class Exports:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A call log as a stream that picks up files as they arrive."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.is_catalog:
+            return conform(reader.table(self._sql_name(table)), SCHEMAS[table])
         # A plain path would have to be a folder; a glob may match a single file too.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        return reader.schema(SCHEMAS[table]).parquet(f"{self.folder}/{{{table}.parquet}}")
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
+        if self.is_catalog:
+            return conform(self.spark.table(self._sql_name(table)), schema)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+
+    def _sql_name(self, table: str) -> str:
+        return f"{self.folder.removeprefix(CATALOG_SCHEME)}.{quoted(table)}"

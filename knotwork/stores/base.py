@@ -1,6 +1,5 @@
 """What all single-table stores share."""
 
-import hashlib
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from typing import Any, ClassVar, Self
@@ -12,9 +11,9 @@ from pyspark.sql.types import StructType
 from knotwork.operators.embeddings import vector_problem
 from knotwork.plans.frames import conform
 from knotwork.sources.catalog import View
-from knotwork.sources.files import Folder
 from knotwork.sources.schemas import DEFAULT_VECTOR_SIZE
 from knotwork.sources.snapshots import Reclaimed, RemovedVersionError, Result, Snapshot, Table, retry_on_conflict
+from knotwork.stores.names import SqlNames
 
 ROWS = "rows"
 REFUSED_CALLS = "refused_calls"
@@ -35,6 +34,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._names = SqlNames(spark, path, lambda snapshot, _: self._sql_of(snapshot))
 
     def exists(self) -> bool:
         """Whether the store has been created."""
@@ -51,19 +51,8 @@ class Store:
         self._change(lambda before: before.version or self._start_over(before, rows))
 
     def register(self, name: str, database: str | None = None) -> Self:
-        """Let SQL read the store under a name, creating it empty if it is missing. Doing so again changes nothing.
-
-        The name is a view in the session catalog. It is noted in the store, and whoever publishes repoints the view,
-        so all sessions that share the writer's catalog see each publish whole.
-        """
-        view = View.named(self.spark, name, database)
-
-        def claim(before: Snapshot) -> None:
-            view.claim(self.spark, self._identity(), self._sql_of(before))
-            if list(view) not in (views := before.settings.get("views", [])):
-                before.publish({}, views=[*views, view])
-
-        self._change(claim)
+        """Let SQL read the store under a name, creating it empty if it is missing. Doing so again changes nothing."""
+        self._change(lambda before: self._names.claim(before, {View.named(self.spark, name, database): ROWS}))
         return self
 
     def snapshot(self) -> Snapshot:
@@ -97,7 +86,7 @@ class Store:
 
         def free(before: Snapshot) -> Reclaimed:
             # A writer may have stopped between publishing and repointing.
-            self._repoint_views()
+            self._names.repoint()
             editions = before.settings.get("editions", [])[-retain:]
             return before.retain([version for _, version in editions], editions=editions)
 
@@ -136,7 +125,7 @@ class Store:
 
     def _change(self, change: Callable[[Snapshot], Result]) -> Result:
         result = retry_on_conflict(self._open, change)
-        self._repoint_views()
+        self._names.repoint()
         return result
 
     def _start_over(
@@ -165,20 +154,6 @@ class Store:
     def _next_edition(before: Snapshot, version_no: int | None = None) -> dict[str, Any]:
         return {"editions": [*before.settings.get("editions", []), (version_no, before.version + 1)]}
 
-    def _identity(self) -> str:
-        return hashlib.sha256(Folder(self.spark, self.path).uri.encode()).hexdigest()
-
-    def _repoint_views(self) -> None:
-        """Of two writers the slower may repoint last, so each goes on until it has shown the newest version."""
-
-        def repoint(shown: Snapshot) -> bool:
-            for view in (views := shown.settings.get("views", [])):
-                View(*view).repoint(self.spark, self._identity(), self._sql_of(shown))
-            return not views or self.snapshot().version == shown.version
-
-        while not retry_on_conflict(self.snapshot, repoint):
-            pass
-
 
 class VectorStore(Store):
     """A store whose rows have an `embedding`. Its size is fixed when the store is created."""

@@ -13,8 +13,10 @@ from knotwork.operators import edges, integrity
 from knotwork.plans.adjacency import Hubs
 from knotwork.plans.arc_index import ArcIndex
 from knotwork.plans.frames import run_together, union_all
+from knotwork.sources.catalog import View
 from knotwork.sources.schemas import GRAPH_NAMES, GRAPH_SCHEMAS, Graph, GraphNames
 from knotwork.sources.snapshots import Result, Snapshot, Table, retry_on_conflict
+from knotwork.stores.names import SqlNames
 
 
 class PublishedGraph(Graph):
@@ -30,7 +32,7 @@ class PublishedGraph(Graph):
     @cached_property
     def edge_index(self) -> ArcIndex | None:
         """Every edge under both its ends. A graph that was derived from this one has none."""
-        if not hasattr(self, "_snapshot"):
+        if not hasattr(self, "_snapshot") or self._index_name not in self._snapshot.tables:
             return None
         return ArcIndex(self._snapshot[self._index_name], Hubs(**self._snapshot.settings[self._index_name]))
 
@@ -43,6 +45,7 @@ class GraphStore:
 
     def __init__(self, spark: SparkSession, path: str, names: GraphNames = GRAPH_NAMES):
         self.spark, self.path, self.names = spark, path, names
+        self._sql_names = SqlNames(spark, path)
 
     def exists(self) -> bool:
         """Whether the graph has been published."""
@@ -62,6 +65,12 @@ class GraphStore:
         """Publish the graph as it is, unless one has been published."""
         self._change(lambda before: self._is_in(before) or self._publish(before, dict(zip(self.names, graph))))
 
+    def register(self, database: str | None = None) -> Self:
+        """Let SQL read the four tables by their names. Each name changes in one step, but one after the other."""
+        views = {View.named(self.spark, name, database): name for name in self.names}
+        self.create()._change(lambda before: self._sql_names.claim(before, views))
+        return self
+
     def read(self) -> PublishedGraph:
         """The graph as of now; later changes to the store do not affect the returned frames."""
         return PublishedGraph.of(self._snapshot(), self.names)
@@ -119,13 +128,17 @@ class GraphStore:
         arcs = edges.arcs(before.read(staged[self.names.edges]), *edges.INDEXED_COLUMNS)
         hubs = Hubs.of(arcs, arcs.count())
         staged[index_name] = before.stage_bucketed(*ArcIndex.layout(arcs, hubs))
+        # A writer may have stopped between publishing and repointing.
+        self._sql_names.repoint()
         before.supersede(staged, **{index_name: asdict(hubs)})
 
     def _is_in(self, snapshot: Snapshot) -> bool:
         return snapshot.tables.keys() >= set(self.names)
 
     def _change(self, change: Callable[[Snapshot], Result]) -> Result:
-        return retry_on_conflict(self._snapshot, change)
+        result = retry_on_conflict(self._snapshot, change)
+        self._sql_names.repoint()
+        return result
 
     def _snapshot(self) -> Snapshot:
         return Snapshot.latest(self.spark, self.path)

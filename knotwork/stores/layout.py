@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from knotwork.sources.snapshots import SECTION, section_of
 
 MIN_BUCKETS, MAX_BUCKETS = 4, 2**14
-_ROWS_PER_SQUARED_BUCKET = 256
+_ROWS_PER_SQUARED_BUCKET = 1024
 # Parquet tries this many halvings of a Bloom filter's largest size, and keeps the smallest that is still selective.
 _BLOOM_FILTER_SIZES = 11
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from knotwork.functions.times import survives_purge
 from knotwork.operators.changes import CALL_ID, ChangeRules, Delivery, fold_receipts
 from knotwork.plans.frames import conform, union_all
+from knotwork.plans.scratch import materialize_measured, release
 from knotwork.sources.schemas import LONG, columns
 from knotwork.sources.snapshots import Snapshot, Table, folder_of_row
 from knotwork.stores.base import REFUSED_CALLS, ROWS, Store
@@ -126,8 +127,8 @@ class LiveStore(Store, ABC):
 
     def _deliver(self, log: DataFrame, start_from: DataFrame | None = None) -> tuple[Snapshot, Table]:
         """Take in a log. Returns the version that it went on top of, and the changes that took effect."""
-        calls = self._writing_calls(log)
-        oldest = calls.agg(F.min(CALL_ID)).first()[0] or 0
+        # A log that grew between two reads would give receipts for calls that were never applied, so it is read once.
+        calls, oldest = materialize_measured(self._writing_calls(log), F.coalesce(F.min(CALL_ID), F.lit(0)))
         # Both tables are sorted by id, so a delivery reads only what is at most as old as itself.
         is_recent = F.col(CALL_ID) >= oldest
 
@@ -149,7 +150,10 @@ class LiveStore(Store, ABC):
                 before.append(parts, **settings)
             return before, parts[PENDING]
 
-        return self._change(deliver)
+        try:
+            return self._change(deliver)
+        finally:
+            release(calls)
 
     def _rewrite(
         self,

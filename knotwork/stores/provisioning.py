@@ -20,6 +20,7 @@ def provision(
     root: str,
     *,
     prefix: str = DEFAULT_PREFIX,
+    database: str | None = None,
     vector_size: int = DEFAULT_VECTOR_SIZE,
     embeddings: bool = False,
     inferred_edges: bool = False,
@@ -28,7 +29,8 @@ def provision(
 ) -> dict[str, Store]:
     """Create the stores that are switched on and missing, and return all that are switched on, by name.
 
-    A store lives in the folder `<root>/<name>`. One that exists keeps its rows, columns and vector size.
+    A store lives in the folder `<root>/<name>`. One that exists keeps its rows, columns and vector size. Given a
+    `database`, SQL can read each store there by its name.
     """
     kinds = {
         "embeddings": (embeddings, lambda path: EmbeddingStore(spark, path, vector_size)),
@@ -37,7 +39,8 @@ def provision(
         "cache": (cache, lambda path: CacheStore(spark, path)),
     }
     wanted = {prefix + kind: store_at for kind, (is_on, store_at) in kinds.items() if is_on}
-    return {name: store_at(f"{root}/{name}").create() for name, store_at in wanted.items()}
+    stores = {name: store_at(f"{root}/{name}").create() for name, store_at in wanted.items()}
+    return {name: store.register(name, database) for name, store in stores.items()} if database else stores
 
 
 def stores_under(spark: SparkSession, root: str) -> dict[str, Store]:

@@ -38,4 +38,4 @@ class Tables(Exports):
         return self.graph().edge_index if self._is_published(GRAPH_FOLDER) else None
 
     def _is_published(self, name: str) -> bool:
-        return Snapshot.latest(self.spark, f"{self.folder}/{name}").version > 0
+        return not self.is_catalog and Snapshot.latest(self.spark, f"{self.folder}/{name}").version > 0

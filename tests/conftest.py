@@ -70,7 +70,7 @@ def job_runs(request, spark, tmp_path_factory):
 
     def run_job(case: tuple[str, str]) -> JobRun:
         job, folder, output_dir = jobs[case[0]], folders[case[1]], str(outputs.joinpath(*case))
-        own = {"output_dir": output_dir, "database": case[1]}
+        own = {"output_dir": output_dir, "database": "_".join(case)}
         settings = {name: value for name, value in own.items() if name in inspect.signature(job).parameters}
         return JobRun(folder, job(spark, folder, **settings).toArrow(), Snapshot.latest(spark, output_dir))
 

@@ -161,9 +161,9 @@ def test_a_change_of_one_key_rewrites_one_bucket(spark, sample_dir, tmp_path):
 
 
 def test_buckets_grow_with_the_store_and_coarse_and_fine_ones_are_found_alike(spark, tmp_path):
-    assert [bucket_count_for(rows) for rows in (0, 10**6, 10**9, 10**13)] == [4, 64, 2048, 2**14]
+    assert [bucket_count_for(rows) for rows in (0, 10**6, 10**9, 10**13)] == [4, 32, 1024, 2**14]
     store = CacheStore(spark, str(tmp_path))
-    keys = spark.range(40_000).selectExpr("'c' AS cache_name", "string(id) AS key", "id AS call_id")
+    keys = spark.range(80_000).selectExpr("'c' AS cache_name", "string(id) AS key", "id AS call_id")
     store.seed(keys.where("call_id < 40").selectExpr("*", "'old' AS value"))
     store.set(keys.where("pmod(xxhash64(key), 4) = 1").selectExpr("*", "'new' AS value"))
     assert {Place.of(folder).bucket_count for folder in store.snapshot().folders(ROWS)} == {4, 8}

@@ -21,11 +21,13 @@ def test_paths_are_as_short_as_breadth_first_search_finds(run):
 
 def test_paths_stay_shortest_when_the_heavier_side_always_waits(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(paths, "NEGLIGIBLE_ARCS", 0)
+    monkeypatch.setattr(arc_index, "NEGLIGIBLE_SCAN_ARCS", 0)
     assert_paths_are_shortest(tuples(shortest_paths(spark, awkward_dir)), awkward_dir)
 
 
 def test_a_small_frontier_is_pushed_into_the_scan_of_the_arcs(spark, monkeypatch):
     monkeypatch.setattr(arc_index, "SCANS_BEFORE_INDEXING", 0)
+    monkeypatch.setattr(arc_index, "NEGLIGIBLE_SCAN_ARCS", 0)
     arcs = frame(spark, "node string, other string", ("it's\\", "b"), ("", "c"), ("b", "c"))
     with arc_index.SearchAdjacency(arcs) as adjacency:
         crossings = adjacency.join(frame(spark, "node string", ("it's\\",), ("",)), other_bytes=10)

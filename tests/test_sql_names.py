@@ -2,14 +2,15 @@
 
 import pytest
 
+from knotwork.jobs import catalog
 from knotwork.jobs.settings import LOGS_END_AT
 from knotwork.sources import schemas
 from knotwork.sources.exports import Exports
-from knotwork.stores import CacheStore, ConversationStore, EmbeddingStore
-from knotwork.stores.base import Store
+from knotwork.stores import CacheStore, ConversationStore, EmbeddingStore, GraphStore
 from knotwork.stores.logged import EXPORT_OF_LOG
+from knotwork.stores.names import SqlNames
 from tests.support.runs import run_all
-from tests.support.tables import assert_same_rows, frame, tuples
+from tests.support.tables import assert_matches_sql, assert_same_rows, frame, tuples
 
 STORES = {
     "chat_calls": lambda spark, path: ConversationStore(spark, path, ttl_seconds=60),
@@ -46,6 +47,19 @@ def test_another_session_sees_each_publish_of_any_writer(spark, awkward_dir, tmp
         run.result()
 
 
+def test_a_named_graph_follows_deletes_and_jobs_read_tables_by_name(spark, awkward_dir, tmp_path):
+    exports, store = Exports(spark, awkward_dir), GraphStore(spark, str(tmp_path)).register("by_name")
+    assert spark.table("by_name.graph_edges").isEmpty()
+    store.replace(exports.graph())
+    assert_matches_sql(catalog()["node_degrees"](spark, "catalog:by_name"), awkward_dir, "node_degrees")
+    store.delete_with_property("status", "retired")
+    assert spark.table("by_name.graph_nodes").count() == store.read().nodes.count() < exports["graph_nodes"].count()
+
+    exports["chat_calls"].write.saveAsTable("by_name.chat_calls")
+    assert [Exports(spark, "catalog:by_name").has(log) for log in ("chat_calls", "cache_calls")] == [True, False]
+    assert_matches_sql(catalog()["stream_chat_store"](spark, "catalog:by_name"), awkward_dir, "stream_chat_store")
+
+
 def test_a_name_goes_to_the_store_that_asked_last_but_never_replaces_a_users_view(spark, tmp_path):
     first, second = (CacheStore(spark, str(tmp_path / name)) for name in ("first", "second"))
     second.seed(entries(spark, "second"))
@@ -66,7 +80,7 @@ def test_a_name_that_a_stopped_writer_left_behind_is_repointed_before_files_go(s
     store = CacheStore(spark, str(tmp_path)).register("left_behind")
     store.restore(entries(spark, "old"))
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Store, "_repoint_views", lambda _: None)
+        patch.setattr(SqlNames, "repoint", lambda _: None)
         store.restore(entries(spark, "new"))
         store.purge(LOGS_END_AT)
     assert tuples(spark.table("left_behind"), "value") == [("old",)]
