@@ -21,7 +21,7 @@ DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
 WALK_TOLERANCE = 0.005
 BRIDGE_TOLERANCE, TOP_BRIDGES = 0.15, 10
-_FIRST_SOURCES, _SOURCE_MARGIN = 100, 1.3
+_FIRST_SOURCES, _SOURCE_MARGIN, _MAX_GROWTH = 400, 1.3, 4
 _VISIT = ("seed", "step", "node", "degree", "mass")
 
 
@@ -137,9 +137,10 @@ def betweenness(
             sources, estimates = wanted, _scaled_up(union_all(credits), wanted, linked_count)
             worst = estimates.orderBy(F.desc("betweenness"), "node").limit(top).agg(F.max("relative_error")).first()[0]
             if worst and worst > tolerance:
-                # The squared error is in proportion to 1 / sources - 1 / linked_count.
+                # The squared error falls about in proportion to 1 / sources - 1 / linked_count.
                 shortfall = (1 / sources - 1 / linked_count) * (tolerance / worst) ** 2
-                wanted = min(math.ceil(_SOURCE_MARGIN / (shortfall + 1 / linked_count)), linked_count)
+                enough = math.ceil(_SOURCE_MARGIN / (shortfall + 1 / linked_count))
+                wanted = min(enough, _MAX_GROWTH * sources, linked_count)
 
     other_pairs = max(math.comb(max(graph.numbers.count - 1, 0), 2), 1)
     estimated = graph.numbers.for_all_nodes(estimates).join(_least_betweenness(graph), "node_id")
@@ -174,10 +175,15 @@ def _credits(adjacency: Adjacency, sources: DataFrame, max_hops: int) -> DataFra
 
 
 def _scaled_up(credits: DataFrame, sources: int, linked_count: int) -> DataFrame:
-    """Each `node`'s `betweenness` and `relative_error`, from the credits of some sources among the linked nodes."""
+    """Each `node`'s `betweenness` and `relative_error`, from the credits of some sources among the linked nodes.
+
+    A node that cuts off a small part of the graph gets half its credit from the few sources in that part. The spread
+    shows nothing of them until one is drawn, so the error also allows for one such source that was missed.
+    """
     total = F.sum("total")
     spread = F.abs(sources * F.try_divide(F.sum("squares"), total**2) - 1) / max(sources - 1, 1)
-    error = F.sqrt(spread * (1 - sources / linked_count)).alias("relative_error")
+    missed = F.try_divide(F.lit(linked_count / 2), total)
+    error = F.sqrt((spread + missed**2) * (1 - sources / linked_count)).alias("relative_error")
     return credits.groupBy("node").agg((total * (linked_count / sources)).alias("betweenness"), error)
 
 

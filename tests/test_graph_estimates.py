@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -69,10 +70,15 @@ def test_betweenness_from_all_sources_is_exact(spark, awkward_dir):
     assert dict(tuples(estimates, "node_id", "betweenness")) == pytest.approx(exact)
 
 
+@cache
+def betweenness_in(folder: str) -> dict[str, float]:
+    return exact_betweenness(node_neighbors(folder), 20)
+
+
 @pytest.mark.jobs("bridge_node_estimates", on=["sample_dir"])
 def test_betweenness_keeps_its_error_bound_and_has_no_false_zeros(run):
     estimates = Counter(dict(tuples(run.result, "node_id", "betweenness")))
-    exact = Counter(exact_betweenness(node_neighbors(run.folder), 20))
+    exact = Counter(betweenness_in(run.folder))
     assert sum(exact[node] for node, _ in estimates.most_common(10)) >= 0.9 * sum(dict(exact.most_common(10)).values())
     assert np.corrcoef([[estimates[node] for node in exact], list(exact.values())])[0, 1] > 0.9
     for node, share, error in tuples(run.result, "node_id", "path_share", "share_error"):
@@ -82,7 +88,7 @@ def test_betweenness_keeps_its_error_bound_and_has_no_false_zeros(run):
 
 @pytest.mark.jobs("bridge_node_estimates", on=["sample_dir"])
 def test_the_top_bridges_meet_the_relative_bound(run):
-    exact = exact_betweenness(node_neighbors(run.folder), 20)
+    exact = betweenness_in(run.folder)
     for estimate, error, node in tuples(run.result, "betweenness", "relative_error", "node_id")[-10:]:
         assert error <= 0.15
         assert abs(estimate - exact[node]) <= 3 * error * estimate
