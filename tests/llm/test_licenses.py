@@ -35,7 +35,8 @@ def edit_distance(template: list[str], words: list[str], anywhere: bool = False)
 def test_job_finds_every_place_of_every_phrase_in_awkward_rows(spark, tmp_path):
     chance = random.Random(2)
     texts = ["CC-BY", "cc by cc cc by_nc", "cc", "by cc", "All Rights\nReserved.", "all rights reservedé", "ｃｃ by"]
-    texts += ["GNU Lesser General Public License; MIT license", "general public", "ALL RİGHTS RESERVED", "cc by " * 3000]
+    texts += ["GNU Lesser General Public License; MIT license", "general public", "ALL RİGHTS RESERVED"]
+    texts += ["cc by " * 3000]
     texts += [f"{prose(chance, before)} all rights reserved" for before in (253, 254, 255, 256, 511, 30_000)]
     planted = [document(1000 + number, text) for number, text in enumerate(texts)]
     rows = [*awkward_documents(), *planted, planted[1], document(None, "cc by"), document(1000, "mit license")]
