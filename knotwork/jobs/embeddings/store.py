@@ -107,7 +107,9 @@ def embedding_prune(
     """Remove the embeddings of deleted nodes and of earlier wordings, so that searches stop hitting them."""
     tables = Tables(spark, data_dir)
     store = EmbeddingStore(spark, output_folder(spark, output_dir), vector_size)
-    return store.prune(tables.graph(), start_from=tables["node_embeddings"]).select(*EMBEDDING_KEY, "outcome")
+    outcomes = store.prune(tables.graph(), start_from=None if store.exists() else tables["node_embeddings"])
+    store.reclaim(DEFAULT_RETAINED)
+    return outcomes.select(*EMBEDDING_KEY, "outcome")
 
 
 def embedding_coverage(spark: SparkSession, data_dir: str, *, vector_size: int = VECTOR_SIZE) -> DataFrame:
