@@ -21,7 +21,7 @@ DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
 WALK_TOLERANCE = 0.005
 BRIDGE_TOLERANCE, TOP_BRIDGES = 0.15, 10
-_FIRST_SOURCES, _SOURCE_MARGIN, _MAX_GROWTH = 400, 1.3, 4
+_FIRST_SOURCES, _SOURCE_MARGIN, _MAX_GROWTH = 100, 1.3, 4
 _VISIT = ("seed", "step", "node", "degree", "mass")
 
 
