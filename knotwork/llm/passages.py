@@ -8,8 +8,9 @@ One suffix array over the corpus would be eight times its size, so the suffixes
    suffixes and reads off which of them have a previous factor of the full window length.
 4. The answers return to the blocks, which cut the covered bytes out.
 
-A block sends equal segments once, so a passage reaches a bucket once per block however often it is copied. An anchor
-with very many different segments is crowded: its windows are dealt out singly, by their own hashes.
+Anchors and segments are merged on their way (see `parcels`), so a passage reaches a group a bounded number of times
+however many blocks hold it. An anchor with very many different segments is crowded: its windows are dealt out singly,
+by their own hashes.
 """
 
 import math
@@ -21,23 +22,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from zstandard import ZstdCompressor, ZstdDecompressor
 
-from knotwork.llm.buffers import binary_array, offsets_of, runs
+from knotwork.llm.buffers import binary_array, offsets_of
 from knotwork.llm.columns import utf8_bytes
-from knotwork.llm.segments import MAX_WINDOWS, Copies, Segments, TextBlock, bucket_of, segment_bytes, set_copies_aside
+from knotwork.llm.parcels import MAX_FAN_OUT, PARCELS, Replies, Route, records_of, unpack
+from knotwork.llm.segments import MAX_WINDOWS, Copies, Segments, TextBlock, segment_bytes, set_copies_aside
 from knotwork.llm.suffix_array import longest_previous_factors
 
 MIN_PASSAGE_BYTES = 50
 BLOCK_BYTES = 4 * 2**20
 _ROW_BYTES = 64
 _BLOCK_BYTES_PER_CROWD_SEGMENT = 1024
-
-# Records of a few bytes each travel in compressed parcels: one row for all that one task sends to one address.
-_PARCELS = "address long, records binary"
-_ANCHOR_USE = np.dtype([("anchor", "u8"), ("segments", "u4"), ("block", "u4")])
-_SHARED_ANCHOR = np.dtype([("anchor", "u8"), ("is_crowded", "?")])
-_ANSWER = np.dtype([("start", "u4"), ("repeated_windows", "u1", math.ceil(MAX_WINDOWS / 8))])
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -46,12 +41,14 @@ def remove_repeated_passages(
     *,
     min_bytes: int = MIN_PASSAGE_BYTES,
     block_bytes: int = BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Remove every byte that lies in a string of `min_bytes` which also occurs in a document with a smaller `doc_id`.
 
     Returns a row per input row: `doc_id`, the `n_bytes` of its UTF-8 `text`, the maximal `removed` byte spans (end
     exclusive) and the `kept` bytes, which may be cut inside a character. Strings are judged on the input, may
-    overlap, and never cross documents. `block_bytes` sizes the tasks and has no effect on the result.
+    overlap, and never cross documents. `block_bytes` sizes the tasks and `max_fan_out` bounds the number of groups
+    that each sends to or hears from; neither has an effect on the result.
 
     A null text is empty. Rows with equal ids are not earlier than each other, so repeated rows come out alike, and
     repeats within a document stay. A row without an id loses nothing and makes no other lose anything. A very long
@@ -62,8 +59,9 @@ def remove_repeated_passages(
     texts = documents.select(F.col("doc_id").cast("long"), utf8_bytes().alias("content"))
     corpus_bytes = texts.agg(F.sum(F.length("content").cast("long") + _ROW_BYTES)).first()[0] or 0
     blocks = max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(corpus_bytes / block_bytes))
-    # Exact copies alone reach a bucket at most once per block, and gain nothing from being dealt out.
-    crowd = max(block_bytes // _BLOCK_BYTES_PER_CROWD_SEGMENT, 2 * blocks)
+    route = Route.among(blocks, max_fan_out)
+    # Exact copies alone reach a group at most once per sender, and gain nothing from being dealt out.
+    crowd = max(block_bytes // _BLOCK_BYTES_PER_CROWD_SEGMENT, 2 * route.fan_out)
     block_of = partial(TextBlock, window=min_bytes, buckets=blocks)
 
     def per_block(step: Callable[..., pa.Table], schema: str, parcels: DataFrame | None = None) -> DataFrame:
@@ -77,33 +75,134 @@ def remove_repeated_passages(
         with_parcels = grouped.cogroup(parcels.groupBy("address"))
         return with_parcels.applyInArrow(lambda rows, received: step(block_of(rows), received), schema)
 
-    def per_bucket(step: Callable[[pa.Table], pa.Table], parcels: DataFrame) -> DataFrame:
-        return parcels.groupBy("address").applyInArrow(lambda received: step(received), _PARCELS)
-
-    anchors = per_block(_report_anchors, _PARCELS)
-    shared = per_bucket(partial(_find_shared_anchors, crowd=crowd), anchors)
-    segments = per_block(_send_segments, _PARCELS, shared)
-    answers = per_bucket(partial(_find_repeated_windows, window=min_bytes), segments)
+    shared = route.replies_to(per_block(partial(_report_anchors, route=route), PARCELS), AnchorCount(crowd))
+    segments = per_block(partial(_send_segments, route=route), PARCELS, shared)
+    answers = route.replies_to(segments, RepeatSearch(min_bytes))
     replies = shared.withColumn("is_answer", F.lit(False)).union(answers.withColumn("is_answer", F.lit(True)))
     return per_block(_cut_passages, _RESULT, replies)
 
 
-def _report_anchors(block: TextBlock) -> pa.Table:
-    anchors, counts = np.unique(block.distinct_segments()[0].anchors, return_counts=True)
-    return _pack(bucket_of(anchors), _ANCHOR_USE, anchor=anchors, segments=counts, block=block.number)
+class AnchorCount:
+    """Asks which anchors occur more than once, and which would bring more than `crowd` segments to one group.
 
+    A question tells how many `segments` its sender has under the anchor. Its `digest` lets a relay foresee which of
+    them it will merge. That decides only how segments are spread, so a clash of digests changes no result.
+    """
+
+    question = np.dtype([("anchor", "u8"), ("sender", "u4"), ("segments", "u4"), ("is_shared", "?"), ("digest", "u2")])
+    reply = np.dtype([("anchor", "u8"), ("is_crowded", "?")])
+
+    def __init__(self, crowd: int):
+        self._crowd = crowd
+
+    def merge(self, questions: np.ndarray) -> np.ndarray:
+        """One question for each anchor. One that crowds this relay is passed on as crowding its bucket too."""
+        anchors, numbers, arriving, is_shared = self._tally(questions)
+        variants, variant_numbers = np.unique(numbers << 16 | questions["digest"], return_inverse=True)
+        sizes = np.zeros(len(variants), np.uint32)
+        np.maximum.at(sizes, variant_numbers, questions["segments"])
+        leaving = np.where(arriving > self._crowd, self._crowd + 1, np.bincount(variants >> 16, sizes))
+        digests = np.bincount(variants >> 16, variants.astype(np.uint16)) % 2**16
+        return records_of(self.question, anchor=anchors, segments=leaving, is_shared=is_shared, digest=digests)
+
+    def answer(self, questions: np.ndarray) -> Replies:
+        """A reply to each question whose anchor is shared."""
+        _, numbers, arriving, is_shared = self._tally(questions)
+        asked, is_crowded = questions[is_shared[numbers]], (arriving > self._crowd)[numbers[is_shared[numbers]]]
+        return asked["sender"], records_of(self.reply, anchor=asked["anchor"], is_crowded=is_crowded)
+
+    def hand_down(self, questions: np.ndarray, replies: np.ndarray) -> Replies:
+        """Each reply, for all who asked about its anchor."""
+        places = pc.index_in(questions["anchor"], pa.array(replies["anchor"])).fill_null(-1).to_numpy()
+        return questions["sender"][places >= 0], replies[places[places >= 0]]
+
+    @staticmethod
+    def _tally(questions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct anchors, each question's place among them, their segments, and whether they are shared."""
+        anchors, numbers = np.unique(questions["anchor"], return_inverse=True)
+        arriving = np.bincount(numbers, questions["segments"])
+        return anchors, numbers, arriving, arriving + np.bincount(numbers, questions["is_shared"]) > 1
+
+
+class RepeatSearch:
+    """Asks which windows of a segment an earlier document holds. A sender knows its segment by its `start`."""
+
+    reply = np.dtype([("start", "u4"), ("repeated_windows", "u1", math.ceil(MAX_WINDOWS / 8))])
+
+    def __init__(self, window: int):
+        self._window, self._width = window, window + MAX_WINDOWS - 1
+        fields = [("anchor", "u8"), ("sender", "u4"), ("doc_id", "i8"), ("start", "u4"), ("windows", "u1")]
+        self.question = np.dtype([*fields, ("content", "u1", (self._width,))])
+
+    def about(self, text: np.ndarray, segments: Segments) -> np.ndarray:
+        """The questions about these segments of a text."""
+        return records_of(
+            self.question,
+            anchor=segments.anchors,
+            doc_id=segments.doc_ids,
+            start=segments.starts,
+            windows=segments.windows,
+            content=segment_bytes(text, segments, self._window),
+        )
+
+    @staticmethod
+    def repeated_in(text: np.ndarray, replies: np.ndarray) -> np.ndarray:
+        """For each position of the text that was asked about, whether a reply calls its window repeated."""
+        reply_numbers, window_numbers = np.nonzero(np.unpackbits(replies["repeated_windows"], axis=1))
+        is_repeated = np.zeros(len(text), bool)
+        is_repeated[replies["start"][reply_numbers] + window_numbers] = True
+        return is_repeated
+
+    def merge(self, questions: np.ndarray) -> np.ndarray:
+        """Of all equal segments, that of the smallest `doc_id`."""
+        text, distinct, _ = self._laid_out(self._in_order(questions))
+        return self.about(text, distinct)
+
+    def answer(self, questions: np.ndarray) -> Replies:
+        """A reply to each question with a repeated window, from the suffix array of all the bucket's segments."""
+        text, distinct, copies = self._laid_out(questions)
+        # A suffix's position is its document's id: only a match in an earlier document counts as previous.
+        starts, positions = distinct.window_starts(), np.repeat(distinct.doc_ids, distinct.windows)
+        is_repeated = np.zeros(len(text), bool)
+        is_repeated[starts] = longest_previous_factors(text, starts, positions, self._window) >= self._window
+        return self._replies(questions, copies, is_repeated)
+
+    def hand_down(self, questions: np.ndarray, replies: np.ndarray) -> Replies:
+        """The replies to the segments that were passed on, and to their copies."""
+        questions = self._in_order(questions)
+        text, _, copies = self._laid_out(questions)
+        return self._replies(questions, copies, self.repeated_in(text, replies))
+
+    @staticmethod
+    def _in_order(questions: np.ndarray) -> np.ndarray:
+        return questions.take(np.lexsort((questions["start"], questions["sender"])))
+
+    def _laid_out(self, questions: np.ndarray) -> tuple[np.ndarray, Segments, Copies]:
+        text, starts = questions["content"].ravel(), np.arange(len(questions)) * self._width
+        segments = Segments(starts, questions["windows"], questions["anchor"], questions["doc_id"])
+        return text, *set_copies_aside(text, segments, self._window)
+
+    def _replies(self, questions: np.ndarray, copies: Copies, is_repeated: np.ndarray) -> Replies:
+        copies.inherit(is_repeated)
+        flags = np.packbits(is_repeated.reshape(-1, self._width)[:, :MAX_WINDOWS], axis=1)
+        hit = flags.any(axis=1)
+        replies = records_of(self.reply, start=questions["start"][hit], repeated_windows=flags[hit])
+        return questions["sender"][hit], replies
 
-def _find_shared_anchors(parcels: pa.Table, crowd: int) -> pa.Table:
-    uses = _unpack(parcels, _ANCHOR_USE)
-    numbers = np.unique(uses["anchor"], return_inverse=True)[1]
-    totals = np.bincount(numbers, uses["segments"])[numbers]
-    shared, totals = uses[totals > 1], totals[totals > 1]
-    return _pack(shared["block"], _SHARED_ANCHOR, anchor=shared["anchor"], is_crowded=totals > crowd)
+
+def _report_anchors(block: TextBlock, route: Route) -> pa.Table:
+    segments, _ = block.distinct_segments()
+    anchors, counts = np.unique(segments.anchors, return_counts=True)
+    questions = records_of(AnchorCount.question, anchor=anchors, segments=counts)
+    if route.hops > 1:
+        # Only relays read the digests, which do not compress.
+        np.add.at(questions["digest"], anchors.searchsorted(segments.anchors), block.digests(segments))
+    return route.send(block.number, questions)
 
 
 def _outgoing(block: TextBlock, parcels: pa.Table) -> tuple[Segments, list[Copies]]:
     """The segments that a block sends to the buckets, and the copies that inherit the answers, in that order."""
-    shared = _unpack(parcels, _SHARED_ANCHOR)
+    shared = unpack(parcels, AnchorCount.reply)
     distinct, copies = block.distinct_segments()
     calm, crowded = (
         distinct.take(pc.is_in(distinct.anchors, pa.array(shared["anchor"][chosen])).to_numpy(zero_copy_only=False))
@@ -113,48 +212,14 @@ def _outgoing(block: TextBlock, parcels: pa.Table) -> tuple[Segments, list[Copie
     return Segments(*map(np.concatenate, zip(calm, single))), [single_copies, copies]
 
 
-def _segment_record(window: int) -> np.dtype:
-    fields = [("anchor", "u4"), ("doc_id", "i8"), ("block", "u4"), ("start", "u4"), ("windows", "u1")]
-    return np.dtype([*fields, ("content", "u1", (window + MAX_WINDOWS - 1,))])
-
-
-def _send_segments(block: TextBlock, parcels: pa.Table) -> pa.Table:
+def _send_segments(block: TextBlock, parcels: pa.Table, route: Route) -> pa.Table:
     segments, _ = _outgoing(block, parcels)
-    return _pack(
-        bucket_of(segments.anchors),
-        _segment_record(block.window),
-        anchor=segments.anchors.astype(np.uint32),
-        doc_id=segments.doc_ids,
-        block=block.number,
-        start=segments.starts,
-        windows=segments.windows,
-        content=segment_bytes(block.text, segments, block.window),
-    )
-
-
-def _find_repeated_windows(parcels: pa.Table, window: int) -> pa.Table:
-    received = _unpack(parcels, _segment_record(window))
-    count, width = received["content"].shape
-    text = received["content"].ravel()
-    segments = Segments(np.arange(count) * width, received["windows"], received["anchor"], received["doc_id"])
-    distinct, copies = set_copies_aside(text, segments, window)
-
-    # A suffix's position is its document's id: only a match in an earlier document counts as previous.
-    starts, positions = distinct.window_starts(), np.repeat(distinct.doc_ids, distinct.windows)
-    is_repeated = np.zeros(len(text), bool)
-    is_repeated[starts] = longest_previous_factors(text, starts, positions, window) >= window
-    copies.inherit(is_repeated)
-
-    flags = np.packbits(is_repeated.reshape(count, width)[:, :MAX_WINDOWS], axis=1)
-    hit = flags.any(axis=1)
-    return _pack(received["block"][hit], _ANSWER, start=received["start"][hit], repeated_windows=flags[hit])
+    return route.send(block.number, RepeatSearch(block.window).about(block.text, segments))
 
 
 def _cut_passages(block: TextBlock, parcels: pa.Table) -> pa.Table:
-    answers = _unpack(parcels.filter(pc.field("is_answer")), _ANSWER)
-    answer_numbers, window_numbers = np.nonzero(np.unpackbits(answers["repeated_windows"], axis=1))
-    is_repeated = np.zeros(len(block.text), bool)
-    is_repeated[answers["start"][answer_numbers] + window_numbers] = True
+    answers = unpack(parcels.filter(pc.field("is_answer")), RepeatSearch.reply)
+    is_repeated = RepeatSearch.repeated_in(block.text, answers)
     for copies in _outgoing(block, parcels.filter(~pc.field("is_answer")))[1]:
         copies.inherit(is_repeated)
 
@@ -180,17 +245,3 @@ def _covered_spans(block: TextBlock, is_repeated: np.ndarray) -> tuple[np.ndarra
     opens = np.ones(len(starts), bool)
     opens[1:] = (starts[1:] > ends[:-1]) | (owners[1:] != owners[:-1])
     return owners[opens], starts[opens], ends[np.roll(opens, -1)]
-
-
-def _pack(addresses: np.ndarray, record: np.dtype, **fields: np.ndarray | int) -> pa.Table:
-    order = addresses.argsort()
-    records = np.empty(len(order), record)
-    for name, values in fields.items():
-        records[name] = values[order] if np.ndim(values) else values
-    addresses, compressor = addresses[order].astype(np.int64), ZstdCompressor(level=1)
-    parcels = [compressor.compress(records[run].tobytes()) for run in runs(addresses)]
-    return pa.table({"address": np.unique(addresses), "records": pa.array(parcels, pa.binary())})
-
-
-def _unpack(parcels: pa.Table, record: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(map(ZstdDecompressor().decompress, parcels["records"].to_pylist())), record)

@@ -118,6 +118,12 @@ class TextBlock:
         single = Segments(starts, np.ones_like(starts), self._in_buckets(hashes), doc_ids)
         return set_copies_aside(self.text, single, self.window)
 
+    def digests(self, segments: Segments) -> np.ndarray:
+        """A 16-bit hash of each segment's bytes."""
+        rows = segment_bytes(self.text, segments, self.window)
+        words = np.pad(rows, [(0, 0), (0, -rows.shape[1] % WORD_BYTES)]).view("<u8")
+        return (_hash_words(iter(words.T)) >> 48).astype(np.uint16)
+
     def _in_buckets(self, hashes: np.ndarray) -> np.ndarray:
         return mix_bits(hashes) % self._buckets << 32 | hashes.astype(np.uint32)
 

@@ -4,12 +4,13 @@ import re
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from knotwork.llm import jobs
-from knotwork.llm.passages import remove_repeated_passages
+from knotwork.llm import jobs, parcels
+from knotwork.llm.passages import AnchorCount, RepeatSearch, remove_repeated_passages
 from knotwork.llm.suffix_array import longest_previous_factors, sort_suffixes
 from tests.llm.corpus import awkward_documents, document, documents_frame, unordered
 from tests.support.session import plan_of
@@ -70,9 +71,64 @@ def test_crowded_anchors_match_brute_force(spark, size):
     assert unordered(records(cut)) == unordered(plainly_cut(rows, size))
 
 
+@pytest.mark.parametrize("max_fan_out", [parcels.MAX_FAN_OUT, 3])
 @pytest.mark.parametrize("rows", [[], [document(1, None)]])
-def test_tables_without_text(spark, rows):
-    assert records(remove_repeated_passages(documents_frame(spark, rows))) == plainly_cut(rows, 50)
+def test_tables_without_text(spark, rows, max_fan_out):
+    cut = remove_repeated_passages(documents_frame(spark, rows), max_fan_out=max_fan_out)
+    assert records(cut) == plainly_cut(rows, 50)
+
+
+@pytest.mark.parametrize(("size", "max_fan_out"), [(50, 8), (13, 3)])
+def test_relays_change_no_result(spark, size, max_fan_out):
+    chance = random.Random(size)
+    parts = ["ab", "a" * 30, "the same long stretch of text, again and again", "b", "ba" * 20]
+    rows = [document(chance.randrange(60), "".join(chance.choices(parts, k=chance.randrange(14)))) for _ in range(90)]
+    rows += awkward_documents()
+    documents = documents_frame(spark, rows)
+    cut = remove_repeated_passages(documents, min_bytes=size, block_bytes=2**14, max_fan_out=max_fan_out)
+    assert unordered(records(cut)) == unordered(plainly_cut(rows, size))
+
+
+def test_a_passage_in_every_document_fills_no_group(spark, monkeypatch):
+    chance, shuffled, frames = random.Random(0), [], type(spark.range(0))
+    passage = chance.randbytes(150).hex()
+    rows = [document(number, passage + chance.randbytes(10).hex()) for number in range(300)]
+
+    def record_parcels(grouped, *keys, group_by=frames.groupBy):
+        if keys == ("address",):
+            shuffled.append(grouped)
+        return group_by(grouped, *keys)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 64)
+    monkeypatch.setattr(frames, "groupBy", record_parcels)
+    cut = remove_repeated_passages(documents_frame(spark, rows).coalesce(2), max_fan_out=8)
+    assert unordered(records(cut)) == unordered(plainly_cut(rows, 50))
+    assert plan_of(cut).partition("== Initial Plan ==")[0].count("ReusedExchange") >= 4
+
+    # Each inquiry groups parcels five times, the second time at the buckets.
+    for sent, question in zip(shuffled[1::5], [AnchorCount.question, RepeatSearch(50).question], strict=True):
+        at_buckets = sent.toArrow()
+        assert max(pc.value_counts(at_buckets["address"]).field("counts").to_pylist()) <= 8
+        questions = parcels.unpack(at_buckets, question)
+        asked_about = questions["content" if "content" in question.names else "anchor"]
+        assert np.unique(asked_about, axis=0, return_counts=True)[1].max() == 8
+
+
+def test_relays_tell_copies_from_a_crowd():
+    count = AnchorCount(crowd=10)
+    anchors, segments, digests = np.array([*[(1, 1, 7)] * 6, *[(2, 1, n) for n in range(6)], *[(3, 6, 7)] * 2]).T
+    merged = count.merge(parcels.records_of(count.question, anchor=anchors, segments=segments, digest=digests))
+    assert count.answer(merged)[1].tolist() == [(1, False), (2, False), (3, True)]
+    assert count.answer(np.tile(merged, 2))[1].tolist() == [(1, False), (2, True), (3, True)] * 2
+
+
+def test_a_relay_passes_on_the_same_whatever_the_order_of_arrival():
+    search, chance = RepeatSearch(4), np.random.default_rng(0)
+    kinds = chance.integers(5, size=60)
+    fields = dict(anchor=kinds, sender=np.arange(60) % 7, start=np.arange(60), doc_id=chance.integers(3, size=60))
+    questions = parcels.records_of(search.question, **fields, windows=np.ones(60), content=kinds[:, None])
+    merged = search.merge(questions)
+    assert len(merged) == 5 and merged.tobytes() == search.merge(chance.permutation(questions)).tobytes()
 
 
 def test_job_reports_the_cut_and_shuffles_the_texts_once(spark, small_dir):
