@@ -3,7 +3,7 @@
 A Spark row costs more than such a record, so records travel in compressed parcels: one row for all that a sender has
 for one address. Were every block to address every bucket, parcels would shrink to one record as the corpus grows, and
 a key that all blocks hold would fill one group. So a sender has a bounded number of addresses, and reaches more buckets
-through relays. A relay merges equal questions on the way out, and hands the reply down to all who asked on the way back.
+through relays. A relay merges equal questions on the way out, and on the way back hands the reply to all who asked.
 """
 
 from dataclasses import dataclass
@@ -54,7 +54,7 @@ class Route:
 
     @classmethod
     def among(cls, places: int, max_fan_out: int = MAX_FAN_OUT) -> Self:
-        """The shortest route for that many senders and buckets on which no stop deals with over `max_fan_out` others."""
+        """The shortest route among that many senders and buckets on which no stop has over `max_fan_out` addresses."""
         if max_fan_out < 2:
             raise ValueError("max_fan_out must be at least 2")
         hops = next(hops for hops in count(1) if max_fan_out**hops >= places)
