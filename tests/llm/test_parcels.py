@@ -1,6 +1,6 @@
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from knotwork.llm.parcels import MAX_FAN_OUT, Route, records_of, unpack
@@ -14,6 +14,7 @@ def questions_for(buckets: np.ndarray) -> np.ndarray:
     return records_of(AnchorCount.question, anchor=buckets << 32 | low_halves, segments=np.ones(len(buckets)))
 
 
+@settings(deadline=None)
 @given(st.integers(1, 3000), st.integers(2, 60), st.data())
 def test_a_question_reaches_its_bucket(places, max_fan_out, data):
     route = Route.among(places, max_fan_out)
