@@ -6,7 +6,7 @@ often enough. Widening the windows rehashes virtually: the same sorted arrays se
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.llm.buffers import runs
+from knotwork.llm.buffers import ranges, runs
+from knotwork.llm.vector_blocks import BLOCK_NUMBERS, MAX_PIVOTS, VectorBlocks, chord, norms, scaled_matrix
 from knotwork.plans.skew import top_per_key
 
-BLOCK_NUMBERS = 2**22
-_MAX_BLOCK_ROWS = 2**13
+_WIDE_STEP = 1 / 16
 _MAX_TASKS = 50_000
 _ORDER = ("block", "length", "is_query")
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
@@ -49,43 +49,73 @@ class CollisionIndex:
     """The sorted projections of one block of vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: CollisionSettings):
-        self._ids, self._vectors, self._norms = ids, vectors, _norms(vectors)
+        self._ids, self._vectors, self._norms = ids, vectors, norms(vectors)
         self._settings, self._threshold = settings, settings.threshold
-        self._lines = np.random.default_rng(settings.seed).standard_normal((settings.lines, vectors.shape[1]))
-        projections = self._lines @ vectors.T / self._norms
+        self.lines = np.random.default_rng(settings.seed).standard_normal((settings.lines, vectors.shape[1]))
+        projections = self.lines @ vectors.T / self._norms
         order = projections.argsort(axis=1)
         # The lines are laid end to end, far enough apart that one binary search finds the windows of them all.
-        self._reach = 2 * _norms(self._lines).max() + 1
+        self._reach = 2 * norms(self.lines).max() + 1
         self._origins = 2 * self._reach * np.arange(settings.lines)
         self._projections = (np.take_along_axis(projections, order, axis=1) + self._origins[:, None]).ravel()
-        self._members = order.ravel()
-
-    def search(self, query_id: int, query: np.ndarray, count: int) -> dict[int, float]:
-        """The cosines of the `count` nearest ids found, nearest first, leaving out the query's own id."""
-        norm = _norms(query[None])[0]
-        centres = self._lines @ query / norm + self._origins
-        lows = highs = np.searchsorted(self._projections, centres).tolist()
-        collisions, is_open = np.zeros(len(self._ids), np.int64), self._ids != query_id
-        best, radius = {}, self._settings.first_radius
+        self._members, self._line_starts = order.ravel(), len(ids) * np.arange(settings.lines)
+        self._places = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
+
+    def search(
+        self,
+        query_id: int,
+        query: np.ndarray,
+        count: int,
+        limit: float = math.inf,
+        witnesses: Sequence[int] = (),
+    ) -> dict[int, float]:
+        """The cosines of the `count` nearest ids found, nearest first, leaving out the query's own id.
+
+        The `witnesses`, in this block or others, lie within the positive `limit`. So the radius starts one step below
+        it and stops there. It grows on only while the block is short of hits and still owes a witness, so that all
+        blocks together never give too few.
+        """
+        norm = norms(query[None])[0]
+        centres = self.lines @ query / norm
+        windows, collisions = self.windows(centres, 0), np.zeros(len(self._ids), np.int64)
+        is_open, is_witness = self._ids != query_id, np.isin(self._ids, witnesses, kind="sort")
+        best, radius = {}, limit / self._settings.growth if limit < math.inf else self._settings.first_radius
         while is_open.any():
-            half_width = min(self._settings.window_per_radius * radius, self._reach)
-            edges = [centres - half_width, centres + half_width]
-            new_lows, new_highs = np.searchsorted(self._projections, edges).tolist()
-            entered = [self._members[start:end] for start, end in zip(new_lows + highs, lows + new_highs)]
-            collisions += np.bincount(np.concatenate(entered), minlength=len(collisions))
-            lows, highs = new_lows, new_highs
-
+            narrower, windows = windows, self.windows(centres, radius)
+            collisions = self.collisions(windows, narrower, collisions)
             frequent = np.flatnonzero(is_open & (collisions >= self._threshold))
-            is_open[frequent] = False
-            cosines = np.einsum("ij,j->i", self._vectors[frequent], query) / (self._norms[frequent] * norm)
-            best = _best(best, self._ids[frequent], cosines, count)
-            # Nothing beyond the last of the best can improve on them, so the radius need not grow past it.
-            needed = math.sqrt(max(2 - 2 * min(best.values()), 0)) if len(best) == count else math.inf
+            if len(frequent):
+                is_open[frequent] = False
+                products = np.einsum("ij,j->i", self._vectors.take(frequent, axis=0), query)
+                best = _best(best, self._ids[frequent], products / (self._norms[frequent] * norm), count)
+
+            if len(best) == count:
+                # Nothing beyond the last of the best can improve on them, so the radius need not grow past it.
+                needed = min(chord(min(best.values())), limit)
+            else:
+                needed = math.inf if (is_open & is_witness).any() else limit
             if needed <= radius:
                 break
             radius = min(self._settings.growth * radius, needed)
         return best
 
+    def windows(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """Where in the sorted arrays the windows around a query's projections start, and where they end."""
+        half_width = min(self._settings.window_per_radius * radius, self._reach)
+        return np.searchsorted(self._projections, centres + self._origins + [[-half_width], [half_width]])
+
+    def collisions(self, windows: np.ndarray, narrower: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """How many of the `windows` hold each vector, given that `earlier` many of the `narrower` ones do."""
+        (lows, highs), (inner_lows, inner_highs) = windows, narrower
+        starts, ends = np.concatenate([lows, inner_highs]), np.concatenate([inner_lows, highs])
+        if (ends - starts).sum() <= _WIDE_STEP * len(self._members):
+            return earlier + np.bincount(self._members[ranges(starts, ends - starts)], minlength=len(earlier))
+        # When many enter at once, comparing places beats tallying them. Places before a window wrap around to beyond.
+        firsts, widths = np.array([lows - self._line_starts, highs - lows], self._places.dtype)[..., None]
+        is_inside = self._places - firsts < widths
+        return is_inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(self._settings.lines))
+
 
 def nearest_neighbors(
     vectors: DataFrame,
@@ -94,12 +124,14 @@ def nearest_neighbors(
     *,
     settings: CollisionSettings = CollisionSettings(),
     block_numbers: int = BLOCK_NUMBERS,
+    max_pivots: int = MAX_PIVOTS,
 ) -> DataFrame:
     """For each query, the `count` vectors of largest cosine that were found: `query_id`, `rank`, `vec_id`, `score`.
 
-    Both frames have `vec_id` and `embedding`; other columns are ignored. Every vector is indexed. The vectors are
-    dealt, by their hash alone, into blocks of at most about `block_numbers` numbers. Each block sorts its projections
-    once, and the queries stream through it. Scores are exact, ties go to the smaller id, and no query finds its own id.
+    Both frames have `vec_id` and `embedding`; other columns are ignored. Every vector is indexed. A sample of at most
+    `max_pivots` files near vectors together, in blocks of at most about `block_numbers` numbers, and gives each query
+    a radius that all blocks share. Each block sorts its projections once, and the queries whose radius reaches it
+    stream through. Scores are exact, ties go to the smaller id, and no query finds its own id.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite number, take no part.
     Vectors of different lengths are not compared. Ids that repeat count once, with their best score. A query with
@@ -107,22 +139,20 @@ def nearest_neighbors(
     """
     if count < 1:
         raise ValueError("count must be positive")
-    vectors, queries = _usable(vectors), _usable(queries)
-    blocks = _block_count(vectors, block_numbers)
+    blocks = VectorBlocks(_usable(vectors), block_numbers, max_pivots)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = indexed = None
         for (*unit, is_query), stretches in groupby(_stretches(batches), itemgetter(0)):
             if not is_query:
                 block = pa.concat_batches([rows for _, rows in stretches])
-                index, indexed = CollisionIndex(block["vec_id"].to_numpy(), _matrix(block), settings), unit
+                index, indexed = CollisionIndex(block["vec_id"].to_numpy(), scaled_matrix(block), settings), unit
             elif unit == indexed:
                 yield from (_answers(index, asked, count) for _, asked in stretches)
 
-    own_block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int")
-    filed = vectors.withColumns({"block": own_block, "is_query": F.lit(False)})
-    asking = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    dealt = filed.union(asking.withColumn("is_query", F.lit(True))).repartitionById(min(blocks, _MAX_TASKS), "block")
+    filed = blocks.rows.withColumn("is_query", F.lit(False))
+    asking = blocks.visits(_usable(queries), count).withColumn("is_query", F.lit(True))
+    dealt = filed.unionByName(asking, allowMissingColumns=True).repartitionById(min(blocks.count, _MAX_TASKS), "block")
     hits = dealt.sortWithinPartitions(*_ORDER).mapInArrow(search, "query_id long, vec_id long, score double")
     hits = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_per_key(hits, ["query_id"], [F.desc("score"), F.asc("vec_id")], count, "rank")
@@ -138,10 +168,11 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Re
 
 
 def _answers(index: CollisionIndex, queries: pa.RecordBatch, count: int) -> pa.RecordBatch:
+    ids, radii, witnesses = (queries[name].to_pylist() for name in ("vec_id", "radius", "witnesses"))
     hits = [
         {"query_id": query_id, "vec_id": vec_id, "score": score}
-        for query_id, query in zip(queries["vec_id"].to_pylist(), _matrix(queries))
-        for vec_id, score in index.search(query_id, query, count).items()
+        for query_id, query, *bound in zip(ids, scaled_matrix(queries), radii, witnesses)
+        for vec_id, score in index.search(query_id, query, count, *bound).items()
     ]
     return pa.RecordBatch.from_pylist(hits, _HITS)
 
@@ -152,21 +183,6 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("length"))
 
 
-def _block_count(rows: DataFrame, block_numbers: int) -> int:
-    row_count, numbers = rows.agg(F.count("*"), F.sum("length")).first()
-    return max(1, math.ceil(row_count / _MAX_BLOCK_ROWS), math.ceil((numbers or 0) / block_numbers))
-
-
-def _matrix(rows: pa.RecordBatch) -> np.ndarray:
-    """The vectors in double precision, scaled by powers of two, which prevents overflow and changes no cosine."""
-    numbers = rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
-    return np.ldexp(numbers, -np.frexp(np.abs(numbers).max(axis=1, keepdims=True))[1])
-
-
-def _norms(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-
-
 def _best(earlier: dict[int, float], ids: np.ndarray, scores: np.ndarray, count: int) -> dict[int, float]:
     if len(earlier) == count:
         may_enter = scores >= min(earlier.values())

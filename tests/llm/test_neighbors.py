@@ -55,6 +55,34 @@ def test_few_vectors_are_verified_when_neighbours_are_close(monkeypatch):
     assert len(verified) < 40
 
 
+@pytest.mark.parametrize("size", [1, 255, 256, 700])
+def test_narrow_and_wide_steps_count_collisions_as_brute_force_does(size):
+    vectors, chosen = np.random.default_rng(3).standard_normal((size + 1, 16)), CollisionSettings()
+    index = CollisionIndex(np.arange(size), vectors[1:], chosen)
+    centres, *projections = vectors @ index.lines.T / np.linalg.norm(vectors, axis=1, keepdims=True)
+    windows, counted = index.windows(centres, 0), np.zeros(size, np.int64)
+    for radius in (0.01, 0.03, 0.5, 0.51, 2, 1000):
+        narrower, windows = windows, index.windows(centres, radius)
+        counted = index.collisions(windows, narrower, counted)
+        assert (counted == (np.abs(projections - centres) < chosen.window_per_radius * radius).sum(axis=1)).all()
+
+
+def test_a_block_stops_at_the_shared_radius_unless_it_owes_a_witness():
+    query, *vectors = np.random.default_rng(5).standard_normal((500, 32))
+    index = CollisionIndex(np.arange(499), np.array(vectors), CollisionSettings())
+    assert index.search(-1, query, 5, limit=0.2, witnesses=[1000]) == {}
+    owed = index.search(-1, query, 5, limit=0.2, witnesses=[7])
+    assert 7 in owed or len(owed) == 5
+
+
+def test_copies_that_fill_many_blocks_find_the_smallest_ids(spark):
+    vectors = np.random.default_rng(6).standard_normal((1500, 16))
+    vectors[::3] = vectors[0]
+    table = frame(spark, VECTORS, *enumerate(vectors.tolist()))
+    found = nearest_neighbors(table, table.where("vec_id IN (3, 900)"), 3, block_numbers=2**11)
+    assert tuples(found, "query_id", "vec_id") == [(3, 0), (3, 6), (3, 9), (900, 0), (900, 3), (900, 6)]
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (4, [3e200, 0.0]), (3, [2e-200, 0.0]), (3, [2e-200, 0.0]), (2, [-1.0, 0.0]), (5, [1.0])]
