@@ -11,7 +11,7 @@ from knotwork.operators.inference import MAX_WITNESS_DEGREE, overlap, witnessed_
 from knotwork.operators.simple_graph import SimpleGraph, both_ways, degrees_of, with_degrees
 from knotwork.plans.frames import union_all
 from knotwork.plans.scratch import materialize
-from knotwork.plans.skew import join_skewed, top_per_key
+from knotwork.plans.skew import join_skewed, shuffled, top_per_key
 from knotwork.plans.slices import number_per_key
 
 HIDDEN_SHARE = 0.2
@@ -46,12 +46,12 @@ def candidate_pairs(links: DataFrame, degrees: DataFrame, per_node: int) -> Data
     takers = spokes.select("node", F.struct("other", "other_degree").alias("taker"), places)
     low, high = F.least("taker", "offered"), F.greatest("taker", "offered")
     through_hubs = (
-        join_skewed(takers, offers, ["node", "place"])
+        join_skewed(takers, shuffled(offers), ["node", "place"])
         .where(F.col("taker") != F.col("offered"))
         .groupBy(low["other"], high["other"], low["other_degree"], high["other_degree"])
         .agg(F.count_distinct("node"))
         .toDF(*_PAIR, "hub_count")
-        .join(links, ["low", "high"], "left_anti")
+        .join(shuffled(links), ["low", "high"], "left_anti")
     )
     counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("witness_count", "hub_count")]
     return union_all([witnessed_pairs(links, degrees), through_hubs]).groupBy(*_PAIR).agg(*counts)
@@ -66,7 +66,7 @@ def fit(graph: SimpleGraph, per_node: int) -> DataFrame:
     # Pairs with equal features are counted rather than listed, so each training pass reads only a small table.
     examples = (
         candidate_pairs(visible, materialize(degrees_of(visible)), per_node)
-        .join(hidden, ["low", "high"], "left")
+        .join(shuffled(hidden), ["low", "high"], "left")
         .fillna({"label": 0.0})
         .groupBy("label", *[(F.rint(value * scale) / scale).alias(name) for name, value in features().items()])
         .agg(F.count("*").cast("double").alias("weight"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.plans.scratch import materialize, materialize_measured
-from knotwork.plans.skew import join_skewed
+from knotwork.plans.skew import join_skewed, shuffled
 from knotwork.plans.slices import number_all
 from knotwork.sources.schemas import ENDS
 
@@ -73,5 +73,5 @@ def degrees_of(links: DataFrame) -> DataFrame:
 def with_degrees(rows: DataFrame, degrees: DataFrame, *columns: str) -> DataFrame:
     """Add `<column>_degree` for each column of node numbers."""
     for column in columns:
-        rows = join_skewed(rows, degrees.toDF(column, f"{column}_degree"), column)
+        rows = join_skewed(rows, shuffled(degrees.toDF(column, f"{column}_degree")), column)
     return rows

@@ -1,6 +1,7 @@
 """Graph jobs that estimate or choose freely, held to exact computations and to simple baselines."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -9,9 +10,12 @@ import pytest
 
 from knotwork.jobs.analytics import importance
 from knotwork.jobs.embeddings.models import structural_embeddings
+from knotwork.learning import links
+from knotwork.operators.simple_graph import SimpleGraph
 from knotwork.sources.exports import Exports
 from knotwork.stores import EmbeddingStore
 from tests.support.brute_force import distances, modularity, neighbor_sets, node_ids, node_neighbors
+from tests.support.session import plan_of
 from tests.support.tables import read_export, tuples, write_exports
 
 
@@ -143,6 +147,15 @@ def test_a_node_that_is_linked_only_to_a_hub_gets_suggestions(spark, tmp_path):
     assert Counter(node for (node,) in tuples(suggested, "node_id")) == dict.fromkeys(leaves, 10)
 
 
+def test_candidate_pairs_broadcast_no_table_that_grows_with_the_graph(spark, sample_dir):
+    exported = Exports(spark, sample_dir).graph()
+    graph = SimpleGraph(exported.nodes, exported.edges)
+    plan = plan_of(links.candidate_pairs(graph.links, graph.degrees, per_node=10))
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan)
+    # The carry-over of a hub's numbering has a bounded number of rows.
+    assert all("_carry_place" in columns for columns in broadcasts)
+
+
 def test_structural_vectors_place_the_ends_of_held_out_edges_close_together(spark, sample_dir, tmp_path):
     edges = read_export(sample_dir, "graph_edges")
     known = [edge for number, edge in enumerate(edges) if number % 10]
