@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.operators.simple_graph import SimpleGraph, with_degrees
+from knotwork.operators.votes import winning_labels
 from knotwork.plans.adjacency import Adjacency
+from knotwork.plans.frames import partition_count
 from knotwork.plans.scratch import materialize, release
 from knotwork.plans.skew import join_skewed
 
@@ -18,6 +20,7 @@ _VOTES_BETWEEN_WRITES = (3, 2)
 # Votes are whole numbers so that their sums, and so the split, never depend on the order of addition.
 _FULL_VOTE = 1_000_000
 _HUB_DEGREE_RATIO = 3
+_PARTS_PER_PARTITION = 4
 
 
 def triangle_counts(graph: SimpleGraph) -> DataFrame:
@@ -86,19 +89,12 @@ def _propagate_labels(graph: SimpleGraph) -> Iterator[DataFrame]:
     for_plain_label = "plain", (F.col("node") != F.col("other")).cast("long"), F.when(agree, F.col("weight"))
     for_damped_label = F.when(~agree, F.col("damped")), F.lit(None).cast("long"), "weight"
     ballots = F.stack(F.lit(2), *for_plain_label, *for_damped_label).alias("label", *methods)
-    winners = [F.max_by("label", F.struct(method, -F.col("label"))).alias(method) for method in methods]
+    part_count = _PARTS_PER_PARTITION * partition_count(arcs.sparkSession, 2 * graph.link_count)
 
     def vote(labels: DataFrame, times: int) -> DataFrame:
         for _ in range(times):
-            labels = (
-                adjacency.join(labels)
-                .select(F.col("other").alias("node"), ballots)
-                .where(F.col("label").isNotNull())
-                .groupBy("node", "label")
-                .agg(*[F.sum(method).alias(method) for method in methods])
-                .groupBy("node")
-                .agg(*winners)
-            )
+            cast = adjacency.join(labels).select(F.col("other").alias("node"), ballots).dropna(subset="label")
+            labels = winning_labels(cast, methods, part_count, adjacency.hubs.lane_count)
         return materialize(labels)
 
     split = graph.degrees.select("node", *[F.col("node").alias(method) for method in methods])
