@@ -1,17 +1,29 @@
 """Embeddings from links alone, by smoothing random vectors over the graph (FastRP; Chen and others, 2019)."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.vectors import HASH_DIGITS, unit_matrix
+from knotwork.functions.vectors import HASH_DIGITS, from_matrix, to_matrix, unit_matrix
 from knotwork.learning.matrices import map_vectors
+from knotwork.operators.communities import rough_communities
 from knotwork.operators.simple_graph import SimpleGraph
-from knotwork.plans.adjacency import Adjacency
-from knotwork.plans.scratch import checkpoint
+from knotwork.plans.frames import partition_count
+from knotwork.plans.scratch import checkpoint, materialize, release
+from knotwork.plans.skew import join_skewed, shuffled
 from knotwork.sources.schemas import VECTOR
 
 SMOOTHING_STEPS = 3
+# An average block gets at most this many numbers in one step, even if all its neighbours lie elsewhere.
+BLOCK_NUMBERS = 2**23
+HUB_DEGREE = 1024
+_BLOCKS_PER_PARTITION, _PIECES_PER_BLOCK = 4, 4
 _BITS_PER_HASH = 64
+_SENT = ("reader", "sender", "sender_shares", "vector")
+_SUMS = "node long, id string, shares long, readers array<int>, sums array<double>"
 
 
 def structural_vectors(graph: SimpleGraph, vector_size: int, steps: int = SMOOTHING_STEPS) -> DataFrame:
@@ -20,22 +32,95 @@ def structural_vectors(graph: SimpleGraph, vector_size: int, steps: int = SMOOTH
     Each node starts with random signs drawn from its id. In every step it shares its vector out evenly among itself
     and its neighbours, so a hub contributes little to each of its many neighbours. The `embedding_hash` is a
     fingerprint of the vector.
+
+    Nodes that are closely linked are kept in one block, and a vector is sent once to each block that reads it instead
+    of once along each link. The blocks decide only where a sum is taken.
     """
-    axes = [f"axis_{number}" for number in range(vector_size)]
-    linked = graph.numbers.table.join(graph.degrees, "node")
-    vectors = linked.select("node", (F.col("degree") + 1).alias("shares"), *map(_random_sign, range(vector_size), axes))
-    received = [F.expr(f"sum({axis} / shares) AS {axis}") for axis in axes]
-    with Adjacency(graph.arcs.union(graph.degrees.select("node", "node"))) as adjacency:
+    inboxes = _inboxes(graph, vector_size).persist()
+    try:
+        vectors = _merge_hubs(inboxes).withColumn("sums", F.array(*map(_random_sign, range(vector_size))))
+        total = F.array(*[F.expr(f"sum(sums[{axis}])") for axis in range(vector_size)]).alias("sums")
         for _ in range(steps):
-            arrivals = adjacency.join(vectors).groupBy(F.col("other").alias("node"))
-            vectors = checkpoint(arrivals.agg(F.count("*").alias("shares"), *received))
+            sent = vectors.select(F.explode("readers"), "node", "shares", "sums").toDF(*_SENT)
+            blocks = inboxes.groupBy("block").cogroup(sent.groupBy("reader"))
+            vectors = _merge_hubs(checkpoint(blocks.applyInArrow(_receive, _SUMS)), total)
+    finally:
+        inboxes.unpersist()
 
-    smoothed = vectors.select("node", F.array(*axes).alias("sums")).where(F.exists("sums", lambda number: number != 0))
-    embedded = smoothed.select("node", map_vectors("sums", unit_matrix).cast(VECTOR)).toDF("node_id", "embedding")
+    smoothed = vectors.where(F.exists("sums", lambda number: number != 0))
+    embedded = smoothed.select("id", map_vectors("sums", unit_matrix).cast(VECTOR)).toDF("node_id", "embedding")
     fingerprint = F.lower(F.lpad(F.hex(F.xxhash64("embedding")), HASH_DIGITS, "0"))
-    return graph.numbers.decode(embedded, "node_id").withColumn("embedding_hash", fingerprint)
+    return embedded.withColumn("embedding_hash", fingerprint)
+
+
+def _inboxes(graph: SimpleGraph, vector_size: int) -> DataFrame:
+    """A row for each `block` and `node` that receives there: its `senders`, its `shares` and the blocks that read it.
+
+    A node receives in its own block, and that row has its `id`. A hub receives in the blocks of its senders instead.
+    """
+    arc_count = 2 * graph.link_count
+    partitions = max(partition_count(graph.links.sparkSession, arc_count), 2)
+    block_count = max(_BLOCKS_PER_PARTITION * partitions, math.ceil(arc_count * vector_size / BLOCK_NUMBERS))
+    homes = _homes(graph, block_count, max(arc_count / block_count / _PIECES_PER_BLOCK, 1))
+
+    links = graph.links
+    for end in ("low", "high"):
+        placed = homes.select("node", "degree", "home").toDF(end, f"{end}_degree", f"{end}_home")
+        links = join_skewed(links, shuffled(placed), end)
+    at_low, at_high = (
+        F.when(F.col(f"{end}_degree") > HUB_DEGREE, F.col(f"{other}_home")).otherwise(F.col(f"{end}_home"))
+        for end, other in (("low", "high"), ("high", "low"))
+    )
+    to_low, to_high = (at_low, "low", "high", at_high, "low_degree"), (at_high, "high", "low", at_low, "high_degree")
+    both = F.stack(F.lit(2), *to_low, *to_high)
+    columns = ("block", "node", "sender", "reader", "degree", "id")
+    own = homes.select("home", "node", "node", "home", "degree", "id").toDF(*columns)
+    return (
+        own.unionByName(links.select(both.alias(*columns[:-1])), allowMissingColumns=True)
+        .repartition(partitions, "block")
+        .groupBy("block", "node")
+        .agg(
+            F.max("id").alias("id"),
+            (F.max("degree") + 1).alias("shares"),
+            F.collect_set("reader").alias("readers"),
+            F.sort_array(F.collect_list("sender")).alias("senders"),
+        )
+        .sortWithinPartitions("block")
+    )
+
+
+def _homes(graph: SimpleGraph, block_count: int, piece_arcs: float) -> DataFrame:
+    """Each linked `node` with its `id`, `degree` and `home` block. A community of many arcs is cut into pieces."""
+    labels = rough_communities(graph)
+    members = labels.join(shuffled(graph.degrees), "node")
+    pieces = members.groupBy("label").agg(F.ceil(F.sum("degree") / piece_arcs).alias("pieces"))
+    piece = F.pmod(F.xxhash64("node"), F.col("pieces"))
+    home = F.pmod(F.xxhash64("label", piece), F.lit(block_count)).cast("int").alias("home")
+    placed = join_skewed(members, shuffled(pieces), "label").select("node", "degree", home)
+    homes = materialize(placed.join(shuffled(graph.numbers.table), "node"))
+    release(labels)
+    return homes
+
+
+def _receive(inboxes: pa.Table, sent: pa.Table) -> pa.Table:
+    """For each inbox of one block, the `sums` of a share of each of its senders' vectors."""
+    senders, lists = np.asarray(sent["sender"]), inboxes["senders"].combine_chunks()
+    by_sender, lengths = np.argsort(senders), np.asarray(lists.value_lengths())
+    places = by_sender[np.searchsorted(senders[by_sender], np.asarray(lists.flatten()))]
+    axes, shares, starts = to_matrix(sent["vector"]).T, np.asarray(sent["sender_shares"]), lengths.cumsum() - lengths
+    sums = np.column_stack([np.add.reduceat((axis / shares)[places], starts) for axis in axes])
+    kept = {name: inboxes[name] for name in ("node", "id", "shares")}
+    return pa.table({**kept, "readers": inboxes["readers"].cast(pa.list_(pa.int32())), "sums": from_matrix(sums)})
+
+
+def _merge_hubs(rows: DataFrame, *totals: Column) -> DataFrame:
+    """One row for each node, where a hub had one from each block."""
+    is_hub = F.col("shares") > HUB_DEGREE + 1
+    readers = F.array_distinct(F.flatten(F.collect_list("readers"))).alias("readers")
+    hubs = rows.where(is_hub).groupBy("node", "shares").agg(F.max("id").alias("id"), readers, *totals)
+    return rows.where(~is_hub).select(*hubs.columns).union(hubs)
 
 
-def _random_sign(number: int, name: str) -> Column:
+def _random_sign(number: int) -> Column:
     word, bit = divmod(number, _BITS_PER_HASH)
-    return F.expr(f"getbit(xxhash64(id, {word}), {bit}) * 2D - 1 AS {name}")
+    return F.expr(f"tinyint(getbit(xxhash64(id, {word}), {bit}) * 2 - 1)")

@@ -77,6 +77,15 @@ def communities(graph: SimpleGraph, min_gain: float = MIN_MODULARITY_GAIN) -> Da
     return join_skewed(members, named, "label").drop("label")
 
 
+def rough_communities(graph: SimpleGraph) -> DataFrame:
+    """A scratch table of the `label` of each `node` with a neighbour after the first five damped votes."""
+    with closing(_propagate_labels(graph)) as splits:
+        split = next(splits)
+    labels = materialize(split.select("node", F.col("damped").alias("label")))
+    release(split)
+    return labels
+
+
 def _propagate_labels(graph: SimpleGraph) -> Iterator[DataFrame]:
     """After every five votes, a scratch table of the `plain` and the `damped` label of each node with a neighbour."""
     hub_degree = _HUB_DEGREE_RATIO * 2 * graph.link_count / max(graph.degrees.count(), 1)
