@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from knotwork.operators.attributes import decoded_values
 from knotwork.operators.edges import induced
 from knotwork.plans.scratch import materialize
-from knotwork.plans.skew import where_in
 from knotwork.sources.schemas import ENDS, Graph
 
 DEFAULT_VIEW_SIZE = 100
@@ -37,7 +36,9 @@ def view_among(graph: Graph, node_ids: DataFrame, describe: Describe = decoded_v
 
 def view_of(graph: Graph, node_ids: DataFrame, edge_ids: DataFrame, describe: Describe = decoded_values) -> View:
     """The given nodes and edges, each once however often it is named."""
-    return View(describe(graph, node_ids), where_in(graph.edges.select(*EDGE_COLUMNS), edge_ids, "id"))
+    # Edge ids are not hot keys, so this join may reuse the shuffle that made `edge_ids` distinct.
+    edges = graph.edges.select(*EDGE_COLUMNS).join(edge_ids.toDF("id"), "id", "left_semi")
+    return View(describe(graph, node_ids), edges)
 
 
 def view_of_elements(graph: Graph, elements: DataFrame, describe: Describe = decoded_values) -> View:
