@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from knotwork.functions.chance import draw, uniform
 from knotwork.functions.numbers import is_finite
 from knotwork.operators.communities import triangle_counts
+from knotwork.operators.path_credits import PathCredits
 from knotwork.operators.paths import MAX_HOPS
 from knotwork.operators.simple_graph import NodeNumbers, SimpleGraph, with_degrees
 from knotwork.plans.adjacency import Adjacency, JoinTable
@@ -21,7 +22,7 @@ DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
 WALK_TOLERANCE = 0.005
 BRIDGE_TOLERANCE, TOP_BRIDGES = 0.15, 10
-_FIRST_SOURCES, _SOURCE_MARGIN, _MAX_GROWTH = 100, 1.3, 4
+_FIRST_SOURCES, _SOURCE_MARGIN, _MAX_GROWTH = 400, 1.3, 4
 _VISIT = ("seed", "step", "node", "degree", "mass")
 
 
@@ -118,9 +119,9 @@ def betweenness(
 
     A pair with several shortest paths counts by the fraction through the node; `path_share` relates `betweenness`
     to all pairs of other nodes. Paths are counted from randomly drawn sources (Brandes and Pich, 2007). So that the
-    neighbours of a source are not overrated, a node next to one end of a path gets its credit only when the other end
-    is drawn (after Geisberger, Sanders and Schultes, 2008). No estimate falls below what the node's own unlinked
-    neighbours prove, so it is 0 only for a node on no shortest path.
+    surroundings of a source are not overrated, a node gets a path's credit from the end on its more populous side (see
+    `PathCredits`). No estimate falls below what the node's own unlinked neighbours prove, so it is 0 only for a node on
+    no shortest path.
 
     `relative_error` is the standard error that the spread among the sources shows, as a share of the estimate; it is
     null for a node that no source gave credit. Sources are added until it is at most `tolerance` for each of the `top`
@@ -130,10 +131,10 @@ def betweenness(
     """
     linked_count = max(graph.degrees.count(), 1)
     sources, wanted, credits = 0, min(_FIRST_SOURCES, linked_count) if tolerance else linked_count, []
-    with Adjacency(graph.arcs) as adjacency:
+    with PathCredits(graph, linked_count, max_hops) as path_credits:
         while sources < wanted:
             drawn, earlier = (draw(graph.degrees, "node", count, linked_count) for count in (wanted, sources))
-            credits.append(materialize(_credits(adjacency, drawn.join(earlier, "node", "left_anti"), max_hops)))
+            credits.append(path_credits.of(drawn.join(earlier, "node", "left_anti")))
             sources, estimates = wanted, _scaled_up(union_all(credits), wanted, linked_count)
             worst = estimates.orderBy(F.desc("betweenness"), "node").limit(top).agg(F.max("relative_error")).first()[0]
             if worst and worst > tolerance:
@@ -152,37 +153,15 @@ def betweenness(
     return shares.withColumn("share_error", F.sqrt(highest * (2 - highest) * (1 / sources - 1 / linked_count)))
 
 
-def _credits(adjacency: Adjacency, sources: DataFrame, max_hops: int) -> DataFrame:
-    """For each `node`, the `total` of the credit that the paths from each source give it, and of its `squares`."""
-    starts = sources.select(F.col("node").alias("source"), "node", F.lit(1.0).alias("paths"))
-    *inner, deepest = adjacency.levels(starts, ["source"], max_hops, merge={"paths": F.sum})
-    # What one path from the source to a node earns from targets one hop behind it, and from those farther behind.
-    credit = [(1 / F.col("paths")).alias("next"), (F.col("next") + F.col("farther")).alias("farther")]
-    no_credit = {"next": F.lit(0.0), "farther": F.lit(0.0)}
-    totals = [F.sum(column).alias(column) for column in ("paths", "distance", *no_credit)]
-    size = F.sum(row_bytes(deepest))
-    level, level_bytes = checkpoint_measured(deepest.withColumns(no_credit), size)
-    credited = [level]
-    for nearer in reversed(inner[1:]):
-        returned = adjacency.join(level, level_bytes or 0).select("source", F.col("other").alias("node"), *credit)
-        merged = union_all([nearer.withColumns(no_credit), returned]).groupBy("source", "node").agg(*totals)
-        level, level_bytes = checkpoint_measured(merged.where("paths IS NOT NULL"), size)
-        credited.append(level)
-
-    earned = F.when(F.col("distance") == 1, F.col("next") / 2).otherwise(F.col("next") + F.col("farther") / 2)
-    through = F.col("paths") * earned
-    return union_all(credited).groupBy("node").agg(F.sum(through).alias("total"), F.sum(through**2).alias("squares"))
-
-
 def _scaled_up(credits: DataFrame, sources: int, linked_count: int) -> DataFrame:
     """Each `node`'s `betweenness` and `relative_error`, from the credits of some sources among the linked nodes.
 
-    A node that cuts off a small part of the graph gets half its credit from the few sources in that part. The spread
-    shows nothing of them until one is drawn, so the error also allows for one such source that was missed.
+    The spread comes out too small if the sample is short of the sources that give most. So the error also allows for
+    one missed source, which gives as much as those that the node's credit typically comes from.
     """
     total = F.sum("total")
-    spread = F.abs(sources * F.try_divide(F.sum("squares"), total**2) - 1) / max(sources - 1, 1)
-    missed = F.try_divide(F.lit(linked_count / 2), total)
+    missed = F.try_divide(F.sum("squares"), total**2)
+    spread = F.abs(sources * missed - 1) / max(sources - 1, 1)
     error = F.sqrt((spread + missed**2) * (1 - sources / linked_count)).alias("relative_error")
     return credits.groupBy("node").agg((total * (linked_count / sources)).alias("betweenness"), error)
 
